@@ -27,7 +27,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return all_of(column(name).isNotNull() for name in names)
+    return all_of(F.isnotnull(quoted(name)) for name in names)
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:

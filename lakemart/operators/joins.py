@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lakemart.errors import ParameterError
-from lakemart.functions.columns import column
+from lakemart.functions.columns import quoted
 from lakemart.operators.skew import find_hot_keys, fits_broadcast
 
 _SALT = "_salt"
@@ -38,7 +38,7 @@ def lookup_join(
         repeated = lookup.withColumn(_SALT, hot.every_salt())
         joined = rows.withColumn(_SALT, hot.salt()).join(repeated, [*keys, _SALT], how)
     added = [name for name in joined.columns if name not in {*rows.columns, _SALT}]
-    return joined.select(*map(column, [*rows.columns, *added]))
+    return joined.select(*map(quoted, [*rows.columns, *added]))
 
 
 def join_dimension(

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.errors import AmbiguousMergeError
-from lakemart.functions.columns import all_present, column, require_columns
+from lakemart.functions.columns import all_present, column, quoted, require_columns
 from lakemart.operators.dedup import dedup_keep_latest
 from lakemart.operators.filters import filter_not_null
 from lakemart.operators.joins import lookup_join
-from lakemart.sources.parquet import Partitioning
+from lakemart.sources.key_blocks import replace_keyed, rewrite_blocks
 from lakemart.sources.table import Table
 
 _NEW = "_new"
@@ -28,13 +28,19 @@ def latest_changes(source: DataFrame, keys: Sequence[str], order_by: Sequence[st
 def align_to(source: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``source`` exactly the target's columns: extra ones go, missing ones are an error."""
     require_columns(source, schema.names)
-    return source.select(*(column(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    aligned = source.select(*map(quoted, schema.names))
+    casts = {
+        wanted.name: column(wanted.name).cast(wanted.dataType)
+        for wanted, found in zip(schema, aligned.schema, strict=True)
+        if wanted.dataType != found.dataType
+    }
+    return aligned.withColumns(casts) if casts else aligned
 
 
 def merge_upsert(
     target: DataFrame, source: DataFrame, keys: Sequence[str], unless_older: str | None = None
 ) -> DataFrame:
-    """``target`` after the merge of ``source``, which has at most one row per matching key.
+    """``target`` after the merge of ``source``, which has at most one row per full key.
 
     Every matched target row takes all the source row's values, nulls included. Source rows that
     match nothing are all inserted. With ``unless_older``, a target row is kept if its value in that
@@ -43,31 +49,31 @@ def merge_upsert(
     A batch within the broadcast threshold is merged without shuffling the target.
     """
     source = align_to(source, target.schema)
-    key_columns = [column(key) for key in keys]
-    updates = filter_not_null(source, keys).select(*key_columns, F.struct("*").alias(_NEW))
+    key_names = [quoted(key) for key in keys]
+    updates = filter_not_null(source, keys).select(*key_names, F.struct("*").alias(_NEW))
 
     new = F.col(_NEW)
     takes_new = new.isNotNull()
     if unless_older is not None:
         takes_new &= ~(new[unless_older] < column(unless_older)).eqNullSafe(True)
-    merged_row = F.when(takes_new, new).otherwise(F.struct(*map(column, target.columns)))
-    matched = lookup_join(target, updates.dropDuplicates(list(keys)), keys)
-    updated = matched.select(merged_row.alias(_NEW)).select(f"{_NEW}.*")
+    matched = lookup_join(target, updates, keys).withColumn(_NEW, F.when(takes_new, new))
+    updated = matched.selectExpr(
+        *(f"if({_NEW} IS NULL, {c}, {_NEW}.{c}) AS {c}" for c in map(quoted, target.columns))
+    )
 
-    target_keys = target.select(*key_columns).distinct()
-    held = target_keys.join(updates.select(*key_columns).distinct(), list(keys), "left_semi")
+    held = target.select(*key_names).distinct().join(updates, list(keys), "left_semi")
     return updated.unionByName(lookup_join(source, held, keys, "left_anti"))
 
 
 def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The full keys that occur in more than one row."""
-    counts = filter_not_null(source, keys).groupBy(*map(column, keys)).agg(F.count("*").alias("_n"))
+    counts = filter_not_null(source, keys).groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n"))
     return counts.filter(F.col("_n") > 1).drop("_n")
 
 
 def refuse_ambiguous(target: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> None:
     """Raise if ``target`` holds any of the keys that a batch repeats."""
-    matched = target.select(*map(column, keys)).distinct().join(repeated, list(keys), "left_semi")
+    matched = target.select(*map(quoted, keys)).distinct().join(repeated, list(keys), "left_semi")
     examples = [tuple(row) for row in matched.take(_KEYS_IN_ERROR)]
     if examples:
         raise AmbiguousMergeError(
@@ -80,35 +86,38 @@ def upsert_table(
     source: DataFrame,
     keys: Sequence[str],
     *,
-    partitioning: Partitioning | None = None,
     unique_keys: bool = False,
     unless_older: str | None = None,
     own_rows: Column | None = None,
 ) -> None:
     """Merge ``source`` into a stored table, or create the table from it.
 
-    Only the partitions of the batch's keys are read and rewritten, so the table's partitioning
-    must depend on the key columns alone. An ambiguous match raises and changes nothing.
+    A large table lies in blocks of its first key, and only the blocks of the batch's keys are read
+    and rewritten. A key that the batch repeats is an error if the table has it, and nothing is
+    changed; otherwise all its rows are inserted.
 
     Args:
-        partitioning: How to divide the table if it has to be created.
-        unique_keys: The caller has left one row per key, which saves the check for ambiguity.
+        unique_keys: The caller has left one row per key, which saves the search for repeats.
         unless_older: See :func:`merge_upsert`.
         own_rows: Marks target rows written by an earlier attempt at this same batch. Those that
             a second merge could not match are taken back first, which makes a replay harmless.
     """
     require_columns(source, keys)
     if not table.exists():
-        table.replace(source, partitioning)
+        replace_keyed(table, source, keys[0])
         return
-    partitions = table.partitions_of(source)
-    target = table.read(partitions)
-    require_columns(source, target.columns)
-
+    source = align_to(source, table.edition().schema)
+    blocks = table.partitions_of(source.select(*map(quoted, keys)))
     is_own = F.lit(False) if own_rows is None else own_rows.eqNullSafe(True)
-    target = target.filter(~is_own | all_present(keys))
+    target = table.read(blocks).filter(~is_own | all_present(keys))
+
     repeated = repeated_keys(source, keys)
-    if not unique_keys and not repeated.isEmpty():
+    if unique_keys or repeated.isEmpty():
+        merged = merge_upsert(target, source, keys, unless_older)
+    else:
         refuse_ambiguous(target.filter(~is_own), repeated, keys)
-        target = lookup_join(target, repeated, keys, "left_anti")
-    table.replace_partitions(merge_upsert(target, source, keys, unless_older), partitions)
+        others, singles = (lookup_join(df, repeated, keys, "left_anti") for df in (target, source))
+        merged = merge_upsert(others, singles, keys, unless_older).unionByName(
+            lookup_join(source, repeated, keys, "left_semi")
+        )
+    rewrite_blocks(table, merged, blocks, keys[0])

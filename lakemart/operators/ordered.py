@@ -1,17 +1,20 @@
 """Window functions over groups of any size.
 
-A Spark window gives each group to a single task. Here the rows are first cut into evenly sized
-slices along (group, order), so that a large group spans many slices. The window then runs within
-each slice, and what it needs from the other slices comes from a summary with one row per slice.
+A Spark window gives each group to a single task. That is fine for most groups, and they get a plain
+window here. The rows of hot groups are cut into evenly sized slices along their order instead. The
+window then runs within each slice, and what it needs from the other slices comes from a summary
+with one row per slice.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import column
+from lakemart.functions.columns import quoted
+from lakemart.operators.skew import find_hot_keys
 from lakemart.sources.scratch import Scratch
 
 _GROUP = "_group"
@@ -22,7 +25,7 @@ _SLICE = "_slice"
 class Scan:
     """A window function, split into the parts that let it run slice by slice."""
 
-    within_slice: Callable[[WindowSpec], Column]
+    over: Callable[[WindowSpec], Column]
     summarize_slice: Callable[[Column], Column]
     across_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
@@ -40,7 +43,7 @@ def running_sum(value: Column) -> Scan:
     """The sum up to and including the row. Nulls count as 0."""
     value = F.coalesce(value, F.lit(0))
     return Scan(
-        within_slice=lambda window: F.sum(value).over(_so_far(window)),
+        over=lambda window: F.sum(value).over(_so_far(window)),
         summarize_slice=lambda order: F.sum(value),
         across_slices=lambda total, window: F.sum(total).over(_before(window)),
         combine=lambda own, carried: own + F.coalesce(carried, F.lit(0)),
@@ -50,7 +53,7 @@ def running_sum(value: Column) -> Scan:
 def running_max(value: Column) -> Scan:
     """The greatest value up to and including the row."""
     return Scan(
-        within_slice=lambda window: F.max(value).over(_so_far(window)),
+        over=lambda window: F.max(value).over(_so_far(window)),
         summarize_slice=lambda order: F.max(value),
         across_slices=lambda greatest, window: F.max(greatest).over(_before(window)),
         combine=F.greatest,
@@ -66,7 +69,7 @@ def _neighbour(value: Column, shift: Callable[..., Column], edge: Callable[...,
     # Boxing tells a neighbour whose value is null from a neighbour in another slice.
     boxed = F.struct(value.alias("value"))
     return Scan(
-        within_slice=lambda window: shift(boxed).over(window),
+        over=lambda window: shift(boxed).over(window),
         summarize_slice=lambda order: edge(boxed, order),
         across_slices=lambda edge_value, window: shift(edge_value).over(window),
         combine=lambda own, carried: F.coalesce(own, carried)["value"],
@@ -87,8 +90,10 @@ def following(value: Column) -> Scan:
 class OrderedGroups:
     """Rows in ascending order within groups, ready for any number of scans and filters."""
 
-    sliced: DataFrame
-    order_by: tuple[str, ...]
+    keys: Sequence[str]
+    order_by: Sequence[str]
+    whole: DataFrame | None
+    sliced: DataFrame | None
 
     @classmethod
     def of(
@@ -96,50 +101,67 @@ class OrderedGroups:
         df: DataFrame,
         keys: Sequence[str],
         order_by: Sequence[str],
+        profile: DataFrame | None = None,
         scratch: Scratch | None = None,
     ) -> "OrderedGroups":
-        """Slice ``df``, in which ``order_by`` is unique within a group. No keys means one group.
+        """Group ``df``, in which ``order_by`` is unique within a group. No keys means one group.
 
-        Range bounds come from a sample, so the slices are written down to fix them.
+        Hot groups are sought in ``profile``, if there is a frame with the same keys that is cheaper
+        to scan.
         """
-        scratch = scratch or Scratch(df.sparkSession)
-        ranged = df.repartitionByRange(*map(column, [*keys, *order_by]))
-        group = F.struct(*map(column, keys)) if keys else F.lit(0)
+        whole, hot_rows = None, df
+        if keys:
+            hot = find_hot_keys(df if profile is None else profile, keys)
+            if hot is None:
+                return cls(keys, order_by, df, None)
+            whole, hot_rows = df.filter(~hot.is_hot), df.filter(hot.is_hot)
+        group = F.struct(*map(quoted, keys)) if keys else F.lit(0)
+        ranged = hot_rows.repartitionByRange(*map(quoted, [*keys, *order_by]))
         sliced = ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()})
-        return cls(scratch.store(sliced), tuple(order_by))
+        # Range bounds come from a sample, so the slices are written down to fix them.
+        return cls(keys, order_by, whole, (scratch or Scratch(df.sparkSession)).store(sliced))
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column for each scan."""
-        within = Window.partitionBy(_GROUP, _SLICE).orderBy(*map(column, self.order_by))
-        local = self.sliced.withColumns({n: scan.within_slice(within) for n, scan in scans.items()})
-        # Only a slice's first and last group can reach into another, so this has at most two
-        # rows per shuffle partition, however large the input is.
-        carried = F.broadcast(self._carried(scans))
-        whole = local.join(carried, [_GROUP, _SLICE], "left").withColumns(
-            {n: scan.combine(F.col(n), F.col(f"_carried_{n}")) for n, scan in scans.items()}
-        )
-        return replace(self, sliced=whole.drop(*(f"_carried_{name}" for name in scans)))
+        whole = None if self.whole is None else self._scan_whole(scans)
+        sliced = None if self.sliced is None else self._scan_sliced(scans)
+        return OrderedGroups(self.keys, self.order_by, whole, sliced)
 
     def filter(self, condition: Column) -> "OrderedGroups":
         """Keep some rows; later scans see only those."""
-        return replace(self, sliced=self.sliced.filter(condition))
+        parts = (None if df is None else df.filter(condition) for df in (self.whole, self.sliced))
+        return OrderedGroups(self.keys, self.order_by, *parts)
 
     def rows(self) -> DataFrame:
         """The rows, with the columns that scans have added."""
-        return self.sliced.drop(_GROUP, _SLICE)
+        parts = [df.drop(_GROUP, _SLICE) for df in (self.whole, self.sliced) if df is not None]
+        return reduce(DataFrame.unionByName, parts)
 
-    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
-        """What each slice of a group that spans several needs from the others."""
-        order = F.struct(*map(column, self.order_by))
+    def _window(self, *partition_by: str) -> WindowSpec:
+        return Window.partitionBy(*map(quoted, partition_by)).orderBy(*map(quoted, self.order_by))
+
+    def _scan_whole(self, scans: Mapping[str, Scan]) -> DataFrame:
+        window, nothing_carried = self._window(*self.keys), F.lit(None)
+        return self.whole.withColumns(
+            {name: scan.combine(scan.over(window), nothing_carried) for name, scan in scans.items()}
+        )
+
+    def _scan_sliced(self, scans: Mapping[str, Scan]) -> DataFrame:
+        window = self._window(_GROUP, _SLICE)
+        local = self.sliced.withColumns({name: scan.over(window) for name, scan in scans.items()})
+        # One row per shuffle partition and one more per hot group, however large the input is.
+        carried = F.broadcast(self._carried(scans))
+        combined = {
+            name: scan.combine(F.col(name), F.col("_carried")[name]) for name, scan in scans.items()
+        }
+        return local.join(carried, [_GROUP, _SLICE], "left").withColumns(combined).drop("_carried")
+
+    def _carried(self, scans: Mapping[str, Scan]) -> DataFrame:
+        """What each slice needs from the other slices of its group."""
+        order = F.struct(*map(quoted, self.order_by))
         summaries = self.sliced.groupBy(_GROUP, _SLICE).agg(
             *(scan.summarize_slice(order).alias(name) for name, scan in scans.items())
         )
         across = Window.partitionBy(_GROUP).orderBy(_SLICE)
-        neighbour = F.coalesce(F.lag(_SLICE).over(across), F.lead(_SLICE).over(across))
-        carried = summaries.select(
-            _GROUP,
-            _SLICE,
-            neighbour.isNotNull().alias("_spans_slices"),
-            *(s.across_slices(F.col(n), across).alias(f"_carried_{n}") for n, s in scans.items()),
-        )
-        return carried.filter("_spans_slices").drop("_spans_slices")
+        values = [scans[name].across_slices(F.col(name), across).alias(name) for name in scans]
+        return summaries.select(_GROUP, _SLICE, F.struct(*values).alias("_carried"))

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import column
+from lakemart.settings import HOT_KEY_ROWS
+from lakemart.sources.frames import estimated_bytes
 
 _MOST_HOT_KEYS = 10_000
 
@@ -46,12 +48,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         "approx_top_k", key_hash, F.lit(most), F.lit(most * _COUNTERS_PER_KEY)
     )
     total, candidates = df.agg(F.count("*"), frequent).first()
-    hashes = [value for value, rows in candidates or () if rows > 1 and rows * most > total]
+    least = max(total / most, HOT_KEY_ROWS.of(df.sparkSession))
+    hashes = [value for value, rows in candidates or () if rows >= least]
     return HotKeys(key_hash.isin(hashes), partitions) if hashes else None
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= threshold
+    return estimated_bytes(df) <= threshold

@@ -17,8 +17,8 @@ from lakemart.operators.audit import add_audit_columns, drop_audit_columns
 from lakemart.operators.merge import latest_changes, upsert_table
 from lakemart.parameters import FULL_LOAD, INCREMENTAL, Batch, identifier
 from lakemart.sources.catalog import register_table
+from lakemart.sources.key_blocks import replace_keyed
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import Partitioning
 from lakemart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,6 @@ class TableSpec:
             these columns counts. Without them, such a batch is refused if the key is in silver.
         quarantine_null_keys: Set incremental rows without a full key aside instead of inserting.
         gold: Turns silver into gold. Without it, the table has no gold.
-        partitioning: Divides silver by its keys, so that a merge rewrites only what it touches.
     """
 
     name: str
@@ -45,7 +44,6 @@ class TableSpec:
     latest_by: tuple[str, ...] = ()
     quarantine_null_keys: bool = False
     gold: Callable[[DataFrame], DataFrame] | None = None
-    partitioning: Partitioning | None = None
     source_system: str = DEFAULT_SOURCE_SYSTEM
 
     def __post_init__(self) -> None:
@@ -57,12 +55,16 @@ def load_to_silver(lake: Lake, spec: TableSpec, batch: Batch) -> None:
     if batch.load_type == INCREMENTAL:
         merge_increments(lake, spec, [batch])
         return
-    stamped = add_audit_columns(lake.raw.read(batch), batch.load_date, spec.source_system, FULL_LOAD)
     silver = lake.silver(spec.name)
-    rows = silver.replace(stamped, spec.partitioning)
+    rows = replace_keyed(silver, read_full_load(lake, spec, batch), spec.keys[0])
     log.info("%s now has %s rows", register_table(silver, "silver", spec.name), rows)
 
 
+def read_full_load(lake: Lake, spec: TableSpec, batch: Batch) -> DataFrame:
+    """The rows of a full batch, with audit columns."""
+    return add_audit_columns(lake.raw.read(batch), batch.load_date, spec.source_system, FULL_LOAD)
+
+
 def read_increments(lake: Lake, spec: TableSpec, batches: Sequence[Batch]) -> DataFrame:
     """The rows of incremental batches, each stamped with the load date of its own batch."""
     rows = lake.raw.read_dated(batches)
@@ -93,7 +95,6 @@ def merge_increments(
             silver,
             changes,
             spec.keys,
-            partitioning=spec.partitioning,
             unique_keys=bool(spec.latest_by),
             unless_older="load_date" if keep_newer else None,
             own_rows=(F.col("load_type") == INCREMENTAL) & F.col("load_date").isin(days),

@@ -16,7 +16,7 @@ from lakemart.operators.filters import filter_since
 from lakemart.operators.joins import lookup_join
 from lakemart.parameters import Batch, DateRange
 from lakemart.plans.quality_gate import gate_load_dates
-from lakemart.plans.star_mart import FACT_TABLE, KPI_MART, MART_MONTHS, ORDER_MART, run_star_mart
+from lakemart.plans.star_mart import FACT_TABLE, KPI_MART, ORDER_MART, run_star_mart
 from lakemart.plans.transaction_load import FEED_TABLE, store_fact_table, upsert_transactions
 from lakemart.reports.orders import GROWTH_COLUMNS, Star, monthly_kpis, order_mart, with_growth
 from lakemart.sources.lake import Lake

@@ -18,6 +18,7 @@ from lakemart.plans.layered_load import (
     load_to_gold,
     load_to_silver,
     merge_increments,
+    read_full_load,
     read_increments,
 )
 from lakemart.reports.changes import CHANGE_TIME
@@ -87,9 +88,7 @@ def rebuild_silver(
         raise MissingDataError(f"no batch of {spec.name} had landed by {as_of}")
     base, increments = _since_last_full_load(landed)
 
-    rows = None
-    if base is not None:
-        rows = add_audit_columns(lake.raw.read(base), base.load_date, spec.source_system, FULL_LOAD)
+    rows = None if base is None else read_full_load(lake, spec, base)
     if increments:
         changes = read_increments(lake, spec, increments)
         if spec.quarantine_null_keys:
@@ -99,7 +98,7 @@ def rebuild_silver(
 
     target_name = target_name or f"{spec.name}_as_of_{as_of:%Y%m%d}"
     target = lake.silver(target_name)
-    target.replace(rows, spec.partitioning)
+    target.replace(rows)
     register_table(target, "silver", target_name)
     return target.read()
 

@@ -27,19 +27,16 @@ from lakemart.reports.changes import ACCOUNT_COLUMNS, CHANGE_ORDER, CHANGE_TIME,
 from lakemart.sources.datasets import read_dataset
 from lakemart.sources.frames import literal_frame
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import by_key_block
 
 log = logging.getLogger(__name__)
 
 ACCOUNTS = "accounts"
 
 # Refuses a batch that has several rows for a known account.
-STRICT_ACCOUNTS = TableSpec(ACCOUNTS, gold=active_accounts, partitioning=by_key_block("id"))
+STRICT_ACCOUNTS = TableSpec(ACCOUNTS, gold=active_accounts)
 
 # Takes each account's latest change and sets rows without an id aside; keeps silver only.
-LATEST_ACCOUNTS = replace(
-    STRICT_ACCOUNTS, latest_by=CHANGE_ORDER, quarantine_null_keys=True, gold=None
-)
+LATEST_ACCOUNTS = TableSpec(ACCOUNTS, latest_by=CHANGE_ORDER, quarantine_null_keys=True)
 
 _ONE_DAY = timedelta(days=1)
 
@@ -219,13 +216,14 @@ def multi_table_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def layers_of(name: str) -> DataFrame:
         silver, gold = lake.silver(name).read(), lake.gold(name)
+        gold_rows = _rows(gold.read()) if gold.exists() else F.lit(None).cast("bigint")
         return lake.run_log.read(name).select(
             "table_name",
             _rows(sources[name]).alias("source_rows"),
             _rows(lake.raw.read(batches[name])).alias("raw_rows"),
             _rows(silver).alias("silver_rows"),
             F.lit(len(silver.columns)).alias("silver_columns"),
-            (_rows(gold.read()) if gold.exists() else F.lit(None)).cast("bigint").alias("gold_rows"),
+            gold_rows.alias("gold_rows"),
             "status",
         )
 

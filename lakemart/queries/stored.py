@@ -1,4 +1,4 @@
-"""Each way of storing data by itself: a source table is written, and returned as it is read back."""
+"""Each way of storing data by itself: a table is written, and returned as it is read back."""
 
 from contextlib import suppress
 
@@ -9,7 +9,7 @@ from lakemart.operators.filters import filter_since
 from lakemart.operators.merge import upsert_table
 from lakemart.parameters import FULL_LOAD, Batch
 from lakemart.plans.layered_load import TableSpec, load_to_gold, load_to_silver, run_layered_load
-from lakemart.plans.transaction_load import ORDER_BLOCKS, TRANSACTION_KEYS
+from lakemart.plans.transaction_load import TRANSACTION_KEYS
 from lakemart.queries import inputs
 from lakemart.queries.inputs import FEED_START, FIRST_SNAPSHOT, SECOND_SNAPSHOT, TODAY, new_lake
 from lakemart.reports.accounts import active_accounts
@@ -17,15 +17,11 @@ from lakemart.reports.orders import with_order_measures
 from lakemart.sources.catalog import register_table
 from lakemart.sources.datasets import dataset_path
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import scan_parquet, write_parquet
+from lakemart.sources.parquet import by_month, scan_parquet, write_parquet
 
 WEEKLY_ACCOUNTS = TableSpec("weekly_accounts", gold=active_accounts)
 TRANSACTIONS = TableSpec(
-    "transactions",
-    keys=TRANSACTION_KEYS,
-    latest_by=("row_seq",),
-    gold=with_order_measures,
-    partitioning=ORDER_BLOCKS,
+    "transactions", keys=TRANSACTION_KEYS, latest_by=("row_seq",), gold=with_order_measures
 )
 
 
@@ -67,9 +63,9 @@ def one_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table, stored in blocks of order ids."""
+    """The fact table, stored by the month of its load date."""
     table = new_lake(spark).warehouse("facts")
-    table.replace(inputs.transactions(spark, data_dir), ORDER_BLOCKS)
+    table.replace(inputs.transactions(spark, data_dir), by_month("load_month", "load_date"))
     return table.read()
 
 
@@ -85,7 +81,7 @@ def table_created_by_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the feed becomes when it is upserted where there is none."""
     table = new_lake(spark).silver("feed")
     feed = inputs.transaction_feed(spark, data_dir)
-    upsert_table(table, feed, TRANSACTION_KEYS, partitioning=ORDER_BLOCKS)
+    upsert_table(table, feed, TRANSACTION_KEYS)
     return table.read()
 
 

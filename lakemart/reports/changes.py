@@ -51,7 +51,7 @@ def missed_window_rows(changes: DataFrame, first_window: date) -> DataFrame:
 
 
 def arrival_delays(changes: DataFrame) -> DataFrame:
-    """The share of changes that an extract would catch if it waited this many days after a window."""
+    """The share of changes that an extract would catch by waiting a number of days."""
     delay = F.greatest(F.datediff(day_of("arrived_at"), day_of(CHANGE_TIME)), F.lit(0))
     timed = filter_not_null(changes, [CHANGE_TIME])
     delays = timed.groupBy(delay.alias("delay_days")).agg(F.count("*").alias("change_rows"))
@@ -133,7 +133,7 @@ def account_history(changes: DataFrame) -> DataFrame:
     states = dedup_keep_latest(timed, ["id", CHANGE_TIME], ["row_seq"]).select(*ACCOUNT_COLUMNS)
     state = F.struct(*ATTRIBUTES)
     versions = (
-        OrderedGroups.of(states, ["id"], [CHANGE_TIME])
+        OrderedGroups.of(states, ["id"], [CHANGE_TIME], profile=timed)
         .scan(earlier_state=previous(state))
         .filter(~F.col("earlier_state").eqNullSafe(state))
         .scan(version=position(), valid_to=following(F.col(CHANGE_TIME)))

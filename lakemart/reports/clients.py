@@ -90,10 +90,9 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     pauses = ~F.lead(month).over(series).eqNullSafe(next_month)
     lapsed = F.when(pauses, move(next_month, F.lit("lapsed"), -revenue))
     moves = client_months(orders).select(F.array_compact(F.array(ordered, lapsed)).alias("moves"))
-    return (
-        moves.select(F.inline("moves"))
-        .groupBy("month_start", "movement")
-        .agg(F.count("*").alias("client_count"), F.sum("change").cast(TOTAL).alias("revenue_change"))
+    by_kind = moves.select(F.inline("moves")).groupBy("month_start", "movement")
+    return by_kind.agg(
+        F.count("*").alias("client_count"), F.sum("change").cast(TOTAL).alias("revenue_change")
     )
 
 

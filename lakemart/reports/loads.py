@@ -113,7 +113,7 @@ def out_of_order_loads(run_log: DataFrame) -> DataFrame:
     dated = filter_not_null(run_log.filter(_succeeded()), ["load_date"])
     successes = dated.select(*BATCH_KEY, "processed_at").distinct()
     in_time = ["processed_at", "load_date", "load_type"]
-    history = OrderedGroups.of(successes, ["table_name"], in_time)
+    history = OrderedGroups.of(successes, ["table_name"], in_time, profile=dated)
     compared = history.scan(newest_applied=running_max(F.col("load_date"))).rows()
     aged = compared.withColumn("days_stale", F.datediff("newest_applied", "load_date"))
     return aged.filter(F.col("days_stale") > 0)
@@ -168,7 +168,9 @@ def overdue_loads(
     timeline = due.select("*", ends.alias("event", "at")).unionByName(
         attempts.withColumn("event", F.lit(attempted)), allowMissingColumns=True
     )
-    counts = OrderedGroups.of(timeline, BATCH_KEY, ["at", "event", "landing_id"], scratch).scan(
+    batch_keys = landings.select(*BATCH_KEY).unionByName(run_log.select(*BATCH_KEY))
+    in_time = ["at", "event", "landing_id"]
+    counts = OrderedGroups.of(timeline, BATCH_KEY, in_time, batch_keys, scratch).scan(
         successes=running_sum(_succeeded().cast("int")), failures=running_sum(_failed().cast("int"))
     )
     readings = counts.rows().filter(F.col("event") != attempted)

@@ -1,4 +1,4 @@
-"""Small frames made inside the query plan, which need no Python workers to be read."""
+"""Schemas, size estimates, and small frames that need no Python workers to be read."""
 
 import json
 from collections.abc import Iterable, Mapping
@@ -13,6 +13,11 @@ def as_schema(schema: T.StructType | str) -> T.StructType:
     return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``df``, which costs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer knows to be empty."""
     return literal_frame(spark, [], schema).limit(0)

@@ -83,16 +83,6 @@ def by_month(name: str, date_column: str) -> Partitioning:
     return Partitioning(name, f"trunc({quoted(date_column)}, 'month')")
 
 
-def by_key_block(key: str, width: int = 1 << 20, blocks: int = 4096) -> Partitioning:
-    """Keep runs of ``width`` consecutive ids together, in at most ``blocks`` partitions.
-
-    A row never changes its block, so an upsert reads and rewrites only the blocks of its own keys.
-    Ids that are handed out in order put recent rows, which change most, into few blocks. Choose
-    ``width`` so that ``width * blocks`` covers the ids in use.
-    """
-    return Partitioning("key_block", f"pmod({quoted(key)} div {int(width)}, {int(blocks)})")
-
-
 def write_partitions(
     df: DataFrame,
     path: str,

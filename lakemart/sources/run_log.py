@@ -62,7 +62,7 @@ class RunLog:
         return self.spark.read.schema(SCHEMA).parquet(folder, recursiveFileLookup=True)
 
     def loaded(self, table_name: str) -> set[Batch]:
-        """The table's batches that have succeeded; there are at most two for each day."""
+        """The table's batches that have succeeded. One small row per finished load is read."""
         successes = self.read(table_name).filter(F.col("status") == SUCCESS)
-        rows = successes.select("load_date", "load_type").distinct().collect()
+        rows = successes.select("load_date", "load_type").collect()
         return {Batch(table_name, row.load_date, row.load_type) for row in rows}

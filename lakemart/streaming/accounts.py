@@ -19,13 +19,11 @@ from lakemart.reports.accounts import active_accounts
 from lakemart.reports.changes import CHANGE_ORDER, CHANGE_TIME, is_late
 from lakemart.sources.catalog import register_table
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import Partitioning, by_day, by_key_block
+from lakemart.sources.parquet import by_day
 from lakemart.sources.scratch import Scratch
 from lakemart.streaming.runner import start_job
 from lakemart.streaming.state import AppendLog, KeyedState, RunningTotals
 
-ACCOUNT_BLOCKS = by_key_block("id")
-
 
 def set_aside(lake: Lake, reason: str, table_name: str) -> AppendLog:
     """The quarantine for streamed rows of a table."""
@@ -72,7 +70,7 @@ def stream_to_silver(
     """Keep the latest change of each key in silver. Rows without a full key are set aside."""
     silver = lake.silver(spec.name)
     latest = newest_first(spec.latest_by or [CHANGE_TIME])
-    state = KeyedState(silver, spec.keys, latest, spec.partitioning)
+    state = KeyedState(silver, spec.keys, latest)
     has_key = all_present(spec.keys)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -97,14 +95,11 @@ def account_month_totals(lake: Lake) -> RunningTotals:
 
 
 def stream_account_totals(
-    lake: Lake,
-    changes: DataFrame,
-    every: str | None = None,
-    partitioning: Partitioning = ACCOUNT_BLOCKS,
+    lake: Lake, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`account_month_totals` current. A changed account takes its old values back."""
     current = lake.table("state", "account_month_totals")
-    state = KeyedState(current, ["id"], newest_first(CHANGE_ORDER), partitioning)
+    state = KeyedState(current, ["id"], newest_first(CHANGE_ORDER))
     totals = account_month_totals(lake)
 
     def update(batch: DataFrame, batch_id: int) -> None:

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemart.functions.measures import TOTAL
 from lakemart.operators.filters import filter_not_null
 from lakemart.operators.joins import join_dimension, join_star
-from lakemart.plans.transaction_load import ORDER_BLOCKS, TRANSACTION_KEYS
+from lakemart.plans.transaction_load import TRANSACTION_KEYS
 from lakemart.reports.orders import REQUIRED_COLUMNS, Star, project_mart, with_order_measures
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import Partitioning
 from lakemart.sources.scratch import Scratch
 from lakemart.streaming.runner import start_job
 from lakemart.streaming.state import KeyedState, RunningTotals
@@ -19,26 +18,29 @@ LIVE_ORDER_MART = "live_order_mart"
 LIVE_KPIS = "live_monthly_kpis"
 
 
-def stream_order_mart(
-    lake: Lake, feed: Star, every: str | None = None, partitioning: Partitioning = ORDER_BLOCKS
-) -> StreamingQuery:
+def stream_order_mart(lake: Lake, feed: Star, every: str | None = None) -> StreamingQuery:
     """Keep an order mart current from a stream of transactions and two standing dimensions.
 
     As in the batch job, an order's first version decides, even if it arrives last. The state also
     holds first versions that are incomplete, because they keep later ones out of the mart.
     """
     first_versions = lake.table("state", LIVE_ORDER_MART)
-    state = KeyedState(first_versions, ["order_id"], [F.asc("row_seq")], partitioning)
+    state = KeyedState(first_versions, ["order_id"], [F.asc("row_seq")])
     mart = lake.warehouse(LIVE_ORDER_MART)
 
+    def orders_in(blocks: set[str] | None) -> DataFrame:
+        return project_mart(filter_not_null(first_versions.read(blocks), REQUIRED_COLUMNS))
+
     def update(batch: DataFrame, batch_id: int) -> None:
         with Scratch(lake.spark) as scratch:
             revision = state.revise(join_star(batch, feed.dimensions), scratch)
             state.commit(revision)
-        touched = first_versions.read(revision.partitions)
-        orders = project_mart(filter_not_null(touched, REQUIRED_COLUMNS))
-        mart.create_if_absent(orders.schema, partitioning)
-        mart.replace_partitions(orders, revision.partitions)
+        # The mart is divided like the state, so that the same blocks are replaced in both.
+        layout = first_versions.edition().partitioning
+        if revision.blocks is not None and mart.exists() and mart.edition().partitioning == layout:
+            mart.replace_partitions(orders_in(revision.blocks), revision.blocks)
+        else:
+            mart.replace(orders_in(None), layout)
 
     dated = filter_not_null(feed.transactions, ["transaction_date"])
     return start_job(lake, LIVE_ORDER_MART, dated, update, every)
@@ -60,11 +62,7 @@ def live_monthly_kpis(lake: Lake) -> RunningTotals:
 
 
 def stream_monthly_kpis(
-    lake: Lake,
-    transactions: DataFrame,
-    clients: DataFrame,
-    every: str | None = None,
-    partitioning: Partitioning = ORDER_BLOCKS,
+    lake: Lake, transactions: DataFrame, clients: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`live_monthly_kpis` current from a stream in which later rows correct earlier.
 
@@ -72,7 +70,7 @@ def stream_monthly_kpis(
     amounts back from the right group even if the client has been renamed since.
     """
     current = lake.table("state", LIVE_KPIS)
-    state = KeyedState(current, TRANSACTION_KEYS, [F.desc("row_seq")], partitioning)
+    state = KeyedState(current, TRANSACTION_KEYS, [F.desc("row_seq")])
     totals = live_monthly_kpis(lake)
     names = clients.select("client_id", "client_name")
 
@@ -82,4 +80,5 @@ def stream_monthly_kpis(
             totals.apply(revision, batch_id)
             state.commit(revision)
 
-    return start_job(lake, LIVE_KPIS, filter_not_null(transactions, TRANSACTION_KEYS), update, every)
+    keyed = filter_not_null(transactions, TRANSACTION_KEYS)
+    return start_job(lake, LIVE_KPIS, keyed, update, every)

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from lakemart.functions.columns import all_of
 from lakemart.operators.dedup import dedup_keep_first
+from lakemart.sources.key_blocks import replace_keyed, rewrite_blocks
 from lakemart.sources.parquet import Partitioning, by_day, by_month, scan_parquet
 from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
@@ -52,13 +53,13 @@ class Revision:
     """What a micro-batch does to a keyed state, before it is written.
 
     ``before`` and ``after`` hold the rows of the batch's keys. ``rows`` is the whole new content of
-    the touched ``partitions``.
+    the touched ``blocks``, or of the table if that is ``None``.
     """
 
     before: DataFrame
     after: DataFrame
     rows: DataFrame
-    partitions: set[str] | None
+    blocks: set[str] | None
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,14 @@ class KeyedState:
     table: Table
     keys: Sequence[str]
     preference: Sequence[Column]
-    partitioning: Partitioning | None
 
     def revise(self, batch: DataFrame, scratch: Scratch) -> Revision:
         """Work out the effect of a batch. It is reduced to one row per key before any join."""
         offers = scratch.store(dedup_keep_first(batch, self.keys, self.preference))
-        self.table.create_if_absent(offers.schema, self.partitioning)
-        partitions = self.table.partitions_of(offers)
-        stored = self.table.read(partitions)
+        if not self.table.exists():
+            return Revision(offers.limit(0), offers, offers, blocks=None)
+        blocks = self.table.partitions_of(offers)
+        stored = self.table.read(blocks)
 
         same_key = all_of(stored[key].eqNullSafe(offers[key]) for key in self.keys)
         before = stored.join(offers, same_key, "left_semi")
@@ -88,11 +89,14 @@ class KeyedState:
         )
         after = dedup_keep_first(rivals, self.keys, [*self.preference, _IS_OFFER]).drop(_IS_OFFER)
         untouched = stored.join(offers, same_key, "left_anti")
-        return Revision(before, after, untouched.unionByName(after), partitions)
+        return Revision(before, after, untouched.unionByName(after), blocks)
 
     def commit(self, revision: Revision) -> None:
         """Write a revision. Its frames read the old state and cannot be used afterwards."""
-        self.table.replace_partitions(revision.rows, revision.partitions)
+        if self.table.exists():
+            rewrite_blocks(self.table, revision.rows, revision.blocks, self.keys[0])
+        else:
+            replace_keyed(self.table, revision.rows, self.keys[0])
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lakemart.session import build_session
+from lakemart.settings import HOT_KEY_ROWS, ROWS_PER_BLOCK
 from lakemart.sources.lake import Lake
 from lakemart.sources.scratch import Scratch
 from tests.support import session_settings
@@ -35,12 +36,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    """The ordinary tables, and a copy with more nulls and repeats where there is one."""
-    if request.param == "odd" and not (data_root / "odd").exists():
-        pytest.skip("there is no copy of the tables with odd rows")
-    return str(data_root / request.param)
+@pytest.fixture(scope="session")
+def data_dir(data_root) -> str:
+    """Tables of medium size."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root, data_dir) -> str:
+    """The copy of the tables with more nulls and repeats, where there is one."""
+    return str(data_root / "odd") if (data_root / "odd").exists() else data_dir
 
 
 @pytest.fixture
@@ -56,10 +61,19 @@ def scratch(spark):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs as large ones are planned: nothing is broadcast or coalesced."""
+    """Treat a few rows like very many: no broadcasts, hot keys are split, tables lie in blocks."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HOT_KEY_ROWS.name: "2",
+        ROWS_PER_BLOCK.name: "1",
     }
     with session_settings(spark, large):
         yield
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request):
+    """Run a test with the plans for small tables, and again with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

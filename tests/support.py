@@ -54,14 +54,17 @@ def failing(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -69,7 +72,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{dataset_path(data_dir, name)}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
