@@ -55,6 +55,11 @@ def growth_pct(value: str | Column, base: str | Column) -> Column:
     return percent_of(column(value) - column(base), base)
 
 
+def total(amount: str | Column) -> Column:
+    """Aggregate: a sum of money, in the one type that all reports use for totals."""
+    return F.sum(column(amount)).cast(TOTAL)
+
+
 def zero_if_null(amount: str | Column) -> Column:
     """A money total that is 0 where there was nothing to add up."""
     return F.coalesce(column(amount), F.lit(0)).cast(TOTAL)

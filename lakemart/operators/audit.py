@@ -31,8 +31,12 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"), F.lit(len(df.columns)).alias("column_count"))
 
 
+def rows_in(df: DataFrame) -> Column:
+    """The number of rows of ``df`` as a subquery, so that many counts run as one query."""
+    return df.agg(F.count("*")).scalar()
+
+
 def rows_removed(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row with ``rows_before``, ``rows_after`` and ``rows_removed`` for a cleaning step."""
-    rows_after = after.agg(F.count("*")).scalar()
-    counts = before.agg(F.count("*").alias("rows_before")).withColumn("rows_after", rows_after)
+    counts = before.agg(F.count("*").alias("rows_before")).withColumn("rows_after", rows_in(after))
     return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))

@@ -1,17 +1,28 @@
-"""Profiles from sketches of fixed size: one scan, and only the sketches are shuffled."""
+"""Profiles from sketches of fixed size: one scan, and only the sketches are shuffled.
+
+Every input task makes its own sketches. They are merged in two steps, so that no single task has to
+read those of all the others.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.functions.columns import column, quoted
+from lakemart.functions.columns import column
 
 # 2**14 registers give a standard error of 0.8%, and counts are all but exact up to about 1,500.
 _REGISTER_BITS = 14
 
+_MERGE_GROUPS = 512
+
+
+def _by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
+    group = F.pmod(F.spark_partition_id(), _MERGE_GROUPS)
+    return df.withColumn("_merge_group", group).groupBy("_merge_group", *keys)
+
 
 def distinct_sketch(value: Column) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values, which can be stored and combined.
@@ -35,33 +46,43 @@ def column_cardinality(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.count(column(field.name)).alias("filled_rows"),
-            F.hll_sketch_estimate(distinct_sketch(_hashable(field))).alias("distinct_estimate"),
+            distinct_sketch(_hashable(field)).alias("sketch"),
         )
         for field in df.schema
     ]
-    return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    # A row of nulls counts for nothing, and makes sure that an empty table has its columns listed.
+    rows = df.union(df.sparkSession.range(1).select(*[F.lit(None)] * len(df.columns)))
+    partial = _by_merge_group(rows).agg(F.array(*per_column).alias("all")).select(F.inline("all"))
+    return partial.groupBy("column_name").agg(
+        F.sum("filled_rows").alias("filled_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+    )
 
 
-def heavy_keys(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The values that hold at least ``share`` of a column's non-null rows, for columns of one type.
+def frequent_values(df: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
+    """For expressions of one type, the values that hold at least ``share`` of the non-null rows.
 
     A frequent-items sketch with m counters miscounts by at most 3.5/m of the rows. It is sized to
     make that under a quarter of ``share``, and values are reported from three quarters of it. So
     every value with the full share is reported, and none with less than half of it.
     """
-    most, counters = math.ceil(2 / share), math.ceil(16 / share)
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("filled_rows"),
-            F.expr(
-                f"approx_top_k({quoted(name)}, {most}, {counters}) "
-                f"FILTER (WHERE {quoted(name)} IS NOT NULL)"
-            ).alias("frequent"),
-        )
-        for name in names
-    ]
-    sketched = df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
-    values = sketched.select("*", F.inline("frequent").alias("key_value", "row_estimate"))
-    heavy = values.filter(F.col("row_estimate") >= F.col("filled_rows") * (0.75 * share))
-    return heavy.select("column_name", "key_value", "filled_rows", "row_estimate")
+    most, counters = F.lit(math.ceil(2 / share)), F.lit(math.ceil(16 / share))
+    named = df.select(*(value.alias(name) for name, value in values.items()))
+    stacked = named.unpivot([], None, "column_name", "value").filter(F.isnotnull("value"))
+    partial = _by_merge_group(stacked, "column_name").agg(
+        F.count("*").alias("rows"),
+        F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch"),
+    )
+    merged = partial.groupBy("column_name").agg(
+        F.sum("rows").alias("filled_rows"),
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+    )
+    estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), most))
+    candidates = merged.select("*", estimates.alias("key_value", "row_estimate"))
+    frequent = candidates.filter(F.col("row_estimate") >= F.col("filled_rows") * (0.75 * share))
+    return frequent.select("column_name", "key_value", "filled_rows", "row_estimate")
+
+
+def heavy_keys(df: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
+    """The keys that dominate each of the named columns; see :func:`frequent_values`."""
+    return frequent_values(df, {name: column(name) for name in names}, share)

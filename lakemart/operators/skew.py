@@ -6,14 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import column
+from lakemart.functions.columns import column, quoted
+from lakemart.operators.sketches import frequent_values
 from lakemart.settings import HOT_KEY_ROWS
 from lakemart.sources.frames import estimated_bytes
 
-_MOST_HOT_KEYS = 10_000
-
-# With this many counters per reported key, the sketch miscounts by under a fifth of the threshold.
-_COUNTERS_PER_KEY = 20
+# Keys with a smaller share of the rows are left to Spark's own adaptive handling of skew.
+_LEAST_HOT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -40,16 +39,12 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     decides where rows go, never what a result holds.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = min(partitions, _MOST_HOT_KEYS)
     # The casts make the other side of a join hash alike even if its key types are different.
-    key_fields = df.select(*map(column, keys)).schema
+    key_fields = df.select(*map(quoted, keys)).schema
     key_hash = F.xxhash64(*(column(key.name).try_cast(key.dataType) for key in key_fields))
-    frequent = F.call_function(
-        "approx_top_k", key_hash, F.lit(most), F.lit(most * _COUNTERS_PER_KEY)
-    )
-    total, candidates = df.agg(F.count("*"), frequent).first()
-    least = max(total / most, HOT_KEY_ROWS.of(df.sparkSession))
-    hashes = [value for value, rows in candidates or () if rows >= least]
+    frequent = frequent_values(df, {"key": key_hash}, max(1 / partitions, _LEAST_HOT_SHARE))
+    large = frequent.filter(F.col("row_estimate") >= HOT_KEY_ROWS.of(df.sparkSession))
+    hashes = [row.key_value for row in large.collect()]
     return HotKeys(key_hash.isin(hashes), partitions) if hashes else None
 
 

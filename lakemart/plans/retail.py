@@ -20,6 +20,7 @@ from lakemart.parameters import FULL_LOAD, Batch, as_date
 from lakemart.reports.retail import with_reporting_columns
 from lakemart.sources import storage
 from lakemart.sources.csv_files import POSITION_COLUMNS, scan_csv
+from lakemart.sources.datasets import RETAIL_SCHEMA
 from lakemart.sources.lake import Lake
 from lakemart.sources.parquet import scan_parquet, write_parquet
 from lakemart.sources.scratch import Scratch
@@ -129,10 +130,12 @@ class RetailJob:
     def land_exports(self, csv_path: str, schema: T.StructType | str | None = None) -> RawCounts:
         """Land the sound records with their file positions, and quarantine the others.
 
-        Without a schema, names and types are taken from the files.
+        Without a schema, the columns are those of the files' header, in any order, and the types
+        of columns that the job does not know are inferred.
         """
+        first_heading = None if schema is None else FIRST_HEADING
         with Scratch(self.lake.spark) as scratch:
-            scan = scan_csv(scratch, csv_path, schema, None if schema is None else FIRST_HEADING)
+            scan = scan_csv(scratch, csv_path, schema, first_heading, known_types=RETAIL_SCHEMA)
             counts = RawCounts(
                 rows=self.land(scan.accepted),
                 columns=len(scan.accepted.columns) - len(POSITION_COLUMNS),

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.concurrency import run_all
-from lakemart.functions.measures import TOTAL, zero_if_null
+from lakemart.functions.measures import total, zero_if_null
+from lakemart.operators.audit import rows_in
 from lakemart.operators.filters import filter_date_range
 from lakemart.parameters import DateRange
 from lakemart.reports.orders import Star, kpi_mart, order_mart, orders_with
@@ -62,22 +63,16 @@ def run_star_mart(
     kpi_table = lake.warehouse(KPI_MART)
     kpi_rows = kpi_table.replace(kpi_mart(orders))
 
-    def rows(df: DataFrame) -> Column:
-        return df.agg(F.count("*")).scalar()
-
-    def total(df: DataFrame, name: str) -> Column:
-        return zero_if_null(df.agg(F.sum(name)).scalar())
-
     loaded = filter_date_range(star.transactions, "transaction_date", DateRange.of(start, end))
     return loaded.agg(F.count("*").alias("transactions_loaded")).withColumns(
         {
-            "clients_loaded": rows(star.clients),
-            "products_loaded": rows(star.products),
-            "rows_removed": F.col("transactions_loaded") - rows(orders),
-            "mart_rows": rows(orders),
+            "clients_loaded": rows_in(star.clients),
+            "products_loaded": rows_in(star.products),
+            "rows_removed": F.col("transactions_loaded") - rows_in(orders),
+            "mart_rows": rows_in(orders),
             "kpi_rows": F.lit(kpi_rows).cast("bigint"),
-            "mart_revenue": total(orders, "revenue"),
-            "kpi_revenue": total(kpi_table.read(), "total_revenue"),
+            "mart_revenue": zero_if_null(orders.agg(total("revenue")).scalar()),
+            "kpi_revenue": zero_if_null(kpi_table.read().agg(total("total_revenue")).scalar()),
         }
     )
 
@@ -111,8 +106,8 @@ def control_totals(orders: DataFrame, kpis: DataFrame) -> DataFrame:
     month = ["year", "month"]
     order_totals = orders.groupBy(*month).agg(
         F.count("*").alias("mart_rows"),
-        F.sum("revenue").cast(TOTAL).alias("total_revenue"),
-        F.sum("profit").cast(TOTAL).alias("total_profit"),
+        total("revenue").alias("total_revenue"),
+        total("profit").alias("total_profit"),
     )
     kpi_totals = kpis.groupBy(*month).agg(F.count("*").alias("kpi_rows"))
     return order_totals.join(kpi_totals, month, "left").fillna(0, ["kpi_rows"])

@@ -24,6 +24,11 @@ def rows_where(condition: str) -> str:
     return f"count(*) FILTER (WHERE {condition})"
 
 
+def mean(value: str) -> str:
+    """Aggregate: the mean as a double."""
+    return f"sum({value})::DOUBLE / nullif(count({value}), 0)"
+
+
 def date_parts(day: str) -> str:
     """The year, month and quarter columns."""
     return f"year({day}) AS year, month({day}) AS month, quarter({day}) AS quarter"

@@ -6,11 +6,12 @@ from dataclasses import asdict, replace
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.concurrency import run_all
 from lakemart.errors import AmbiguousMergeError
+from lakemart.operators.audit import rows_in
 from lakemart.parameters import FULL_LOAD, Batch, DateRange
 from lakemart.plans import extracts, recovery
 from lakemart.plans.layered_load import (
@@ -63,10 +64,6 @@ def _lake_with_silver(spark: SparkSession, data_dir: str, snapshot_day: date) ->
     return lake
 
 
-def _rows(df: DataFrame) -> Column:
-    return df.agg(F.count("*")).scalar()
-
-
 def window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One day's account changes, as they were landed in their raw folder."""
     lake = new_lake(spark)
@@ -129,9 +126,9 @@ def layered_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
         except AmbiguousMergeError as refusal:
             log.error("the %s failed: %s", batch, refusal)
         counts = spark.range(1).select(
-            _rows(lake.raw.read(batch)).alias("raw_rows"),
-            _rows(silver.read()).alias("silver_rows"),
-            _rows(gold.read()).alias("gold_rows"),
+            rows_in(lake.raw.read(batch)).alias("raw_rows"),
+            rows_in(silver.read()).alias("silver_rows"),
+            rows_in(gold.read()).alias("gold_rows"),
         )
         sizes.append({**asdict(batch), **counts.first().asDict()})
     run = ["load_date", "load_type"]
@@ -173,13 +170,15 @@ def silver_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as of January 12, rebuilt from a raw layer that holds all extracts."""
-    lake = new_lake(spark)
+    """Silver as of January 12, rebuilt from the full and daily extracts in the raw layer."""
+    lake, as_of = new_lake(spark), date(2024, 1, 12)
     snapshots = read_dataset(spark, data_dir, "account_snapshots")
     full_loads = snapshots.withColumnRenamed("snapshot_date", "load_date")
     lake.raw.land_days(full_loads, ACCOUNTS, "load_date", load_type=FULL_LOAD)
-    lake.raw.land_days(inputs.account_changes(spark, data_dir), ACCOUNTS, CHANGE_TIME)
-    rebuilt = recovery.rebuild_silver(lake, LATEST_ACCOUNTS, date(2024, 1, 12))
+    earlier_changes = inputs.account_changes(spark, data_dir).filter(F.col(CHANGE_TIME) < as_of)
+    lake.raw.land_days(earlier_changes, ACCOUNTS, CHANGE_TIME)
+    _land_changes(lake, data_dir, as_of)
+    rebuilt = recovery.rebuild_silver(lake, LATEST_ACCOUNTS, as_of)
     return rebuilt.select(*ACCOUNT_COLUMNS, "load_date", "load_type")
 
 
@@ -216,12 +215,12 @@ def multi_table_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def layers_of(name: str) -> DataFrame:
         silver, gold = lake.silver(name).read(), lake.gold(name)
-        gold_rows = _rows(gold.read()) if gold.exists() else F.lit(None).cast("bigint")
+        gold_rows = rows_in(gold.read()) if gold.exists() else F.lit(None).cast("bigint")
         return lake.run_log.read(name).select(
             "table_name",
-            _rows(sources[name]).alias("source_rows"),
-            _rows(lake.raw.read(batches[name])).alias("raw_rows"),
-            _rows(silver).alias("silver_rows"),
+            rows_in(sources[name]).alias("source_rows"),
+            rows_in(lake.raw.read(batches[name])).alias("raw_rows"),
+            rows_in(silver).alias("silver_rows"),
             F.lit(len(silver.columns)).alias("silver_columns"),
             gold_rows.alias("gold_rows"),
             "status",

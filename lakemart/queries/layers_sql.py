@@ -6,6 +6,7 @@ from lakemart.queries.inputs_sql import (
     LATEST_PER_ID,
     changes_of,
     date_parts,
+    mean,
     percent,
     rows_where,
     snapshot,
@@ -82,7 +83,7 @@ GOLD_ACCOUNTS = f"SELECT * FROM {account_gold(snapshot('2024-01-08'))}"
 GOLD_SQL_SUMMARY = f"""
     SELECT year, quarter, count(*) AS account_count, sum(revenue) AS total_revenue,
            sum(profit) AS total_profit, {rows_where("profit < 0")} AS loss_accounts,
-           avg(profit_margin_pct) AS avg_margin_pct
+           {mean("profit_margin_pct")} AS avg_margin_pct
     FROM ({GOLD_ACCOUNTS}) GROUP BY ALL"""
 
 

@@ -4,6 +4,7 @@ from lakemart.queries.inputs_sql import (
     IN_PERIOD,
     ORDER_MART,
     ORDERS,
+    mean,
     order_mart,
     orders,
     percent,
@@ -17,8 +18,9 @@ def kpi_mart(mart: str, series: str = "client_name") -> str:
     return f"""(
         SELECT *, {growth} AS revenue_growth_pct
         FROM (SELECT {series}, year, month, quarter, sum(revenue) AS total_revenue,
-                     sum(profit) AS total_profit, avg(profit_margin_pct) AS avg_margin_pct,
-                     count(order_id) AS total_orders, avg(processing_time) AS avg_processing_time,
+                     sum(profit) AS total_profit, {mean("profit_margin_pct")} AS avg_margin_pct,
+                     count(order_id) AS total_orders,
+                     {mean("processing_time")} AS avg_processing_time,
                      sum(is_completed)::BIGINT AS completed_orders,
                      lag(sum(revenue)) OVER (PARTITION BY {series} ORDER BY year, month)
                          AS prev_month_revenue

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import date_parts
 from lakemart.functions.labels import full_name
-from lakemart.functions.measures import exact_mean, profit, profit_margin_pct
+from lakemart.functions.measures import exact_mean, profit, profit_margin_pct, total
 from lakemart.operators.filters import filter_active
 
 
@@ -27,8 +27,8 @@ def account_summary(gold: DataFrame, groups: Sequence[str] = ("year", "quarter")
     """Active accounts with their revenue, profit and mean margin per period."""
     return gold.groupBy(*groups).agg(
         F.count("*").alias("account_count"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
+        total("revenue").alias("total_revenue"),
+        total("profit").alias("total_profit"),
         F.count_if(F.col("profit") < 0).alias("loss_accounts"),
         exact_mean("profit_margin_pct").alias("avg_margin_pct"),
     )

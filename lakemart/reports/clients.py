@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import month_number, month_start
-from lakemart.functions.measures import TOTAL, growth_pct, percent_of, zero_if_null
+from lakemart.functions.measures import TOTAL, growth_pct, percent_of, total, zero_if_null
 from lakemart.operators.ordered import OrderedGroups, position, running_sum
 from lakemart.operators.sketches import distinct_sketch
 
@@ -20,7 +20,7 @@ PERIODS = ("month", "quarter", "year")
 def client_months(orders: DataFrame) -> DataFrame:
     """Revenue and orders per client and month with orders."""
     return orders.groupBy("client_id", month_start("transaction_date").alias("month_start")).agg(
-        F.sum("revenue").alias("total_revenue"), F.count("*").alias("order_count")
+        total("revenue").alias("total_revenue"), F.count("*").alias("order_count")
     )
 
 
@@ -28,7 +28,7 @@ def client_activity(orders: DataFrame, as_of: date) -> DataFrame:
     """How often, for how much and how recently each client has ordered."""
     return orders.groupBy("client_id").agg(
         F.count("*").alias("order_count"),
-        F.sum("revenue").alias("total_revenue"),
+        total("revenue").alias("total_revenue"),
         F.datediff(F.lit(as_of), F.max("transaction_date")).alias("recency_days"),
     )
 
@@ -92,7 +92,7 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     moves = client_months(orders).select(F.array_compact(F.array(ordered, lapsed)).alias("moves"))
     by_kind = moves.select(F.inline("moves")).groupBy("month_start", "movement")
     return by_kind.agg(
-        F.count("*").alias("client_count"), F.sum("change").cast(TOTAL).alias("revenue_change")
+        F.count("*").alias("client_count"), total("change").alias("revenue_change")
     )
 
 
@@ -120,7 +120,7 @@ def top_clients(orders: DataFrame, clients: DataFrame, places: int = 10) -> Data
 
 def revenue_concentration(orders: DataFrame) -> DataFrame:
     """All clients by falling revenue, with the share that they and those before them bring."""
-    totals = orders.groupBy("client_id").agg(F.sum("revenue").alias("total_revenue"))
+    totals = orders.groupBy("client_id").agg(total("revenue").alias("total_revenue"))
     ranking = OrderedGroups.of(
         totals.withColumn("falling", -F.col("total_revenue")), [], ["falling", "client_id"]
     )
@@ -143,7 +143,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         client_months(orders)
         .withColumn("cohort_month", cohort)
         .groupBy("cohort_month", age.alias("months_since"))
-        .agg(F.count("*").alias("active_clients"), F.sum("total_revenue").alias("total_revenue"))
+        .agg(F.count("*").alias("active_clients"), total("total_revenue").alias("total_revenue"))
     )
     from_start = Window.partitionBy("cohort_month").orderBy("months_since")
     return activity.select(
@@ -151,7 +151,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
         "months_since",
         F.first("active_clients").over(from_start).alias("cohort_clients"),
         "active_clients",
-        F.col("total_revenue").cast(TOTAL),
+        "total_revenue",
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.columns import all_present
 from lakemart.functions.dates import month_start
-from lakemart.functions.measures import TOTAL, zero_if_null
+from lakemart.functions.measures import total, zero_if_null
 from lakemart.operators.dedup import mark_first
 from lakemart.operators.filters import filter_date_range, filter_not_null, in_date_range
 from lakemart.operators.joins import lookup_join
@@ -62,7 +62,7 @@ def orphan_keys(star: Star) -> DataFrame:
         used = filter_not_null(star.transactions, [key]).groupBy(key)
         usage = used.agg(
             F.count("*").alias("fact_rows"),
-            F.sum("revenue").alias("total_revenue"),
+            total("revenue").alias("total_revenue"),
             F.min("transaction_date").alias("first_date"),
             F.max("transaction_date").alias("last_date"),
         )
@@ -78,7 +78,7 @@ def namesake_clients(orders: DataFrame, clients: DataFrame) -> DataFrame:
     """Clients that the KPI mart merges because they share a name, with each one's own part."""
     named = filter_not_null(clients, ["client_name"]).select("client_id", "client_name")
     totals = orders.groupBy("client_id").agg(
-        F.count("*").alias("order_count"), F.sum("revenue").alias("total_revenue")
+        F.count("*").alias("order_count"), total("revenue").alias("total_revenue")
     )
     per_client = named.join(totals, "client_id", "left")
     per_name = per_client.groupBy("client_name").agg(
@@ -100,7 +100,7 @@ def late_facts(orders: DataFrame) -> DataFrame:
     is_late = F.col("load_date") > F.last_day("transaction_date")
     return orders.groupBy("year", "month").agg(
         F.count("*").alias("order_count"),
-        F.sum("revenue").cast(TOTAL).alias("total_revenue"),
+        total("revenue").alias("total_revenue"),
         F.count_if(is_late).alias("late_orders"),
         zero_if_null(F.sum(F.when(is_late, F.col("revenue")))).alias("late_revenue"),
         F.max(F.datediff("load_date", "transaction_date")).alias("max_lag_days"),

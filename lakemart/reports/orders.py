@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import date_parts
 from lakemart.functions.labels import is_completed
-from lakemart.functions.measures import exact_mean, profit, profit_margin_pct
+from lakemart.functions.measures import exact_mean, profit, profit_margin_pct, total
 from lakemart.operators.dedup import dedup_by_key
 from lakemart.operators.filters import filter_date_range, filter_not_null
 from lakemart.operators.joins import join_dimension, join_star
@@ -123,8 +123,8 @@ def monthly_kpis(mart: DataFrame, series: Sequence[str] = ("client_name",)) -> D
     ``avg_margin_pct`` weighs every order the same, whatever its revenue.
     """
     return mart.groupBy(*series, "year", "month", "quarter").agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
+        total("revenue").alias("total_revenue"),
+        total("profit").alias("total_profit"),
         exact_mean("profit_margin_pct").alias("avg_margin_pct"),
         F.count("order_id").alias("total_orders"),
         exact_mean("processing_time").alias("avg_processing_time"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import TOTAL, percent_of
+from lakemart.functions.measures import percent_of, total
 from lakemart.operators.filters import filter_not_null
 from lakemart.operators.periods import period_growth, previous_period
 
@@ -24,8 +24,8 @@ def sales_by(mart: DataFrame, groups: Sequence[str]) -> DataFrame:
     return mart.groupBy(*groups).agg(
         F.count("*").alias("order_count"),
         F.count_distinct("client_id").alias("client_count"),
-        F.sum("revenue").alias("total_revenue"),
-        F.sum("profit").alias("total_profit"),
+        total("revenue").alias("total_revenue"),
+        total("profit").alias("total_profit"),
         percent_of(F.sum("profit"), costed_revenue).alias("margin_pct"),
     )
 
@@ -66,8 +66,8 @@ def segment_region_totals(orders: DataFrame, clients: DataFrame) -> DataFrame:
             F.sum("orders").alias("order_count"),
             F.count("*").alias("client_count"),
             F.sum("completed").alias("completed_orders"),
-            F.sum("revenue").cast(TOTAL).alias("total_revenue"),
-            F.sum("profit").cast(TOTAL).alias("total_profit"),
+            total("revenue").alias("total_revenue"),
+            total("profit").alias("total_profit"),
         )
     )
     return totals.select(year, "level", *totals.drop(year, "level").columns)

@@ -11,6 +11,8 @@ from lakemart.functions.dates import day_of
 from lakemart.parameters import INCREMENTAL, LOAD_TYPES, Batch, identifier
 from lakemart.sources import storage
 from lakemart.sources.parquet import by_day, write_parquet, write_partitions
+from lakemart.sources.scratch import Scratch
+from lakemart.sources.table import Table
 
 _DATE_PREFIX = "load_date="
 
@@ -43,23 +45,18 @@ class RawZone:
         days: Collection[date] | None = None,
         load_type: str = INCREMENTAL,
     ) -> int:
-        """Land each row in the batch of its day, in one job, and return the rows landed.
+        """Land each row in the batch of its day, reading ``df`` once, and return the rows landed.
 
         With ``days``, exactly those batches are replaced, including those that are now empty.
         Rows of other days and rows without a time are left out.
         """
         day = day_of(time_column)
         wanted = df.filter(day.isNotNull() if days is None else day.isin(list(days)))
-        partitioning = by_day("load_date", time_column)
         labels = None if days is None else {str(one) for one in days}
-        if time_column == "load_date" or "load_date" not in map(str.lower, df.columns):
-            folder = self.table_folder(table_name, load_type)
-            return write_partitions(wanted, folder, partitioning, labels, create_empty=True)
-        # A partitioned write would drop the source's own load_date, so each day is written alone.
-        return sum(
-            self.land(wanted.filter(day == label), Batch.of(table_name, label, load_type))
-            for label in sorted(partitioning.partitions_of(wanted) if labels is None else labels)
-        )
+        if time_column != "load_date" and "load_date" in map(str.lower, df.columns):
+            return self._land_day_by_day(wanted, table_name, time_column, labels, load_type)
+        folder, daily = self.table_folder(table_name, load_type), by_day("load_date", time_column)
+        return write_partitions(wanted, folder, daily, labels, create_empty=True)
 
     def batches(self, table_name: str) -> list[Batch]:
         """A table's landed batches, in the order in which they must be applied."""
@@ -80,6 +77,19 @@ class RawZone:
         folder_date = F.substring_index(after_prefix, "/", 1).cast("date")
         return self._scan(batches).withColumn("load_date", folder_date)
 
+    def _land_day_by_day(
+        self, df: DataFrame, table: str, time_column: str, days: set[str] | None, load_type: str
+    ) -> int:
+        """For rows with a ``load_date`` of their own, which a partitioned write would drop."""
+        daily = by_day("change_day", time_column)
+        with Scratch(self.spark) as scratch:
+            staged = Table(self.spark, scratch.path)
+            staged.replace(df, daily)
+            return sum(
+                self.land(staged.read({day}), Batch.of(table, day, load_type))
+                for day in sorted(daily.partitions_of(staged.read()) if days is None else days)
+            )
+
     def _scan(self, batches: Sequence[Batch]) -> DataFrame:
         for batch in batches:
             if not storage.exists(self.spark, self.folder(batch)):

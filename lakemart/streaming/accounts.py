@@ -105,7 +105,7 @@ def stream_account_totals(
     def update(batch: DataFrame, batch_id: int) -> None:
         with Scratch(lake.spark) as scratch:
             revision = state.revise(batch, scratch)
-            totals.apply(revision, batch_id)
+            totals.apply(revision, batch_id, scratch)
             state.commit(revision)
 
     return start_job(lake, "account_month_totals", filter_not_null(changes, ["id"]), update, every)

@@ -10,6 +10,7 @@ from lakemart.operators.joins import join_dimension, join_star
 from lakemart.plans.transaction_load import TRANSACTION_KEYS
 from lakemart.reports.orders import REQUIRED_COLUMNS, Star, project_mart, with_order_measures
 from lakemart.sources.lake import Lake
+from lakemart.sources.parquet import Partitioning
 from lakemart.sources.scratch import Scratch
 from lakemart.streaming.runner import start_job
 from lakemart.streaming.state import KeyedState, RunningTotals
@@ -17,6 +18,9 @@ from lakemart.streaming.state import KeyedState, RunningTotals
 LIVE_ORDER_MART = "live_order_mart"
 LIVE_KPIS = "live_monthly_kpis"
 
+# Months take turns in two years' worth of folders, so that stray dates add no folders of their own.
+_MONTH_SLOTS = Partitioning("month_slot", "pmod(year * 12 + month, 24)")
+
 
 def stream_order_mart(lake: Lake, feed: Star, every: str | None = None) -> StreamingQuery:
     """Keep an order mart current from a stream of transactions and two standing dimensions.
@@ -58,6 +62,7 @@ def live_monthly_kpis(lake: Lake) -> RunningTotals:
             "total_revenue": ("revenue", TOTAL),
             "total_profit": ("profit", TOTAL),
         },
+        partitioning=_MONTH_SLOTS,
     )
 
 
@@ -77,7 +82,7 @@ def stream_monthly_kpis(
     def update(batch: DataFrame, batch_id: int) -> None:
         with Scratch(lake.spark) as scratch:
             revision = state.revise(join_dimension(batch, names, "client_id"), scratch)
-            totals.apply(revision, batch_id)
+            totals.apply(revision, batch_id, scratch)
             state.commit(revision)
 
     keyed = filter_not_null(transactions, TRANSACTION_KEYS)

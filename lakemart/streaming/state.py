@@ -18,6 +18,11 @@ _MICRO_BATCH = "micro_batch"
 _IS_OFFER = "_is_offer"
 
 
+def _matching(stored: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null. Both sides have one row per key."""
+    return stored.join(others, all_of(stored[key].eqNullSafe(others[key]) for key in keys), how)
+
+
 @dataclass(frozen=True)
 class AppendLog:
     """Rows appended exactly once: each micro-batch has its own folders, which a replay replaces.
@@ -82,13 +87,12 @@ class KeyedState:
         blocks = self.table.partitions_of(offers)
         stored = self.table.read(blocks)
 
-        same_key = all_of(stored[key].eqNullSafe(offers[key]) for key in self.keys)
-        before = stored.join(offers, same_key, "left_semi")
+        before = _matching(stored, offers, self.keys, "left_semi")
         rivals = before.withColumn(_IS_OFFER, F.lit(False)).unionByName(
             offers.withColumn(_IS_OFFER, F.lit(True))
         )
         after = dedup_keep_first(rivals, self.keys, [*self.preference, _IS_OFFER]).drop(_IS_OFFER)
-        untouched = stored.join(offers, same_key, "left_anti")
+        untouched = _matching(stored, offers, self.keys, "left_anti")
         return Revision(before, after, untouched.unionByName(after), blocks)
 
     def commit(self, revision: Revision) -> None:
@@ -108,6 +112,7 @@ class RunningTotals:
         count_name: The summary's column for the number of rows.
         sums: The summary's sum columns, each with the amount that it adds up and its type. Beside
             each, ``<name>_values`` counts the amounts, so that a sum can become null again.
+        partitioning: Divides a large summary by its groups, so that a batch rewrites only a part.
     """
 
     table: Table
@@ -115,30 +120,49 @@ class RunningTotals:
     groups: Sequence[str]
     count_name: str
     sums: Mapping[str, tuple[str, str]]
+    partitioning: Partitioning | None = None
 
-    def apply(self, revision: Revision, batch_id: int) -> None:
+    def apply(self, revision: Revision, batch_id: int, scratch: Scratch) -> None:
         """Add a revision's effect, once. Call this before the revision is committed.
 
-        The batch's id is published together with the totals, so a replay knows to skip them.
+        Adding is not safe to repeat, but overwriting is. So the new totals of the touched groups
+        are first stored under the batch's id, and a replay only copies them into the summary again.
         """
         tag = f"{_MICRO_BATCH}={batch_id}"
-        entries = self._entries(revision.after, 1).unionByName(self._entries(revision.before, -1))
-        if self.table.exists():
-            if self.table.edition().tag == tag:
-                return
-            entries = entries.unionByName(self.table.read())
-        totals = [F.sum(self.count_name).alias(self.count_name)]
-        for name, (_, data_type) in self.sums.items():
-            values = F.sum(f"{name}_values")
-            totals.append(F.when(values > 0, F.sum(name)).cast(data_type).alias(name))
-            totals.append(values.alias(f"{name}_values"))
-        summary = entries.groupBy(*self.groups).agg(*totals)
-        self.table.replace(summary.filter(F.col(self.count_name) > 0), tag=tag)
+        touched = Table(self.table.spark, f"{self.table.path}/_last_batch")
+        if not touched.exists() or touched.edition().tag != tag:
+            touched.replace(self._new_totals(revision, scratch), tag=tag)
+
+        totals = touched.read()
+        remaining = totals.filter(F.col(self.count_name) > 0).withColumns(
+            {name: F.when(F.col(f"{name}_values") > 0, F.col(name)) for name in self.sums}
+        )
+        if not self.table.exists():
+            self.table.replace(remaining, self.partitioning)
+            return
+        partitions = self.table.partitions_of(totals)
+        others = _matching(self.table.read(partitions), totals, self.groups, "left_anti")
+        self.table.replace_partitions(others.unionByName(remaining), partitions)
 
     def read(self) -> DataFrame:
         """The stored summary, without its bookkeeping columns."""
         return self.table.read().select(*self.groups, self.count_name, *self.sums)
 
+    def _new_totals(self, revision: Revision, scratch: Scratch) -> DataFrame:
+        effect = self._add_up(self._entries(revision.after, 1), self._entries(revision.before, -1))
+        if not self.table.exists():
+            return effect
+        effect = scratch.store(effect)
+        stored = self.table.read(self.table.partitions_of(effect))
+        return self._add_up(effect, _matching(stored, effect, self.groups, "left_semi"))
+
+    def _add_up(self, entries: DataFrame, more_entries: DataFrame) -> DataFrame:
+        totals = [F.sum(self.count_name).alias(self.count_name)]
+        for name, (_, data_type) in self.sums.items():
+            values = f"{name}_values"
+            totals += [F.sum(name).cast(data_type).alias(name), F.sum(values).alias(values)]
+        return entries.unionByName(more_entries).groupBy(*self.groups).agg(*totals)
+
     def _entries(self, state: DataFrame, sign: int) -> DataFrame:
         entry = [F.lit(sign).alias(self.count_name)]
         for name, (amount, _) in self.sums.items():

@@ -91,6 +91,7 @@ class TestRetailJob:
             "B,1,first is incomplete,Consumer,1/5/2024,,NaN,1,0",
             "C,1,unreadable date,Consumer,2/30/2024,,1,1,0",
             "D,1,too few fields",
+            "E,1,word for a number,Consumer,,,many,1,0",
         )
         write(
             exports / "b.csv",
@@ -104,7 +105,7 @@ class TestRetailJob:
     def test_every_record_is_accounted_for_and_a_rerun_changes_nothing(self, lake, job, exports):
         for schema in (RETAIL_SCHEMA, None):
             counts = job.run(str(exports), schema)
-            assert counts == RetailRun(RawCounts(6, 9, 1), SilverCounts(1, 2, 1, 2), gold_rows=2)
+            assert counts == RetailRun(RawCounts(6, 9, 2), SilverCounts(1, 2, 1, 2), gold_rows=2)
             gold = job.gold.read()
             assert rows_of(gold, "product_name", *gold.columns[-8:]).keys() == {
                 ('Café, 12" pan', 2024, 1, 1, "January", 25.0, 180.0, 3, True),
@@ -112,7 +113,11 @@ class TestRetailJob:
             }
         assert_rows(cleaning_counts(job.read_raw(), POSITION_COLUMNS), (6, 11, 1, 2, 1, 2))
         rejected = lake.quarantine("bad_record").read(job.batch)
-        assert_rows(rejected.select("record"), ("D,1,too few fields",))
+        assert_rows(
+            rejected.select("record", "reason"),
+            ("D,1,too few fields", "field_count"),
+            ("E,1,word for a number,Consumer,,,many,1,0", "bad_value"),
+        )
         assert_rows(lake.quarantine("bad_date").read(job.batch).select("order_id"), ("C",))
 
     def test_a_strict_load_stops_at_an_unreadable_date(self, job, exports):
