@@ -5,11 +5,13 @@ median share per product, which a few mistyped amounts cannot move. A product wi
 towards its category, and a small category towards all orders.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.measures import profit, total, zero_if_null
 from lakemart.operators.joins import lookup_join
 from lakemart.sources.scratch import Scratch
 
@@ -66,3 +68,15 @@ class CostModel:
             total_error(F.col("estimated_cost")).alias("model_error"),
             total_error(F.col("revenue") * self.baseline_share).alias("baseline_error"),
         )
+
+
+def completed_profit(estimated: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The profit that the marts show, and the estimated profit of the orders that they skip."""
+    uncosted = F.isnull("cost")
+    missing_profit = F.when(uncosted, F.col("revenue") - F.col("estimated_cost"))
+    return estimated.groupBy(*groups).agg(
+        F.count("*").alias("order_count"),
+        F.count_if(uncosted).alias("uncosted_orders"),
+        zero_if_null(total(profit("revenue", "cost"))).alias("known_profit"),
+        zero_if_null(total(missing_profit)).alias("estimated_extra_profit"),
+    )

@@ -1,4 +1,4 @@
-"""Row-by-row comparison of two states of a keyed table."""
+"""Comparison of two states of a table: row by row, or cheaply as a whole."""
 
 from collections.abc import Sequence
 
@@ -33,3 +33,15 @@ def compare_tables(
             "changed_columns": F.when(change_type.isNull(), differing),
         }
     )
+
+
+def fingerprint(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row with ``row_count`` and a ``checksum`` of the named columns, without a shuffle.
+
+    Copies of a table agree however their rows are ordered or divided. Row hashes are added up and
+    not combined by XOR, so that a doubled row shows. Spark's hash skips nulls, so each value is
+    hashed together with whether it is null.
+    """
+    parts = [part for name in names for part in (column(name), column(name).isNull())]
+    checksum = F.sum(F.xxhash64(*parts).cast("decimal(28,0)"))
+    return df.agg(F.count("*").alias("row_count"), F.coalesce(checksum, F.lit(0)).alias("checksum"))

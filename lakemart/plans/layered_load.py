@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakemart.concurrency import Outcome, run_each
 from lakemart.functions.columns import all_present
 from lakemart.operators.audit import add_audit_columns, drop_audit_columns
+from lakemart.operators.compare import fingerprint
 from lakemart.operators.merge import latest_changes, upsert_table
 from lakemart.parameters import FULL_LOAD, INCREMENTAL, Batch, identifier
 from lakemart.sources.catalog import register_table
@@ -144,3 +145,21 @@ def load_tables(
         by_name,
         lambda name: run_layered_load(lake, by_name[name], load_date, load_type),
     )
+
+
+def verify_full_load(lake: Lake, source: DataFrame, batch: Batch) -> DataFrame:
+    """One row that tells whether raw and silver hold the same values as the source."""
+    names = drop_audit_columns(source).columns
+
+    def summary(df: DataFrame) -> DataFrame:
+        return fingerprint(df, names).select(F.struct("*").alias("summary"))
+
+    copies = {"raw": lake.raw.read(batch), "silver": lake.silver(batch.table_name).read()}
+    return summary(source).select(
+        F.lit(batch.table_name).alias("table_name"),
+        F.col("summary.row_count").alias("source_rows"),
+        *(
+            (F.col("summary") == summary(copy).scalar()).alias(f"{layer}_matches")
+            for layer, copy in copies.items()
+        ),
+    )

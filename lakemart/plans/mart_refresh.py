@@ -13,22 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.filters import filter_since
-from lakemart.operators.joins import lookup_join
 from lakemart.parameters import Batch, DateRange
 from lakemart.plans.quality_gate import gate_load_dates
 from lakemart.plans.star_mart import FACT_TABLE, KPI_MART, ORDER_MART, run_star_mart
 from lakemart.plans.transaction_load import FEED_TABLE, store_fact_table, upsert_transactions
-from lakemart.reports.orders import GROWTH_COLUMNS, Star, monthly_kpis, order_mart, with_growth
+from lakemart.reports.orders import (
+    GROWTH_COLUMNS,
+    OrderSet,
+    Star,
+    monthly_kpis,
+    order_mart,
+    with_growth,
+)
 from lakemart.sources.lake import Lake
 from lakemart.sources.scratch import Scratch
 
-_ORDER = "_order"
-
 
 def set_up_warehouse(lake: Lake, star: Star, period: DateRange) -> None:
     """Store the fact table and build both marts from it, as the start for daily refreshes."""
     store_fact_table(lake, star.transactions)
-    stored = replace(star, transactions=lake.warehouse(FACT_TABLE).read())
+    rebuild_marts(lake, star.clients, star.products, period)
+
+
+def rebuild_marts(lake: Lake, clients: DataFrame, products: DataFrame, period: DateRange) -> None:
+    """Build both marts anew from the stored fact table, as is needed when dimensions change."""
+    stored = Star(lake.warehouse(FACT_TABLE).read(), clients, products)
     run_star_mart(lake, stored, period.start, period.end)
 
 
@@ -47,14 +56,12 @@ def refresh_marts(lake: Lake, feed: Star, start: date | str, period: DateRange)
         upsert_transactions(lake, gated.passed)
 
         fact, mart = lake.warehouse(FACT_TABLE), lake.warehouse(ORDER_MART)
-        # In a struct, the null id matches itself like any other.
-        touched = scratch.store(gated.passed.select(F.struct("order_id").alias(_ORDER)).distinct())
-        versions = _of_orders(fact.read(fact.partitions_of(gated.passed)), touched, "left_semi")
+        touched = OrderSet.of(gated.passed, scratch)
+        versions = touched.keep(fact.read(fact.partitions_of(gated.passed)))
         rebuilt = scratch.store(order_mart(replace(feed, transactions=versions), period))
 
-        outdated = _of_orders(mart.read(), touched, "left_semi")
-        months = mart.partitions_of(outdated.unionByName(rebuilt))
-        month_rows = _of_orders(mart.read(months), touched, "left_anti").unionByName(rebuilt)
+        months = mart.partitions_of(touched.keep(mart.read()).unionByName(rebuilt))
+        month_rows = touched.remove(mart.read(months)).unionByName(rebuilt)
         # The old order mart is the only record of the months that orders have left. It is
         # replaced last, so that a rerun can still find them.
         _refresh_kpis(lake, month_rows, months)
@@ -62,11 +69,6 @@ def refresh_marts(lake: Lake, feed: Star, start: date | str, period: DateRange)
     return months
 
 
-def _of_orders(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
-    keyed = rows.withColumn(_ORDER, F.struct("order_id"))
-    return lookup_join(keyed, orders, [_ORDER], how).drop(_ORDER)
-
-
 def _refresh_kpis(lake: Lake, month_rows: DataFrame, months: Collection[str]) -> None:
     """Aggregate the given months anew. Growth reaches into later months, so all of it is redone."""
     kpis = lake.warehouse(KPI_MART)

@@ -12,7 +12,7 @@ from lakemart.operators.audit import add_audit_columns
 from lakemart.operators.dedup import dedup_keep_latest
 from lakemart.operators.filters import filter_not_null, filter_since
 from lakemart.operators.merge import latest_changes, merge_upsert, upsert_table
-from lakemart.parameters import FULL_LOAD, INCREMENTAL, Batch, as_date
+from lakemart.parameters import FULL_LOAD, INCREMENTAL, Batch, DateRange, as_date
 from lakemart.plans.layered_load import (
     TableSpec,
     load_to_gold,
@@ -42,9 +42,10 @@ def pending_batches(lake: Lake, table_name: str) -> list[Batch]:
     base, increments = _since_last_full_load(lake.raw.batches(table_name))
     loaded = lake.run_log.loaded(table_name)
     if base is not None and base not in loaded:
-        # The full load will wipe out later increments even if they were loaded before.
         return [base, *increments]
-    return [batch for batch in increments if batch not in loaded]
+    # Loading the base wiped out whatever had been merged before.
+    since = loaded.get(base, 0)
+    return [batch for batch in increments if loaded.get(batch, 0) <= since]
 
 
 def _steps(pending: list[Batch], size: int) -> Iterator[list[Batch]]:
@@ -116,23 +117,24 @@ def repair_late_windows(
     lake: Lake,
     spec: TableSpec,
     source: DataFrame,
-    since: date | str,
+    period: DateRange,
     time_column: str = CHANGE_TIME,
 ) -> DataFrame:
-    """Extract again the daily windows that missed rows, and apply what silver has missed.
+    """Extract again the daily windows of ``period`` that missed rows, and repair silver.
 
     A missed change is applied only if it is the latest of its key. Returns those changes, with
     ``action`` and with the silver row that they replaced in ``previous``. Silver is repaired before
     the windows are landed again, because complete windows are what ends the need for a repair.
     """
     _require_order(spec)
-    since, keys = as_date(since), list(spec.keys)
-    changes = filter_since(source, time_column, since)
+    keys = list(spec.keys)
+    since_start = filter_since(source, time_column, period.start)
+    changes = since_start.filter(day_of(time_column) <= period.end)
     current = add_audit_columns(changes, day_of(time_column), spec.source_system, INCREMENTAL)
     windows = [
         batch
         for batch in lake.raw.batches(spec.name)
-        if batch.load_type == INCREMENTAL and batch.load_date >= since
+        if batch.load_type == INCREMENTAL and period.start <= batch.load_date <= period.end
     ]
     landed = lake.raw.read_dated(windows) if windows else current.limit(0)
     days = incomplete_windows(current, landed)

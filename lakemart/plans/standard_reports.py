@@ -10,13 +10,11 @@ from lakemart.models.forecast import revenue_forecast
 from lakemart.operators.sketches import heavy_keys
 from lakemart.parameters import DateRange
 from lakemart.plans.gold_layer import GoldReport
-from lakemart.plans.star_mart import CLIENT_TABLE, FACT_TABLE, PRODUCT_TABLE
+from lakemart.plans.star_mart import CLIENT_TABLE, FACT_TABLE, STAR_TABLES
 from lakemart.reports import accounts, changes, clients, mart_audit, orders, sales
 
 SNAPSHOT_TABLE = "account_snapshots"
 CHANGE_TABLE = "account_changes"
-
-STAR_TABLES = (FACT_TABLE, CLIENT_TABLE, PRODUCT_TABLE)
 SILVER_TABLES = (*STAR_TABLES, SNAPSHOT_TABLE, CHANGE_TABLE)
 
 _MONTH = ("year", "month")

@@ -22,6 +22,7 @@ CLIENT_TABLE = "dim_clients"
 PRODUCT_TABLE = "dim_products"
 ORDER_MART = "mart_business_performance"
 KPI_MART = "mart_kpi_summary"
+STAR_TABLES = (FACT_TABLE, CLIENT_TABLE, PRODUCT_TABLE)
 
 MART_MONTHS = by_month("order_month", "transaction_date")
 
@@ -94,8 +95,7 @@ def run_database_mart(
         return filter_date_range(facts, "transaction_date", period)
 
     with Scratch(database.spark) as scratch:
-        tables = (FACT_TABLE, CLIENT_TABLE, PRODUCT_TABLE)
-        copies = run_all(database.spark, tables, lambda table: scratch.store(extract(table)))
+        copies = run_all(database.spark, STAR_TABLES, lambda table: scratch.store(extract(table)))
         orders = scratch.store(order_mart(Star(*copies.values()), period, client_id))
         kpis = scratch.store(kpi_mart(orders))
         database.replace_tables({ORDER_MART: orders, KPI_MART: kpis})

@@ -42,3 +42,10 @@ def silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's versions with their periods of validity."""
     return changes.account_history(inputs.account_changes(spark, data_dir))
+
+
+def daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active accounts and their revenue as they stood at the end of each day."""
+    base = inputs.snapshot(spark, data_dir, FIRST_SNAPSHOT)
+    feed = inputs.account_changes(spark, data_dir)
+    return changes.daily_active_accounts(base, feed, FIRST_SNAPSHOT)

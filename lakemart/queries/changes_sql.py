@@ -86,3 +86,19 @@ ACCOUNT_HISTORY = f"""
     SELECT id, row_number() OVER in_time AS version, {_STATE}, last_updated_date AS valid_from,
            lead(last_updated_date) OVER in_time AS valid_to
     FROM versions WINDOW in_time AS (PARTITION BY id ORDER BY last_updated_date)"""
+
+DAILY_ACTIVE_ACCOUNTS = f"""
+    WITH changes AS (
+        SELECT * FROM account_changes
+        WHERE id IS NOT NULL AND last_updated_date >= TIMESTAMP '2024-01-01'),
+    states AS (
+        SELECT id, is_active, revenue, last_updated_date, row_seq FROM changes
+        UNION ALL
+        SELECT id, is_active, revenue, TIMESTAMP '2023-12-31', 0 FROM {snapshot("2024-01-01")})
+    SELECT day, {rows_where("is_active")} AS active_accounts,
+           coalesce(sum(revenue) FILTER (WHERE is_active), 0) AS total_revenue
+    FROM (SELECT * FROM (SELECT DISTINCT last_updated_date::DATE AS day FROM changes)
+          JOIN states ON last_updated_date::DATE <= day
+          QUALIFY row_number() OVER (PARTITION BY day, id
+                                     ORDER BY last_updated_date DESC, row_seq DESC) = 1)
+    GROUP BY day"""

@@ -2,16 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.concurrency import run_all
-from lakemart.parameters import FULL_LOAD, Batch
 from lakemart.plans.gold_layer import build_gold_layer
-from lakemart.plans.layered_load import TableSpec, run_layered_load
 from lakemart.plans.standard_reports import SILVER_TABLES, standard_reports
 from lakemart.queries import inputs
-from lakemart.queries.inputs import FIRST_SNAPSHOT, LAST_LOADED_MONTH, MART_PERIOD, TODAY, new_lake
+from lakemart.queries.inputs import FIRST_SNAPSHOT, LAST_LOADED_MONTH, MART_PERIOD, new_lake
 from lakemart.reports import clients, sales
 from lakemart.reports.orders import orders_with
-from lakemart.sources.datasets import read_dataset
 
 
 def _orders_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,11 +66,5 @@ def approx_processing_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def gold_tables_per_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sources to silver, build all standard report tables, and list them."""
-    lake = new_lake(spark)
-
-    def load(name: str) -> None:
-        lake.raw.land(read_dataset(spark, data_dir, name), Batch(name, TODAY, FULL_LOAD))
-        run_layered_load(lake, TableSpec(name), TODAY, FULL_LOAD)
-
-    run_all(spark, SILVER_TABLES, load)
+    lake = inputs.lake_with_full_loads(spark, data_dir, SILVER_TABLES)
     return build_gold_layer(lake, standard_reports(MART_PERIOD, FIRST_SNAPSHOT, LAST_LOADED_MONTH))

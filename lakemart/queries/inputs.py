@@ -1,13 +1,16 @@
 """The parameters and inputs that the ready-made queries share."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.parameters import DateRange
+from lakemart.concurrency import run_all
+from lakemart.parameters import FULL_LOAD, Batch, DateRange
+from lakemart.plans.layered_load import TableSpec, run_layered_load
 from lakemart.plans.retail import clean_lines
-from lakemart.plans.standard_reports import STAR_TABLES
+from lakemart.plans.star_mart import STAR_TABLES
 from lakemart.reports.orders import Star, clean_orders, with_order_measures
 from lakemart.sources.datasets import read_dataset
 from lakemart.sources.lake import Lake
@@ -37,6 +40,18 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, Scratch(spark).path)
 
 
+def lake_with_full_loads(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Lake:
+    """A new lake in which the named tables were landed and loaded to silver today."""
+    lake = new_lake(spark)
+
+    def load(name: str) -> None:
+        lake.raw.land(read_dataset(spark, data_dir, name), Batch(name, TODAY, FULL_LOAD))
+        run_layered_load(lake, TableSpec(name), TODAY, FULL_LOAD)
+
+    run_all(spark, names, load)
+    return lake
+
+
 def star(spark: SparkSession, data_dir: str) -> Star:
     """The fact table and its dimensions."""
     return Star(*(read_dataset(spark, data_dir, name) for name in STAR_TABLES))

@@ -20,7 +20,9 @@ from lakemart.plans.layered_load import (
     load_to_gold,
     load_to_silver,
     run_layered_load,
+    verify_full_load,
 )
+from lakemart.plans.star_mart import STAR_TABLES
 from lakemart.queries import inputs
 from lakemart.queries.inputs import CHANGE_DAYS, FIRST_SNAPSHOT, SECOND_SNAPSHOT, TODAY, new_lake
 from lakemart.reports.accounts import account_summary, active_accounts
@@ -189,7 +191,8 @@ def late_window_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     _land_snapshot(lake, data_dir, FIRST_SNAPSHOT)
     lake.raw.land_days(changes.filter(~is_late()), ACCOUNTS, CHANGE_TIME)
     recovery.catch_up(lake, LATEST_ACCOUNTS)
-    repairs = recovery.repair_late_windows(lake, LATEST_ACCOUNTS, changes, FIRST_SNAPSHOT)
+    all_windows = DateRange(FIRST_SNAPSHOT, date.max)
+    repairs = recovery.repair_late_windows(lake, LATEST_ACCOUNTS, changes, all_windows)
     old_revenue = F.col("previous.revenue").alias("old_revenue")
     return repairs.select(*ACCOUNT_COLUMNS, "load_date", "action", old_revenue)
 
@@ -227,3 +230,13 @@ def multi_table_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(layers_of, sources))
+
+
+def layer_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star's tables in full, and check by checksum that no layer has altered a value."""
+    lake = inputs.lake_with_full_loads(spark, data_dir, STAR_TABLES)
+    checks = (
+        verify_full_load(lake, read_dataset(spark, data_dir, name), Batch(name, TODAY, FULL_LOAD))
+        for name in STAR_TABLES
+    )
+    return reduce(DataFrame.unionByName, checks)

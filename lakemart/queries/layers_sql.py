@@ -156,3 +156,10 @@ MULTI_TABLE_FULL_LOAD = " UNION ALL ".join(
         ("retail_orders", 14, "NULL", "SUCCESS"),
     )
 )
+
+LAYER_CHECKSUMS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS source_rows, true AS raw_matches,
+               true AS silver_matches
+        FROM {table}"""
+    for table in ("fact_transactions", "dim_clients", "dim_products")
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.models.completion import CompletionModel
-from lakemart.models.costs import CostModel
+from lakemart.models.costs import CostModel, completed_profit
 from lakemart.models.forecast import revenue_forecast
 from lakemart.models.segments import cluster_clients
 from lakemart.queries import inputs
@@ -28,30 +28,57 @@ def client_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue_forecast(inputs.orders(spark, data_dir), LAST_LOADED_MONTH)
 
 
-def missing_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated cost for each of this year's orders. The error is logged beside a baseline's."""
+def _estimate_costs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """This year's orders with their estimated cost, and the errors of the estimates."""
     facts, products = inputs.transactions(spark, data_dir), inputs.products(spark, data_dir)
     sold = orders_with(facts, products, "product_id", MART_PERIOD).filter(F.col("revenue") > 0)
     scratch = Scratch(spark)
-    orders = scratch.store(sold.select("order_id", "year", *CostModel.COLUMNS))
+    orders = scratch.store(sold.select("order_id", "year", "month", *CostModel.COLUMNS))
     training, held_out = _earlier_and_this_year(orders)
     model = CostModel.fit(training, scratch)
     estimated = model.estimate(held_out)
-    log.info("total absolute error of cost estimates: %s", model.errors(estimated).first().asDict())
-    return estimated.select("order_id", "revenue", "cost", "estimated_cost")
+    return estimated, model.errors(estimated)
 
 
-def order_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """This year's orders with their chance to complete. The error is logged beside a baseline's."""
+def _score_completion(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """This year's orders with their probability of completion, and the errors of the scores."""
     mart = order_mart(inputs.star(spark, data_dir), MART_PERIOD)
     orders = Scratch(spark).store(mart.select("order_id", "year", *CompletionModel.COLUMNS))
     training, held_out = _earlier_and_this_year(orders)
     model = CompletionModel.fit(training)
     scored = model.score(held_out)
-    log.info("mean squared error of completion scores: %s", model.errors(scored).first().asDict())
+    return scored, model.errors(scored)
+
+
+def missing_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An estimated cost for each of this year's orders. The error is logged beside a baseline's."""
+    estimated, errors = _estimate_costs(spark, data_dir)
+    log.info("total absolute error of cost estimates: %s", errors.first().asDict())
+    return estimated.select("order_id", "revenue", "cost", "estimated_cost")
+
+
+def estimated_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's monthly profit, completed with estimates for the orders that have no cost."""
+    estimated, _ = _estimate_costs(spark, data_dir)
+    return completed_profit(estimated, ["year", "month"])
+
+
+def order_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's orders with their chance to complete. The error is logged beside a baseline's."""
+    scored, errors = _score_completion(spark, data_dir)
+    log.info("mean squared error of completion scores: %s", errors.first().asDict())
     return scored.select("order_id", "is_completed", "completion_probability")
 
 
+def model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the cost model and of the completion model on this year, beside a baseline's."""
+    _, cost = _estimate_costs(spark, data_dir)
+    _, completion = _score_completion(spark, data_dir)
+    return cost.select(F.lit("cost").alias("model"), "*").unionByName(
+        completion.withColumn("model", F.lit("completion"))
+    )
+
+
 def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients in five segments by order count, revenue and recency."""
     return cluster_clients(client_activity(inputs.orders(spark, data_dir), TODAY))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import day_of
-from lakemart.functions.measures import percent_of
+from lakemart.functions.measures import TOTAL, percent_of, zero_if_null
 from lakemart.operators.compare import compare_tables
 from lakemart.operators.dedup import dedup_keep_latest
 from lakemart.operators.filters import filter_not_null, filter_since
@@ -140,3 +140,31 @@ def account_history(changes: DataFrame) -> DataFrame:
     )
     valid_from = F.col(CHANGE_TIME).alias("valid_from")
     return versions.rows().select("id", "version", *ATTRIBUTES, valid_from, "valid_to")
+
+
+def daily_active_accounts(base: DataFrame, changes: DataFrame, first_window: date) -> DataFrame:
+    """The active accounts and their revenue at the end of each day with changes.
+
+    Gold shows only the present. Instead of rebuilding it for every day, each account contributes
+    the difference between its state on a day and its state before, and the days are added up.
+    """
+    timed = filter_since(filter_not_null(changes, ["id"]), CHANGE_TIME, first_window)
+    states = timed.withColumn("day", day_of(CHANGE_TIME)).unionByName(
+        base.withColumn("day", F.lit(first_window - timedelta(days=1))), allowMissingColumns=True
+    )
+    active = F.col("is_active")
+    amounts = {
+        "active_accounts": F.when(active, 1).otherwise(0),
+        "total_revenue": zero_if_null(F.when(active, F.col("revenue"))),
+    }
+    of_account = Window.partitionBy("id").orderBy("day")
+    steps = dedup_keep_latest(states, ["id", "day"], CHANGE_ORDER).withColumns(
+        {name: value - F.lag(value, 1, 0).over(of_account) for name, value in amounts.items()}
+    )
+    # One row per day is left, which is why this window needs no partitions.
+    so_far = Window.orderBy("day")
+    totals = steps.groupBy("day").agg(
+        F.sum(F.sum("active_accounts")).over(so_far).alias("active_accounts"),
+        F.sum(F.sum("total_revenue")).over(so_far).cast(TOTAL).alias("total_revenue"),
+    )
+    return filter_since(totals, "day", first_window)

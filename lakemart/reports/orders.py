@@ -11,9 +11,10 @@ from lakemart.functions.labels import is_completed
 from lakemart.functions.measures import exact_mean, profit, profit_margin_pct, total
 from lakemart.operators.dedup import dedup_by_key
 from lakemart.operators.filters import filter_date_range, filter_not_null
-from lakemart.operators.joins import join_dimension, join_star
+from lakemart.operators.joins import join_dimension, join_star, lookup_join
 from lakemart.operators.periods import period_growth, previous_period
 from lakemart.parameters import DateRange
+from lakemart.sources.scratch import Scratch
 
 # An order without one of these cannot be reported.
 REQUIRED_COLUMNS = ("revenue", "transaction_date", "client_id")
@@ -46,6 +47,8 @@ MART_COLUMNS = (
 
 GROWTH_COLUMNS = ("prev_month_revenue", "revenue_growth_pct")
 
+_ORDER_KEY = "_order"
+
 
 @dataclass(frozen=True)
 class Star:
@@ -61,6 +64,37 @@ class Star:
         return [(self.clients, "client_id"), (self.products, "product_id")]
 
 
+@dataclass(frozen=True)
+class OrderSet:
+    """Some order ids, null being an id like any other.
+
+    They are stored, so that Spark knows their size and broadcasts them if they are few.
+    """
+
+    ids: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, scratch: Scratch) -> "OrderSet":
+        """The orders to which ``rows`` belong."""
+        return cls(scratch.store(_with_order_key(rows).select(_ORDER_KEY).distinct()))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to these orders."""
+        return self._join(rows, "left_semi")
+
+    def remove(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to other orders."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(_with_order_key(rows), self.ids, [_ORDER_KEY], how).drop(_ORDER_KEY)
+
+
+def _with_order_key(rows: DataFrame) -> DataFrame:
+    """Inside a struct, a null id matches itself."""
+    return rows.withColumn(_ORDER_KEY, F.struct("order_id"))
+
+
 def _version_order(transactions: DataFrame) -> list[Column]:
     """First arrival first, a change winning ties. Without arrival numbers any version will do."""
     preferences = {"row_seq": F.asc("row_seq"), IS_CHANGE: F.desc(IS_CHANGE)}
@@ -68,6 +102,15 @@ def _version_order(transactions: DataFrame) -> list[Column]:
     return [order for name, order in preferences.items() if name in present]
 
 
+def _orders_involving(transactions: DataFrame, client_id: int) -> DataFrame:
+    """All versions of the orders in which any version names the client.
+
+    For all but the largest clients, this drops the other rows during the scan, before any shuffle.
+    """
+    own = transactions.filter(F.col("client_id") == client_id)
+    return OrderSet.of(own, Scratch(transactions.sparkSession)).keep(transactions)
+
+
 def clean_orders(
     transactions: DataFrame, period: DateRange, client_id: int | None = None
 ) -> DataFrame:
@@ -77,6 +120,8 @@ def clean_orders(
     back to a later version, and the run for one client is a true part of the run for all.
     """
     in_period = filter_date_range(transactions, "transaction_date", period)
+    if client_id is not None:
+        in_period = _orders_involving(in_period, client_id)
     first_versions = dedup_by_key(in_period, ["order_id"], _version_order(transactions))
     orders = filter_not_null(first_versions, REQUIRED_COLUMNS)
     return orders if client_id is None else orders.filter(F.col("client_id") == client_id)

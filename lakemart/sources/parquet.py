@@ -47,16 +47,17 @@ class Partitioning:
 
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of ``df`` belong to; one value per folder is collected."""
-        labels = df.select(_label(F.expr(self.expression))).distinct()
-        return {row[0] for row in labels.collect()}
+        values = df.select(F.expr(self.expression).alias(self.name)).distinct()
+        labels = values.select(F.col(self.name).cast("string")).collect()
+        return {label or NULL_PARTITION for (label,) in labels}
 
     def holds(self, partitions: Collection[str]) -> Column:
         """A condition on a row's own columns: whether it belongs to one of ``partitions``."""
-        return _label(F.expr(self.expression)).isin(sorted(partitions))
+        return _is_among(F.expr(self.expression), partitions)
 
     def is_in(self, partitions: Collection[str]) -> Column:
         """A condition on the partition column, with which Spark skips all other folders."""
-        return _label(F.col(self.name)).isin(sorted(partitions))
+        return _is_among(F.col(self.name), partitions)
 
     def arrange(self, df: DataFrame) -> DataFrame:
         """Add the partition column and gather each partition's rows into well-sized files.
@@ -69,8 +70,9 @@ class Partitioning:
         return placed.hint("rebalance", self.name)
 
 
-def _label(value: Column) -> Column:
-    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+def _is_among(value: Column, partitions: Collection[str]) -> Column:
+    listed = value.isNotNull() & value.isin(sorted(set(partitions) - {NULL_PARTITION}))
+    return listed | value.isNull() if NULL_PARTITION in partitions else listed
 
 
 def by_day(name: str, time_column: str) -> Partitioning:
@@ -105,12 +107,16 @@ def write_partitions(
         placed = placed.withColumn(name, checked)
     seen = Observation()
     counted = placed.observe(
-        seen, F.count("*").alias("rows"), F.collect_set(_label(F.col(name))).alias("partitions")
+        seen,
+        F.count("*").alias("rows"),
+        F.count_if(F.isnull(name)).alias("null_rows"),
+        F.collect_set(name).cast("array<string>").alias("labels"),
     )
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(name).parquet(path)
     written = seen.get
-    for emptied in sorted(set(replace or ()) - set(written["partitions"])):
+    filled = {*written["labels"], *([NULL_PARTITION] if written["null_rows"] else [])}
+    for emptied in sorted(set(replace or ()) - filled):
         folder = f"{path}/{name}={emptied}"
         if create_empty or storage.exists(df.sparkSession, folder):
             write_parquet(empty_frame(df.sparkSession, placed.drop(name).schema), folder)

@@ -61,8 +61,8 @@ class RunLog:
             return empty_frame(self.spark, SCHEMA)
         return self.spark.read.schema(SCHEMA).parquet(folder, recursiveFileLookup=True)
 
-    def loaded(self, table_name: str) -> set[Batch]:
-        """The table's batches that have succeeded. One small row per finished load is read."""
+    def loaded(self, table_name: str) -> dict[Batch, int]:
+        """The table's batches that have succeeded, each with the microsecond when it last did."""
         successes = self.read(table_name).filter(F.col("status") == SUCCESS)
-        rows = successes.select("load_date", "load_type").collect()
-        return {Batch(table_name, row.load_date, row.load_type) for row in rows}
+        last = successes.groupBy("load_date", "load_type").agg(F.unix_micros(F.max("processed_at")))
+        return {Batch(table_name, day, load_type): at for day, load_type, at in last.collect()}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.models.completion import CompletionModel
-from lakemart.models.costs import CostModel
+from lakemart.models.costs import CostModel, completed_profit
 from lakemart.models.forecast import revenue_forecast
 from lakemart.models.segments import cluster_clients
 from lakemart.operators.sketches import column_cardinality, heavy_keys
@@ -126,6 +126,28 @@ def test_completion_scores_beat_one_probability_for_all_orders(spark, data_root,
     assert np.mean((outcome - probability) ** 2) <= 0.92 * np.mean((outcome - share) ** 2)
 
 
+def test_both_models_report_a_smaller_error_than_their_baseline(spark, odd_dir):
+    errors = predictions.model_errors(spark, odd_dir)
+    verdicts = errors.selectExpr("model", "model_error < baseline_error")
+    assert_rows(verdicts, ("cost", True), ("completion", True))
+
+
+def test_estimates_fill_in_only_the_profit_that_is_missing(spark):
+    schema = "month int, revenue decimal(18,2), cost decimal(18,2), estimated_cost double"
+    estimated = frame(spark, schema, (1, 10, 4, 9.0), (1, 10, None, 7.5), (2, 10, None, 12.0))
+    expected = [(1, 2, 1, "6.00", "2.50"), (2, 1, 1, "0.00", "-2.00")]
+    assert_rows(completed_profit(estimated, ["month"]), *expected)
+
+
+def test_completed_profit_starts_from_the_profit_of_the_marts(spark, odd_dir):
+    known = f"""SELECT year, month, count(*) AS order_count,
+                       count(*) - count(cost) AS uncosted_orders,
+                       coalesce(sum(profit), 0) AS known_profit
+                FROM {ORDERS} WHERE year = 2024 AND revenue > 0 GROUP BY ALL"""
+    result = predictions.estimated_monthly_profit(spark, odd_dir)
+    assert_matches_sql(result.drop("estimated_extra_profit"), odd_dir, known)
+
+
 def test_unseen_products_fall_back_to_their_category_and_then_to_all_orders(spark, scratch):
     schema = "product_category string, product_id bigint, revenue double, cost double"
     training = frame(spark, schema, *[("a", 1, 100, 20)] * 9, *[("b", 2, 100, 80)] * 19)

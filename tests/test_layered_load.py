@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lakemart.errors import AmbiguousMergeError, MissingDataError
 from lakemart.operators.audit import AUDIT_COLUMNS
-from lakemart.parameters import FULL_LOAD, Batch
+from lakemart.parameters import FULL_LOAD, Batch, DateRange
 from lakemart.plans import recovery
 from lakemart.plans.gold_layer import GoldReport, build_gold_layer
-from lakemart.plans.layered_load import TableSpec, load_tables, run_layered_load
+from lakemart.plans.layered_load import TableSpec, load_tables, run_layered_load, verify_full_load
 from lakemart.reports.accounts import active_accounts
 from lakemart.reports.changes import CHANGE_ORDER, CHANGE_TIME, is_late
 from tests.samples import change, changes, snapshot
@@ -19,6 +19,7 @@ from tests.support import assert_rows, failing, rows_of
 STRICT = TableSpec("people", gold=active_accounts)
 LATEST = TableSpec("people", latest_by=CHANGE_ORDER, quarantine_null_keys=True)
 UNCHANGED = ((3, 1), (4, 1))
+JANUARY = DateRange.of("2024-01-01", "2024-01-31")
 
 
 def revenues(table):
@@ -96,6 +97,15 @@ def test_a_full_load_carries_a_new_schema_into_both_layers(spark, lake):
         assert_rows(spark.table(name).select("id"), (7,))
 
 
+def test_checksums_notice_a_moved_null_and_a_doubled_row(spark, lake):
+    load_snapshot(lake)
+    batch, loaded = Batch.of("people", "2024-01-01", FULL_LOAD), snapshot(spark, 4, 3, 2, 1)
+    swapped = loaded.withColumns({"first_name": loaded.last_name, "last_name": loaded.first_name})
+    assert_rows(verify_full_load(lake, loaded, batch), ("people", 4, True, True))
+    for altered in (swapped, snapshot(spark, 1, 2, 3, 3)):
+        assert_rows(verify_full_load(lake, altered, batch), ("people", 4, False, False))
+
+
 def test_one_table_that_fails_stops_no_other(spark, lake):
     for name in ("good", "bad"):
         lake.raw.land(snapshot(spark, 1), Batch.of(name, "2024-01-01"))
@@ -154,6 +164,13 @@ def test_a_full_load_makes_earlier_batches_obsolete(spark, lake):
     assert lake.silver("people").read().count() == 2
 
 
+def test_increments_that_a_late_full_load_wiped_out_are_pending_again(lake):
+    land(lake, change(1, 9, "2024-01-06"))
+    run_layered_load(lake, LATEST, "2024-01-06")
+    load_snapshot(lake, LATEST)
+    assert recovery.pending_batches(lake, "people") == [Batch.of("people", "2024-01-06")]
+
+
 def test_a_rebuild_needs_no_full_load(lake):
     land(lake, change(1, 1, "2023-05-01", 1), change(2, 1, "2023-06-01", 2))
     rebuilt = recovery.rebuild_silver(lake, LATEST, "2023-05-31")
@@ -175,13 +192,13 @@ def test_a_repair_applies_only_late_changes_that_are_the_latest(spark, lake, at_
     complete_day = Batch.of("people", "2024-01-03")
     files = lake.raw.read(complete_day).inputFiles()
 
-    repairs = recovery.repair_late_windows(lake, LATEST, source, "2024-01-01")
+    repairs = recovery.repair_late_windows(lake, LATEST, source, JANUARY)
     applied = repairs.select("id", "action", "previous.revenue")
     assert_rows(applied, (1, "updated", "11.00"), (9, "inserted", None))
     assert lake.raw.read(complete_day).inputFiles() == files
     assert lake.raw.read(Batch.of("people", "2024-01-02")).count() == 3
 
-    assert_rows(recovery.repair_late_windows(lake, LATEST, source, "2024-01-01"))
+    assert_rows(recovery.repair_late_windows(lake, LATEST, source, JANUARY))
     assert_rows(revenues(lake.silver("people")), (1, 12), (2, 22), (9, 91), *UNCHANGED)
 
 

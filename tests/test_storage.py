@@ -121,11 +121,11 @@ def test_the_log_records_every_attempt_and_passes_errors_on(lake):
     batch = Batch("t", date(2024, 1, 1), FULL_LOAD)
     with pytest.raises(KeyError), lake.run_log.attempt(batch):
         raise KeyError
-    assert lake.run_log.loaded("t") == set()
+    assert lake.run_log.loaded("t") == {}
     with lake.run_log.attempt(batch):
         pass
-    assert lake.run_log.loaded("t") == {batch}
-    assert lake.run_log.loaded("other") == set()
+    assert lake.run_log.loaded("t").keys() == {batch}
+    assert lake.run_log.loaded("other") == {}
     attempts = lake.run_log.read().orderBy("processed_at").collect()
     assert [row.status for row in attempts] == ["FAILED", "SUCCESS"]
 
