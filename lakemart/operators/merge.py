@@ -11,6 +11,7 @@ from lakemart.functions.columns import all_present, column, quoted, require_colu
 from lakemart.operators.dedup import dedup_keep_latest
 from lakemart.operators.filters import filter_not_null
 from lakemart.operators.joins import lookup_join
+from lakemart.operators.skew import find_hot_keys, fits_broadcast
 from lakemart.sources.key_blocks import replace_keyed, rewrite_blocks
 from lakemart.sources.table import Table
 
@@ -46,23 +47,27 @@ def merge_upsert(
     match nothing are all inserted. With ``unless_older``, a target row is kept if its value in that
     column is greater than the source row's.
 
-    A batch within the broadcast threshold is merged without shuffling the target.
+    A batch within the broadcast threshold is merged without shuffling the target. A larger one
+    takes a single outer join, unless the target has hot keys, which an outer join cannot salt.
     """
     source = align_to(source, target.schema)
     key_names = [quoted(key) for key in keys]
     updates = filter_not_null(source, keys).select(*key_names, F.struct("*").alias(_NEW))
+    if fits_broadcast(updates) or find_hot_keys(target, keys):
+        paired = lookup_join(target, updates, keys)
+        held = target.select(*key_names).distinct().join(updates, list(keys), "left_semi")
+        unpaired = lookup_join(source, held, keys, "left_anti")
+    else:
+        paired = target.join(updates, list(keys), "full")
+        unpaired = source.filter(~all_present(keys))
 
-    new = F.col(_NEW)
-    takes_new = new.isNotNull()
     if unless_older is not None:
-        takes_new &= ~(new[unless_older] < column(unless_older)).eqNullSafe(True)
-    matched = lookup_join(target, updates, keys).withColumn(_NEW, F.when(takes_new, new))
-    updated = matched.selectExpr(
+        is_older = (F.col(_NEW)[unless_older] < column(unless_older)).eqNullSafe(True)
+        paired = paired.withColumn(_NEW, F.when(~is_older, F.col(_NEW)))
+    merged = paired.selectExpr(
         *(f"if({_NEW} IS NULL, {c}, {_NEW}.{c}) AS {c}" for c in map(quoted, target.columns))
     )
-
-    held = target.select(*key_names).distinct().join(updates, list(keys), "left_semi")
-    return updated.unionByName(lookup_join(source, held, keys, "left_anti"))
+    return merged.unionByName(unpaired)
 
 
 def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:

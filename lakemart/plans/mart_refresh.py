@@ -57,7 +57,7 @@ def refresh_marts(lake: Lake, feed: Star, start: date | str, period: DateRange)
 
         fact, mart = lake.warehouse(FACT_TABLE), lake.warehouse(ORDER_MART)
         touched = OrderSet.of(gated.passed, scratch)
-        versions = touched.keep(fact.read(fact.partitions_of(gated.passed)))
+        versions = scratch.store(touched.keep(fact.read(fact.partitions_of(gated.passed))))
         rebuilt = scratch.store(order_mart(replace(feed, transactions=versions), period))
 
         months = mart.partitions_of(touched.keep(mart.read()).unionByName(rebuilt))

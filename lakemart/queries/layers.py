@@ -120,25 +120,26 @@ def layered_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log of a full load and two weeks of strict daily loads, with each layer's rows."""
     lake = new_lake(spark)
     full_load = _land_snapshot(lake, data_dir, FIRST_SNAPSHOT)
-    silver, gold = lake.silver(ACCOUNTS), lake.gold(ACCOUNTS)
+    batches = [full_load, *_land_change_days(lake, data_dir, CHANGE_DAYS)]
+    raw_rows = lake.raw.count(batches)
     sizes = []
-    for batch in [full_load, *_land_change_days(lake, data_dir, CHANGE_DAYS)]:
+    for batch in batches:
         try:
             run_layered_load(lake, STRICT_ACCOUNTS, batch.load_date, batch.load_type)
         except AmbiguousMergeError as refusal:
             log.error("the %s failed: %s", batch, refusal)
-        counts = spark.range(1).select(
-            rows_in(lake.raw.read(batch)).alias("raw_rows"),
-            rows_in(silver.read()).alias("silver_rows"),
-            rows_in(gold.read()).alias("gold_rows"),
+        sizes.append(
+            {
+                **asdict(batch),
+                "raw_rows": raw_rows[batch],
+                "silver_rows": lake.silver(ACCOUNTS).count(),
+                "gold_rows": lake.gold(ACCOUNTS).count(),
+            }
         )
-        sizes.append({**asdict(batch), **counts.first().asDict()})
-    run = ["load_date", "load_type"]
     schema = "load_date date, load_type string, raw_rows long, silver_rows long, gold_rows long"
     entries = lake.run_log.read()
-    return entries.join(literal_frame(spark, sizes, schema), run).select(
-        *entries.columns, "raw_rows", "silver_rows", "gold_rows"
-    )
+    sized = entries.join(literal_frame(spark, sizes, schema), ["load_date", "load_type"])
+    return sized.select(*entries.columns, "raw_rows", "silver_rows", "gold_rows")
 
 
 def _stop_before_gold(silver: DataFrame) -> DataFrame:

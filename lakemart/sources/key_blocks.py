@@ -8,18 +8,21 @@ one piece.
 
 import math
 from collections.abc import Collection
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.functions.columns import column, quoted
+from lakemart.functions.columns import quoted
 from lakemart.settings import ROWS_PER_BLOCK
 from lakemart.sources.frames import estimated_bytes
 from lakemart.sources.parquet import Partitioning
 from lakemart.sources.table import Table
 
 _FEWEST_BLOCKS = 4
+_QUANTILES = 20
 
 # A table starts with at most half of these. Ids beyond the last block wrap around to the first.
 _MOST_BLOCKS = 8192
@@ -32,17 +35,26 @@ def key_blocks_for(df: DataFrame, key: str) -> Partitioning | None:
     integers = {one.name.lower() for one in df.schema if isinstance(one.dataType, T.IntegralType)}
     if key.lower() not in integers or estimated_bytes(df) < fewest_rows:
         return None
-    quartiles = F.percentile_approx(column(key), [0.25, 0.75], 100)
-    rows, middle = df.agg(F.count(column(key)), quartiles).first()
-    if rows < fewest_rows:
+    rows = df.count()
+    span = _id_span(df, key) if rows >= fewest_rows else None
+    if span is None:
         return None
-    # The density comes from the middle half of the ids, so outlying ids do not stretch the blocks.
-    span = 2 * (middle[1] - middle[0] + 1)
     blocks = min(rows // rows_per_block, _MOST_BLOCKS // 2)
     width = math.ceil(span / blocks)
     return Partitioning("key_block", f"pmod({quoted(key)} div {width}, {_MOST_BLOCKS})")
 
 
+def _id_span(df: DataFrame, key: str) -> int | None:
+    """The range that the ids would cover if they lay everywhere as densely as they usually do.
+
+    The median distance between quantiles is moved neither by outlying ids nor by a hot one.
+    """
+    fractions = [step / _QUANTILES for step in range(_QUANTILES + 1)]
+    (cuts,) = df.agg(F.percentile_approx(quoted(key), fractions, 10 * _QUANTILES)).first()
+    gaps = [high - low for low, high in pairwise(cuts or ()) if high > low]
+    return median_low(gaps) * _QUANTILES if gaps else None
+
+
 def replace_keyed(table: Table, df: DataFrame, key: str) -> int:
     """Replace the whole table, in blocks of ``key`` if it is large, and return its rows."""
     return table.replace(df, key_blocks_for(df, key))

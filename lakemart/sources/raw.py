@@ -77,6 +77,15 @@ class RawZone:
         folder_date = F.substring_index(after_prefix, "/", 1).cast("date")
         return self._scan(batches).withColumn("load_date", folder_date)
 
+    def count(self, batches: Sequence[Batch]) -> dict[Batch, int]:
+        """The rows of each batch, from one scan for each table and load type."""
+        counts = dict.fromkeys(batches, 0)
+        for kind in {(batch.table_name, batch.load_type) for batch in batches}:
+            by_date = {b.load_date: b for b in batches if (b.table_name, b.load_type) == kind}
+            daily = self.read_dated(list(by_date.values())).groupBy("load_date").count()
+            counts.update((by_date[day], rows) for day, rows in daily.collect())
+        return counts
+
     def _land_day_by_day(
         self, df: DataFrame, table: str, time_column: str, days: set[str] | None, load_type: str
     ) -> int:

@@ -29,6 +29,7 @@ class Edition:
 
     location: str
     number: int
+    rows: int
     schema: T.StructType
     partitioning: Partitioning | None
     tag: str | None
@@ -63,6 +64,11 @@ class Table:
             rows = rows.filter(live.partitioning.is_in(partitions))
         return rows.drop(folder.name)
 
+    def count(self) -> int:
+        """The number of rows. Only a divided table can have changed since it was published."""
+        live = self.edition()
+        return live.rows if live.partitioning is None else self.read().count()
+
     def replace(
         self, df: DataFrame, partitioning: Partitioning | None = None, tag: str | None = None
     ) -> int:
@@ -77,6 +83,7 @@ class Table:
         rows = _write_divided(df, idle, partitioning) if partitioning else write_parquet(df, idle)
         marker = {
             "number": number,
+            "rows": rows,
             "schema": df.schema.jsonValue(),
             "partitioning": partitioning and asdict(partitioning),
             "tag": tag,
@@ -120,6 +127,7 @@ class Table:
         return Edition(
             location=location,
             number=marker["number"],
+            rows=marker["rows"],
             schema=T.StructType.fromJson(marker["schema"]),
             partitioning=marker["partitioning"] and Partitioning(**marker["partitioning"]),
             tag=marker["tag"],

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from lakemart.functions.columns import all_of
 from lakemart.operators.dedup import dedup_keep_first
 from lakemart.sources.key_blocks import replace_keyed, rewrite_blocks
-from lakemart.sources.parquet import Partitioning, by_day, by_month, scan_parquet
+from lakemart.sources.parquet import NULL_PARTITION, Partitioning, by_day, by_month
 from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
 
@@ -44,13 +44,15 @@ class AppendLog:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def read(self, schema: T.StructType, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows appended so far, or those of some partitions, with the partition column."""
-        rows = scan_parquet(self.spark, self.path, self._with_folders(schema)).drop(_MICRO_BATCH)
-        return rows if partitions is None else rows.filter(self.partitioning.is_in(partitions))
-
-    def _with_folders(self, schema: T.StructType) -> T.StructType:
-        folders = [] if self.partitioning is None else [self.partitioning.name]
-        return T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in folders)])
+        """All rows appended so far, with the partition column. Other partitions are not listed."""
+        folders = [self.path]
+        if self.partitioning is not None:
+            name = self.partitioning.name
+            schema = T.StructType([*schema, T.StructField(name, T.StringType())])
+            if partitions is not None:
+                folders = [f"{self.path}/{name}={label}" for label in sorted(partitions)]
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return rows.drop(_MICRO_BATCH)
 
 
 @dataclass(frozen=True)
@@ -175,7 +177,7 @@ class RunningTotals:
 class DailyReport:
     """A report in which each ``load_date`` depends only on the input rows of that date.
 
-    The input is kept in ``history``. A micro-batch is added to it, and the dates that the batch
+    The input is kept at ``history_path``. A micro-batch is added to it, and the dates that it
     touches are reported anew, however long ago their other rows arrived.
     """
 
@@ -191,7 +193,8 @@ class DailyReport:
         spark = self.table.spark
         history = AppendLog(spark, self.history_path, self._MONTHS)
         history.append(batch, batch_id)
-        months, days = self._MONTHS.partitions_of(batch), self._DAYS.partitions_of(batch)
+        days = self._DAYS.partitions_of(batch)
+        months = {day if day == NULL_PARTITION else f"{day[:-2]}01" for day in days}
         is_touched = self._DAYS.holds(days)
         rows = history.read(batch.schema, months).filter(is_touched).drop(self._MONTHS.name)
         with Scratch(spark) as scratch:

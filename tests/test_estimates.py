@@ -14,6 +14,8 @@ from lakemart.models.segments import cluster_clients
 from lakemart.operators.sketches import column_cardinality, heavy_keys
 from lakemart.queries import dashboards, predictions, quality
 from lakemart.queries.inputs_sql import ORDER_MART, ORDERS
+from lakemart.reports.clients import active_clients, monthly_client_sketches
+from lakemart.reports.sales import processing_percentiles
 from tests.samples import sale, transactions
 from tests.support import assert_matches_sql, assert_rows, frame, run_sql
 
@@ -70,6 +72,25 @@ def test_processing_percentiles(spark, data_root):
             assert (values <= estimate).sum() >= (quantile - 0.005) * len(values) - 1
 
 
+def test_a_client_counts_once_per_quarter_and_year(spark):
+    days = [(1, "2023-12-31"), (1, "2024-01-01"), (1, "2024-03-31"), (2, "2024-04-01")]
+    orders = transactions(spark, *(sale(n, None, *each) for n, each in enumerate(days)))
+    estimated = active_clients(monthly_client_sketches(orders))
+    assert_rows(
+        estimated.filter("period <> 'month' AND year(period_start) = 2024"),
+        ("quarter", "2024-01-01", 2, 1),
+        ("quarter", "2024-04-01", 1, 1),
+        ("year", "2024-01-01", 3, 2),
+    )
+
+
+def test_percentiles_skip_nulls_and_keep_placeholder_times(spark):
+    times = [(None, minutes) for minutes in (None, -1, 5, 99999)] + [("untimed", None)]
+    schema = "product_category string, processing_time int, year int, month int"
+    mart = frame(spark, schema, *[(*each, 2024, 1) for each in times])
+    assert_rows(processing_percentiles(mart), (None, 2024, 1, 3, 5, 99999, 99999))
+
+
 def test_heavy_keys_of_the_fact_table(spark, odd_dir):
     reported = quality.approx_heavy_keys(spark, odd_dir).collect()
     for name in ("client_id", "product_id"):

@@ -5,7 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from lakemart.operators.joins import lookup_join
 from lakemart.operators.merge import latest_changes, merge_upsert, upsert_table
 from lakemart.operators.skew import find_hot_keys
 from lakemart.parameters import DateRange
-from tests.support import assert_rows, frame, plan_of, rows_of
+from lakemart.settings import HOT_KEY_ROWS
+from tests.support import assert_rows, frame, plan_of, rows_of, session_settings
 
 PAIRS = "id bigint, value string"
 
@@ -156,12 +157,21 @@ def test_comparison_names_the_changed_columns(spark):
     )
 
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MERGE_PLANS = {
+    "broadcast": {},
+    "outer join": NO_BROADCAST,
+    "salted": {**NO_BROADCAST, HOT_KEY_ROWS.name: "1"},
+}
+
 keyed_rows = st.lists(st.tuples(st.none() | st.integers(0, 5), st.none() | st.sampled_from("abc")))
 
 
+@pytest.mark.parametrize("plan", MERGE_PLANS)
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(target=keyed_rows, source=keyed_rows)
-def test_merge_equals_a_merge_by_hand(spark, target, source):
+@example(target=[(1, "a"), (1, "b"), (None, None)], source=[(1, None), (None, "b"), (3, "c")])
+def test_merge_equals_a_merge_by_hand(spark, plan, target, source):
     latest = {key: value for key, value in source if key is not None}
     expected = [(key, latest.get(key, value)) for key, value in target]
     expected += [row for row in latest.items() if row[0] not in dict(target)]
@@ -169,7 +179,8 @@ def test_merge_equals_a_merge_by_hand(spark, target, source):
 
     batch = frame(spark, f"{PAIRS}, seq int", *[(*row, n) for n, row in enumerate(source)])
     changes = latest_changes(batch, ["id"], ["seq"])
-    assert_rows(merge_upsert(frame(spark, PAIRS, *target), changes, ["id"]), *expected)
+    with session_settings(spark, MERGE_PLANS[plan]):
+        assert_rows(merge_upsert(frame(spark, PAIRS, *target), changes, ["id"]), *expected)
 
 
 def test_merge_can_keep_newer_rows(spark):

@@ -61,3 +61,12 @@ def test_all_standard_reports_are_built_and_registered(spark, odd_dir):
         "account_history": changes.account_history,
     }.items():
         assert_matches_sql(spark.table(f"gold.{table}_gold"), odd_dir, sql_of(query))
+
+    # However a report groups the orders, its revenue must add up to theirs.
+    selections = {"gold.top_clients_gold", "gold.namesake_clients_gold"}
+    (revenue,) = spark.table("gold.orders_gold").agg({"revenue": "sum"}).first()
+    for name in {row.table_name for row in manifest if "orders_gold" in row.inputs} - selections:
+        report = spark.table(name)
+        if "total_revenue" in report.columns:
+            levels = report.groupBy(*{"level"} & set(report.columns)).sum("total_revenue")
+            assert {row[-1] for row in levels.collect()} == {revenue}, name

@@ -9,7 +9,9 @@ import pytest
 from lakemart.errors import MissingDataError, ParameterError
 from lakemart.parameters import FULL_LOAD, Batch, DateRange
 from lakemart.plans.extracts import backfill_windows, extract_window
+from lakemart.settings import ROWS_PER_BLOCK
 from lakemart.sources.catalog import register_table
+from lakemart.sources.key_blocks import key_blocks_for
 from lakemart.sources.lake import Lake
 from lakemart.sources.parquet import by_month
 from lakemart.sources.scratch import Scratch, shared_folder
@@ -145,3 +147,23 @@ def test_a_cluster_must_name_a_shared_folder():
     )
     with pytest.raises(ParameterError, match="spark.checkpoint.dir"):
         shared_folder(on_cluster)
+
+
+def test_blocks_follow_the_usual_density_of_the_ids(spark):
+    ids = "CASE WHEN id < 3000 THEN 7 WHEN id > 9900 THEN id << 40 ELSE id * 5 END AS id"
+    rows = spark.range(10_000).selectExpr(ids, "'a' AS name")
+    assert key_blocks_for(rows, "id") is None
+    with session_settings(spark, {ROWS_PER_BLOCK.name: "500"}):
+        assert key_blocks_for(rows, "name") is None
+        blocks = key_blocks_for(rows, "id")
+    ordinary = rows.filter("id BETWEEN 8 AND 50000")
+    assert 12 <= len(blocks.partitions_of(ordinary)) <= 17
+
+
+def test_a_name_can_be_registered_again_after_its_files_are_gone(spark, lake):
+    with Scratch(spark) as scratch:
+        earlier = Lake(spark, scratch.path).silver("t")
+        earlier.replace(spark.range(1))
+        assert spark.table(register_table(earlier, "moved", "t")).count() == earlier.count() == 1
+    lake.silver("t").replace(spark.range(2))
+    assert spark.table(register_table(lake.silver("t"), "moved", "t")).count() == 2
