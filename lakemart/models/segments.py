@@ -17,6 +17,7 @@ def cluster_clients(activity: DataFrame, clusters: int = 5, seed: int = 1) -> Da
     """Add ``cluster`` to rows with ``order_count``, ``total_revenue`` and ``recency_days``.
 
     Counts and revenue enter as logarithms, so that the largest clients do not each claim a cluster.
+    Clusters are numbered by rising revenue, so that a number means about the same in every run.
     The rows are stored first, so the iterations never go back to the orders.
     """
     clients = Scratch(activity.sparkSession).store(activity)
@@ -30,7 +31,10 @@ def cluster_clients(activity: DataFrame, clusters: int = 5, seed: int = 1) -> Da
         return clients.withColumn("cluster", F.lit(0))
     points = clients.withColumn("features", _standardized(clients, measures))
     model = _fit_using_every_cluster(points, possible, seed)
-    return model.transform(points).drop("features")
+    revenues = [revenue for _, revenue, _ in model.clusterCenters()]
+    by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)
+    number = (F.array_position(F.lit(by_revenue), F.col("cluster")) - 1).cast("int")
+    return model.transform(points).withColumn("cluster", number).drop("features")
 
 
 def _standardized(clients: DataFrame, measures: list[Column]) -> Column:

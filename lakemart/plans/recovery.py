@@ -24,6 +24,8 @@ from lakemart.plans.layered_load import (
 from lakemart.reports.changes import CHANGE_TIME
 from lakemart.sources.catalog import register_table
 from lakemart.sources.lake import Lake
+from lakemart.sources.scratch import Scratch
+from lakemart.sources.table import Table
 
 
 def _since_last_full_load(batches: Sequence[Batch]) -> tuple[Batch | None, list[Batch]]:
@@ -104,15 +106,6 @@ def rebuild_silver(
     return target.read()
 
 
-def incomplete_windows(current: DataFrame, landed: DataFrame) -> list[date]:
-    """The load dates for which the source now has more rows than were landed."""
-    balance = current.select("load_date", F.lit(1).alias("rows")).unionByName(
-        landed.select("load_date", F.lit(-1).alias("rows"))
-    )
-    days = balance.groupBy("load_date").agg(F.sum("rows").alias("missing"))
-    return sorted(row.load_date for row in days.filter(F.col("missing") > 0).collect())
-
-
 def repair_late_windows(
     lake: Lake,
     spec: TableSpec,
@@ -127,35 +120,51 @@ def repair_late_windows(
     the windows are landed again, because complete windows are what ends the need for a repair.
     """
     _require_order(spec)
-    keys = list(spec.keys)
-    since_start = filter_since(source, time_column, period.start)
-    changes = since_start.filter(day_of(time_column) <= period.end)
-    current = add_audit_columns(changes, day_of(time_column), spec.source_system, INCREMENTAL)
+    day = day_of(time_column)
+    changes = filter_since(source, time_column, period.start).filter(day <= period.end)
+    current = changes.withColumn("load_date", day)
     windows = [
         batch
         for batch in lake.raw.batches(spec.name)
         if batch.load_type == INCREMENTAL and period.start <= batch.load_date <= period.end
     ]
     landed = lake.raw.read_dated(windows) if windows else current.limit(0)
-    days = incomplete_windows(current, landed)
+    identity = [*spec.keys, *spec.latest_by]
+    days = _incomplete_windows(current, landed, identity)
+
+    silver, repairs = lake.silver(spec.name), lake.table("repairs", spec.name)
+    with Scratch(lake.spark) as scratch:
+        # Extracted once, so that silver and raw get the same rows even if more are arriving.
+        extract = scratch.store(changes.filter(day.isin(days)))
+        stamped = add_audit_columns(extract, day, spec.source_system, INCREMENTAL)
+        latest = dedup_keep_latest(filter_not_null(stamped, spec.keys), spec.keys, spec.latest_by)
+        delivered = landed.filter(F.col("load_date").isin(days)).select(*identity).distinct()
+        missed = scratch.store(latest.join(delivered, identity, "left_anti"))
+        repairs.replace(_unless_outdated(missed, silver, list(spec.keys)))
+        if days:
+            upsert_table(silver, repairs.read(), spec.keys, unique_keys=True)
+            register_table(silver, "silver", spec.name)
+            load_to_gold(lake, spec)
+            lake.raw.land_days(extract, spec.name, time_column, days)
+    return repairs.read()
+
 
-    in_days = F.col("load_date").isin(days)
-    latest = dedup_keep_latest(filter_not_null(current.filter(in_days), keys), keys, spec.latest_by)
-    identity = [*keys, *spec.latest_by]
-    missed = latest.join(landed.filter(in_days).select(*identity).distinct(), identity, "left_anti")
+def _incomplete_windows(current: DataFrame, landed: DataFrame, identity: list[str]) -> list[date]:
+    """The load dates for which the source has a row that was not landed."""
 
-    silver = lake.silver(spec.name)
-    held = silver.read().select(*keys, F.struct("*").alias("previous"))
+    def entries(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("load_date", F.struct(*identity).alias("row"), F.lit(sign).alias("sign"))
+
+    ledger = entries(current, 1).unionByName(entries(landed, -1))
+    balances = ledger.groupBy("load_date", "row").agg(F.sum("sign").alias("missing"))
+    days = balances.filter(F.col("missing") > 0).select("load_date").distinct()
+    return sorted(row.load_date for row in days.collect())
+
+
+def _unless_outdated(missed: DataFrame, silver: Table, keys: list[str]) -> DataFrame:
+    """The missed changes whose key no later batch has written, beside what silver holds for it."""
+    held = silver.read(silver.partitions_of(missed)).join(missed, keys, "left_semi")
+    compared = missed.join(held.select(*keys, F.struct("*").alias("previous")), keys, "left")
     is_new = F.isnull("previous")
-    repairs = lake.table("repairs", spec.name)
-    repairs.replace(
-        missed.join(held, keys, "left")
-        .filter(is_new | (F.col("previous.load_date") <= F.col("load_date")))
-        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-    )
-    if days:
-        upsert_table(silver, repairs.read(), keys, unique_keys=True)
-        register_table(silver, "silver", spec.name)
-        load_to_gold(lake, spec)
-        lake.raw.land_days(changes, spec.name, time_column, days)
-    return repairs.read()
+    applicable = compared.filter(is_new | (F.col("previous.load_date") <= F.col("load_date")))
+    return applicable.withColumn("action", F.when(is_new, "inserted").otherwise("updated"))

@@ -83,17 +83,14 @@ def retry_summary(run_log: DataFrame, retries: int = RETRIES) -> DataFrame:
     """The loads that failed before their first success, and how long recovery took."""
     # As one struct, keys match even where the load date is null.
     attempts = run_log.select(F.struct(*BATCH_KEY).alias("load"), "status", "processed_at")
-    successes = attempts.filter(_succeeded())
+    successes, failures = attempts.filter(_succeeded()), attempts.filter(_failed())
     recoveries = successes.groupBy("load").agg(F.min("processed_at").alias("recovered_at"))
     before_recovery = F.isnull("recovered_at") | (F.col("processed_at") < F.col("recovered_at"))
     loads = (
-        lookup_join(attempts.filter(_failed()), recoveries, ["load"])
+        lookup_join(failures.distinct(), recoveries, ["load"], profile=failures)
         .filter(before_recovery)
         .groupBy("load", "recovered_at")
-        .agg(
-            F.count_distinct("processed_at").alias("failures"),
-            F.min("processed_at").alias("first_failed_at"),
-        )
+        .agg(F.count("*").alias("failures"), F.min("processed_at").alias("first_failed_at"))
     )
     return loads.select(
         "load.*",

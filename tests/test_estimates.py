@@ -207,6 +207,7 @@ def test_clusters_are_stable_and_tight(spark, data_root, size):
     labels = np.array([row.cluster for row in rows])
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
+    assert (np.diff(centres[:, 1]) > 0).all()
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert np.mean(distances.argmin(axis=1) == labels) >= 0.98
     assert distances[np.arange(len(rows)), labels].sum() <= 0.5 * (points**2).sum()

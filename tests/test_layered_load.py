@@ -202,6 +202,14 @@ def test_a_repair_applies_only_late_changes_that_are_the_latest(spark, lake, at_
     assert_rows(revenues(lake.silver("people")), (1, 12), (2, 22), (9, 91), *UNCHANGED)
 
 
+def test_a_late_row_is_found_although_another_has_left_its_window(spark, lake):
+    land(lake, change(1, 1, "2024-01-02"))
+    recovery.catch_up(lake, LATEST)
+    source = changes(spark, change(2, 2, "2024-01-02"), change(3, 1, "2024-02-09"))
+    repairs = recovery.repair_late_windows(lake, LATEST, source, JANUARY)
+    assert_rows(repairs.select("id", "action"), (2, "inserted"))
+
+
 def test_a_failed_report_holds_back_only_the_reports_that_read_it(spark, lake):
     load_snapshot(lake, LATEST)
     stages = [
