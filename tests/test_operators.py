@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.errors import AmbiguousMergeError, SchemaMismatchError
 from lakemart.operators import dedup, filters, ordered
+from lakemart.operators.audit import add_audit_columns, drop_audit_columns
 from lakemart.operators.compare import compare_tables
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.merge import latest_changes, merge_upsert, upsert_table
@@ -63,6 +64,13 @@ def test_active_flags_may_be_numbers(spark):
     assert_rows(filters.filter_active(frame(spark, "is_active int", (1,), (0,), (None,))), (1,))
 
 
+def test_audit_columns_replace_their_namesakes_and_come_off_again(spark):
+    rows, now = frame(spark, "id int, load_type string", (1, "own")), datetime(2024, 1, 2, 3, 4)
+    stamped = add_audit_columns(rows, now.date(), "erp", "full_load", now)
+    assert_rows(stamped, (1, "full_load", "2024-01-02", "2024-01-02 03:04:00", "erp"))
+    assert_rows(drop_audit_columns(stamped), (1,))
+
+
 def test_one_row_per_key_with_null_as_a_key(spark):
     rows = frame(spark, "id int, seq int", (1, 2), (1, 1), (1, None), (None, 4), (None, 3))
     assert_rows(dedup.dedup_keep_first(rows, ["id"], ["seq"]), (1, None), (None, 3))
