@@ -6,29 +6,35 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakemart.errors import ParameterError
 from lakemart.functions.columns import column
 
 MONTH_DAY_YEAR = "M/d/yyyy"
 
 # The text that each field of a date format stands for. There is no year 0.
 _FIELD_SHAPES = {
-    "yyyy": "(?!0000)[0-9]{4}",
-    "yy": "[0-9]{2}",
-    "MMMM": "[A-Za-z]+",
-    "MMM": "[A-Za-z]{3}",
-    "MM": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "d": "[0-9]{1,2}",
+    "yyyy": "(?<y>(?!0000)[0-9]{4})",
+    "MM": "(?<M>[0-9]{2})",
+    "M": "(?<M>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
 }
+_FIELD = re.compile("|".join(_FIELD_SHAPES))
 _SECONDS_PER_DAY = 86_400
 
 
 def parse_date(text: str | Column, fmt: str = MONTH_DAY_YEAR) -> Column:
-    """Midnight of the date in ``text``; null unless the whole text is a real date in ``fmt``."""
-    text = column(text)
-    shape = re.sub("|".join(_FIELD_SHAPES), lambda field: _FIELD_SHAPES[field[0]], re.escape(fmt))
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, fmt)).cast("timestamp_ntz")
+    """Midnight of the date in ``text``; null unless the whole text is a real date in ``fmt``.
+
+    The format has ``yyyy``, ``M`` or ``MM``, and ``d`` or ``dd``. The fields are put in ISO order
+    and cast, which is stricter and faster than Spark's date parser and involves no time zone.
+    """
+    if sorted(field[0] for field in _FIELD.findall(fmt)) != ["M", "d", "y"]:
+        raise ParameterError(f"{fmt!r} is not a numeric date format such as {MONTH_DAY_YEAR}")
+    shape = _FIELD.sub(lambda field: _FIELD_SHAPES[field[0]], re.escape(fmt))
+    # Text of any other shape matches the second branch, and leaves the three fields empty.
+    iso = F.regexp_replace(column(text), rf"(?s)\A(?:{shape}|.*)\z", "${y}-${M}-${d}")
+    return iso.try_cast("date").cast("timestamp_ntz")
 
 
 def wall_clock(moment: datetime) -> Column:

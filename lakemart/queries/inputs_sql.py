@@ -14,7 +14,8 @@ IS_COMPLETED = "coalesce(status = 'completed', false)::INT"
 
 def percent(part: str, whole: str) -> str:
     """``part * 100 / whole`` to two places, halves away from zero, in whole cents."""
-    top, bottom = f"(({part}) * 100)::HUGEINT", f"nullif((({whole}) * 100)::HUGEINT, 0)"
+    top = f"(({part})::DECIMAL(30,2) * 100)::HUGEINT"
+    bottom = f"nullif((({whole})::DECIMAL(30,2) * 100)::HUGEINT, 0)"
     hundredths = f"(abs({top}) * 20000 + abs({bottom})) // (2 * abs({bottom}))"
     return f"((sign({top}) * sign({bottom}) * ({hundredths}))::DECIMAL(28,0) * 0.01)"
 

@@ -78,6 +78,12 @@ def test_only_whole_real_dates_are_read(spark):
     assert found == [*readable.values(), *[None] * len(others)]
 
 
+def test_a_date_is_read_even_if_the_sessions_zone_skipped_it(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        found = evaluate(spark, "text string", dates.parse_date("text"), ("12/30/2011",))
+    assert found == [datetime(2011, 12, 30)]
+
+
 def test_other_date_formats(spark):
     parsed = dates.parse_date("text", "dd.MM.yyyy")
     found = evaluate(spark, "text string", parsed, ("05.01.2016",), ("05x01x2016",))
@@ -137,6 +143,7 @@ def test_text_must_have_the_written_form_of_its_type(spark, data_type, valid, in
         lambda: Batch.of("../accounts", "2024-01-01"),
         lambda: Batch.of("accounts", "2024-01-01", "Full_Load"),
         lambda: Batch.of("accounts", None),
+        lambda: dates.parse_date("text", "d MMM yy"),
     ],
 )
 def test_bad_parameters_are_refused(build):
