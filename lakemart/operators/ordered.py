@@ -109,17 +109,28 @@ class OrderedGroups:
         Hot groups are sought in ``profile``, if there is a frame with the same keys that is cheaper
         to scan.
         """
-        whole, hot_rows = None, df
-        if keys:
-            hot = find_hot_keys(df if profile is None else profile, keys)
-            if hot is None:
-                return cls(keys, order_by, df, None)
-            whole, hot_rows = df.filter(~hot.is_hot), df.filter(hot.is_hot)
+        if not keys:
+            return cls.of_few(df, keys, order_by, scratch)
+        hot = find_hot_keys(df if profile is None else profile, keys)
+        if hot is None:
+            return cls(keys, order_by, df, None)
+        sliced = cls.of_few(df.filter(hot.is_hot), keys, order_by, scratch).sliced
+        return cls(keys, order_by, df.filter(~hot.is_hot), sliced)
+
+    @classmethod
+    def of_few(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        scratch: Scratch | None = None,
+    ) -> "OrderedGroups":
+        """Like :meth:`of`, for a known small number of groups, which are all cut into slices."""
         group = F.struct(*map(quoted, keys)) if keys else F.lit(0)
-        ranged = hot_rows.repartitionByRange(*map(quoted, [*keys, *order_by]))
+        ranged = df.repartitionByRange(*map(quoted, [*keys, *order_by]))
         sliced = ranged.withColumns({_GROUP: group, _SLICE: F.spark_partition_id()})
         # Range bounds come from a sample, so the slices are written down to fix them.
-        return cls(keys, order_by, whole, (scratch or Scratch(df.sparkSession)).store(sliced))
+        return cls(keys, order_by, None, (scratch or Scratch(df.sparkSession)).store(sliced))
 
     def scan(self, **scans: Scan) -> "OrderedGroups":
         """Add one column for each scan."""
