@@ -8,13 +8,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.errors import ParameterError
+from lakemart.sources.parquet import scan_parquet, write_parquet
 from lakemart.sources.storage import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,6 +35,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as the query has ended.
+
+    They otherwise stay until a garbage collection, so the steps of a long job add up on disk.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 class Scratch:
     """A new, uniquely named folder for intermediate tables.
 
@@ -49,7 +67,13 @@ class Scratch:
         """Write ``df`` and return a frame that reads it back, which cuts its lineage."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return scan_parquet(self.spark, path, df.schema)
+
+    def store_counted(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, and also return the number of rows, which costs no further job."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows = write_parquet(df, path)
+        return scan_parquet(self.spark, path, df.schema), rows
 
     def __enter__(self) -> "Scratch":
         return self
