@@ -16,6 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from lakemart.llm.words import scramble
+
 # A symbol of this many words rarely recurs by chance.
 _TELLING_WORDS = 5
 
@@ -42,13 +44,6 @@ class _Symbols:
         return _Symbols(self.name[first], self.length[first], low, high)
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def _name_runs(symbols: _Symbols) -> tuple[_Symbols, np.ndarray]:
     """The sequence with one symbol for each run, and where the new symbols are."""
     first = np.flatnonzero(np.append(True, symbols.name[1:] != symbols.name[:-1]))
@@ -56,7 +51,7 @@ def _name_runs(symbols: _Symbols) -> tuple[_Symbols, np.ndarray]:
     result = symbols.merged(first, first - 1, after)
     new = np.flatnonzero(after - first > 1)
     repeats = after[new] - first[new]
-    result.name[new] = _scramble(_scramble(result.name[new]) ^ repeats.astype(np.uint64))
+    result.name[new] = scramble(scramble(result.name[new]) ^ repeats.astype(np.uint64))
     result.length[new] *= repeats
     return result, new
 
@@ -71,7 +66,7 @@ def _name_pairs(symbols: _Symbols, round_number: int) -> tuple[_Symbols, np.ndar
     result = symbols.merged(first, looked_to - 1, looked_to)
     new = np.flatnonzero(opens_pair[first])
     partner = first[new] + 1
-    result.name[new] = _scramble(_scramble(result.name[new]) + symbols.name[partner])
+    result.name[new] = scramble(scramble(result.name[new]) + symbols.name[partner])
     result.length[new] += symbols.length[partner]
     return result, new
 

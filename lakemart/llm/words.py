@@ -5,11 +5,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemart.llm.batches import as_bytes, cut_bytes, enclosed, flat_bytes, offsets_of
+from lakemart.llm.batches import (
+    as_bytes,
+    cut_bytes,
+    enclosed,
+    flat_bytes,
+    offsets_of,
+    spread_ranges,
+)
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _GAP = r"[\x20\x09-\x0D]+"
@@ -37,6 +43,13 @@ def is_white(data: np.ndarray) -> np.ndarray:
     return (data == _SPACE) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit integers, with the finaliser of SplitMix64."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, numbered across the whole batch.
@@ -85,10 +98,16 @@ class Words:
         return cut_bytes(self.joined, self.offsets).dictionary_encode()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, the same in every batch."""
-        coded = self.dictionary()
-        different = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.tolist()), np.uint64)
-        return different[coded.indices.to_numpy()]
+        """A 64-bit hash of each word, the same in every batch: a sum over its 8-byte pieces."""
+        pieces = (np.diff(self.offsets) + 7) // 8
+        number = spread_ranges(0, pieces)
+        start = np.repeat(self.offsets[:-1], pieces) + 8 * number
+        surplus_bytes = np.maximum(start + 8 - np.repeat(self.offsets[1:], pieces), 0)
+        padded = np.append(self.joined, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.joined), "<u8", padded, strides=(1,))
+        values = eight_from[start] << (8 * surplus_bytes).view(np.uint64)
+        mixed = scramble(scramble(values) + number.view(np.uint64))
+        return np.add.reduceat(mixed, offsets_of(pieces)[:-1])
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
