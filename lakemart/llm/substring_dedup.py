@@ -29,7 +29,7 @@ from lakemart.llm.recompression import window_anchors
 from lakemart.llm.rows import keyed, unkeyed
 from lakemart.llm.words import Words
 from lakemart.operators.joins import lookup_join
-from lakemart.sources.scratch import Scratch
+from lakemart.sources.scratch import Scratch, shuffles_released
 
 # A range of a text's windows travels as one integer: the first window, then how many there are.
 _COUNT_BITS = 16
@@ -71,20 +71,7 @@ def _cut_repeats(rows: DataFrame, window: int) -> DataFrame:
 
 def _unique_windows(rows: DataFrame, window: int) -> DataFrame:
     """``key`` and ``windows`` of all ranges of windows that occur once in the corpus."""
-    scratch = Scratch(rows.sparkSession)
-    stretches = map_batches(
-        rows.select("key", "text"),
-        lambda batch: _stretches(batch, window),
-        ["key"],
-        f"anchor long, {_DIGESTED}",
-    )
-    forms = scratch.store(_count_alike(stretches.withColumn("repeats", F.lit(False)), "anchor"))
-    shared_anchors = (
-        forms.groupBy("anchor")
-        .agg(((F.count("*") > 1) & ~F.bool_and("repeats")).alias("in_doubt"))
-        .filter("in_doubt")
-    )
-    judged = lookup_join(forms, scratch.store(shared_anchors), ["anchor"])
+    judged = _judged_stretches(rows, window)
     doubtful = _by_document(judged.filter("in_doubt"), "windows", "repeats")
     single_windows = map_batches(
         rows.join(doubtful, "key"),
@@ -96,6 +83,23 @@ def _unique_windows(rows: DataFrame, window: int) -> DataFrame:
     return settled.unionByName(_count_alike(single_windows)).filter(~F.col("repeats"))
 
 
+def _judged_stretches(rows: DataFrame, window: int) -> DataFrame:
+    """Each different stretch once: whether it ``repeats``, and whether its anchor is ``in_doubt``."""
+    spark = rows.sparkSession
+    stretches = map_batches(
+        rows.select("key", "text"),
+        lambda batch: _stretches(batch, window),
+        ["key"],
+        f"anchor long, {_DIGESTED}",
+    )
+    with Scratch(spark) as scratch, shuffles_released(spark):
+        forms = scratch.store(_count_alike(stretches.withColumn("repeats", F.lit(False)), "anchor"))
+        in_doubt = (F.count("*") > 1) & ~F.bool_and("repeats")
+        shared = forms.groupBy("anchor").agg(in_doubt.alias("in_doubt")).filter("in_doubt")
+        judged = lookup_join(forms, scratch.store(shared), ["anchor"])
+        return Scratch(spark).store(judged.drop("anchor"))
+
+
 def _count_alike(digested: DataFrame, *more_keys: str) -> DataFrame:
     """One occurrence of each digest, and whether it ``repeats``. Any occurrence serves as well."""
     counted = digested.groupBy(*more_keys, "digest_high", "digest_low").agg(
