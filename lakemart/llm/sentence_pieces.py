@@ -46,10 +46,10 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
 
     def compute(batch: pa.RecordBatch) -> dict:
         texts = as_bytes(batch["text"])
-        ids = _encode_texts(texts, model)
+        ids = encode_texts(texts, model)
         if not verify:
             return {"ids": ids}
-        return {"ids": ids, "round_trip": pc.equal(as_bytes(_decode_ids(ids, model)), texts)}
+        return {"ids": ids, "round_trip": pc.equal(as_bytes(decode_ids(ids, model)), texts)}
 
     added = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
     texts = docs.select("doc_id", F.col("text").cast("string"))
@@ -64,19 +64,21 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     return map_batches(
         encoded.select("doc_id", "ids"),
-        lambda batch: {"text": _decode_ids(batch["ids"], model)},
+        lambda batch: {"text": decode_ids(batch["ids"], model)},
         ["doc_id"],
         "text string",
         sized_by="ids",
     )
 
 
-def _encode_texts(texts: pa.LargeBinaryArray, model: PieceModel) -> pa.LargeListArray:
+def encode_texts(texts: pa.Array, model: PieceModel) -> pa.LargeListArray:
+    """The ids of one batch of texts."""
+
     def starts_word(data: np.ndarray) -> np.ndarray:
         is_space = data == ord(" ")
         return is_space & np.diff(is_space, prepend=True) & model.splits_at_words
 
-    normalized = _normalized(_as_text(texts), model)
+    normalized = _normalized(_as_text(as_bytes(texts)), model)
     return encode_in_chunks(normalized, starts_word, lambda words: _encode_words(words, model))
 
 
@@ -167,7 +169,8 @@ def _best_path(
     return path, chosen[path]
 
 
-def _decode_ids(lists: pa.Array, model: PieceModel) -> pa.LargeStringArray:
+def decode_ids(lists: pa.Array, model: PieceModel) -> pa.LargeStringArray:
+    """The texts of one batch of id lists."""
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
     ids = lists.flatten().fill_null(model.unknown_id).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)

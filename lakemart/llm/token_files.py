@@ -73,7 +73,8 @@ def write_tokens(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        encoded = _encoded(batches, definition.value, end_id)
+        small = small_batches(batches, min(_BATCH_BYTES, file_tokens // 4 + 1))
+        encoded = _encoded(small, definition.value, end_id)
         for part, first in enumerate(encoded):
             name = f"{task:06}-{part:04}-{uuid.uuid4().hex}.pfor"
             sizes = _write_file(f"{folder}/{name}", chain([first], encoded), percentile, file_tokens)
@@ -174,9 +175,9 @@ def _locate(address: str) -> tuple[FileSystem, str]:
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple]:
-    """For each small batch: its document ids, the number of ids in each, and all those ids."""
+    """For each batch: its document ids, the number of ids in each, and all those ids."""
     encoder = None
-    for batch in small_batches(batches, _BATCH_BYTES):
+    for batch in batches:
         encoder = encoder or TextEncoder(definition)
         lists = encoder.encode(batch["text"])
         lengths = lists.value_lengths().to_numpy()
