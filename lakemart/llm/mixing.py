@@ -113,13 +113,19 @@ def mix_sources(
     ).first()
     budget = float(min(share * (words or 0), capacity or 0))
     block_words = max(1, min(block_words, int(budget / max(parties, 1) / _LEAST_BLOCKS_PER_SOURCE)))
-    blocks = round(budget / block_words)
 
-    level = _words_per_weight(sources, budget, scratch)
-    targets = sources.withColumn("target", F.least(F.col("weight") * level, "capacity"))
+    level = _words_per_weight(sources, budget, capacity or 0, scratch)
+    target = F.least(F.col("weight") * level, "capacity")
+    # A source that gives all it has bids for whole blocks, so that even a tiny one gets a seat.
+    whole_blocks = F.ceil(target / block_words) * block_words
+    votes = F.when(target == F.col("capacity"), whole_blocks).otherwise(target)
+    targets = sources.withColumns({"target": target, "votes": votes})
+    all_votes = round(targets.agg(F.sum("votes")).first()[0] or 0)
+    blocks = round(all_votes / block_words)
+
     placed = _placed_in_streams(sized, targets, seed, scratch)
     # Rounding moves at most half a block per source, which bounds the claims that can win.
-    claims = F.ceil(F.col("target") * ((blocks + parties) / max(budget, 1.0)))
+    claims = F.ceil(F.col("votes") * ((blocks + parties) / max(all_votes, 1)))
     spans = _block_spans(placed, F.least(claims * block_words, "capacity"), block_words, max_epochs)
     seats = _highest_quotients(spans.filter(F.col("block_offset") == 0), blocks, scratch)
     seats = seats.withColumn("shard", _whole(F.col("block"), shard_blocks))
@@ -147,19 +153,18 @@ def _weighed_sources(sized: DataFrame, weights: DataFrame, max_epochs: int) -> D
     return weighed.withColumn("capacity", capacity)
 
 
-def _words_per_weight(sources: DataFrame, budget: float, scratch: Scratch) -> float:
+def _words_per_weight(sources: DataFrame, budget: float, capacity: int, scratch: Scratch) -> float:
     """The level at which the targets ``min(capacity, level * weight)`` add up to the budget.
 
     Sources run out in the order of their capacity per weight. Each guess at how many have run out
     gives a lower bound of the level, and the right guess gives the level itself.
     """
     able = sources.filter(F.col("capacity") > 0)
-    (capacity,) = able.agg(F.sum("capacity")).first()
     lasting = able.withColumn("order", -F.col("capacity") / F.col("weight"))
     unspent = OrderedGroups.of(lasting, [], ["order", "party"], scratch=scratch).scan(
         open_capacity=running_sum(F.col("capacity")), open_weight=running_sum(F.col("weight"))
     )
-    level = (budget - ((capacity or 0) - F.col("open_capacity"))) / F.col("open_weight")
+    level = (budget - (capacity - F.col("open_capacity"))) / F.col("open_weight")
     return unspent.rows().agg(F.max(level)).first()[0] or 0.0
 
 
@@ -200,7 +205,7 @@ def _block_spans(placed: DataFrame, reach: Column, block_words: int, max_epochs:
 
 def _highest_quotients(claims: DataFrame, blocks: int, scratch: Scratch) -> DataFrame:
     """The claims that win, each with its ``block``: its place in the mix, from 0."""
-    quotient = F.col("target") / (2 * F.col("claim") + 1)
+    quotient = F.col("votes") / (2 * F.col("claim") + 1)
     bids = claims.select("party", "source", "claim", (-quotient).alias("order"))
     ranked = OrderedGroups.of(bids, [], ["order", "party", "claim"], scratch=scratch)
     seats = ranked.scan(place=position()).rows().filter(F.col("place") <= blocks)
