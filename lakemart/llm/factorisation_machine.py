@@ -15,12 +15,12 @@ from lakemart.llm.batches import offsets_of, spread_ranges
 
 _BATCH_ROWS = 64
 _LEAST_STEPS = 300
-_LEARNING_RATE = 0.05
+_LEARNING_RATE = 0.2
 _WEIGHT_DECAY = 1e-3
 _FACTOR_DECAY = 1e-2
 
 # Added to Adagrad's sums of squares, so that a rare feature does not leap at its first gradient.
-_DAMPING = 1e-3
+_DAMPING = 1e-2
 
 
 @dataclass(frozen=True)
