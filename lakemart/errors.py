@@ -31,3 +31,7 @@ class QualityGateError(LakemartError):
 
 class DatabaseWriteError(LakemartError):
     """A database table does not hold the rows that were sent to it."""
+
+
+class UnstableModelError(LakemartError):
+    """Refining a model did not bring it to a state that is fit for use."""

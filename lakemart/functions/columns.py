@@ -20,6 +20,19 @@ def column(name: str | Column) -> Column:
     return F.col(quoted(name)) if isinstance(name, str) else name
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all columns."""
+    taken = {column_name.lower() for column_name in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def computed_once(value: Column) -> Column:
+    """For ``withColumn``: keeps the optimizer from copying a costly value into later filters."""
+    return F.explode(F.array(value))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and when there are none."""
     return reduce(operator.and_, conditions, F.lit(True))

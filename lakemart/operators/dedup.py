@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import column
+from lakemart.functions.columns import column, free_name
 from lakemart.operators.skew import find_hot_keys
 
 _POSITION = "_position"
@@ -48,8 +48,11 @@ def dedup_by_key(
 
 
 def distinct_rows(df: DataFrame, copies: str = "copies") -> DataFrame:
-    """Each different whole row once, with the number of times it occurs in ``copies``."""
-    return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias(copies))
+    """Each different whole row once, with the number of times it occurs in ``copies``.
+
+    If the table has a column of that name, the new one gets an underscore at its end.
+    """
+    return df.groupBy(*map(column, df.columns)).agg(F.count("*").alias(free_name(df, copies)))
 
 
 def mark_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], flag: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from lakemart.errors import ParameterError
 from lakemart.functions.columns import quoted
-from lakemart.operators.skew import find_hot_keys, fits_broadcast
+from lakemart.operators.skew import HotKeys, find_each_hot_keys, find_hot_keys, fits_broadcast
 
 _SALT = "_salt"
 _JOIN_TYPES = ("left", "inner", "left_semi", "left_anti")
@@ -27,11 +27,18 @@ def lookup_join(
 
     Null keys match nothing. The columns of ``rows`` come first and keep their order.
     """
-    if how not in _JOIN_TYPES:
-        raise ParameterError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
     hot = None
     if not fits_broadcast(lookup):
         hot = find_hot_keys(rows if profile is None else profile, keys)
+    return salted_join(rows, lookup, keys, hot, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None, how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup_join`, for a caller that already knows the hot keys of ``rows``."""
+    if how not in _JOIN_TYPES:
+        raise ParameterError(f"a lookup join is one of {_JOIN_TYPES}, not {how!r}")
     if hot is None:
         joined = rows.join(lookup, list(keys), how)
     else:
@@ -51,8 +58,13 @@ def join_dimension(
 def join_star(
     fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], profile: DataFrame | None = None
 ) -> DataFrame:
-    """Add the attributes of several dimensions, each given with its key."""
-    joined = fact
+    """Add the attributes of several dimensions, each given with its key.
+
+    The hot keys for all dimensions beyond the broadcast threshold are found in one pass.
+    """
+    large = [key for dimension, key in dimensions if not fits_broadcast(dimension)]
+    found = find_each_hot_keys(fact if profile is None else profile, [[key] for key in large])
+    hot = dict(zip(large, found, strict=True))
     for dimension, key in dimensions:
-        joined = join_dimension(joined, dimension, key, fact if profile is None else profile)
-    return joined
+        fact = salted_join(fact, dimension, [key], hot.get(key))
+    return fact

@@ -1,6 +1,7 @@
 """Keyed upserts, with the semantics of SQL ``MERGE``: a key with a null in it never matches."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,30 @@ from lakemart.errors import AmbiguousMergeError
 from lakemart.functions.columns import all_present, column, quoted, require_columns
 from lakemart.operators.dedup import dedup_keep_latest
 from lakemart.operators.filters import filter_not_null
-from lakemart.operators.joins import lookup_join
+from lakemart.operators.joins import lookup_join, salted_join
 from lakemart.operators.skew import find_hot_keys, fits_broadcast
 from lakemart.sources.key_blocks import replace_keyed, rewrite_blocks
+from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
 
 _NEW = "_new"
+_REPEATED = "_repeated"
 _KEYS_IN_ERROR = 5
 
 
+@dataclass(frozen=True)
+class EarlierAttempts:
+    """How to recognise what earlier attempts at the same batch did, so that a replay is harmless.
+
+    Attributes:
+        wrote: Marks the target rows that they inserted or updated.
+        inserted_repeats: Where an attempt notes the keys that it inserts more than once.
+    """
+
+    wrote: Column
+    inserted_repeats: Table
+
+
 def latest_changes(source: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Make a batch unambiguous: the latest row of each key, and all rows without a full key."""
     has_key = all_present(keys)
@@ -26,6 +42,28 @@ def latest_changes(source: DataFrame, keys: Sequence[str], order_by: Sequence[st
     return latest.unionByName(source.filter(~has_key))
 
 
+def settle_changes(
+    source: DataFrame, keys: Sequence[str], order_by: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`latest_changes`, but without choosing among latest rows that differ.
+
+    Returns the unambiguous batch, which has no row for such keys, and the conflicting rows.
+    """
+    has_key, row = all_present(keys), F.struct(*map(quoted, source.columns))
+    version = F.struct(*map(quoted, [*keys, *order_by]))
+    rows = source.filter(has_key).select(F.struct(*map(quoted, keys)), version, row)
+    rows = rows.toDF("key", "version", "row")
+    versions = rows.groupBy("key", "version").agg(
+        F.min("row").alias("row"), (F.min("row") == F.max("row")).alias("is_settled")
+    )
+    latest = scratch.store(dedup_keep_latest(versions, ["key"], ["version"]))
+    disputed = latest.filter(~F.col("is_settled")).select("version")
+    return (
+        latest.filter("is_settled").select("row.*").unionByName(source.filter(~has_key)),
+        lookup_join(rows, disputed, ["version"], "left_semi").select("row.*"),
+    )
+
+
 def align_to(source: DataFrame, schema: T.StructType) -> DataFrame:
     """Give ``source`` exactly the target's columns: extra ones go, missing ones are an error."""
     require_columns(source, schema.names)
@@ -53,13 +91,16 @@ def merge_upsert(
     source = align_to(source, target.schema)
     key_names = [quoted(key) for key in keys]
     updates = filter_not_null(source, keys).select(*key_names, F.struct("*").alias(_NEW))
-    if fits_broadcast(updates) or find_hot_keys(target, keys):
-        paired = lookup_join(target, updates, keys)
+    is_small = fits_broadcast(updates)
+    hot = None if is_small else find_hot_keys(target, keys)
+    unpaired = source.filter(~all_present(keys))
+    if is_small or hot:
+        paired = salted_join(target, updates, keys, hot)
         held = target.select(*key_names).distinct().join(updates, list(keys), "left_semi")
-        unpaired = lookup_join(source, held, keys, "left_anti")
+        new = filter_not_null(source, keys).join(held, list(keys), "left_anti")
+        unpaired = unpaired.unionByName(new)
     else:
         paired = target.join(updates, list(keys), "full")
-        unpaired = source.filter(~all_present(keys))
 
     if unless_older is not None:
         is_older = (F.col(_NEW)[unless_older] < column(unless_older)).eqNullSafe(True)
@@ -70,10 +111,10 @@ def merge_upsert(
     return merged.unionByName(unpaired)
 
 
-def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The full keys that occur in more than one row."""
-    counts = filter_not_null(source, keys).groupBy(*map(quoted, keys)).agg(F.count("*").alias("_n"))
-    return counts.filter(F.col("_n") > 1).drop("_n")
+def _key_counts(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each different key, and whether it is a full key that occurs in more than one row."""
+    is_repeated = (F.count("*") > 1) & all_present(keys)
+    return source.groupBy(*map(quoted, keys)).agg(is_repeated.alias(_REPEATED))
 
 
 def refuse_ambiguous(target: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> None:
@@ -93,7 +134,7 @@ def upsert_table(
     *,
     unique_keys: bool = False,
     unless_older: str | None = None,
-    own_rows: Column | None = None,
+    earlier: EarlierAttempts | None = None,
 ) -> None:
     """Merge ``source`` into a stored table, or create the table from it.
 
@@ -104,25 +145,48 @@ def upsert_table(
     Args:
         unique_keys: The caller has left one row per key, which saves the search for repeats.
         unless_older: See :func:`merge_upsert`.
-        own_rows: Marks target rows written by an earlier attempt at this same batch. Those that
-            a second merge could not match are taken back first, which makes a replay harmless.
+        earlier: The rows that earlier attempts inserted and a second merge could not match, those
+            without a full key or with a repeated one, are taken back first.
     """
     require_columns(source, keys)
     if not table.exists():
         replace_keyed(table, source, keys[0])
         return
     source = align_to(source, table.edition().schema)
-    blocks = table.partitions_of(source.select(*map(quoted, keys)))
-    is_own = F.lit(False) if own_rows is None else own_rows.eqNullSafe(True)
-    target = table.read(blocks).filter(~is_own | all_present(keys))
-
-    repeated = repeated_keys(source, keys)
-    if unique_keys or repeated.isEmpty():
-        merged = merge_upsert(target, source, keys, unless_older)
+    if unique_keys:
+        blocks, has_repeats = table.partitions_of(source.select(*map(quoted, keys))), False
     else:
-        refuse_ambiguous(target.filter(~is_own), repeated, keys)
-        others, singles = (lookup_join(df, repeated, keys, "left_anti") for df in (target, source))
-        merged = merge_upsert(others, singles, keys, unless_older).unionByName(
-            lookup_join(source, repeated, keys, "left_semi")
-        )
-    rewrite_blocks(table, merged, blocks, keys[0])
+        blocks, has_repeats = _blocks_and_repeats(table, source, keys)
+    target = table.read(blocks)
+    if earlier is not None:
+        target = target.filter(~earlier.wrote.eqNullSafe(True) | all_present(keys))
+    if not has_repeats:
+        rewrite_blocks(table, merge_upsert(target, source, keys, unless_older), blocks, keys[0])
+        return
+
+    with Scratch(table.spark) as scratch:
+        repeated = _key_counts(source, keys).filter(_REPEATED)
+        if earlier is not None and earlier.inserted_repeats.exists():
+            again = earlier.inserted_repeats.read().join(repeated, list(keys), "left_semi")
+            marked = lookup_join(target, scratch.store(again), keys)
+            is_taken_back = (earlier.wrote & F.col(_REPEATED)).eqNullSafe(True)
+            target = marked.filter(~is_taken_back).drop(_REPEATED)
+        refuse_ambiguous(target, repeated, keys)
+        record = earlier.inserted_repeats if earlier else Table(table.spark, f"{scratch.path}/keys")
+        record.replace(repeated)
+        flagged = lookup_join(source, record.read(), keys)
+        merged = merge_upsert(target, flagged.filter(F.isnull(_REPEATED)), keys, unless_older)
+        repeats = flagged.filter(_REPEATED).drop(_REPEATED)
+        rewrite_blocks(table, merged.unionByName(repeats), blocks, keys[0])
+
+
+def _blocks_and_repeats(
+    table: Table, source: DataFrame, keys: Sequence[str]
+) -> tuple[set[str] | None, bool]:
+    """From one aggregate: the blocks that a batch touches, and whether it repeats a key."""
+    layout, counts = table.edition().partitioning, _key_counts(source, keys)
+    if layout is None:
+        return None, not counts.filter(_REPEATED).isEmpty()
+    block = layout.label(F.expr(layout.expression))
+    repeats_by_block = dict(counts.groupBy(block).agg(F.bool_or(_REPEATED)).collect())
+    return set(repeats_by_block), any(repeats_by_block.values())

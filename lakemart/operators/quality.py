@@ -2,6 +2,7 @@
 
 The checks on revenue and dates are switched on by the names of their columns. Where a table lacks
 the column, the result is null rather than 0, so that "not checked" never reads as "no findings".
+Amounts and dates that are still text are converted first, and text that is neither is skipped.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,15 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakemart.functions.columns import all_present, column
 from lakemart.operators.dedup import distinct_rows
 
 COPIES = "_copies"
 
+_DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 class Checks:
     """The checks as named aggregates, so that any choice of them shares one pass over the table.
@@ -24,6 +28,7 @@ class Checks:
 
     def __init__(self, df: DataFrame) -> None:
         self.columns = [name for name in df.columns if name != COPIES]
+        self._types = {field.name.lower(): field.dataType for field in df.schema}
         self._weight = F.col(COPIES) if COPIES in df.columns else F.lit(1)
 
     def count_where(self, condition: Column) -> Column:
@@ -45,28 +50,39 @@ class Checks:
 
     def negative_count(self, name: str = "revenue") -> Column:
         """Rows with an amount below zero."""
-        negatives = self.count_where(column(name) < 0)
+        negatives = self.count_where(self._typed(name, T.NumericType, "double") < 0)
         return self._if_present(name, negatives, "bigint").alias(f"negative_{name}")
 
+    def incomplete_rows(self, required: Sequence[str]) -> Column:
+        """Rows that lack a value in one of the ``required`` columns."""
+        return self.count_where(~all_present(required)).alias("incomplete_rows")
+
     def future_dates(self, today: date | Column | None, name: str = "transaction_date") -> Column:
         """Rows dated after ``today``, which defaults to the clock's date."""
-        future = self.count_where(column(name) > (F.current_date() if today is None else today))
+        future = self.count_where(self._day(name) > (F.current_date() if today is None else today))
         return self._if_present(name, future, "bigint").alias("future_dates")
 
     def date_bounds(self, name: str = "transaction_date") -> list[Column]:
         """The earliest and the latest date."""
         return [
-            self._if_present(name, F.min(column(name)), "date").alias("min_date"),
-            self._if_present(name, F.max(column(name)), "date").alias("max_date"),
+            self._if_present(name, F.min(self._day(name)), "date").alias("min_date"),
+            self._if_present(name, F.max(self._day(name)), "date").alias("max_date"),
         ]
 
     def latest_load(self, name: str = "load_date") -> Column:
         """The day of the most recent load."""
-        return self._if_present(name, F.max(column(name)), "date").alias("latest_load")
+        return self._if_present(name, F.max(self._day(name)), "date").alias("latest_load")
+
+    def _day(self, name: str) -> Column:
+        return self._typed(name, _DATE_TYPES, "date")
+
+    def _typed(self, name: str, fitting: type | tuple[type, ...], wanted: str) -> Column:
+        if isinstance(self._types.get(name.lower()), fitting):
+            return column(name)
+        return column(name).cast("string").try_cast(wanted)
 
     def _if_present(self, name: str, check: Column, result_type: str) -> Column:
-        present = name.lower() in map(str.lower, self.columns)
-        return (check if present else F.lit(None)).try_cast(result_type)
+        return (check if name.lower() in self._types else F.lit(None)).try_cast(result_type)
 
 
 def with_verdict(metrics: DataFrame) -> DataFrame:
@@ -141,16 +157,9 @@ def quality_report(
     return with_verdict(labelled)
 
 
-def batch_verdicts(
-    df: DataFrame, by: Sequence[str], today: date | Column | None, required: Sequence[str] = ()
-) -> DataFrame:
-    """The gate's counts and verdict for each batch of a table; no batch affects another's.
-
-    With ``required`` columns, ``incomplete_rows`` counts the rows that lack one of them.
-    """
+def batch_verdicts(df: DataFrame, by: Sequence[str], today: date | Column | None) -> DataFrame:
+    """The gate's counts and verdict for each batch of a table; no batch affects another's."""
     distinct = distinct_rows(df, COPIES)
     checks = Checks(distinct)
     counts = [checks.total_rows(), checks.duplicate_count(), checks.negative_count()]
-    if required:
-        counts.append(checks.count_where(~all_present(required)).alias("incomplete_rows"))
     return with_verdict(distinct.groupBy(*by).agg(*counts, checks.future_dates(today)))

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import column, quoted
-from lakemart.operators.sketches import frequent_values
 from lakemart.settings import HOT_KEY_ROWS
 from lakemart.sources.frames import estimated_bytes
 
-# Keys with a smaller share of the rows are left to Spark's own adaptive handling of skew.
-_LEAST_HOT_SHARE = 0.001
+# The sample holds about this many rows of the smallest key that can be hot.
+_SAMPLED_ROWS = 100
+
+# A key is hot from this share of an average task's rows, which leaves room for sampling error.
+_SHARE_OF_TASK = 0.75
 
 
 @dataclass(frozen=True)
@@ -33,19 +35,40 @@ class HotKeys:
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """The keys, null included, that alone would fill an average shuffle partition.
+    """The keys, null included, that alone would fill an average shuffle partition."""
+    return find_each_hot_keys(df, [keys])[0]
+
+
+def find_each_hot_keys(df: DataFrame, key_lists: Sequence[Sequence[str]]) -> list[HotKeys | None]:
+    """Like :func:`find_hot_keys`, for several choices of key columns in one pass.
 
-    One pass over the key columns feeds a frequent-items sketch of fixed size. The estimate only
-    decides where rows go, never what a result holds.
+    The threshold is the rows of one task, however small a share of the table that is. So there are
+    hardly more hot keys than tasks. They are counted in a sample, which only decides where rows go,
+    never what a result holds.
     """
+    if not key_lists:
+        return []
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The casts make the other side of a join hash alike even if its key types are different.
-    key_fields = df.select(*map(quoted, keys)).schema
-    key_hash = F.xxhash64(*(column(key.name).try_cast(key.dataType) for key in key_fields))
-    frequent = frequent_values(df, {"key": key_hash}, max(1 / partitions, _LEAST_HOT_SHARE))
-    large = frequent.filter(F.col("row_estimate") >= HOT_KEY_ROWS.of(df.sparkSession))
-    hashes = [row.key_value for row in large.collect()]
-    return HotKeys(key_hash.isin(hashes), partitions) if hashes else None
+    least_rows = HOT_KEY_ROWS.of(df.sparkSession)
+    hashes = [_key_hash(df, keys) for keys in key_lists]
+    # The constant counts all sampled rows.
+    entries = F.posexplode(F.array(*hashes, F.lit(0))).alias("choice", "hash")
+    counts = df.sample(min(1.0, _SAMPLED_ROWS / least_rows), seed=0).select(entries)
+    counts = counts.groupBy("choice", "hash").agg(F.count("*").alias("rows"))
+    large = counts.filter(F.col("rows") >= min(least_rows, _SAMPLED_ROWS))
+    largest = large.orderBy(F.desc("rows")).take(2 * partitions * len(key_lists) + 1)
+    hot = [row for row in largest if row.rows >= _SHARE_OF_TASK * largest[0].rows / partitions]
+    found = [[row.hash for row in hot if row.choice == choice] for choice in range(len(hashes))]
+    return [
+        HotKeys(key_hash.isin(values), partitions) if values else None
+        for key_hash, values in zip(hashes, found, strict=True)
+    ]
+
+
+def _key_hash(df: DataFrame, keys: Sequence[str]) -> Column:
+    """The casts make the other side of a join hash alike even if its key types are different."""
+    fields = df.select(*map(quoted, keys)).schema
+    return F.xxhash64(*(column(field.name).try_cast(field.dataType) for field in fields))
 
 
 def fits_broadcast(df: DataFrame) -> bool:

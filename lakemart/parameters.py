@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from lakemart.errors import ParameterError
 
@@ -60,6 +61,40 @@ class DateRange:
         return [self.start + timedelta(days=n) for n in range((self.end - self.start).days + 1)]
 
 
+@dataclass(frozen=True)
+class Windows:
+    """Half-open windows of one ``length`` that follow each other from ``start`` up to ``end``."""
+
+    start: datetime
+    end: datetime
+    length: timedelta
+
+    def __post_init__(self) -> None:
+        span = self.end - self.start
+        if span <= timedelta(0):
+            raise ParameterError(f"the window must end after it starts, not at {self.end}")
+        if self.length != span and (
+            self.length <= timedelta(0) or self.length.microseconds or span % self.length
+        ):
+            raise ParameterError(f"{span} cannot be divided into windows of {self.length}")
+
+    @classmethod
+    def of(
+        cls,
+        start: datetime | date | str,
+        end: datetime | date | str,
+        length: timedelta | None = None,
+    ) -> "Windows":
+        """Windows of a whole number of seconds; without a length, the range is one window."""
+        start, end = as_datetime(start), as_datetime(end)
+        return cls(start, end, end - start if length is None else length)
+
+    def bounds(self) -> list[tuple[datetime, datetime]]:
+        """The start and the end of every window, in order."""
+        count = (self.end - self.start) // self.length
+        return list(pairwise(self.start + number * self.length for number in range(count + 1)))
+
+
 @dataclass(frozen=True, order=True)
 class Batch:
     """One extract of one table. Batches sort in the order in which they must be applied."""

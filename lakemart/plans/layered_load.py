@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from lakemart.concurrency import Outcome, run_each
 from lakemart.functions.columns import all_present
 from lakemart.operators.audit import add_audit_columns, drop_audit_columns
 from lakemart.operators.compare import fingerprint
-from lakemart.operators.merge import latest_changes, upsert_table
+from lakemart.operators.merge import EarlierAttempts, latest_changes, settle_changes, upsert_table
 from lakemart.parameters import FULL_LOAD, INCREMENTAL, Batch, identifier
+from lakemart.plans.screening import Screening
 from lakemart.sources.catalog import register_table
 from lakemart.sources.key_blocks import replace_keyed
 from lakemart.sources.lake import Lake
@@ -38,6 +40,8 @@ class TableSpec:
             these columns counts. Without them, such a batch is refused if the key is in silver.
         quarantine_null_keys: Set incremental rows without a full key aside instead of inserting.
         gold: Turns silver into gold. Without it, the table has no gold.
+        quarantine_conflicts: Where a key's latest rows differ, set them aside instead of choosing.
+        screening: Validation, cleaning and the quality gate, which every batch passes before silver.
     """
 
     name: str
@@ -46,30 +50,63 @@ class TableSpec:
     quarantine_null_keys: bool = False
     gold: Callable[[DataFrame], DataFrame] | None = None
     source_system: str = DEFAULT_SOURCE_SYSTEM
+    quarantine_conflicts: bool = False
+    screening: Screening | None = None
 
     def __post_init__(self) -> None:
         identifier(self.name)
 
+    @property
+    def change_order(self) -> list[str]:
+        """The columns that put a key's stamped rows in order, across batches."""
+        return list(dict.fromkeys(["load_date", *self.latest_by]))
 
-def load_to_silver(lake: Lake, spec: TableSpec, batch: Batch) -> None:
+    @property
+    def judges_each_batch(self) -> bool:
+        """Whether batches must be looked at one by one, and before they get their audit columns."""
+        return bool(self.screening or self.quarantine_conflicts or "load_date" in self.latest_by)
+
+
+def load_to_silver(lake: Lake, spec: TableSpec, batch: Batch, keep_newer: bool = False) -> None:
     """Replace silver with a full batch, or merge an incremental one; then register the table."""
     if batch.load_type == INCREMENTAL:
-        merge_increments(lake, spec, [batch])
+        merge_increments(lake, spec, [batch], keep_newer)
         return
     silver = lake.silver(spec.name)
     rows = replace_keyed(silver, read_full_load(lake, spec, batch), spec.keys[0])
     log.info("%s now has %s rows", register_table(silver, "silver", spec.name), rows)
 
 
+def _screened(lake: Lake, spec: TableSpec, batch: Batch) -> DataFrame:
+    rows = lake.raw.read(batch)
+    return rows if spec.screening is None else spec.screening.apply(lake, rows, batch)
+
+
 def read_full_load(lake: Lake, spec: TableSpec, batch: Batch) -> DataFrame:
-    """The rows of a full batch, with audit columns."""
-    return add_audit_columns(lake.raw.read(batch), batch.load_date, spec.source_system, FULL_LOAD)
+    """The screened rows of a full batch, with audit columns."""
+    rows = _screened(lake, spec, batch)
+    return add_audit_columns(rows, batch.load_date, spec.source_system, FULL_LOAD)
 
 
-def read_increments(lake: Lake, spec: TableSpec, batches: Sequence[Batch]) -> DataFrame:
-    """The rows of incremental batches, each stamped with the load date of its own batch."""
-    rows = lake.raw.read_dated(batches)
-    return add_audit_columns(rows, F.col("load_date"), spec.source_system, INCREMENTAL)
+def read_increments(
+    lake: Lake, spec: TableSpec, batches: Sequence[Batch], scratch: Scratch
+) -> DataFrame:
+    """The screened rows of incremental batches, each stamped with the date of its own batch."""
+
+    def judged(batch: Batch) -> DataFrame:
+        rows = _screened(lake, spec, batch)
+        if spec.quarantine_conflicts:
+            rows, conflicting = settle_changes(rows, spec.keys, spec.latest_by, scratch)
+            lake.quarantine("conflict").land(conflicting, batch)
+        elif "load_date" in spec.latest_by:
+            rows = latest_changes(rows, spec.keys, spec.latest_by)
+        return rows.withColumn("load_date", F.lit(batch.load_date))
+
+    if spec.judges_each_batch:
+        dated = reduce(DataFrame.unionByName, map(judged, batches))
+    else:
+        dated = lake.raw.read_dated(batches)
+    return add_audit_columns(dated, F.col("load_date"), spec.source_system, INCREMENTAL)
 
 
 def merge_increments(
@@ -80,25 +117,27 @@ def merge_increments(
     Merging the same batches again changes nothing, because the audit columns show which rows an
     earlier attempt wrote. With ``keep_newer``, rows written by later batches are not overwritten.
     """
-    changes = read_increments(lake, spec, batches)
-    if spec.quarantine_null_keys:
-        has_key = all_present(spec.keys)
-        lake.quarantine("null_key").land_days(changes.filter(~has_key), spec.name, "load_date")
-        changes = changes.filter(has_key)
-
     silver = lake.silver(spec.name)
     days = [batch.load_date for batch in batches]
+    earlier = EarlierAttempts(
+        wrote=(F.col("load_type") == INCREMENTAL) & F.col("load_date").isin(days),
+        inserted_repeats=lake.table("state", f"{spec.name}_repeats_{days[0]:%Y%m%d}"),
+    )
     with Scratch(lake.spark) as scratch:
+        changes = read_increments(lake, spec, batches, scratch)
+        if spec.quarantine_null_keys:
+            has_key = all_present(spec.keys)
+            lake.quarantine("null_key").land_days(changes.filter(~has_key), spec.name, "load_date")
+            changes = changes.filter(has_key)
         if spec.latest_by:
-            latest = latest_changes(changes, spec.keys, ["load_date", *spec.latest_by])
-            changes = scratch.store(latest)
+            changes = scratch.store(latest_changes(changes, spec.keys, spec.change_order))
         upsert_table(
             silver,
             changes,
             spec.keys,
-            unique_keys=bool(spec.latest_by),
+            unique_keys=bool(spec.latest_by) or spec.quarantine_conflicts,
             unless_older="load_date" if keep_newer else None,
-            own_rows=(F.col("load_type") == INCREMENTAL) & F.col("load_date").isin(days),
+            earlier=earlier,
         )
     register_table(silver, "silver", spec.name)
 
@@ -121,29 +160,38 @@ def run_layered_load(
 ) -> bool:
     """Load one batch through silver and gold, and return whether there was anything to do.
 
-    A failure is logged and raised. Silver and gold are written separately, so silver may then be
-    ahead; running the load again completes it. A batch that the log shows as successful is skipped,
-    unless ``force`` asks for it, as after it has been landed anew.
+    A failure is logged and raised. A batch that fails its screening changes neither layer. Silver
+    and gold are written separately, so after a later failure silver may be ahead; running the load
+    again completes it.
+
+    A batch that has succeeded is skipped, unless it has landed anew since. It is then merged without
+    overwriting the rows of later batches. ``force`` loads it in any case, and over those rows too.
     """
     batch = Batch.of(spec.name, load_date, load_type)
-    if not force and batch in lake.run_log.loaded(spec.name):
+    landed_at = lake.raw.landed_at(batch)
+    success = None if force else lake.run_log.loaded(spec.name).get(batch)
+    if success is not None and success.landed_at >= (landed_at or 0):
         log.info("the %s is already loaded", batch)
         return False
-    with lake.run_log.attempt(batch):
-        load_to_silver(lake, spec, batch)
+    with lake.run_log.attempt(batch, landed={batch: landed_at}):
+        load_to_silver(lake, spec, batch, keep_newer=success is not None)
         load_to_gold(lake, spec)
     return True
 
 
 def load_tables(
-    lake: Lake, specs: Iterable[TableSpec], load_date: date | str, load_type: str = INCREMENTAL
+    lake: Lake,
+    specs: Iterable[TableSpec],
+    load_date: date | str,
+    load_type: str = INCREMENTAL,
+    force: bool = False,
 ) -> dict[str, Outcome[bool]]:
     """Run the layered load for many tables side by side. One table's failure stops no other."""
     by_name = {spec.name: spec for spec in specs}
     return run_each(
         lake.spark,
         by_name,
-        lambda name: run_layered_load(lake, by_name[name], load_date, load_type),
+        lambda name: run_layered_load(lake, by_name[name], load_date, load_type, force),
     )
 
 

@@ -1,8 +1,8 @@
 """The daily refresh: extract, gate, upsert, and bring both marts up to date.
 
-Only the orders in the extract are cleaned again, and only their months are rewritten. As long as
-the dimensions have not changed, the marts then equal a full rebuild. A run that was interrupted at
-any point is completed by running it again.
+Only the orders in the extract are cleaned again, and only the months are rewritten that hold such
+orders, or clients and products that have changed. The marts then equal a full rebuild. A run that was
+interrupted at any point is completed by running it again.
 """
 
 from collections.abc import Collection
@@ -12,21 +12,41 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.filters import filter_since
+from lakemart.operators.compare import compare_tables
+from lakemart.operators.dedup import dedup_keep_latest
+from lakemart.operators.filters import filter_date_range, filter_since
+from lakemart.operators.joins import join_star, lookup_join
 from lakemart.parameters import Batch, DateRange
 from lakemart.plans.quality_gate import gate_load_dates
-from lakemart.plans.star_mart import FACT_TABLE, KPI_MART, ORDER_MART, run_star_mart
+from lakemart.plans.star_mart import (
+    CLIENT_TABLE,
+    FACT_TABLE,
+    KPI_MART,
+    MART_MONTHS,
+    ORDER_MART,
+    PRODUCT_TABLE,
+)
 from lakemart.plans.transaction_load import FEED_TABLE, store_fact_table, upsert_transactions
 from lakemart.reports.orders import (
     GROWTH_COLUMNS,
+    MART_COLUMNS,
     OrderSet,
     Star,
+    kpi_mart,
     monthly_kpis,
     order_mart,
     with_growth,
+    with_order_measures,
 )
 from lakemart.sources.lake import Lake
 from lakemart.sources.scratch import Scratch
+from lakemart.sources.storage import Marker
+
+# The warehouse's copy of each dimension, by its key.
+_DIMENSION_TABLES = {"client_id": CLIENT_TABLE, "product_id": PRODUCT_TABLE}
+
+# The tag of an order mart that was built with those copies. Any other job's mart has none.
+_WITH_STORED_DIMENSIONS = "stored dimensions"
 
 
 def set_up_warehouse(lake: Lake, star: Star, period: DateRange) -> None:
@@ -36,42 +56,108 @@ def set_up_warehouse(lake: Lake, star: Star, period: DateRange) -> None:
 
 
 def rebuild_marts(lake: Lake, clients: DataFrame, products: DataFrame, period: DateRange) -> None:
-    """Build both marts anew from the stored fact table, as is needed when dimensions change."""
-    stored = Star(lake.warehouse(FACT_TABLE).read(), clients, products)
-    run_star_mart(lake, stored, period.start, period.end)
+    """Build both marts anew from the stored fact table, as is needed when their period changes."""
+    facts = lake.warehouse(FACT_TABLE).read()
+    _store_dimensions(lake, Star(facts, clients, products), _DIMENSION_TABLES)
+    stored = Star(facts, *(lake.warehouse(name).read() for name in _DIMENSION_TABLES.values()))
+    mart = lake.warehouse(ORDER_MART)
+    mart.replace(order_mart(stored, period), MART_MONTHS, _WITH_STORED_DIMENSIONS)
+    lake.warehouse(KPI_MART).replace(kpi_mart(mart.read()), MART_MONTHS)
 
 
 def refresh_marts(lake: Lake, feed: Star, start: date | str, period: DateRange) -> set[str]:
     """Apply the feed's rows loaded on or after ``start``, and return the months rewritten.
 
     Args:
-        feed: The upstream transactions, with the dimensions that describe them.
+        feed: The upstream transactions, with the current dimensions. What has changed in those
+            since the last run is found by comparing them with the warehouse's copies.
         period: The date range that the marts cover.
     """
     batch = Batch.of(ORDER_MART, start)
+    fact, mart = lake.warehouse(FACT_TABLE), lake.warehouse(ORDER_MART)
+    unfinished = Marker(lake.spark, lake.table("state", "mart_refresh").path)
     with lake.run_log.attempt(batch), Scratch(lake.spark) as scratch:
         extract = scratch.store(filter_since(feed.transactions, "load_date", batch.load_date))
         gated = gate_load_dates(lake, extract, FEED_TABLE)
         lake.quarantine("failed_gate").land(gated.held_back, replace(batch, table_name=FEED_TABLE))
+        # Copied once, so that the whole run sees one state of a source that may be changing.
+        star = Star(gated.passed, scratch.store(feed.clients), scratch.store(feed.products))
+        touched, blocks = OrderSet.of(gated.passed, scratch), fact.partitions_of(gated.passed)
+
+        def versions() -> DataFrame:
+            return touched.keep(filter_date_range(fact.read(blocks), "transaction_date", period))
+
+        # The upsert erases the only record of the months that orders are about to leave.
+        left_over = set((unfinished.read() or {}).get("months", ()))
+        changed, outdated = _dimension_changes(lake, star, scratch)
+        months = MART_MONTHS.partitions_of(with_order_measures(versions())) | outdated | left_over
+        unfinished.publish({"months": sorted(months)})
         upsert_transactions(lake, gated.passed)
 
-        fact, mart = lake.warehouse(FACT_TABLE), lake.warehouse(ORDER_MART)
-        touched = OrderSet.of(gated.passed, scratch)
-        versions = scratch.store(touched.keep(fact.read(fact.partitions_of(gated.passed))))
-        rebuilt = scratch.store(order_mart(replace(feed, transactions=versions), period))
-
-        months = mart.partitions_of(touched.keep(mart.read()).unionByName(rebuilt))
-        month_rows = touched.remove(mart.read(months)).unionByName(rebuilt)
-        # The old order mart is the only record of the months that orders have left. It is
-        # replaced last, so that a rerun can still find them.
-        _refresh_kpis(lake, month_rows, months)
-        mart.replace_partitions(month_rows, months)
+        current = replace(star, transactions=scratch.store(versions()))
+        rebuilt = scratch.store(order_mart(current, period))
+        months |= MART_MONTHS.partitions_of(rebuilt)
+        others = touched.remove(mart.read(months))
+        if outdated or left_over:
+            others = _with_current_attributes(others, star, profile=mart.read(months))
+        mart.replace_partitions(others.unionByName(rebuilt), months)
+        _refresh_kpis(lake, months)
+        _store_dimensions(lake, star, changed)
+        unfinished.publish({"months": []})
     return months
 
 
-def _refresh_kpis(lake: Lake, month_rows: DataFrame, months: Collection[str]) -> None:
-    """Aggregate the given months anew. Growth reaches into later months, so all of it is redone."""
+def _store_dimensions(lake: Lake, star: Star, keys: Collection[str]) -> None:
+    for dimension, key in star.dimensions:
+        if key in keys:
+            lake.warehouse(_DIMENSION_TABLES[key]).replace(dimension)
+
+
+def _attributes(dimension: DataFrame, key: str) -> list[str]:
+    """The mart's columns that come from this dimension."""
+    present = {name.lower() for name in dimension.columns}
+    return [name for name in MART_COLUMNS if name in present and name != key]
+
+
+def _dimension_changes(lake: Lake, star: Star, scratch: Scratch) -> tuple[list[str], set[str]]:
+    """The keys of the dimensions that have changed, and the months with orders that this affects."""
+    mart = lake.warehouse(ORDER_MART)
+    if mart.edition().tag != _WITH_STORED_DIMENSIONS:
+        return list(_DIMENSION_TABLES), set(mart.edition().sides)
+    keys, months = [], set()
+    for dimension, key in star.dimensions:
+        stored = lake.warehouse(_DIMENSION_TABLES[key]).read()
+        differences = compare_tables(stored, dimension, [key], _attributes(dimension, key))
+        ids, count = scratch.store_counted(differences.select(key))
+        if count:
+            keys.append(key)
+            months |= MART_MONTHS.partitions_of(lookup_join(mart.read(), ids, [key], "left_semi"))
+    return keys, months
+
+
+def _with_current_attributes(orders: DataFrame, star: Star, profile: DataFrame) -> DataFrame:
+    bare = orders.drop(*(name for one in star.dimensions for name in _attributes(*one)))
+    return join_star(bare, star.dimensions, profile).select(*MART_COLUMNS)
+
+
+def _refresh_kpis(lake: Lake, months: set[str]) -> None:
+    """Aggregate ``months`` anew from the stored order mart, and redo growth from the first on.
+
+    Of the months before that, only each name's last revenue is read, and nothing is rewritten.
+    """
+    if not months:
+        return
     kpis = lake.warehouse(KPI_MART)
-    month = F.make_date("year", "month", F.lit(1)).cast("string")
-    kept = kpis.read().filter(~month.isin(sorted(months))).drop(*GROWTH_COLUMNS)
-    kpis.replace(with_growth(kept.unionByName(monthly_kpis(month_rows))))
+    if kpis.edition().partitioning is None:
+        kpis.replace(kpis.read(), MART_MONTHS)
+    stored = kpis.edition().sides.keys()
+    earlier = {month for month in stored if month < min(months)}
+    later = stored - earlier - months
+    revenues = kpis.read(earlier).select("client_name", "year", "month", "total_revenue")
+    series = (
+        monthly_kpis(lake.warehouse(ORDER_MART).read(months))
+        .unionByName(kpis.read(later).drop(*GROWTH_COLUMNS))
+        .unionByName(dedup_keep_latest(revenues, ["client_name"], ["year", "month"]), True)
+    )
+    redone = months | later
+    kpis.replace_partitions(with_growth(series).filter(MART_MONTHS.holds(redone)), redone)

@@ -35,8 +35,9 @@ def run_quality_gate(
     """Check a whole table, store and log the report, and then raise if the table has failed."""
     stored = report_table(lake, table_name)
     stored.replace(quality_report(df, table_name, as_date(load_date), today))
-    report = stored.read().first()
-    log.info("quality report: %s", report.asDict())
+    findings = ["passed", "duplicate_count", "negative_revenue"]
+    report = stored.read().select(*findings, F.to_json(F.struct("*")).alias("text")).first()
+    log.info("quality report: %s", report.text)
     if not report.passed:
         raise QualityGateError(
             f"{table_name} has {report.duplicate_count} duplicate rows "

@@ -1,6 +1,6 @@
 """Jobs that bring silver back in line: after an outage, after late rows, or from nothing."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ from lakemart.plans.layered_load import (
 from lakemart.reports.changes import CHANGE_TIME
 from lakemart.sources.catalog import register_table
 from lakemart.sources.lake import Lake
+from lakemart.sources.run_log import Success
 from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
 
@@ -40,14 +41,24 @@ def _require_order(spec: TableSpec) -> None:
 
 
 def pending_batches(lake: Lake, table_name: str) -> list[Batch]:
-    """The landed batches that silver still lacks, by the raw folders and the run log, in order."""
-    base, increments = _since_last_full_load(lake.raw.batches(table_name))
-    loaded = lake.run_log.loaded(table_name)
-    if base is not None and base not in loaded:
+    """The landed batches that silver still lacks, by the raw folders and the run log, in order.
+
+    A batch that has landed again, or has gained rows, since it was loaded is pending again.
+    """
+    return _pending(lake.raw.landed(table_name), lake.run_log.loaded(table_name))
+
+
+def _pending(landed: Mapping[Batch, int], loaded: Mapping[Batch, Success]) -> list[Batch]:
+    def is_loaded(batch: Batch, after: int = 0) -> bool:
+        success = loaded.get(batch)
+        return success is not None and success.at > after and success.landed_at >= landed[batch]
+
+    base, increments = _since_last_full_load(list(landed))
+    if base is not None and not is_loaded(base):
         return [base, *increments]
     # Loading the base wiped out whatever had been merged before.
-    since = loaded.get(base, 0)
-    return [batch for batch in increments if loaded.get(batch, 0) <= since]
+    since = 0 if base is None else loaded[base].at
+    return [batch for batch in increments if not is_loaded(batch, since)]
 
 
 def _steps(pending: list[Batch], size: int) -> Iterator[list[Batch]]:
@@ -65,9 +76,11 @@ def catch_up(lake: Lake, spec: TableSpec, days_per_merge: int = 31) -> list[Batc
     merged at once, so silver is rewritten once and not for every day. Each step is logged as it
     ends, which is where the next run resumes after a stop.
     """
-    pending = pending_batches(lake, spec.name)
-    for step in _steps(pending, days_per_merge if spec.latest_by else 1):
-        with lake.run_log.attempt(*step):
+    landed = lake.raw.landed(spec.name)
+    pending = _pending(landed, lake.run_log.loaded(spec.name))
+    merges_many = spec.latest_by and not spec.judges_each_batch
+    for step in _steps(pending, days_per_merge if merges_many else 1):
+        with lake.run_log.attempt(*step, landed=landed):
             if step[0].load_type == FULL_LOAD:
                 load_to_silver(lake, spec, step[0])
             else:
@@ -91,17 +104,17 @@ def rebuild_silver(
         raise MissingDataError(f"no batch of {spec.name} had landed by {as_of}")
     base, increments = _since_last_full_load(landed)
 
-    rows = None if base is None else read_full_load(lake, spec, base)
-    if increments:
-        changes = read_increments(lake, spec, increments)
-        if spec.quarantine_null_keys:
-            changes = filter_not_null(changes, spec.keys)
-        latest = latest_changes(changes, spec.keys, ["load_date", *spec.latest_by])
-        rows = latest if rows is None else merge_upsert(rows, latest, spec.keys)
-
     target_name = target_name or f"{spec.name}_as_of_{as_of:%Y%m%d}"
     target = lake.silver(target_name)
-    target.replace(rows)
+    rows = None if base is None else read_full_load(lake, spec, base)
+    with Scratch(lake.spark) as scratch:
+        if increments:
+            changes = read_increments(lake, spec, increments, scratch)
+            if spec.quarantine_null_keys:
+                changes = filter_not_null(changes, spec.keys)
+            latest = latest_changes(changes, spec.keys, spec.change_order)
+            rows = latest if rows is None else merge_upsert(rows, latest, spec.keys)
+        target.replace(rows)
     register_table(target, "silver", target_name)
     return target.read()
 

@@ -13,7 +13,7 @@ from lakemart.parameters import DateRange
 from lakemart.reports.orders import Star, kpi_mart, order_mart, orders_with
 from lakemart.sources.database import Database, Focus
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import by_month
+from lakemart.sources.parquet import Partitioning
 from lakemart.sources.scratch import Scratch
 
 # The warehouse's table names, the same in a lake and in a database.
@@ -24,7 +24,8 @@ ORDER_MART = "mart_business_performance"
 KPI_MART = "mart_kpi_summary"
 STAR_TABLES = (FACT_TABLE, CLIENT_TABLE, PRODUCT_TABLE)
 
-MART_MONTHS = by_month("order_month", "transaction_date")
+# Marts lie in months, so that a filter on their year and month reads only those folders.
+MART_MONTHS = Partitioning("order_month", "make_date(year, month, 1)", ("year", "month"))
 
 
 def build_order_mart(

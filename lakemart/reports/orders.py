@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakemart.functions.columns import column
 from lakemart.functions.dates import date_parts
 from lakemart.functions.labels import is_completed
 from lakemart.functions.measures import exact_mean, profit, profit_margin_pct, total
@@ -48,6 +50,7 @@ MART_COLUMNS = (
 GROWTH_COLUMNS = ("prev_month_revenue", "revenue_growth_pct")
 
 _ORDER_KEY = "_order"
+_KPI_KEY = "_kpi"
 
 
 @dataclass(frozen=True)
@@ -95,11 +98,22 @@ def _with_order_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_ORDER_KEY, F.struct("order_id"))
 
 
+def arrival_order(transactions: DataFrame) -> list[str]:
+    """The columns that put rows in the order of their arrival.
+
+    That is ``row_seq``. A table without it goes by ``load_date`` and then by all its plain values,
+    so that every run chooses the same version of an order.
+    """
+    plain = [one.name.lower() for one in transactions.schema if isinstance(one.dataType, T.AtomicType)]
+    if "row_seq" in plain:
+        return ["row_seq"]
+    return sorted(set(plain) - {IS_CHANGE}, key=lambda name: (name != "load_date", name))
+
+
 def _version_order(transactions: DataFrame) -> list[Column]:
-    """First arrival first, a change winning ties. Without arrival numbers any version will do."""
-    preferences = {"row_seq": F.asc("row_seq"), IS_CHANGE: F.desc(IS_CHANGE)}
-    present = {name.lower() for name in transactions.columns}
-    return [order for name, order in preferences.items() if name in present]
+    """First arrival first, a change winning ties."""
+    changes_first = [F.desc(IS_CHANGE)] if IS_CHANGE in transactions.columns else []
+    return [*map(column, arrival_order(transactions)), *changes_first]
 
 
 def _orders_involving(transactions: DataFrame, client_id: int) -> DataFrame:
@@ -123,8 +137,16 @@ def clean_orders(
     if client_id is not None:
         in_period = _orders_involving(in_period, client_id)
     first_versions = dedup_by_key(in_period, ["order_id"], _version_order(transactions))
-    orders = filter_not_null(first_versions, REQUIRED_COLUMNS)
-    return orders if client_id is None else orders.filter(F.col("client_id") == client_id)
+    return _of_client(filter_not_null(first_versions, REQUIRED_COLUMNS), client_id)
+
+
+def _of_client(rows: DataFrame, client_id: int | None) -> DataFrame:
+    return rows if client_id is None else rows.filter(F.col("client_id") == client_id)
+
+
+def completed_transactions(transactions: DataFrame) -> DataFrame:
+    """The rows whose status is exactly ``completed``."""
+    return transactions.filter(is_completed("status") == 1)
 
 
 def with_order_measures(orders: DataFrame) -> DataFrame:
@@ -147,7 +169,8 @@ def project_mart(enriched: DataFrame) -> DataFrame:
 def order_mart(star: Star, period: DateRange, client_id: int | None = None) -> DataFrame:
     """Cleaned orders with their measures and their client and product attributes."""
     orders = clean_orders(star.transactions, period, client_id)
-    return project_mart(join_star(orders, star.dimensions, profile=star.transactions))
+    in_period = filter_date_range(star.transactions, "transaction_date", period)
+    return project_mart(join_star(orders, star.dimensions, _of_client(in_period, client_id)))
 
 
 def orders_with(
@@ -159,7 +182,8 @@ def orders_with(
 ) -> DataFrame:
     """The part of the order mart that needs only one of the dimensions."""
     orders = clean_orders(transactions, period, client_id)
-    return with_order_measures(join_dimension(orders, dimension, key, profile=transactions))
+    profile = _of_client(filter_date_range(transactions, "transaction_date", period), client_id)
+    return with_order_measures(join_dimension(orders, dimension, key, profile))
 
 
 def monthly_kpis(mart: DataFrame, series: Sequence[str] = ("client_name",)) -> DataFrame:
@@ -189,6 +213,13 @@ def kpi_mart(mart: DataFrame, series: Sequence[str] = ("client_name",)) -> DataF
     return with_growth(monthly_kpis(mart, series), series)
 
 
+def with_month_kpis(orders: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Add to each order its client name's ``month_revenue`` and ``prev_month_revenue``."""
+    key = F.struct("client_name", "year", "month").alias(_KPI_KEY)
+    revenues = kpis.select(key, F.col("total_revenue").alias("month_revenue"), "prev_month_revenue")
+    return lookup_join(orders.select("*", key), revenues, [_KPI_KEY]).drop(_KPI_KEY)
+
+
 def client_kpis(
     transactions: DataFrame, clients: DataFrame, period: DateRange, client_id: int | None
 ) -> DataFrame:

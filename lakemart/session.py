@@ -10,6 +10,10 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Keeps the state of streams on the executors' disks rather than in their heaps.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         # Recording the Python call site of every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -1,40 +1,74 @@
 """Names for stored tables, so that analysts and dashboards can query them with SQL."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from lakemart.errors import ParameterError
+from lakemart.functions.columns import quoted
 from lakemart.parameters import identifier
 from lakemart.sources import storage
-from lakemart.sources.table import Table
+from lakemart.sources.parquet import NULL_PARTITION
+from lakemart.sources.table import SIDE, Edition, Table
+
+_EXTERNAL = "EXTERNAL"
+_VIEW = "VIEW"
+
+# Tells the views made here from anyone else's.
+_VIEW_COMMENT = "The live partitions of a lakemart table"
 
 
 def register_table(table: Table, database: str, name: str) -> str:
-    """Point ``database.name`` at the table's current rows, and return that name.
+    """Point ``database.name`` at the table's current rows in one step, and return that name.
 
-    Safe to repeat. The entry is external, so the catalog never owns or removes the files. An entry
-    keeps the columns that it was created with, so it is made anew when the schema has changed.
+    Safe to repeat. The catalog never owns or removes the files: a table in one piece becomes an
+    external table, and a divided one a view of its live partitions. An external table keeps the
+    columns that it was created with, so it is made anew when the schema has changed.
     """
     spark = table.spark
     qualified = f"`{identifier(database)}`.`{identifier(name)}`"
-    edition = table.edition()
+    edition, found = table.edition(), _own_entry(spark, qualified)
     location = storage.absolute(spark, edition.location)
+    wanted = _VIEW if edition.partitioning else _EXTERNAL
 
-    if spark.catalog.tableExists(qualified):
-        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-            raise ParameterError(f"{database}.{name} exists and is not an external table")
-        if _columns(spark.table(qualified).schema) == _columns(edition.schema):
-            spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_text(location)}")
-            return f"{database}.{name}"
-        spark.sql(f"DROP TABLE {qualified}")
-
-    layer_folder = storage.absolute(spark, table.path).rpartition("/")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(layer_folder)}")
-    spark.catalog.createTable(
-        qualified, location, "parquet", edition.schema, recursiveFileLookup="true"
-    )
+    if found == wanted == _VIEW:
+        spark.sql(f"ALTER VIEW {qualified} AS {_live_rows_sql(edition, location)}")
+    elif found == wanted and _columns(spark.table(qualified).schema) == _columns(edition.schema):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_text(location)}")
+    else:
+        if found:
+            spark.sql(f"DROP {'VIEW' if found == _VIEW else 'TABLE'} {qualified}")
+        layer_folder = storage.absolute(spark, table.path).rpartition("/")[0]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_sql_text(layer_folder)}")
+        if wanted == _VIEW:
+            rows = _live_rows_sql(edition, location)
+            spark.sql(f"CREATE VIEW {qualified} COMMENT {_sql_text(_VIEW_COMMENT)} AS {rows}")
+        else:
+            spark.catalog.createTable(qualified, location, "parquet", edition.schema)
     return f"{database}.{name}"
 
 
+def _own_entry(spark: SparkSession, qualified: str) -> str | None:
+    """The kind of the entry under this name, which must be one that may be replaced."""
+    if not spark.catalog.tableExists(qualified):
+        return None
+    entry = spark.catalog.getTable(qualified)
+    if entry.tableType != _EXTERNAL and (entry.tableType, entry.description) != (_VIEW, _VIEW_COMMENT):
+        raise ParameterError(f"{qualified} exists and is not an external table")
+    return entry.tableType
+
+
+def _live_rows_sql(edition: Edition, location: str) -> str:
+    if not edition.sides:
+        no_rows = f"from_json('[]', {_sql_text(T.ArrayType(edition.schema).json())})"
+        return f"SELECT * FROM inline({no_rows})"
+    label = f"coalesce(string({edition.partitioning.name}), '{NULL_PARTITION}')"
+    live = ", ".join(_sql_text(f"{name}/{side}") for name, side in sorted(edition.sides.items()))
+    return (
+        f"SELECT {', '.join(map(quoted, edition.schema.names))} FROM parquet.{quoted(location)} "
+        f"WHERE concat({label}, '/', {SIDE}) IN ({live})"
+    )
+
+
 def _columns(schema: T.StructType) -> list[tuple[str, str]]:
     return [(field.name, field.dataType.simpleString()) for field in schema]
 

@@ -17,14 +17,17 @@ RETAIL_SCHEMA = (
     "order_id string, product_id string, product_name string, segment string, "
     "order_date string, ship_date string, sales double, profit double, discount double"
 )
+_CLIENT_SCHEMA = "client_id bigint, client_name string, client_segment string, client_region string"
+_PRODUCT_SCHEMA = "product_id bigint, product_name string, product_category string"
+_RECORD_SCHEMA = "record_id bigint, file_name string, content binary"
 
 SCHEMAS = {
     "fact_transactions": TRANSACTION_SCHEMA,
     "source_transactions": TRANSACTION_SCHEMA,
-    "dim_clients": (
-        "client_id bigint, client_name string, client_segment string, client_region string"
-    ),
-    "dim_products": "product_id bigint, product_name string, product_category string",
+    "dim_clients": _CLIENT_SCHEMA,
+    "dim_clients_next": _CLIENT_SCHEMA,
+    "dim_products": _PRODUCT_SCHEMA,
+    "dim_products_next": _PRODUCT_SCHEMA,
     "account_snapshots": f"{ACCOUNT_SCHEMA}, snapshot_date date",
     "account_changes": f"{ACCOUNT_SCHEMA}, arrived_at timestamp_ntz, row_seq bigint",
     "account_staging": (
@@ -32,7 +35,8 @@ SCHEMAS = {
         "transaction_date string, revenue string, cost string, last_updated_date string"
     ),
     "retail_orders": f"row_seq bigint, {RETAIL_SCHEMA}",
-    "retail_csv_records": "record_id bigint, file_name string, content binary",
+    "retail_csv_records": _RECORD_SCHEMA,
+    "retail_mixed_records": _RECORD_SCHEMA,
     "landed_batches": (
         "landing_id bigint, table_name string, load_type string, load_date date, "
         "row_count bigint, landed_at timestamp_ntz"

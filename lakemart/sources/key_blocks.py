@@ -3,7 +3,7 @@
 A large table is cut into blocks of consecutive ids. A row never changes its block, so an upsert
 reads and rewrites only the blocks of its own keys. Ids that are handed out in order put recent
 rows, which change most, into few blocks. Small tables, and tables without an integer key, stay in
-one piece.
+one piece. Either way a change is published in one step, so the layout decides only its cost.
 """
 
 import math

@@ -1,6 +1,6 @@
 """Plain Parquet folders, and the ways in which they are divided into partitions."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,8 +10,6 @@ from pyspark.sql import types as T
 from lakemart.errors import ParameterError
 from lakemart.functions.columns import quoted
 from lakemart.parameters import identifier
-from lakemart.sources import storage
-from lakemart.sources.frames import empty_frame
 
 # The name that Spark gives the folder of rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -32,24 +30,48 @@ def write_parquet(df: DataFrame, path: str) -> int:
     return seen.get["rows"]
 
 
+def write_folders(
+    df: DataFrame, path: str, levels: Sequence[str], label: Column, keep_others: bool = True
+) -> tuple[int, set[str]]:
+    """Write into nested folders named after ``levels``; return the rows and their labels.
+
+    With ``keep_others``, only the innermost folders that get rows are replaced. Spark then stages the
+    new files and moves them in when all tasks have succeeded, so a job that fails changes nothing.
+    """
+    seen = Observation()
+    counted = df.observe(seen, F.count("*").alias("rows"), F.collect_set(label).alias("labels"))
+    mode = "dynamic" if keep_others else "static"
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(*levels).parquet(path)
+    written = seen.get
+    return written["rows"], set(written["labels"])
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """Divides rows among folders ``<name>=<value>`` by an integer or date SQL expression.
 
-    Partitions are referred to by their value as it is written in the folder's name.
+    Partitions are referred to by their label: their value as it is written in the folder's name.
+    ``own_columns`` are columns of the table that have one value in each partition. They are stored
+    as folder names too, so that any reader's filter on them skips the other partitions.
     """
 
     name: str
     expression: str
+    own_columns: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         identifier(self.name)
 
+    @staticmethod
+    def label(value: Column) -> Column:
+        """The label of the partition with this value."""
+        return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
     def partitions_of(self, df: DataFrame) -> set[str]:
         """The partitions that the rows of ``df`` belong to; one value per folder is collected."""
         values = df.select(F.expr(self.expression).alias(self.name)).distinct()
-        labels = values.select(F.col(self.name).cast("string")).collect()
-        return {label or NULL_PARTITION for (label,) in labels}
+        return {label for (label,) in values.select(self.label(F.col(self.name))).collect()}
 
     def holds(self, partitions: Collection[str]) -> Column:
         """A condition on a row's own columns: whether it belongs to one of ``partitions``."""
@@ -83,41 +105,3 @@ def by_day(name: str, time_column: str) -> Partitioning:
 def by_month(name: str, date_column: str) -> Partitioning:
     """One partition per calendar month."""
     return Partitioning(name, f"trunc({quoted(date_column)}, 'month')")
-
-
-def write_partitions(
-    df: DataFrame,
-    path: str,
-    partitioning: Partitioning,
-    replace: Collection[str] | None = None,
-    create_empty: bool = False,
-) -> int:
-    """Replace some partitions under ``path`` in one job, and return the rows written.
-
-    Spark stages the new files and moves them in when all tasks have succeeded, so ``df`` may read
-    the partitions that it replaces. Without ``replace``, the partitions that get rows are replaced.
-    With it, exactly those are: one that gets no rows is emptied, and a row for any other partition
-    fails the write. With ``create_empty``, even a new partition without rows gets a folder.
-    """
-    name = partitioning.name
-    placed = partitioning.arrange(df)
-    if replace is not None:
-        stray = F.raise_error(F.lit(f"a row lies outside the {name} partitions being replaced"))
-        checked = F.when(partitioning.is_in(replace), F.col(name)).otherwise(stray)
-        placed = placed.withColumn(name, checked)
-    seen = Observation()
-    counted = placed.observe(
-        seen,
-        F.count("*").alias("rows"),
-        F.count_if(F.isnull(name)).alias("null_rows"),
-        F.collect_set(name).cast("array<string>").alias("labels"),
-    )
-    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(name).parquet(path)
-    written = seen.get
-    filled = {*written["labels"], *([NULL_PARTITION] if written["null_rows"] else [])}
-    for emptied in sorted(set(replace or ()) - filled):
-        folder = f"{path}/{name}={emptied}"
-        if create_empty or storage.exists(df.sparkSession, folder):
-            write_parquet(empty_frame(df.sparkSession, placed.drop(name).schema), folder)
-    return written["rows"]

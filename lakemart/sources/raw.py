@@ -1,20 +1,115 @@
-"""The raw layer: unchanged source rows under ``<load_type>/<table>/load_date=<date>``."""
+"""The raw layer: unchanged source rows under ``<load_type>/<table>/load_date=<date>``.
 
-from collections.abc import Collection, Sequence
-from datetime import date
+A dated folder consists of parts: one for a whole batch, or one for each window shorter than a day,
+or one for each micro-batch of a stream. Spark stages a part and moves it in only when all its tasks
+have succeeded, and the folder's marker names it only after that. So an extract that fails has not
+landed, and leaves an earlier landing as it was. A dated folder has one extract at a time.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import time
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakemart.errors import MissingDataError
-from lakemart.functions.dates import day_of
-from lakemart.parameters import INCREMENTAL, LOAD_TYPES, Batch, identifier
+from lakemart.errors import MissingDataError, ParameterError
+from lakemart.functions.dates import day_of, elapsed_seconds, wall_clock
+from lakemart.operators.filters import filter_window
+from lakemart.parameters import INCREMENTAL, LOAD_TYPES, Batch, Windows, as_datetime, identifier
 from lakemart.sources import storage
-from lakemart.sources.parquet import by_day, write_parquet, write_partitions
+from lakemart.sources.frames import empty_frame
+from lakemart.sources.parquet import by_day, write_folders, write_parquet
 from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
 
 _DATE_PREFIX = "load_date="
+_DAY = "_day"
+_PART = "_part"
+
+# The part that holds a whole batch.
+_WHOLE = "all"
+
+# A window's part is named after its bounds, as times since the midnight before its start.
+_TIME = r"(\d+)(\d\d)(\d\d(?:\.\d+)?)"
+_WINDOW = f"{_TIME}-{_TIME}"
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A dated folder's parts, their schema if they agree, and the microsecond of its last change."""
+
+    parts: list[str]
+    schema: dict | None
+    landed_at: int
+
+
+class DatedFolder:
+    """The folder of one batch."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._marker = storage.Marker(spark, path)
+
+    def landing(self) -> Landing | None:
+        """What has landed here, if anything."""
+        record = self._marker.read()
+        return record and Landing(**record)
+
+    def land(self, df: DataFrame) -> int:
+        """Make ``df`` the whole batch, and return its rows. An empty batch stays readable."""
+        return self.land_parts(df.withColumn(_PART, F.lit(_WHOLE)), [_WHOLE])
+
+    def read(self) -> DataFrame:
+        """The rows as they were landed."""
+        return _scan([self])
+
+    def part_folder(self, part: str) -> str:
+        """Where a part lies."""
+        return f"{self.path}/{_PART}={part}"
+
+    def land_parts(self, placed: DataFrame, expected: Collection[str]) -> int:
+        """Land rows that name their part. An ``expected`` part without rows is landed empty."""
+        rows, filled = write_folders(placed, self.path, [_PART], F.col(_PART))
+        self.publish(filled, expected, placed.drop(_PART).schema)
+        return rows
+
+    def publish(
+        self, filled: Collection[str], expected: Collection[str], schema: T.StructType
+    ) -> None:
+        """Add parts that were just written. A whole batch takes the place of all other parts."""
+        parts = {*filled, *expected}
+        self._empty(parts - set(filled), schema)
+        before = self.landing() or Landing([], None, 0)
+        kept = set() if _WHOLE in parts else set(before.parts) - parts
+        described = schema.toNullable().jsonValue()
+        landing = Landing(
+            sorted(parts | kept),
+            described if not kept or before.schema == described else None,
+            max(time.time_ns() // 1000, before.landed_at + 1),
+        )
+        self._marker.publish(asdict(landing))
+        self._empty(set(before.parts) - parts - kept, schema)
+
+    def refuse_overlaps(self, parts: Collection[str]) -> None:
+        """Raise if landing these windows would put rows into the folder a second time."""
+        landing = self.landing()
+        others = set(landing.parts if landing and _WHOLE not in parts else ()) - set(parts)
+        clashes = sorted({other for other in others for part in parts if _overlap(part, other)})
+        if clashes:
+            raise ParameterError(
+                f"{self.path} already holds {', '.join(clashes)}; "
+                "extract the same windows again, or the whole day"
+            )
+
+    def _empty(self, parts: Collection[str], schema: T.StructType) -> None:
+        for part in sorted(parts):
+            write_parquet(empty_frame(self.spark, schema), self.part_folder(part))
 
 
 class RawZone:
@@ -35,7 +130,7 @@ class RawZone:
 
     def land(self, df: DataFrame, batch: Batch) -> int:
         """Make ``df`` the batch, and return its rows. An empty batch stays readable."""
-        return write_parquet(df, self.folder(batch))
+        return self._dated(batch).land(df)
 
     def land_days(
         self,
@@ -52,30 +147,75 @@ class RawZone:
         """
         day = day_of(time_column)
         wanted = df.filter(day.isNotNull() if days is None else day.isin(list(days)))
-        labels = None if days is None else {str(one) for one in days}
-        if time_column != "load_date" and "load_date" in map(str.lower, df.columns):
-            return self._land_day_by_day(wanted, table_name, time_column, labels, load_type)
-        folder, daily = self.table_folder(table_name, load_type), by_day("load_date", time_column)
-        return write_partitions(wanted, folder, daily, labels, create_empty=True)
+        placed = wanted.withColumns({_DAY: day, _PART: F.lit(_WHOLE)})
+        if time_column == "load_date":
+            placed = placed.drop(time_column)
+        expected = {str(one): [_WHOLE] for one in days or ()}
+        return self._land(placed, table_name, load_type, expected)
 
-    def batches(self, table_name: str) -> list[Batch]:
-        """A table's landed batches, in the order in which they must be applied."""
-        return sorted(
+    def land_windows(
+        self, df: DataFrame, table_name: str, time_column: str, windows: Windows
+    ) -> list[Batch]:
+        """Land every window, empty ones too, under the day of its start, reading ``df`` once.
+
+        The other windows of those days stay as they are. Returns the batches of the days.
+        """
+        places = [(str(start.date()), _part_name(start, end)) for start, end in windows.bounds()]
+        expected = defaultdict(list)
+        for day, part in places:
+            expected[day].append(part)
+        batches = {day: Batch.of(table_name, day) for day in expected}
+        for day, parts in expected.items():
+            self._dated(batches[day]).refuse_overlaps(parts)
+
+        elapsed = elapsed_seconds(wall_clock(windows.start), time_column)
+        number = F.floor(elapsed / windows.length.total_seconds()).cast("int")
+        labels = [
+            F.lit(texts[0]) if len(places) == 1 else F.split(F.lit(" ".join(texts)), " ")[number]
+            for texts in zip(*places, strict=True)
+        ]
+        rows = filter_window(df, time_column, windows.start, windows.end)
+        placed = rows.withColumns({_DAY: labels[0].cast("date"), _PART: labels[1]})
+        self._land(placed, table_name, INCREMENTAL, expected)
+        return list(batches.values())
+
+    def append_days(self, df: DataFrame, table_name: str, time_column: str, delivery: int) -> int:
+        """Add rows to the batches of their days. Repeating a numbered delivery doubles nothing."""
+        day = day_of(time_column)
+        labels = {_DAY: day, _PART: F.lit(f"delivery{delivery}")}
+        return self._land(df.filter(day.isNotNull()).withColumns(labels), table_name, INCREMENTAL, {})
+
+    def landed(self, table_name: str) -> dict[Batch, int]:
+        """A table's landed batches in order, each with the microsecond of its last change."""
+        listed = sorted(
             Batch.of(table_name, name.removeprefix(_DATE_PREFIX), load_type)
             for load_type in LOAD_TYPES
             for name in storage.list_names(self.spark, self.table_folder(table_name, load_type))
             if name.startswith(_DATE_PREFIX)
         )
+        return {batch: at for batch in listed if (at := self.landed_at(batch)) is not None}
+
+    def landed_at(self, batch: Batch) -> int | None:
+        """The microsecond of a batch's last change; ``None`` if it has not landed."""
+        landing = self._dated(batch).landing()
+        return landing and landing.landed_at
+
+    def batches(self, table_name: str) -> list[Batch]:
+        """A table's landed batches, in the order in which they must be applied."""
+        return list(self.landed(table_name))
 
     def read(self, batch: Batch) -> DataFrame:
         """The rows of exactly one batch, as they were landed."""
-        return self._scan([batch])
+        return self._dated(batch).read()
 
     def read_dated(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of several batches in one scan, with their folder's date as ``load_date``."""
-        after_prefix = F.substring_index("_metadata.file_path", f"/{_DATE_PREFIX}", -1)
-        folder_date = F.substring_index(after_prefix, "/", 1).cast("date")
-        return self._scan(batches).withColumn("load_date", folder_date)
+        return _scan([*map(self._dated, batches)]).withColumn("load_date", _folder_date())
+
+    def read_windows(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows of batches, with the ``window_start`` and ``window_end`` that they landed in."""
+        bounds = {"window_start": _window_bound(1, "0"), "window_end": _window_bound(4, "24")}
+        return _scan([*map(self._dated, batches)]).withColumns(bounds)
 
     def count(self, batches: Sequence[Batch]) -> dict[Batch, int]:
         """The rows of each batch, from one scan for each table and load type."""
@@ -86,22 +226,91 @@ class RawZone:
             counts.update((by_date[day], rows) for day, rows in daily.collect())
         return counts
 
-    def _land_day_by_day(
-        self, df: DataFrame, table: str, time_column: str, days: set[str] | None, load_type: str
+    def _dated(self, batch: Batch) -> DatedFolder:
+        return DatedFolder(self.spark, self.folder(batch))
+
+    def _land(
+        self, placed: DataFrame, table: str, load_type: str, expected: Mapping[str, Sequence[str]]
     ) -> int:
-        """For rows with a ``load_date`` of their own, which a partitioned write would drop."""
-        daily = by_day("change_day", time_column)
-        with Scratch(self.spark) as scratch:
-            staged = Table(self.spark, scratch.path)
-            staged.replace(df, daily)
-            return sum(
-                self.land(staged.read({day}), Batch.of(table, day, load_type))
-                for day in sorted(daily.partitions_of(staged.read()) if days is None else days)
-            )
+        """Land rows that name their day and part. ``expected``, if given, lists all days' parts."""
+
+        def folder_of(day: str) -> DatedFolder:
+            return self._dated(Batch.of(table, day, load_type))
+
+        if len(expected) == 1:
+            ((day, parts),) = expected.items()
+            return folder_of(day).land_parts(placed.drop(_DAY), parts)
+        if "load_date" in map(str.lower, placed.columns):
+            # A write into folders named load_date would drop the rows' own column of that name.
+            with Scratch(self.spark) as scratch:
+                staged = Table(self.spark, scratch.path)
+                staged.replace(placed, by_day("landing_day", _DAY))
+                return sum(
+                    folder_of(day).land_parts(staged.read({day}).drop(_DAY), expected.get(day, ()))
+                    for day in sorted({*staged.edition().sides, *expected})
+                )
+
+        levels = ["load_date", _PART]
+        rows, places = write_folders(
+            placed.withColumnRenamed(_DAY, "load_date").hint("rebalance", *levels),
+            self.table_folder(table, load_type),
+            levels,
+            F.concat_ws(" ", *levels),
+        )
+        filled, schema = defaultdict(list), placed.drop(_DAY, _PART).schema
+        for day, part in map(str.split, places):
+            filled[day].append(part)
+        for day in sorted({*filled, *expected}):
+            folder_of(day).publish(filled[day], expected.get(day, ()), schema)
+        return rows
+
+
+def _scan(folders: Sequence[DatedFolder]) -> DataFrame:
+    paths, schemas = [], []
+    for folder in folders:
+        landing = folder.landing()
+        if landing is None:
+            raise MissingDataError(f"no batch has landed at {folder.path}")
+        paths += map(folder.part_folder, landing.parts)
+        schemas.append(landing.schema)
+    reader = folders[0].spark.read.option("recursiveFileLookup", True)
+    if schemas[0] is not None and all(schema == schemas[0] for schema in schemas):
+        return reader.schema(T.StructType.fromJson(schemas[0])).parquet(*paths)
+    return reader.option("mergeSchema", True).parquet(*paths)
+
+
+def _part_name(start: datetime, end: datetime) -> str:
+    midnight = as_datetime(start.date())
+    if start == midnight and end - start >= timedelta(days=1):
+        return _WHOLE
+
+    def since_midnight(moment: datetime) -> str:
+        hours = (moment - midnight) // timedelta(hours=1)
+        return f"{hours:02}{moment:%M%S.%f}".removesuffix(".000000")
+
+    return f"{since_midnight(start)}-{since_midnight(end)}"
+
+
+def _overlap(window: str, other: str) -> bool:
+    if not re.fullmatch(_WINDOW, other):
+        return other == _WHOLE
+    (start, end), (other_start, other_end) = (map(float, x.split("-")) for x in (window, other))
+    return start < other_end and other_start < end
+
+
+def _folder_value(prefix: str) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", f"/{prefix}", -1), "/", 1)
+
+
+def _folder_date() -> Column:
+    return _folder_value(_DATE_PREFIX).cast("date")
+
+
+def _window_bound(first_group: int, hours_of_whole_day: str) -> Column:
+    def field(group: int, default: str) -> Column:
+        text = F.regexp_extract(_folder_value(f"{_PART}="), _WINDOW, first_group + group)
+        return F.coalesce(F.nullif(text, F.lit("")), F.lit(default))
 
-    def _scan(self, batches: Sequence[Batch]) -> DataFrame:
-        for batch in batches:
-            if not storage.exists(self.spark, self.folder(batch)):
-                raise MissingDataError(f"the {batch} has not landed at {self.folder(batch)}")
-        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=len(batches) > 1)
-        return reader.parquet(*map(self.folder, batches))
+    hours, minutes = field(0, hours_of_whole_day).cast("int"), field(1, "0").cast("int")
+    elapsed = F.make_dt_interval(F.lit(0), hours, minutes, field(2, "0").cast("decimal(8,6)"))
+    return _folder_date().cast("timestamp_ntz") + elapsed

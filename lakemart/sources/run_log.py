@@ -1,9 +1,9 @@
 """The append-only log of load attempts."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,17 @@ SCHEMA = (
     "table_name string, load_date date, status string, processed_at timestamp, load_type string"
 )
 
+# The files also note which landing of its batch an attempt began with.
+_STORED_SCHEMA = f"{SCHEMA}, landed_at bigint"
+
+
+@dataclass(frozen=True)
+class Success:
+    """When a batch last succeeded, and when the landing that it loaded was made; in microseconds."""
+
+    at: int
+    landed_at: int
+
 
 class RunLog:
     """One row per attempt to load a batch.
@@ -32,37 +43,55 @@ class RunLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def append(self, batches: Sequence[Batch], status: str) -> None:
-        """Record that an attempt at these batches has just ended with ``status``."""
+    def append(
+        self,
+        batches: Sequence[Batch],
+        status: str,
+        landed: Mapping[Batch, int | None] | None = None,
+    ) -> None:
+        """Record that an attempt at these batches, as they had ``landed``, ended with ``status``."""
         for table_name in {batch.table_name for batch in batches}:
             entries = [
-                {**asdict(batch), "status": status}
+                {**asdict(batch), "status": status, "landed_at": landed and landed.get(batch)}
                 for batch in batches
                 if batch.table_name == table_name
             ]
-            rows = literal_frame(self.spark, entries, SCHEMA)
+            rows = literal_frame(self.spark, entries, _STORED_SCHEMA)
             stamped = rows.withColumn("processed_at", F.current_timestamp())
             stamped.write.parquet(f"{self.path}/{table_name}/{uuid.uuid4().hex}")
 
     @contextmanager
-    def attempt(self, *batches: Batch) -> Iterator[None]:
+    def attempt(
+        self, *batches: Batch, landed: Mapping[Batch, int | None] | None = None
+    ) -> Iterator[None]:
         """Log the outcome of the block. An error is logged as a failure and then passed on."""
         try:
             yield
         except Exception:
-            self.append(batches, FAILED)
+            self.append(batches, FAILED, landed)
             raise
-        self.append(batches, SUCCESS)
+        self.append(batches, SUCCESS, landed)
 
     def read(self, table_name: str | None = None) -> DataFrame:
         """All attempts, or those of one table."""
-        folder = self.path if table_name is None else f"{self.path}/{identifier(table_name)}"
+        return self._scan(table_name, SCHEMA)
+
+    def loaded(self, table_name: str) -> dict[Batch, Success]:
+        """The table's batches that have succeeded."""
+        if not storage.exists(self.spark, self._folder(table_name)):
+            return {}
+        successes = self._scan(table_name, _STORED_SCHEMA).filter(F.col("status") == SUCCESS)
+        at = F.unix_micros("processed_at")
+        last = successes.groupBy("load_date", "load_type").agg(
+            F.max(at), F.max(F.coalesce("landed_at", at))
+        )
+        return {Batch(table_name, day, kind): Success(*times) for day, kind, *times in last.collect()}
+
+    def _folder(self, table_name: str | None) -> str:
+        return self.path if table_name is None else f"{self.path}/{identifier(table_name)}"
+
+    def _scan(self, table_name: str | None, schema: str) -> DataFrame:
+        folder = self._folder(table_name)
         if not storage.exists(self.spark, folder):
-            return empty_frame(self.spark, SCHEMA)
-        return self.spark.read.schema(SCHEMA).parquet(folder, recursiveFileLookup=True)
-
-    def loaded(self, table_name: str) -> dict[Batch, int]:
-        """The table's batches that have succeeded, each with the microsecond when it last did."""
-        successes = self.read(table_name).filter(F.col("status") == SUCCESS)
-        last = successes.groupBy("load_date", "load_type").agg(F.unix_micros(F.max("processed_at")))
-        return {Batch(table_name, day, load_type): at for day, load_type, at in last.collect()}
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)

@@ -1,7 +1,15 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
+import json
+from collections.abc import Mapping
+from functools import cached_property
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What reading a half-written file raises on file systems that keep checksums.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for ``path``."""
@@ -30,26 +38,53 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small file, or ``None`` if there is no such file."""
-    filesystem, location = hadoop_path(spark, path)
-    if not filesystem.exists(location):
-        return None
-    stream = filesystem.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
+class Marker:
+    """A small JSON record in a folder, which readers see either as it was or as it becomes.
 
+    Two numbered files take turns, and the complete one with the higher number counts. So a writer
+    that dies in the middle leaves the record before it in force, and no rename is needed.
+    """
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all."""
-    filesystem, location = hadoop_path(spark, path)
-    draft = location.suffix(".draft")
-    stream = filesystem.create(draft)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.folder = folder
+
+    def read(self) -> dict | None:
+        """The record, or ``None`` if none was ever published."""
+        return self._latest()["record"]
+
+    def publish(self, record: Mapping[str, object]) -> None:
+        """Replace the record."""
+        number = self._latest()["number"] + 1
+        filesystem, files = self._files
+        stream = filesystem.create(files[number % len(files)])
+        try:
+            stream.write(bytearray(json.dumps({"number": number, "record": record}).encode()))
+        finally:
+            stream.close()
+
+    @cached_property
+    def _files(self) -> tuple:
+        filesystem, stem = hadoop_path(self.spark, f"{self.folder}/_published")
+        return filesystem, [stem.suffix(f"_{turn}.json") for turn in ("even", "odd")]
+
+    def _latest(self) -> dict:
+        filesystem, files = self._files
+        versions = [_read_json(filesystem, file) for file in files if filesystem.exists(file)]
+        nothing = {"number": -1, "record": None}
+        return max(filter(None, versions), key=lambda version: version["number"], default=nothing)
+
+
+def _read_json(filesystem, file) -> dict | None:
+    """The content of a small file; ``None`` if it is incomplete. Other failures are raised."""
+    stream = filesystem.open(file)
     try:
-        stream.write(bytearray(text.encode()))
+        return json.loads(bytes(stream.readAllBytes()))
+    except ValueError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
     finally:
         stream.close()
-    if not filesystem.rename(draft, location):
-        raise OSError(f"could not create {path}")

@@ -1,37 +1,41 @@
-"""A Parquet table that stays readable while it is replaced.
+"""A Parquet table that changes in one step, whatever its size.
 
 Overwriting a Parquet folder empties it first, so a failed job would lose the table, and a merge
-could not read what it replaces. A table therefore has two folders, ``blue`` and ``green``. New rows
-go to the idle one, which becomes the live one when a small marker file is added at the very end.
-A table has one writer at a time.
+could not read what it replaces. So whatever a write replaces has two places that take turns: a whole
+table has the folders ``blue`` and ``green``, and each partition has two sides. New rows go to the
+idle places, and a small marker then makes them all live at once. A reader that is open during a
+write keeps the state that it began with. A table has one writer at a time.
 """
 
-import json
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.errors import MissingDataError
-from lakemart.sources import storage
+from lakemart.functions.columns import quoted
 from lakemart.sources.frames import empty_frame
-from lakemart.sources.parquet import Partitioning, scan_parquet, write_parquet, write_partitions
+from lakemart.sources.parquet import Partitioning, scan_parquet, write_folders, write_parquet
+from lakemart.sources.storage import Marker
 
-_FOLDERS = ("blue", "green")
-_MARKER = "_published.json"
+SIDE = "_side"
 
 
 @dataclass(frozen=True)
 class Edition:
-    """One completely written state of a table."""
+    """One completely written state of a table.
+
+    ``sides`` names the live side of every partition that has rows. ``rows`` is known only when the
+    table was last written whole.
+    """
 
     location: str
-    number: int
-    rows: int
+    rows: int | None
     schema: T.StructType
     partitioning: Partitioning | None
+    sides: Mapping[str, int]
     tag: str | None
 
 
@@ -41,6 +45,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._marker = Marker(spark, self.path)
 
     def exists(self) -> bool:
         """Whether the table was ever written completely."""
@@ -54,41 +59,42 @@ class Table:
         return live
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those of the given partitions."""
+        """The table's rows, or those of the given partitions, in which case no other is listed."""
         live = self.edition()
         if live.partitioning is None:
             return scan_parquet(self.spark, live.location, live.schema)
-        folder = T.StructField(live.partitioning.name, T.StringType())
-        rows = scan_parquet(self.spark, live.location, T.StructType([*live.schema, folder]))
+        name = live.partitioning.name
+        labels = sorted(live.sides if partitions is None else live.sides.keys() & partitions)
+        if not labels:
+            return empty_frame(self.spark, live.schema)
+        schema = T.StructType([*live.schema, T.StructField(name, T.StringType())])
+        folders = (f"{live.location}/{name}={label}/{SIDE}={live.sides[label]}" for label in labels)
+        rows = self.spark.read.schema(schema).option("basePath", live.location).parquet(*folders)
         if partitions is not None:
-            rows = rows.filter(live.partitioning.is_in(partitions))
-        return rows.drop(folder.name)
+            rows = rows.filter(live.partitioning.is_in(labels))
+        return rows.select(*map(quoted, live.schema.names))
 
     def count(self) -> int:
-        """The number of rows. Only a divided table can have changed since it was published."""
-        live = self.edition()
-        return live.rows if live.partitioning is None else self.read().count()
+        """The number of rows."""
+        rows = self.edition().rows
+        return self.read().count() if rows is None else rows
 
     def replace(
         self, df: DataFrame, partitioning: Partitioning | None = None, tag: str | None = None
     ) -> int:
-        """Replace rows and schema in one step, and return the number of rows.
+        """Replace rows and schema, and return the number of rows.
 
         ``df`` may read this table. ``tag`` is published together with the rows, so that a writer
         can tell after a restart whether its write took place.
         """
-        live = self._live()
-        number = live.number + 1 if live else 0
-        idle = f"{self.path}/{_FOLDERS[number % len(_FOLDERS)]}"
-        rows = _write_divided(df, idle, partitioning) if partitioning else write_parquet(df, idle)
-        marker = {
-            "number": number,
-            "rows": rows,
-            "schema": df.schema.jsonValue(),
-            "partitioning": partitioning and asdict(partitioning),
-            "tag": tag,
-        }
-        storage.create_text(self.spark, f"{idle}/{_MARKER}", json.dumps(marker))
+        live, blue = self._live(), f"{self.path}/blue"
+        idle = f"{self.path}/green" if live and live.location == blue else blue
+        if partitioning is None:
+            rows, filled = write_parquet(df, idle), ()
+        else:
+            placed = partitioning.arrange(df).withColumn(SIDE, F.lit(0))
+            rows, filled = _write_sides(placed, idle, partitioning, keep_others=False)
+        self._publish(Edition(idle, rows, df.schema, partitioning, dict.fromkeys(filled, 0), tag))
         return rows
 
     def create_if_absent(
@@ -104,39 +110,50 @@ class Table:
         return partitioning.partitions_of(df) if partitioning else None
 
     def replace_partitions(self, df: DataFrame, partitions: Collection[str] | None) -> None:
-        """Make ``df`` the content of ``partitions`` and leave all others untouched.
+        """Make ``df`` the content of ``partitions``, and keep all others and the tag.
 
-        A job that fails changes nothing. The finished partitions are moved in one by one, so
-        callers make their change safe to repeat.
+        ``df`` may read this table. A row for any other partition fails the write.
         """
         live = self.edition()
+        layout = live.partitioning
         if partitions is None:
-            self.replace(df, live.partitioning)
+            self.replace(df, layout, live.tag)
         elif partitions:
-            write_partitions(df, live.location, live.partitioning, partitions)
+            stray = F.lit(f"a row lies outside the {layout.name} partitions being replaced")
+            on_first_side = [label for label in partitions if live.sides.get(label) == 0]
+            idle = F.when(layout.is_in(on_first_side), 1).when(layout.is_in(partitions), 0)
+            placed = layout.arrange(df).withColumn(SIDE, idle.otherwise(F.raise_error(stray)))
+            _, filled = _write_sides(placed, live.location, layout, keep_others=True)
+            sides = {label: side for label, side in live.sides.items() if label not in partitions}
+            sides |= {label: int(live.sides.get(label) == 0) for label in filled}
+            self._publish(replace(live, rows=None, sides=sides))
+
+    def _publish(self, edition: Edition) -> None:
+        self._marker.publish(
+            {
+                "folder": edition.location.rpartition("/")[2],
+                "rows": edition.rows,
+                "schema": edition.schema.jsonValue(),
+                "partitioning": edition.partitioning and asdict(edition.partitioning),
+                "sides": edition.sides,
+                "tag": edition.tag,
+            }
+        )
 
     def _live(self) -> Edition | None:
-        editions = [self._published(f"{self.path}/{folder}") for folder in _FOLDERS]
-        return max(filter(None, editions), key=lambda edition: edition.number, default=None)
-
-    def _published(self, location: str) -> Edition | None:
-        text = storage.read_text(self.spark, f"{location}/{_MARKER}")
-        if text is None:
-            return None
-        marker = json.loads(text)
-        return Edition(
-            location=location,
-            number=marker["number"],
-            rows=marker["rows"],
-            schema=T.StructType.fromJson(marker["schema"]),
-            partitioning=marker["partitioning"] and Partitioning(**marker["partitioning"]),
-            tag=marker["tag"],
+        record = self._marker.read()
+        return record and Edition(
+            location=f"{self.path}/{record['folder']}",
+            rows=record["rows"],
+            schema=T.StructType.fromJson(record["schema"]),
+            partitioning=record["partitioning"] and Partitioning(**record["partitioning"]),
+            sides=record["sides"],
+            tag=record["tag"],
         )
 
 
-def _write_divided(df: DataFrame, path: str, partitioning: Partitioning) -> int:
-    seen = Observation()
-    counted = partitioning.arrange(df).observe(seen, F.count("*").alias("rows"))
-    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(partitioning.name).parquet(path)
-    return seen.get["rows"]
+def _write_sides(
+    placed: DataFrame, path: str, layout: Partitioning, keep_others: bool
+) -> tuple[int, set[str]]:
+    levels = [layout.name, SIDE, *layout.own_columns]
+    return write_folders(placed, path, levels, layout.label(F.col(layout.name)), keep_others)

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakemart.errors import ParameterError
 from lakemart.functions.columns import all_present
-from lakemart.functions.dates import day_of
-from lakemart.functions.measures import TOTAL, zero_if_null
+from lakemart.functions.dates import date_parts, day_of
+from lakemart.functions.measures import TOTAL, profit, zero_if_null
 from lakemart.operators.audit import add_audit_columns
 from lakemart.operators.dedup import newest_first
-from lakemart.operators.filters import filter_not_null
+from lakemart.operators.filters import filter_active, filter_not_null
 from lakemart.parameters import INCREMENTAL
-from lakemart.plans.layered_load import TableSpec
-from lakemart.reports.accounts import active_accounts
+from lakemart.plans.layered_load import TableSpec, load_to_gold
 from lakemart.reports.changes import CHANGE_ORDER, CHANGE_TIME, is_late
 from lakemart.sources.catalog import register_table
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import by_day
 from lakemart.sources.scratch import Scratch
 from lakemart.streaming.runner import start_job
 from lakemart.streaming.state import AppendLog, KeyedState, RunningTotals
@@ -30,22 +29,18 @@ def set_aside(lake: Lake, reason: str, table_name: str) -> AppendLog:
     return AppendLog(lake.spark, lake.quarantine(reason).table_folder(table_name, "stream"))
 
 
-def _windows(lake: Lake, table_name: str) -> AppendLog:
-    folder = lake.raw.table_folder(table_name)
-    return AppendLog(lake.spark, folder, by_day("load_date", CHANGE_TIME))
-
-
 def stream_to_raw(
     lake: Lake, table_name: str, changes: DataFrame, first_window: date, every: str | None = None
 ) -> StreamingQuery:
     """Append each change to the raw folder of its own day, however late it comes.
 
-    Rows without a time, or from before the first window, are set aside.
+    A day that gains rows after it was loaded is pending again. Rows without a time, or from before
+    the first window, are set aside.
     """
     has_window = (day_of(CHANGE_TIME) >= first_window).eqNullSafe(True)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        _windows(lake, table_name).append(batch.filter(has_window), batch_id)
+        lake.raw.append_days(batch.filter(has_window), table_name, CHANGE_TIME, batch_id)
         set_aside(lake, "no_window", table_name).append(batch.filter(~has_window), batch_id)
 
     return start_job(lake, f"{table_name}_to_raw", changes, land, every)
@@ -53,11 +48,12 @@ def stream_to_raw(
 
 def describe_landing(lake: Lake, table_name: str, schema: T.StructType) -> DataFrame:
     """Control totals per day of what :func:`stream_to_raw` stored; null is the rows set aside."""
-    landed = _windows(lake, table_name).read(schema)
-    stored = landed.unionByName(
-        set_aside(lake, "no_window", table_name).read(schema), allowMissingColumns=True
-    )
-    return stored.groupBy(day_of("load_date").alias("load_date")).agg(
+    undated = set_aside(lake, "no_window", table_name).read(schema)
+    stored = undated.withColumn("load_date", F.lit(None).cast("date"))
+    batches = [batch for batch in lake.raw.batches(table_name) if batch.load_type == INCREMENTAL]
+    if batches:
+        stored = stored.unionByName(lake.raw.read_dated(batches))
+    return stored.groupBy("load_date").agg(
         F.count("*").alias("row_count"),
         F.count_if(is_late()).alias("late_rows"),
         zero_if_null(F.sum("revenue")).alias("total_revenue"),
@@ -67,7 +63,13 @@ def describe_landing(lake: Lake, table_name: str, schema: T.StructType) -> DataF
 def stream_to_silver(
     lake: Lake, spec: TableSpec, changes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the latest change of each key in silver. Rows without a full key are set aside."""
+    """Keep the latest change of each key in silver, and rebuild gold if the table has one.
+
+    Rows without a full key are set aside. Screening and conflicts are judged on whole batches, so a
+    table that has them is streamed to raw and loaded from there.
+    """
+    if spec.screening or spec.quarantine_conflicts:
+        raise ParameterError(f"{spec.name} is checked batch by batch; stream it to raw instead")
     silver = lake.silver(spec.name)
     latest = newest_first(spec.latest_by or [CHANGE_TIME])
     state = KeyedState(silver, spec.keys, latest)
@@ -79,15 +81,21 @@ def stream_to_silver(
         with Scratch(lake.spark) as scratch:
             state.commit(state.revise(stamped.filter(has_key), scratch))
         register_table(silver, "silver", spec.name)
+        load_to_gold(lake, spec)
 
     return start_job(lake, f"{spec.name}_to_silver", changes, upsert, every)
 
 
+def _active_amounts(accounts: DataFrame) -> DataFrame:
+    derived = {**date_parts("transaction_date"), "profit": profit("revenue", "cost")}
+    return filter_active(accounts).withColumns(derived)
+
+
 def account_month_totals(lake: Lake) -> RunningTotals:
     """The gold table of active accounts, revenue and profit per month."""
     return RunningTotals(
         lake.gold("account_month_totals"),
-        counted=active_accounts,
+        counted=_active_amounts,
         groups=["year", "month"],
         count_name="account_count",
         sums={"total_revenue": ("revenue", TOTAL), "total_profit": ("profit", TOTAL)},
@@ -108,4 +116,6 @@ def stream_account_totals(
             totals.apply(revision, batch_id, scratch)
             state.commit(revision)
 
-    return start_job(lake, "account_month_totals", filter_not_null(changes, ["id"]), update, every)
+    counted = ["id", *CHANGE_ORDER, "is_active", "transaction_date", "revenue", "cost"]
+    keyed = filter_not_null(changes, ["id"]).select(*counted)
+    return start_job(lake, "account_month_totals", keyed, update, every)

@@ -7,42 +7,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.filters import filter_not_null
-from lakemart.operators.quality import batch_verdicts
-from lakemart.reports.loads import LOAD_DEADLINE, overdue_loads
+from lakemart.operators.quality import COPIES, Checks, with_verdict
+from lakemart.reports.loads import BATCH_KEY, LOAD_DEADLINE, overdue_loads
 from lakemart.reports.orders import REQUIRED_COLUMNS
 from lakemart.sources.lake import Lake
+from lakemart.sources.parquet import by_day
 from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
 from lakemart.streaming.runner import start_job
-from lakemart.streaming.state import DailyReport
+from lakemart.streaming.state import batch_tag
 
 DAILY_QUALITY = "daily_quality"
 OVERDUE_LOADS = "overdue_loads"
 
+_LOAD_DAYS = by_day("load_day", "load_date")
+_LANDING_COLUMNS = ("landing_id", *BATCH_KEY, "landed_at")
+_ATTEMPT_COLUMNS = (*BATCH_KEY, "status", "processed_at")
+
 
 def monitor_table(lake: Lake, name: str) -> Table:
     """Where a monitor stores its findings."""
     return lake.table("monitoring", name)
 
 
-def _history_path(lake: Lake, name: str) -> str:
-    return lake.table("state", name).path
-
-
 def stream_quality_monitor(
     lake: Lake, transactions: DataFrame, today: date | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the quality report of every load date current. A failing date stops nothing.
 
-    Copies of a row share its load date, so they are found however far apart they arrive.
+    Spark's state store remembers every different row, so copies are found however far apart they
+    arrive. A micro-batch looks up only its own rows there and adds its counts to the report, so it
+    costs the same however long the stream has run.
     """
-
-    def report(rows: DataFrame, scratch: Scratch) -> DataFrame:
-        return batch_verdicts(rows, ["load_date"], today, required=REQUIRED_COLUMNS)
-
     table = monitor_table(lake, DAILY_QUALITY)
-    daily = DailyReport(table, _history_path(lake, DAILY_QUALITY), report)
-    return start_job(lake, DAILY_QUALITY, transactions, daily.apply, every)
+    # Each row comes once with weight 1, and the first of its kind once more with weight 0.
+    weighted = transactions.withColumn(COPIES, F.lit(1)).unionByName(
+        transactions.dropDuplicates().withColumn(COPIES, F.lit(0))
+    )
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        checks = Checks(batch)
+        counts = batch.groupBy("load_date").agg(
+            checks.total_rows(),
+            F.sum(2 * F.col(COPIES) - 1).alias("duplicate_count"),
+            checks.negative_count(),
+            checks.incomplete_rows(REQUIRED_COLUMNS),
+            checks.future_dates(today),
+        )
+        with Scratch(lake.spark) as scratch:
+            # Even a replayed batch is computed, because that is what advances the state store.
+            counts = scratch.store(counts)
+            if table.exists():
+                if table.edition().tag == batch_tag(batch_id):
+                    return
+                counts = counts.unionByName(table.read().drop("passed"))
+            sums = (F.sum(name).alias(name) for name in counts.drop("load_date").columns)
+            report = with_verdict(counts.groupBy("load_date").agg(*sums))
+            table.replace(report, tag=batch_tag(batch_id))
+
+    return start_job(lake, DAILY_QUALITY, weighted, update, every)
 
 
 def stream_overdue_loads(
@@ -54,15 +77,31 @@ def stream_overdue_loads(
 ) -> StreamingQuery:
     """Keep the list of landings that have no successful load by their ``due_at``.
 
-    A landing is listed as soon as it is seen, and leaves the list when a timely success turns up,
-    in whichever order the two streams deliver. Alerts should wait until ``due_at`` has passed.
+    A landing is listed as soon as it is seen, and leaves the list for good when a timely success
+    turns up, in whichever order the two streams deliver. Alerts should wait until ``due_at`` has
+    passed. Besides the list, only the different attempts are kept, because a landing may still come
+    for any of them. Both lie in one folder per load date, and a micro-batch reads only its dates.
     """
+    overdue, attempts = monitor_table(lake, OVERDUE_LOADS), lake.table("state", OVERDUE_LOADS)
+
+    def together(table: Table, new_rows: DataFrame, days: set[str]) -> DataFrame:
+        if table.exists():
+            new_rows = new_rows.unionByName(table.read(days).select(*new_rows.columns))
+        return new_rows.distinct()
+
+    def write(table: Table, rows: DataFrame, days: set[str]) -> None:
+        if table.exists():
+            table.replace_partitions(rows, days)
+        else:
+            table.replace(rows, _LOAD_DAYS)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        days, is_landing = _LOAD_DAYS.partitions_of(batch), F.isnotnull("landing_id")
+        tried = batch.filter(~is_landing).select(*_ATTEMPT_COLUMNS)
+        write(attempts, together(attempts, tried, days), days)
+        open_landings = together(overdue, batch.filter(is_landing).select(*_LANDING_COLUMNS), days)
+        with Scratch(lake.spark) as scratch:
+            write(overdue, overdue_loads(open_landings, attempts.read(days), deadline, scratch), days)
 
-    def report(rows: DataFrame, scratch: Scratch) -> DataFrame:
-        is_landing = F.isnotnull("landing_id")
-        return overdue_loads(rows.filter(is_landing), rows.filter(~is_landing), deadline, scratch)
-
-    table = monitor_table(lake, OVERDUE_LOADS)
-    daily = DailyReport(table, _history_path(lake, OVERDUE_LOADS), report)
     both = landings.unionByName(filter_not_null(run_log, ["load_date"]), allowMissingColumns=True)
-    return start_job(lake, OVERDUE_LOADS, both, daily.apply, every)
+    return start_job(lake, OVERDUE_LOADS, both, update, every)

@@ -13,7 +13,7 @@ from lakemart.sources.lake import Lake
 from lakemart.sources.parquet import Partitioning
 from lakemart.sources.scratch import Scratch
 from lakemart.streaming.runner import start_job
-from lakemart.streaming.state import KeyedState, RunningTotals
+from lakemart.streaming.state import KeyedState, RunningTotals, replace_keys
 
 LIVE_ORDER_MART = "live_order_mart"
 LIVE_KPIS = "live_monthly_kpis"
@@ -25,26 +25,23 @@ _MONTH_SLOTS = Partitioning("month_slot", "pmod(year * 12 + month, 24)")
 def stream_order_mart(lake: Lake, feed: Star, every: str | None = None) -> StreamingQuery:
     """Keep an order mart current from a stream of transactions and two standing dimensions.
 
-    As in the batch job, an order's first version decides, even if it arrives last. The state also
-    holds first versions that are incomplete, because they keep later ones out of the mart.
+    As in the batch job, an order's first version decides, even if it arrives last. The state holds
+    only that version's number, also where it is incomplete and so keeps the order out of the mart.
     """
     first_versions = lake.table("state", LIVE_ORDER_MART)
-    state = KeyedState(first_versions, ["order_id"], [F.asc("row_seq")])
+    state = KeyedState(first_versions, ["order_id"], [F.asc("row_seq")], ["order_id", "row_seq"])
     mart = lake.warehouse(LIVE_ORDER_MART)
 
-    def orders_in(blocks: set[str] | None) -> DataFrame:
-        return project_mart(filter_not_null(first_versions.read(blocks), REQUIRED_COLUMNS))
-
     def update(batch: DataFrame, batch_id: int) -> None:
         with Scratch(lake.spark) as scratch:
-            revision = state.revise(join_star(batch, feed.dimensions), scratch)
+            revision = state.revise(batch, scratch)
+            if revision.is_empty:
+                return
+            complete = filter_not_null(revision.after, REQUIRED_COLUMNS)
+            orders = project_mart(join_star(complete, feed.dimensions))
+            # The mart comes first: until the state is written, a replay finds the same revision.
+            replace_keys(mart, state.keys, revision.after, orders)
             state.commit(revision)
-        # The mart is divided like the state, so that the same blocks are replaced in both.
-        layout = first_versions.edition().partitioning
-        if revision.blocks is not None and mart.exists() and mart.edition().partitioning == layout:
-            mart.replace_partitions(orders_in(revision.blocks), revision.blocks)
-        else:
-            mart.replace(orders_in(None), layout)
 
     dated = filter_not_null(feed.transactions, ["transaction_date"])
     return start_job(lake, LIVE_ORDER_MART, dated, update, every)
@@ -85,5 +82,6 @@ def stream_monthly_kpis(
             totals.apply(revision, batch_id, scratch)
             state.commit(revision)
 
-    keyed = filter_not_null(transactions, TRANSACTION_KEYS)
+    counted = [*TRANSACTION_KEYS, "row_seq", "transaction_date", "revenue", "cost", "status"]
+    keyed = filter_not_null(transactions, TRANSACTION_KEYS).select(*counted)
     return start_job(lake, LIVE_KPIS, keyed, update, every)

@@ -1,21 +1,27 @@
 """The kinds of stored state from which the streaming jobs are built."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.functions.columns import all_of
+from lakemart.functions.columns import all_of, quoted
 from lakemart.operators.dedup import dedup_keep_first
 from lakemart.sources.key_blocks import replace_keyed, rewrite_blocks
-from lakemart.sources.parquet import NULL_PARTITION, Partitioning, by_day, by_month
+from lakemart.sources.parquet import Partitioning, scan_parquet
 from lakemart.sources.scratch import Scratch
 from lakemart.sources.table import Table
 
 _MICRO_BATCH = "micro_batch"
 _IS_OFFER = "_is_offer"
+_KEY_CHANGES = "_key_changes"
+
+
+def batch_tag(batch_id: int) -> str:
+    """The tag of a table whose last write was made by this micro-batch."""
+    return f"{_MICRO_BATCH}={batch_id}"
 
 
 def _matching(stored: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -23,50 +29,46 @@ def _matching(stored: DataFrame, others: DataFrame, keys: Sequence[str], how: st
     return stored.join(others, all_of(stored[key].eqNullSafe(others[key]) for key in keys), how)
 
 
-@dataclass(frozen=True)
-class AppendLog:
-    """Rows appended exactly once: each micro-batch has its own folders, which a replay replaces.
+def replace_keys(table: Table, keys: Sequence[str], old: DataFrame, new: DataFrame) -> None:
+    """Take the keys of ``old`` out of a keyed table and put ``new``, with some of those keys, in.
 
-    Unlike the output of Spark's file sink, the folders are right for any reader, including one that
-    reads a single partition.
+    Only the blocks of those keys are rewritten.
     """
+    if not table.exists():
+        replace_keyed(table, new, keys[0])
+        return
+    blocks = table.partitions_of(old)
+    others = _matching(table.read(blocks), old, keys, "left_anti")
+    rewrite_blocks(table, others.unionByName(new), blocks, keys[0])
+
+
+@dataclass(frozen=True)
+class AppendLog:
+    """Rows appended exactly once: each micro-batch has its own folder, which a replay replaces."""
 
     spark: SparkSession
     path: str
-    partitioning: Partitioning | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        folders = [_MICRO_BATCH]
-        if self.partitioning is not None:
-            rows, folders = self.partitioning.arrange(rows), [self.partitioning.name, *folders]
-        writer = rows.withColumn(_MICRO_BATCH, F.lit(batch_id)).write.partitionBy(*folders)
+        writer = rows.withColumn(_MICRO_BATCH, F.lit(batch_id)).write.partitionBy(_MICRO_BATCH)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-    def read(self, schema: T.StructType, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows appended so far, with the partition column. Other partitions are not listed."""
-        folders = [self.path]
-        if self.partitioning is not None:
-            name = self.partitioning.name
-            schema = T.StructType([*schema, T.StructField(name, T.StringType())])
-            if partitions is not None:
-                folders = [f"{self.path}/{name}={label}" for label in sorted(partitions)]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return rows.drop(_MICRO_BATCH)
+    def read(self, schema: T.StructType) -> DataFrame:
+        """All rows appended so far."""
+        return scan_parquet(self.spark, self.path, schema).drop(_MICRO_BATCH)
 
 
 @dataclass(frozen=True)
 class Revision:
-    """What a micro-batch does to a keyed state, before it is written.
+    """The keys to which a micro-batch gives a new row: their rows ``before``, if any, and ``after``.
 
-    ``before`` and ``after`` hold the rows of the batch's keys. ``rows`` is the whole new content of
-    the touched ``blocks``, or of the table if that is ``None``.
+    Both are read from one stored table, so using them never goes back to the state.
     """
 
     before: DataFrame
     after: DataFrame
-    rows: DataFrame
-    blocks: set[str] | None
+    is_empty: bool
 
 
 @dataclass(frozen=True)
@@ -74,35 +76,35 @@ class KeyedState:
     """A table that holds, for each key, the row that comes first in ``preference``.
 
     Which row that is does not depend on the order of arrival. On a tie the stored row stays, so a
-    replay changes no value. Null is a key like any other.
+    replay changes no value. Null is a key like any other. With ``columns``, only those are stored.
     """
 
     table: Table
     keys: Sequence[str]
     preference: Sequence[Column]
+    columns: Sequence[str] | None = None
 
     def revise(self, batch: DataFrame, scratch: Scratch) -> Revision:
         """Work out the effect of a batch. It is reduced to one row per key before any join."""
         offers = scratch.store(dedup_keep_first(batch, self.keys, self.preference))
         if not self.table.exists():
-            return Revision(offers.limit(0), offers, offers, blocks=None)
-        blocks = self.table.partitions_of(offers)
-        stored = self.table.read(blocks)
-
-        before = _matching(stored, offers, self.keys, "left_semi")
-        rivals = before.withColumn(_IS_OFFER, F.lit(False)).unionByName(
-            offers.withColumn(_IS_OFFER, F.lit(True))
+            return Revision(offers.limit(0), offers, is_empty=False)
+        stored = self.table.read(self.table.partitions_of(offers))
+        held = _matching(stored, offers, self.keys, "left_semi")
+        rivals = offers.withColumn(_IS_OFFER, F.lit(True)).unionByName(
+            held.withColumn(_IS_OFFER, F.lit(False)), allowMissingColumns=True
         )
-        after = dedup_keep_first(rivals, self.keys, [*self.preference, _IS_OFFER]).drop(_IS_OFFER)
-        untouched = _matching(stored, offers, self.keys, "left_anti")
-        return Revision(before, after, untouched.unionByName(after), blocks)
+        contest = Window.partitionBy(*map(quoted, self.keys)).orderBy(*self.preference, _IS_OFFER)
+        decided = rivals.withColumn(_KEY_CHANGES, F.first(_IS_OFFER).over(contest))
+        changed, rows = scratch.store_counted(decided.filter(_KEY_CHANGES).drop(_KEY_CHANGES))
+        before, after = (changed.filter(F.col(_IS_OFFER) == side) for side in (False, True))
+        return Revision(before.drop(_IS_OFFER), after.drop(_IS_OFFER), is_empty=not rows)
 
     def commit(self, revision: Revision) -> None:
-        """Write a revision. Its frames read the old state and cannot be used afterwards."""
-        if self.table.exists():
-            rewrite_blocks(self.table, revision.rows, revision.blocks, self.keys[0])
-        else:
-            replace_keyed(self.table, revision.rows, self.keys[0])
+        """Write a revision. Blocks in which no key gets a new row are not rewritten."""
+        if not revision.is_empty:
+            kept = revision.after.select(*map(quoted, self.columns or revision.after.columns))
+            replace_keys(self.table, self.keys, revision.after, kept)
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,9 @@ class RunningTotals:
         Adding is not safe to repeat, but overwriting is. So the new totals of the touched groups
         are first stored under the batch's id, and a replay only copies them into the summary again.
         """
-        tag = f"{_MICRO_BATCH}={batch_id}"
+        if revision.is_empty:
+            return
+        tag = batch_tag(batch_id)
         touched = Table(self.table.spark, f"{self.table.path}/_last_batch")
         if not touched.exists() or touched.edition().tag != tag:
             touched.replace(self._new_totals(revision, scratch), tag=tag)
@@ -171,34 +175,3 @@ class RunningTotals:
             entry.append((F.col(amount) * sign).alias(name))
             entry.append(F.when(F.isnotnull(amount), sign).otherwise(0).alias(f"{name}_values"))
         return self.counted(state).select(*self.groups, *entry)
-
-
-@dataclass(frozen=True)
-class DailyReport:
-    """A report in which each ``load_date`` depends only on the input rows of that date.
-
-    The input is kept at ``history_path``. A micro-batch is added to it, and the dates that it
-    touches are reported anew, however long ago their other rows arrived.
-    """
-
-    table: Table
-    history_path: str
-    report: Callable[[DataFrame, Scratch], DataFrame]
-
-    _DAYS = by_day("load_day", "load_date")
-    _MONTHS = by_month("load_month", "load_date")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the report up to date with one micro-batch."""
-        spark = self.table.spark
-        history = AppendLog(spark, self.history_path, self._MONTHS)
-        history.append(batch, batch_id)
-        days = self._DAYS.partitions_of(batch)
-        months = {day if day == NULL_PARTITION else f"{day[:-2]}01" for day in days}
-        is_touched = self._DAYS.holds(days)
-        rows = history.read(batch.schema, months).filter(is_touched).drop(self._MONTHS.name)
-        with Scratch(spark) as scratch:
-            fresh = self.report(rows, scratch)
-            self.table.create_if_absent(fresh.schema, self._MONTHS)
-            kept = self.table.read(months).filter(~is_touched)
-            self.table.replace_partitions(kept.unionByName(fresh), months)

@@ -1,8 +1,12 @@
 """Building small frames, and comparing frames with expected rows and with DuckDB."""
 
 import math
+import re
+import tomllib
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,9 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.sources.datasets import SCHEMAS, dataset_path
 from lakemart.sources.frames import as_schema
 
+PYTHON_OPERATORS = ("EvalPython", "InPandas", "InArrow")
+ALL_PAIRS_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+RESULT_SCHEMAS = tomllib.loads(Path(__file__).with_name("result_schemas.toml").read_text())
+
 
 def frame(spark, schema: str, *rows: tuple) -> DataFrame:
     """A frame whose values are cast from their text, so dates and money can be plain strings."""
@@ -47,6 +55,41 @@ def plan_of(df: DataFrame) -> str:
         return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of every query and write that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    plans, before = [], last_execution()
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    found = map(store.execution, range(before + 1, last_execution() + 1))
+    plans += [one.get().physicalPlanDescription() for one in found if one.isDefined()]
+    assert plans, "nothing ran"
+
+
+def scans_of(plans: Iterable[str], path: str) -> list[str]:
+    """The descriptions of all scans of files under ``path``."""
+    scans = (scan for plan in plans for scan in re.findall(r"(?s)\) Scan parquet.*?\n\n", plan))
+    return [scan for scan in scans if path in scan]
+
+
+def bytes_read(spark) -> int:
+    """The bytes that the local session's tasks have read from files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalInputBytes()
+
+
+def operators_in(plans: Iterable[str], operators: Iterable[str]) -> set[str]:
+    return {operator for plan in plans for operator in operators if operator in plan}
+
+
 def failing(df: DataFrame) -> DataFrame:
     """The same frame, except that computing it fails inside a task."""
     return df.filter(F.raise_error(F.lit("made to fail")).isNull())
@@ -70,9 +113,15 @@ def session_settings(spark, settings: dict[str, str]):
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the source tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{dataset_path(data_dir, name)}'")
-        return connection.sql(sql).to_arrow_table()
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        result = connection.sql(sql)
+        table = result.to_arrow_table()
+        # DuckDB sums integers to a 128-bit type, which it hands over as a decimal.
+        fields = zip(table.schema, map(str, result.types), strict=True)
+        narrowed = [one.with_type(pa.int64()) if kind == "HUGEINT" else one for one, kind in fields]
+        return table.cast(pa.schema(narrowed))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -91,13 +140,37 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """A type without its width and precision, in which the two engines may differ."""
+    if pa.types.is_timestamp(data_type):
+        return "timestamp" if data_type.tz else "timestamp_ntz"
+    return re.match("[a-z]+", str(data_type).removeprefix("large_"))[0]
+
+
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    """Same columns and same rows. Zoned timestamps hold a run's clock and must only be filled."""
+    """Same columns, kinds of types and rows. Zoned timestamps hold a clock and must only be filled."""
     actual, expected = df.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names, (df.columns, expected.column_names)
+    kinds = [[(one.name, _kind(one.type)) for one in table.schema] for table in (actual, expected)]
+    assert kinds[0] == kinds[1], set(kinds[0]) ^ set(kinds[1])
     clocks = [field.name for field in df.schema if isinstance(field.dataType, T.TimestampType)]
     assert not any(actual[name].null_count for name in clocks), "a clock column has nulls"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     found, wanted = (_sorted_rows(table.drop_columns(clocks)) for table in (actual, expected))
     for left, right in zip(found, wanted, strict=True):
         assert all(map(_same, left, right)), f"{left} instead of {right}"
+
+
+def assert_query_matches_sql(spark, query, data_dir: str, sql: str) -> None:
+    """Also checks the result's exact types, and every plan that the query runs on its way."""
+    with executed_plans(spark) as plans:
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, sql)
+    assert not operators_in(plans, [*PYTHON_OPERATORS, *ALL_PAIRS_OPERATORS])
+    if query.__name__ in RESULT_SCHEMAS:
+        assert_schema(result, query)
+
+
+def assert_schema(result: DataFrame, query) -> None:
+    expected = as_schema(RESULT_SCHEMAS[query.__name__])
+    assert result.schema.simpleString() == expected.simpleString(), result.schema.simpleString()

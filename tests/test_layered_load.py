@@ -5,15 +5,17 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.errors import AmbiguousMergeError, MissingDataError
+from lakemart.errors import AmbiguousMergeError, MissingDataError, QualityGateError
 from lakemart.operators.audit import AUDIT_COLUMNS
 from lakemart.parameters import FULL_LOAD, Batch, DateRange
 from lakemart.plans import recovery
 from lakemart.plans.gold_layer import GoldReport, build_gold_layer
 from lakemart.plans.layered_load import TableSpec, load_tables, run_layered_load, verify_full_load
+from lakemart.plans.screening import BAD_VALUE, CLEANED, Screening
 from lakemart.reports.accounts import active_accounts
 from lakemart.reports.changes import CHANGE_ORDER, CHANGE_TIME, is_late
-from tests.samples import change, changes, snapshot
+from lakemart.sources.datasets import ACCOUNT_SCHEMA
+from tests.samples import change, changes, sale, snapshot, transactions
 from tests.support import assert_rows, failing, rows_of
 
 STRICT = TableSpec("people", gold=active_accounts)
@@ -87,6 +89,75 @@ def test_a_batch_that_landed_anew_can_be_forced(lake):
     assert_rows(revenues(lake.gold("people")), (1, 11), (None, 11))
 
 
+def test_loading_a_batch_again_does_not_admit_an_ambiguous_merge(lake, at_any_size):
+    load_snapshot(lake)
+    new_twice = [change(2, 9, "2024-01-02")] * 2
+    land(lake, change(1, 1, "2024-01-02"), *new_twice)
+    run_layered_load(lake, STRICT, "2024-01-02")
+    land(lake, change(1, 1, "2024-01-02", 11), change(3, 1, "2024-01-02", 12), *new_twice)
+    with pytest.raises(AmbiguousMergeError, match=r"\[\(1,\)\]"):
+        run_layered_load(lake, STRICT, "2024-01-02", force=True)
+    assert_rows(revenues(lake.silver("people")), (1, 10), (2, 1), *UNCHANGED, (9, 10), (9, 10))
+
+
+def test_a_retried_and_a_repeated_extract_reach_silver(spark, lake):
+    second, third = (Batch.of("people", day) for day in ("2024-01-02", "2024-01-03"))
+    with pytest.raises(Exception, match="made to fail"):
+        lake.raw.land(failing(spark.range(9)), second)
+    land(lake, change(3, 1, "2024-01-03", 13))
+    assert recovery.catch_up(lake, LATEST) == [third]
+
+    for revenue in (22, 23):
+        land(lake, change(1, 1, "2024-01-02", 12), change(2, 2, "2024-01-02", revenue))
+        assert recovery.catch_up(lake, LATEST) == [second]
+        assert_rows(revenues(lake.silver("people")), (1, 13), (2, revenue))
+    assert recovery.catch_up(lake, LATEST) == []
+
+
+def test_a_batch_that_lands_again_during_its_load_stays_pending(lake):
+    def land_meanwhile(silver):
+        land(lake, change(2, 1, "2024-01-02", 12))
+        return silver
+
+    land(lake, change(1, 1, "2024-01-02", 11))
+    run_layered_load(lake, replace(LATEST, gold=land_meanwhile), "2024-01-02")
+    assert run_layered_load(lake, LATEST, "2024-01-02")
+    assert_rows(revenues(lake.silver("people")), (1, 12))
+
+
+def test_a_batch_that_fails_the_gate_changes_neither_layer_until_it_is_cleaned(spark, lake):
+    load_snapshot(lake)
+    # The malformed and negative amounts are made up for the test.
+    revenue = F.expr("CASE id WHEN 5 THEN 'much' WHEN 6 THEN '-1' ELSE ' 7 ' END")
+    batch, gated = Batch.of("people", "2024-01-02"), Screening(ACCOUNT_SCHEMA, gate=True)
+    lake.raw.land(snapshot(spark, 1, 1, 1, 5, 6, 6).withColumn("revenue", revenue), batch)
+    with pytest.raises(QualityGateError, match="3 duplicate rows and 2 rows"):
+        run_layered_load(lake, replace(STRICT, screening=gated), batch.load_date)
+    for layer in (lake.silver("people"), lake.gold("people")):
+        assert_rows(revenues(layer), (1, 1), (2, 1), *UNCHANGED)
+
+    cleaning = replace(gated, drop={"negative": "revenue < 0"}, distinct=True)
+    assert recovery.catch_up(lake, replace(STRICT, screening=cleaning)) == [batch]
+    assert statuses(lake) == ["SUCCESS", "FAILED", "SUCCESS"]
+    assert_rows(revenues(lake.gold("people")), (1, 7), (2, 1), *UNCHANGED)
+    assert_rows(lake.quarantine(BAD_VALUE).read(batch).select("id", "failed_columns"), (5, ("revenue",)))
+    removed = lake.quarantine(CLEANED).read(batch).select("id", "reason", "copies")
+    assert_rows(removed, (1, "duplicate", 2), (6, "negative", 2))
+
+
+def test_latest_rows_that_differ_are_set_aside(spark, lake, at_any_size):
+    spec = TableSpec("sales", ("order_id", "client_id"), ("load_date",), quarantine_conflicts=True)
+    earlier = [sale(0, order, revenue=revenue, loaded="2024-05-01") for order in (1, 2) for revenue in (1, 2)]
+    latest = [sale(0, 1), sale(0, 1), sale(0, 2), sale(0, 2, revenue=None), *[sale(0, None)] * 2]
+    batch = Batch.of("sales", "2024-07-01")
+    lake.raw.land(transactions(spark, *earlier, *latest).drop("row_seq"), batch)
+    run_layered_load(lake, spec, batch.load_date)
+    stored = lake.silver("sales").read().select("order_id", "revenue")
+    assert_rows(stored, (1, "100.00"), (None, "100.00"), (None, "100.00"))
+    conflicts = lake.quarantine("conflict").read(batch).select("order_id", "revenue")
+    assert_rows(conflicts, (2, "100.00"), (2, None))
+
+
 def test_a_full_load_carries_a_new_schema_into_both_layers(spark, lake):
     load_snapshot(lake)
     reshaped = snapshot(spark, 7).drop(CHANGE_TIME).withColumn("is_active", F.lit(1))

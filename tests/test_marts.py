@@ -1,9 +1,11 @@
 """The mart job, the transaction load and the daily refresh."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.errors import ParameterError
 from lakemart.parameters import DateRange
@@ -14,7 +16,7 @@ from lakemart.reports import mart_audit
 from lakemart.reports.orders import MART_COLUMNS, clean_orders, kpi_mart, order_mart
 from lakemart.sources.table import Table
 from tests.samples import SALES, sale, small_star, transactions
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plans, plan_of, rows_of, scans_of
 
 PERIOD = DateRange.of("2024-01-01", "2024-04-30")
 
@@ -35,6 +37,20 @@ def test_the_job_replaces_both_marts_and_accounts_for_every_row(spark, lake):
     )
 
 
+def test_every_scan_of_the_facts_is_filtered_and_a_month_can_be_read_alone(
+    spark, lake, scratch, as_if_large
+):
+    star = small_star(spark, scratch.store(transactions(spark, *SALES)))
+    with executed_plans(spark) as plans:
+        run_star_mart(lake, star, PERIOD.start, PERIOD.end).collect()
+    scans = scans_of(plans, scratch.path)
+    assert len(scans) == 3
+    assert all("GreaterThanOrEqual(transaction_date,2024-01-01)" in scan for scan in scans)
+    march = lake.warehouse(ORDER_MART).read().filter("year = 2024 AND month = 3")
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 3", plan_of(march))
+    assert_rows(march.select("order_id"), (3,))
+
+
 def test_a_range_without_orders_gives_empty_marts(spark, lake):
     counts = run_star_mart(lake, small_star(spark), "2020-01-01", "2020-12-31")
     assert_rows(counts, (0, 2, 1, 0, 0, 0, "0.00", "0.00"))
@@ -82,6 +98,31 @@ def test_overlapping_loads_do_not_multiply_rows(spark, lake, at_any_size):
         assert_rows(stored.select("row_seq"), *[(seq,) for seq in expected])
 
 
+def test_tables_without_arrival_numbers_are_upserted_and_refreshed(spark, lake):
+    set_up_warehouse(lake, small_star(spark, transactions(spark, *SALES).drop("row_seq")), PERIOD)
+    versions = [sale(0, 2, revenue=9), sale(0, 2, revenue=7, loaded="2024-06-02"), sale(0, None)]
+    feed = small_star(spark, transactions(spark, *versions).drop("row_seq"))
+    refresh_marts(lake, feed, "2024-06-01", PERIOD)
+    stored = load_transactions(lake, feed.transactions, "2024-06-01")
+    changed = stored.filter("order_id IS NULL OR order_id = 2").select("order_id", "revenue")
+    assert_rows(changed, (2, "7.00"), (None, "100.00"))
+    assert_equal_to_a_rebuild(lake, feed)
+
+
+def assert_equal_to_a_rebuild(lake, feed):
+    rebuilt = order_mart(replace(feed, transactions=lake.warehouse(FACT_TABLE).read()), PERIOD)
+    assert rows_of(lake.warehouse(ORDER_MART).read()) == rows_of(rebuilt)
+    assert rows_of(lake.warehouse(KPI_MART).read()) == rows_of(kpi_mart(rebuilt))
+
+
+def test_a_refresh_takes_over_marts_that_the_mart_job_built(spark, lake):
+    star = small_star(spark)
+    set_up_warehouse(lake, star, PERIOD)
+    run_star_mart(lake, replace(star, clients=star.clients.limit(0)), PERIOD.start, PERIOD.end)
+    refresh_marts(lake, replace(star, transactions=transactions(spark)), "2024-06-01", PERIOD)
+    assert_equal_to_a_rebuild(lake, star)
+
+
 class TestRefresh:
     FEED = (
         sale(20, order=3, day="2024-02-10", revenue=30),
@@ -97,15 +138,15 @@ class TestRefresh:
         set_up_warehouse(lake, small_star(spark), PERIOD)
         return small_star(spark, transactions(spark, *self.FEED))
 
-    def assert_equal_to_a_rebuild(self, lake, feed):
-        rebuilt = order_mart(replace(feed, transactions=lake.warehouse(FACT_TABLE).read()), PERIOD)
-        assert rows_of(lake.warehouse(ORDER_MART).read()) == rows_of(rebuilt)
-        assert rows_of(lake.warehouse(KPI_MART).read()) == rows_of(kpi_mart(rebuilt))
-
     def test_rewrites_only_the_months_that_orders_enter_or_leave(self, lake, feed):
         mart = lake.warehouse(ORDER_MART)
         january = {file for file in mart.read().inputFiles() if "2024-01-01" in file}
-        months = refresh_marts(lake, feed, "2024-06-01", PERIOD)
+        january_kpis = set(lake.warehouse(KPI_MART).read({"2024-01-01"}).inputFiles())
+        with executed_plans(lake.spark) as plans:
+            months = refresh_marts(lake, feed, "2024-06-01", PERIOD)
+        scans = scans_of(plans, mart.path)
+        assert scans and all("IN (2024-02-01," in s and "2024-01-01" not in s for s in scans)
+        assert january_kpis <= set(lake.warehouse(KPI_MART).read().inputFiles())
         assert months == {"2024-02-01", "2024-03-01", "2024-04-01"}
         assert january <= set(mart.read().inputFiles())
         assert_rows(
@@ -116,23 +157,33 @@ class TestRefresh:
             (9, 2, "100.00"),
             (None, 2, "100.00"),
         )
-        self.assert_equal_to_a_rebuild(lake, feed)
+        assert_equal_to_a_rebuild(lake, feed)
         quarantine = lake.quarantine("failed_gate")
         (held_back,) = quarantine.batches("source_transactions")
         assert_rows(quarantine.read(held_back).select("order_id"), (10,), (11,))
 
-    def test_a_rerun_completes_an_interrupted_refresh(self, lake, feed, monkeypatch):
+    def test_changed_dimensions_reach_months_without_new_transactions(self, spark, lake, feed):
+        idle = replace(feed, transactions=transactions(spark))
+        renamed = feed.clients.withColumn("client_name", F.when(F.col("client_id") == 1, "Acme"))
+        newly_known = feed.clients.filter("client_id = 1").withColumn("client_id", F.lit(7))
+        later = replace(idle, clients=renamed.union(newly_known))
+        assert refresh_marts(lake, later, "2024-06-01", PERIOD) == {"2024-02-01", "2024-04-01"}
+        assert_equal_to_a_rebuild(lake, later)
+        assert refresh_marts(lake, later, "2024-06-01", PERIOD) == set()
+
+    @pytest.mark.parametrize("stop_at", [ORDER_MART, KPI_MART])
+    def test_a_rerun_completes_an_interrupted_refresh(self, lake, feed, monkeypatch, stop_at):
         replace_partitions = Table.replace_partitions
 
-        def stop_at_the_order_mart(table, df, partitions):
-            if table.path.endswith(ORDER_MART):
+        def stop_at_a_mart(table, df, partitions):
+            if table.path.endswith(stop_at):
                 raise InterruptedError
             replace_partitions(table, df, partitions)
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(Table, "replace_partitions", stop_at_the_order_mart)
+            patch.setattr(Table, "replace_partitions", stop_at_a_mart)
             refresh_marts(lake, feed, "2024-06-01", PERIOD)
         refresh_marts(lake, feed, "2024-06-01", PERIOD)
-        self.assert_equal_to_a_rebuild(lake, feed)
+        assert_equal_to_a_rebuild(lake, feed)
         assert lake.warehouse(FACT_TABLE).read().count() == len(SALES) + 3
         assert_rows(lake.run_log.read().select("status"), ("FAILED",), ("SUCCESS",))

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from hypothesis import example, given, settings
@@ -19,6 +20,8 @@ from lakemart.operators.merge import latest_changes, merge_upsert, upsert_table
 from lakemart.operators.skew import find_hot_keys
 from lakemart.parameters import DateRange
 from lakemart.settings import HOT_KEY_ROWS
+from lakemart.sources.catalog import register_table
+from lakemart.sources.storage import Marker
 from tests.support import assert_rows, frame, plan_of, rows_of, session_settings
 
 PAIRS = "id bigint, value string"
@@ -91,6 +94,20 @@ def test_distinct_rows_compare_columns_of_any_type(spark):
     assert_rows(dedup.distinct_rows(rows).select("c", "copies"), (None, 2), ("a", 1))
 
 
+def test_distinct_rows_keep_a_column_named_like_their_count(spark):
+    counted = dedup.distinct_rows(frame(spark, "copies string", ("a",), ("a",)))
+    assert counted.columns == ["copies", "copies_"]
+    assert_rows(counted, ("a", 2))
+
+
+def test_a_key_that_fills_a_task_is_hot_however_small_its_share(spark):
+    rows = spark.range(1_000_000).withColumn("key", F.when(F.col("id") % 5000 > 0, F.col("id")))
+    many_tasks = {"spark.sql.shuffle.partitions": "8000", HOT_KEY_ROWS.name: "100"}
+    with session_settings(spark, many_tasks):
+        hot = find_hot_keys(rows.coalesce(2), ["key"])
+    assert rows_of(rows.filter(hot.is_hot), "key") == {(None,): 200}
+
+
 def test_exactly_one_copy_is_marked_first(skewed, at_any_size):
     marked = dedup.mark_first(skewed.union(skewed), ["key"], ["id"], "first")
     assert marked.count() == 6000
@@ -221,6 +238,31 @@ class TestUpsertTable:
         upsert_table(table, frame(spark, PAIRS), ["id"])
         assert_rows(table.read(), *self.ROWS)
 
+    def test_an_open_reader_keeps_its_rows(self, spark, table):
+        for value in "xyz":
+            reader, rows = table.read(), rows_of(table.read())
+            upsert_table(table, frame(spark, PAIRS, (1, value), (31, value)), ["id"])
+            assert rows_of(reader) == rows != rows_of(table.read())
+
+    @pytest.mark.parametrize("torn_marker", [False, True])
+    def test_a_stop_after_the_files_are_written_leaves_the_old_table(
+        self, spark, table, monkeypatch, torn_marker
+    ):
+        def stop(marker, record):
+            if torn_marker:
+                Path(marker.folder, "_published_odd.json").write_text('{"number": 1, "rec')
+            raise InterruptedError
+
+        batch = frame(spark, PAIRS, (1, "x"), (31, "x"), (900, "x"))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Marker, "publish", stop)
+            upsert_table(table, batch, ["id"])
+        assert_rows(table.read(), *self.ROWS)
+        assert_rows(spark.table(register_table(table, "stopped", "pairs")), *self.ROWS)
+        upsert_table(table, batch, ["id"])
+        registered = spark.table(register_table(table, "stopped", "pairs"))
+        assert_rows(registered, (1, "x"), (2, "b"), (30, "c"), (31, "x"), (900, "x"), (None, "n"))
+
 
 def test_upsert_rewrites_only_the_blocks_of_its_keys(spark, lake, request):
     table, ids = lake.silver("pairs"), random.Random(1).sample(range(1000), 12)

@@ -9,6 +9,7 @@ from lakemart.operators.conform import failure_counts, validate_schema
 from lakemart.operators.quality import null_profile, quality_report
 from lakemart.parameters import Batch
 from lakemart.plans import quality_gate
+from lakemart.sources.datasets import SCHEMAS, read_dataset
 from tests.samples import SALES, sale, transactions
 from tests.support import assert_rows, frame
 
@@ -33,6 +34,23 @@ def test_checks_without_their_column_are_null(spark):
     assert findings(other) == (2, 0, None, None, True)
 
 
+def test_amounts_and_dates_that_are_still_text_are_converted(spark):
+    # The malformed values are made up for the test.
+    rows = [(" -1.5", "2024-5-1", "soon"), ("$-3", "2024-10-01", None), ("", "31.12.2099", "2024-01-02")]
+    staged = frame(spark, "revenue string, transaction_date string, load_date string", *rows)
+    assert findings(staged) == (3, 0, 1, 2, False)
+    bounds = quality_report(staged, "t", TODAY).select("min_date", "max_date", "latest_load")
+    assert_rows(bounds, ("2024-05-01", "2024-10-01", "2024-01-02"))
+
+
+def test_the_gate_reports_on_every_standard_table(spark, lake, odd_dir):
+    def read(name):
+        return read_dataset(spark, odd_dir, name)
+
+    reports = quality_gate.check_tables(lake, SCHEMAS, read, TODAY)
+    assert_rows(reports.select("table_name", "total_rows"), *((n, read(n).count()) for n in SCHEMAS))
+
+
 def test_nan_and_empty_text_are_not_null(spark):
     rows = frame(spark, "`a b` string, x double", ("", "NaN"), (None, 1), (None, 1))
     assert_rows(null_profile(rows), ("a b", 3, 2), ("x", 3, 0))

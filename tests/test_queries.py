@@ -5,20 +5,28 @@ import pytest
 from lakemart.queries import changes, dashboards, marts, monitoring, steps
 from lakemart.queries.listing import all_queries, sql_of
 from lakemart.settings import ROWS_PER_BLOCK
-from tests.support import assert_matches_sql, plan_of, session_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_query_matches_sql,
+    executed_plans,
+    operators_in,
+    plan_of,
+    session_settings,
+)
 
 EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-UNWANTED_OPERATORS = ("EvalPython", "InPandas", "CartesianProduct", "BroadcastNestedLoopJoin")
-
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_query_matches_sql(spark, odd_dir, name):
     query = EXACT_QUERIES[name]
-    result = query(spark, odd_dir)
-    plan = plan_of(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    assert_matches_sql(result, odd_dir, sql_of(query))
+    assert_query_matches_sql(spark, query, odd_dir, sql_of(query))
+
+
+def test_the_plan_check_sees_what_a_job_did_before_it_stored_its_result(spark, scratch):
+    with executed_plans(spark) as plans:
+        scratch.store(spark.range(2).crossJoin(spark.range(2).toDF("other"))).collect()
+    assert operators_in(plans, ["BroadcastNestedLoopJoin"])
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,6 @@
 """Stored tables, the catalog, the raw zone, the run log and scratch folders."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +8,7 @@ import pytest
 
 from lakemart.errors import MissingDataError, ParameterError
 from lakemart.parameters import FULL_LOAD, Batch, DateRange
-from lakemart.plans.extracts import backfill_windows, extract_window
+from lakemart.plans.extracts import backfill_windows, extract_window, extract_windows
 from lakemart.settings import ROWS_PER_BLOCK
 from lakemart.sources.catalog import register_table
 from lakemart.sources.key_blocks import key_blocks_for
@@ -74,7 +74,7 @@ def test_no_old_partition_survives_a_replacement(spark, monthly):
 
 def test_a_registered_name_follows_rows_and_schema(spark, tmp_path):
     table = Lake(spark, str(tmp_path / "team's lake")).silver("t")
-    for rows in ([(1, "2024-01-05")], [(2, "2024-02-05")], [(3, None)]):
+    for rows in ([(1, "2024-01-05")], [(2, "2024-02-05")], [], [(3, None)]):
         table.replace(frame(spark, DATED, *rows), MONTHS)
         for _ in range(2):
             assert_rows(spark.table(register_table(table, "followed", "t")), *rows)
@@ -103,6 +103,43 @@ def test_an_extract_replaces_its_own_date_only(spark, lake):
         lake.raw.read(Batch.of("t", "2024-01-03"))
 
 
+def test_a_failed_extract_has_not_landed_and_keeps_the_earlier_batch(spark, lake):
+    changes = frame(spark, CHANGES, (1, "2024-01-01 08:00"), (2, "2024-01-02 08:00"))
+    first = extract_window(changes, "t", lake.raw, "2024-01-01", "2024-01-02")
+    landed = lake.raw.landed("t")
+    for last_day in ("2024-01-01", "2024-01-02"):
+        with pytest.raises(Exception, match="made to fail"):
+            backfill_windows(failing(changes), "t", lake.raw, DateRange.of("2024-01-01", last_day))
+        with pytest.raises(Exception, match="made to fail"):
+            lake.raw.land(failing(spark.range(9)), Batch.of("t", last_day))
+    assert lake.raw.landed("t") == landed
+    assert_rows(lake.raw.read(first).select("id"), (1,))
+    with pytest.raises(MissingDataError):
+        lake.raw.read(Batch.of("t", "2024-01-02"))
+
+
+def test_windows_of_one_day_land_side_by_side(spark, lake):
+    changes = frame(spark, CHANGES, *((hour, f"2024-03-10 {hour:02}:00") for hour in range(20)))
+    (day,) = extract_windows(changes, "t", lake.raw, "2024-03-10", "2024-03-11", timedelta(hours=4))
+    files = set(lake.raw.read(day).inputFiles())
+    extract_window(changes.filter("id <> 5"), "t", lake.raw, "2024-03-10 04:00", "2024-03-10 08:00")
+    assert all("040000-080000" in file for file in files ^ set(lake.raw.read(day).inputFiles()))
+    hours = lake.raw.read_windows([day]).selectExpr("id", "hour(window_start)", "hour(window_end)")
+    assert_rows(hours, *((n, n // 4 * 4, n // 4 * 4 + 4) for n in range(20) if n != 5))
+
+
+def test_no_row_lands_twice_through_windows_that_overlap(spark, lake):
+    changes = frame(spark, CHANGES, (1, "2024-01-01 03:00"), (2, "2024-01-01 05:00"))
+    day = extract_window(changes, "t", lake.raw, "2024-01-01 00:00", "2024-01-01 04:00")
+    with pytest.raises(ParameterError, match="000000-040000"):
+        extract_window(changes, "t", lake.raw, "2024-01-01 02:00", "2024-01-01 06:00")
+    extract_window(changes, "t", lake.raw, "2024-01-01", "2024-01-02")
+    for reader in (lake.raw.read(day), spark.read.parquet(lake.raw.folder(day))):
+        assert_rows(reader.select("id"), (1,), (2,))
+    with pytest.raises(ParameterError, match="whole day"):
+        extract_window(changes, "t", lake.raw, "2024-01-01 00:00", "2024-01-01 04:00")
+
+
 def test_a_backfill_empties_its_days_and_spares_the_others(spark, lake):
     times = [(day, f"2024-01-0{day} 23:59:59.999999") for day in (1, 2, 3)]
     changes = frame(spark, CHANGES, *times)
@@ -117,6 +154,8 @@ def test_a_backfill_keeps_the_load_date_of_its_source(spark, lake):
     rows = frame(spark, f"{CHANGES}, load_date date", (1, "2024-01-01 08:00", "2020-05-05"))
     (batch,) = backfill_windows(rows, "t", lake.raw, DateRange.of("2024-01-01", "2024-01-01"))
     assert_rows(lake.raw.read(batch).select("load_date"), ("2020-05-05",))
+    batch, empty = backfill_windows(rows, "t", lake.raw, DateRange.of("2024-01-01", "2024-01-02"))
+    assert_rows(lake.raw.read(batch).union(lake.raw.read(empty)).select("load_date"), ("2020-05-05",))
 
 
 def test_the_log_records_every_attempt_and_passes_errors_on(lake):
