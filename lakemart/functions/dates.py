@@ -1,6 +1,7 @@
 """Calendar expressions. Zone-less inputs give the same result in every session time zone."""
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -11,30 +12,72 @@ from lakemart.functions.columns import column
 
 MONTH_DAY_YEAR = "M/d/yyyy"
 
-# The text that each field of a date format stands for. There is no year 0.
-_FIELD_SHAPES = {
+# Dates in numbers or with a month name, each with or without a time of day.
+COMMON_DATE_FORMS = tuple(
+    f"{day}[ HH:mm[:ss]]" for day in (MONTH_DAY_YEAR, "yyyy-MM-dd", "d-MMM-yyyy", "MMMM d, yyyy")
+)
+
+# The English month names.
+_MONTHS = (
+    "january february march april may june july august september october november december".split()
+)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+
+# The text that each element of a date form stands for. There is no year 0.
+_SHAPES = {
     "yyyy": "(?<y>(?!0000)[0-9]{4})",
+    "MMMM": f"(?<M>(?i:{'|'.join(_MONTHS)}))",
+    "MMM": f"(?<M>(?i:{'|'.join(_SHORT_MONTHS)}))",
     "MM": "(?<M>[0-9]{2})",
     "M": "(?<M>[0-9]{1,2})",
     "dd": "(?<d>[0-9]{2})",
     "d": "(?<d>[0-9]{1,2})",
+    "HH": "(?<H>[01][0-9]|2[0-3])",
+    "mm": "(?<m>[0-5][0-9])",
+    "ss": "(?<s>[0-5][0-9])",
+    "[": "(?:",
+    "]": ")?",
 }
-_FIELD = re.compile("|".join(_FIELD_SHAPES))
+_ELEMENT = re.compile("|".join([*map(re.escape, _SHAPES), "."]), re.DOTALL)
 _SECONDS_PER_DAY = 86_400
 
 
-def parse_date(text: str | Column, fmt: str = MONTH_DAY_YEAR) -> Column:
-    """Midnight of the date in ``text``; null unless the whole text is a real date in ``fmt``.
+def parse_date(text: str | Column, forms: str | Sequence[str] = MONTH_DAY_YEAR) -> Column:
+    """The moment that ``text`` spells; null unless the whole text is real in one of the ``forms``.
 
-    The format has ``yyyy``, ``M`` or ``MM``, and ``d`` or ``dd``. The fields are put in ISO order
-    and cast, which is stricter and faster than Spark's date parser and involves no time zone.
+    A form has ``yyyy``, ``d`` or ``dd``, and ``M`` or ``MM``, or ``MMM`` or ``MMMM`` for an English
+    name in any case. It may have ``HH``, ``mm`` and ``ss``, which are 0 otherwise, and parts in
+    square brackets may be absent. This is stricter than Spark's parser and involves no time zone.
     """
-    if sorted(field[0] for field in _FIELD.findall(fmt)) != ["M", "d", "y"]:
-        raise ParameterError(f"{fmt!r} is not a numeric date format such as {MONTH_DAY_YEAR}")
-    shape = _FIELD.sub(lambda field: _FIELD_SHAPES[field[0]], re.escape(fmt))
-    # Text of any other shape matches the second branch, and leaves the three fields empty.
-    iso = F.regexp_replace(column(text), rf"(?s)\A(?:{shape}|.*)\z", "${y}-${M}-${d}")
-    return iso.try_cast("date").cast("timestamp_ntz")
+    forms = [forms] if isinstance(forms, str) else forms
+    if not forms:
+        raise ParameterError("at least one date form is needed")
+    return F.coalesce(*(_parse_form(column(text), form) for form in forms))
+
+
+def _parse_form(text: Column, form: str) -> Column:
+    elements = _ELEMENT.findall(form)
+    fields = [element[0] for element in elements if element in _SHAPES and element.isalpha()]
+    is_complete = set("yMd") <= set(fields) and form.count("[") == form.count("]")
+    if not is_complete or len(set(fields)) < len(fields):
+        raise ParameterError(f"{form!r} is not a date form such as {COMMON_DATE_FORMS[0]}")
+    shape = "".join(_SHAPES.get(element, re.escape(element)) for element in elements)
+    # Text of any other shape matches the second branch, and leaves all fields empty.
+    pattern, iso_date = rf"(?s)\A(?:{shape}|.*)\z", "${y}-${M}-${d}"
+    if len(fields) == 3 and "MMM" not in form:
+        return F.regexp_replace(text, pattern, iso_date).try_cast("date").cast("timestamp_ntz")
+
+    def moment(texts: Column) -> Column:
+        values = [texts[place].try_cast("int") for place in range(6)]
+        if "MMM" in form:
+            name = F.lower(F.substring(texts[1], 1, 3))
+            values[1] = F.find_in_set(name, F.lit(",".join(_SHORT_MONTHS)))
+        return F.when(texts[0] != "", F.try_make_timestamp_ntz(*values))
+
+    time_of_day = "".join(f"-0${{{field}}}" if field in fields else "-0" for field in "Hms")
+    texts = F.split(F.regexp_replace(text, pattern, iso_date + time_of_day), "-")
+    # As the one item of a list, the text is matched once and not once for every field.
+    return F.transform(F.array(texts), moment)[0]
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.errors import MissingDataError, UnreadableDateError
-from lakemart.functions.columns import all_of
+from lakemart.errors import UnreadableDateError
+from lakemart.functions.columns import all_of, computed_once
 from lakemart.functions.dates import MONTH_DAY_YEAR, parse_date
 from lakemart.functions.measures import nan_to_null
 from lakemart.operators.audit import add_audit_columns, drop_audit_columns
@@ -18,11 +18,10 @@ from lakemart.operators.dedup import dedup_keep_first
 from lakemart.operators.filters import drop_missing
 from lakemart.parameters import FULL_LOAD, Batch, as_date
 from lakemart.reports.retail import with_reporting_columns
-from lakemart.sources import storage
 from lakemart.sources.csv_files import POSITION_COLUMNS, scan_csv
 from lakemart.sources.datasets import RETAIL_SCHEMA
 from lakemart.sources.lake import Lake
-from lakemart.sources.parquet import scan_parquet, write_parquet
+from lakemart.sources.raw import DatedFolder
 from lakemart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
@@ -37,6 +36,11 @@ LINE_KEY = ("order_id", "product_id")
 DATE_COLUMNS = ("order_date", "ship_date")
 REQUIRED_AMOUNTS = ("sales", "profit")
 
+# One accepted form of writing dates, or several; see :func:`lakemart.functions.dates.parse_date`.
+DateForms = str | Sequence[str]
+
+_DATES = "_dates"
+
 
 @dataclass(frozen=True)
 class RawCounts:
@@ -66,27 +70,31 @@ class RetailRun:
     gold_rows: int
 
 
-def has_readable_dates(date_format: str = MONTH_DAY_YEAR) -> Column:
+def has_readable_dates(date_format: DateForms = MONTH_DAY_YEAR) -> Column:
     """Whether both dates of a raw line are either missing or real."""
     return all_of(
         F.isnull(name) | parse_date(name, date_format).isNotNull() for name in DATE_COLUMNS
     )
 
 
-def _first_lines(raw: DataFrame, file_order: Sequence[str], date_format: str) -> DataFrame:
-    first = dedup_keep_first(raw.filter(has_readable_dates(date_format)), LINE_KEY, file_order)
-    return first.withColumns({name: parse_date(name, date_format) for name in DATE_COLUMNS})
+def _first_lines(raw: DataFrame, file_order: Sequence[str], date_format: DateForms) -> DataFrame:
+    """The first readable line of each order and product. Each date is parsed once."""
+    dates = F.struct(*(parse_date(name, date_format).alias(name) for name in DATE_COLUMNS))
+    parsed = {name: F.col(_DATES)[name] for name in DATE_COLUMNS}
+    is_readable = all_of(F.isnull(name) | parsed[name].isNotNull() for name in DATE_COLUMNS)
+    readable = raw.withColumn(_DATES, computed_once(dates)).filter(is_readable)
+    return dedup_keep_first(readable.withColumns(parsed).drop(_DATES), LINE_KEY, file_order)
 
 
 def clean_lines(
-    raw: DataFrame, file_order: Sequence[str], date_format: str = MONTH_DAY_YEAR
+    raw: DataFrame, file_order: Sequence[str], date_format: DateForms = MONTH_DAY_YEAR
 ) -> DataFrame:
     """The first readable line of each order and product, provided that it has its amounts."""
     return drop_missing(_first_lines(raw, file_order, date_format), REQUIRED_AMOUNTS)
 
 
 def cleaning_counts(
-    raw: DataFrame, file_order: Sequence[str], date_format: str = MONTH_DAY_YEAR
+    raw: DataFrame, file_order: Sequence[str], date_format: DateForms = MONTH_DAY_YEAR
 ) -> DataFrame:
     """One row that tells what :func:`clean_lines` does with every raw line, from one scan."""
     is_complete = all_of(nan_to_null(name).isNotNull() for name in REQUIRED_AMOUNTS)
@@ -119,7 +127,7 @@ class RetailJob:
         self,
         csv_path: str,
         schema: T.StructType | str | None = None,
-        date_format: str = MONTH_DAY_YEAR,
+        date_format: DateForms = MONTH_DAY_YEAR,
         strict: bool = False,
     ) -> RetailRun:
         """Take the exports at ``csv_path`` through all three layers."""
@@ -146,16 +154,17 @@ class RetailJob:
 
     def land(self, lines: DataFrame) -> int:
         """Make lines that are already read the raw load of this date."""
-        return write_parquet(lines, self.raw_folder)
+        return DatedFolder(self.lake.spark, self.raw_folder).land(lines)
 
     def read_raw(self) -> DataFrame:
         """The raw load of this date."""
-        if not storage.exists(self.lake.spark, self.raw_folder):
-            raise MissingDataError(f"nothing has landed at {self.raw_folder}")
-        return scan_parquet(self.lake.spark, self.raw_folder)
+        return DatedFolder(self.lake.spark, self.raw_folder).read()
 
     def load_silver(
-        self, file_order: Sequence[str], date_format: str = MONTH_DAY_YEAR, strict: bool = False
+        self,
+        file_order: Sequence[str],
+        date_format: DateForms = MONTH_DAY_YEAR,
+        strict: bool = False,
     ) -> SilverCounts:
         """Clean the raw load and replace silver with it.
 

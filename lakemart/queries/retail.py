@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators.filters import preview
 from lakemart.plans.retail import RetailJob, cleaning_counts
+from lakemart.plans.retail_star import build_retail_star
 from lakemart.queries import inputs
 from lakemart.queries.inputs import RETAIL_ORDER, TODAY, new_lake
 from lakemart.reports import retail
@@ -32,6 +33,26 @@ def retail_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.gold.read()
 
 
+def retail_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales facts, joined by their keys to the product and calendar dimensions."""
+    job = _job_with_silver(spark, data_dir)
+    star = build_retail_star(job.lake, job.silver.read(), RETAIL_ORDER)
+    return star.joined().select(
+        "row_seq",
+        "order_id",
+        "product_key",
+        "product_id",
+        "product_name",
+        "order_date_key",
+        "order_date",
+        "ship_date_key",
+        "ship_date",
+        "segment",
+        "sales",
+        "profit",
+    )
+
+
 def retail_cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw lines each cleaning step removes, and how many are left."""
     return cleaning_counts(inputs.raw_retail_lines(spark, data_dir), RETAIL_ORDER)

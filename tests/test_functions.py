@@ -84,6 +84,20 @@ def test_a_date_is_read_even_if_the_sessions_zone_skipped_it(spark):
     assert found == [datetime(2011, 12, 30)]
 
 
+def test_dates_with_month_names_and_times_of_day(spark):
+    readable = {
+        "1/5/2024 09:30": datetime(2024, 1, 5, 9, 30),
+        "2024-03-10 02:30:15": datetime(2024, 3, 10, 2, 30, 15),
+        "29-fEB-2024": datetime(2024, 2, 29),
+        "MAY 05, 2024 23:59:59": datetime(2024, 5, 5, 23, 59, 59),
+    }
+    others = ["1/5/2024 24:00", "1/5/2024 9:30", "1/5/2024 09:30:60", "1/5/2024 ", "2024-1-5", ""]
+    others += ["30-Feb-2024", "5-January-2024", "Jan 5, 2024", "2024-01-05T09:30", None]
+    rows = [(text,) for text in [*readable, *others]]
+    found = evaluate(spark, "text string", dates.parse_date("text", dates.COMMON_DATE_FORMS), *rows)
+    assert found == [*readable.values(), *[None] * len(others)]
+
+
 def test_other_date_formats(spark):
     parsed = dates.parse_date("text", "dd.MM.yyyy")
     found = evaluate(spark, "text string", parsed, ("05.01.2016",), ("05x01x2016",))

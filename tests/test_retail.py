@@ -6,10 +6,18 @@ import random
 import pytest
 
 from lakemart.errors import MissingDataError, UnreadableDateError
-from lakemart.plans.retail import RawCounts, RetailJob, RetailRun, SilverCounts, cleaning_counts
+from lakemart.plans.retail import (
+    RawCounts,
+    RetailJob,
+    RetailRun,
+    SilverCounts,
+    clean_lines,
+    cleaning_counts,
+)
+from lakemart.plans.retail_star import build_retail_star
 from lakemart.sources.csv_files import POSITION_COLUMNS, scan_csv
-from lakemart.sources.datasets import RETAIL_SCHEMA
-from tests.support import assert_rows, rows_of, session_settings
+from lakemart.sources.datasets import RETAIL_SCHEMA, SCHEMAS
+from tests.support import assert_rows, frame, rows_of, session_settings
 
 HEADER = "Order ID,Product ID,Product Name,Segment,Order Date,Ship Date,Sales,Profit,Discount"
 
@@ -75,6 +83,44 @@ def test_a_bad_record_costs_only_itself(scratch, exports):
     assert scan.headers.count() == 2
 
 
+def test_a_record_of_any_number_of_lines_lands_whole(scratch, exports):
+    name = "\n".join([*["text"] * 75_000, "X,like a record,9", *["text"] * 75_000])
+    write(exports / "a.csv", "id,name,amount", f'A,"{name}",1', "B,short,2")
+    scan = scan_csv(scratch, str(exports))
+    assert_rows(scan.accepted.drop(*POSITION_COLUMNS), ("A", name, 1), ("B", "short", 2))
+    assert_rows(scan.rejected)
+
+
+@pytest.mark.parametrize("between", [[], ["B"], ["B", "C"]])
+def test_two_broken_records_do_not_swallow_the_sound_ones_between_them(scratch, exports, between):
+    broken = ['A,1,"open,Consumer,,,1,1,0', 'D,1,pan 12",Consumer,,,1,1,0']
+    sound = [f"{name},1,sound,Consumer,,,1,1,0" for name in between]
+    write(exports / "a.csv", HEADER, broken[0], *sound, broken[1], 'E,1,"two\nlines",,,,1,1,0')
+    scan = scan_csv(scratch, str(exports), RETAIL_SCHEMA, "Order ID")
+    assert_rows(scan.accepted.select("order_id"), *[(name,) for name in [*between, "E"]])
+    assert_rows(scan.rejected.select("record", "reason"), *[(r, "broken_quoting") for r in broken])
+
+
+def test_the_star_has_a_gapless_calendar_and_keys_that_last(spark, lake):
+    def star_of(*lines):
+        rows = [(n, f"order {n}", *line[:2], None, *line[2:], 1, 1, 0) for n, line in enumerate(lines)]
+        cleaned = clean_lines(frame(spark, SCHEMAS["retail_orders"], *rows), ["row_seq"])
+        return build_retail_star(lake, cleaned, ["row_seq"])
+
+    named = [("p", "old", "3/1/2024", None), ("p", "new", None, "2/28/2024"), ("p", None, None, None)]
+    star = star_of(*named, (None, None, None, None))
+    assert_rows(spark.table("gold.retail_products_gold"), (1, None, None), (2, "p", "new"))
+    assert_rows(
+        star.calendar.select("date_key", "quarter", "month_name"),
+        *[(0, None, None), (20240228, 1, "February"), (20240229, 1, "February"), (20240301, 1, "March")],
+    )
+    assert not {"product_id", "product_name", "order_date", "ship_date"} & set(star.sales.columns)
+    assert star.joined().count() == star.sales.dropna(subset="product_key").count() == 4
+
+    assert_rows(star_of().joined())
+    assert_rows(star_of(("a", "first", None, None), named[0]).products, (3, "a", "first"), (2, "p", "old"))
+
+
 def test_names_and_types_are_inferred_without_a_schema(scratch, exports):
     write(exports / "a.csv", "Row ID,Sub-Category,Sales", "1,7,2", "2,x,2.5", "NA,y,", "short")
     inferred = scan_csv(scratch, str(exports)).accepted.dtypes[:3]
