@@ -1,24 +1,40 @@
 """Behavioural client segments, by k-means on frequency, revenue and recency."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import logging
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.errors import UnstableModelError
 from lakemart.sources.scratch import Scratch
 
-# Refinement stops when no centre moves by more than this many standard deviations.
-_TOLERANCE = 0.003
-_MOST_ITERATIONS = 200
-_MOST_STARTS = 5
+log = logging.getLogger(__name__)
+
+# The first start stops when no centre moves by more than this many standard deviations, or after so
+# many iterations. Each further start is allowed a tenth of the distance and twice the iterations.
+_FIRST_TOLERANCE = 0.003
+_FIRST_ITERATIONS = 200
 
 
-def cluster_clients(activity: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
+def cluster_clients(
+    activity: DataFrame,
+    clusters: int = 5,
+    seed: int = 1,
+    least_settled: float = 0.98,
+    most_spread: float = 0.5,
+    starts: int = 8,
+) -> DataFrame:
     """Add ``cluster`` to rows with ``order_count``, ``total_revenue`` and ``recency_days``.
 
     Counts and revenue enter as logarithms, so that the largest clients do not each claim a cluster.
     Clusters are numbered by rising revenue, so that a number means about the same in every run.
     The rows are stored first, so the iterations never go back to the orders.
+
+    Every result is checked: all clusters are used, at least the share ``least_settled`` of the
+    clients is nearest to the mean of its own cluster, and at most the share ``most_spread`` of the
+    variance is left within clusters. If no start achieves that, an error is raised.
     """
     clients = Scratch(activity.sparkSession).store(activity)
     measures = [
@@ -29,35 +45,49 @@ def cluster_clients(activity: DataFrame, clusters: int = 5, seed: int = 1) -> Da
     possible = clients.select(*measures).distinct().limit(clusters).count()
     if possible < 2:
         return clients.withColumn("cluster", F.lit(0))
-    points = clients.withColumn("features", _standardized(clients, measures))
-    model = _fit_using_every_cluster(points, possible, seed)
-    revenues = [revenue for _, revenue, _ in model.clusterCenters()]
-    by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)
-    number = (F.array_position(F.lit(by_revenue), F.col("cluster")) - 1).cast("int")
-    return model.transform(points).withColumn("cluster", number).drop("features")
+    point = _standardized(clients, measures)
+    points = clients.withColumn("features", array_to_vector(F.array(*point)))
+
+    for start in range(starts):
+        refinement = KMeans(
+            k=possible,
+            predictionCol="cluster",
+            initSteps=2 + 2 * start,
+            tol=_FIRST_TOLERANCE / 10**start,
+            maxIter=_FIRST_ITERATIONS * 2**start,
+            seed=seed + start,
+        )
+        assigned = refinement.fit(points).transform(points).drop("features")
+        centres = dict(assigned.groupBy("cluster").agg(F.array(*map(F.avg, point))).collect())
+        settled, spread = _settled_and_spread(assigned, point, centres)
+        if len(centres) == possible and settled >= least_settled and spread <= most_spread:
+            by_revenue = sorted(centres, key=lambda cluster: centres[cluster][1])
+            number = F.array_position(F.lit(by_revenue), F.col("cluster")) - 1
+            return assigned.withColumn("cluster", number.cast("int"))
+        log.warning("%s clusters, %.3f settled, spread %.3f", len(centres), settled, spread)
+    raise UnstableModelError(f"{starts} starts gave no {possible} stable and tight clusters")
 
 
-def _standardized(clients: DataFrame, measures: list[Column]) -> Column:
-    """A vector of the measures with mean 0 and deviation 1; a constant measure becomes 0."""
+def _standardized(clients: DataFrame, measures: list[Column]) -> list[Column]:
+    """The measures with mean 0 and deviation 1; a constant measure becomes 0."""
     moments = clients.agg(*(F.array(F.avg(one), F.stddev_pop(one)) for one in measures)).first()
-    scaled = [
+    return [
         (measure - mean) / deviation if deviation else F.lit(0.0)
         for measure, (mean, deviation) in zip(measures, moments, strict=True)
     ]
-    return array_to_vector(F.array(*scaled))
 
 
-def _fit_using_every_cluster(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    """K-means can lose a cluster on the way. If it does, start again from more candidates."""
-    for start in range(_MOST_STARTS):
-        model = KMeans(
-            k=clusters,
-            predictionCol="cluster",
-            initSteps=2 + 2 * start,
-            tol=_TOLERANCE,
-            maxIter=_MOST_ITERATIONS,
-            seed=seed + start,
-        ).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model
+def _settled_and_spread(
+    assigned: DataFrame, point: list[Column], centres: dict[int, list[float]]
+) -> tuple[float, float]:
+    """The share of rows with no nearer centre than their own, and the share of variance left."""
+    located = assigned.select("cluster", F.array(*point).alias("point"))
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    distances = {cluster: distance(centre) for cluster, centre in centres.items()}
+    own = F.coalesce(*(F.when(F.col("cluster") == n, value) for n, value in distances.items()))
+    is_settled = own <= F.array_min(F.array(*distances.values()))
+    spread = F.sum(own) / F.sum(distance([0.0] * len(point)))
+    return tuple(located.agg(F.avg(is_settled.cast("double")), spread).first())

@@ -89,7 +89,7 @@ def _from_orders(period: DateRange, last_loaded_month: date) -> list[GoldReport]
         "client_cohorts": clients.cohort_retention,
         "client_sketches": clients.monthly_client_sketches,
         "client_forecast": partial(revenue_forecast, last_month=last_loaded_month),
-        "revenue_bridge": clients.revenue_bridge,
+        "revenue_bridge": partial(clients.revenue_bridge, last_month=last_loaded_month),
     }
     with_clients = {
         "top_clients": clients.top_clients,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators.filters import filter_window
 from lakemart.queries import inputs
-from lakemart.queries.inputs import FIRST_SNAPSHOT, SECOND_SNAPSHOT
+from lakemart.queries.inputs import CHANGE_DAYS, FIRST_SNAPSHOT, SECOND_SNAPSHOT
 from lakemart.reports import changes
 
 
@@ -48,4 +48,4 @@ def daily_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active accounts and their revenue as they stood at the end of each day."""
     base = inputs.snapshot(spark, data_dir, FIRST_SNAPSHOT)
     feed = inputs.account_changes(spark, data_dir)
-    return changes.daily_active_accounts(base, feed, FIRST_SNAPSHOT)
+    return changes.daily_active_accounts(base, feed, CHANGE_DAYS)

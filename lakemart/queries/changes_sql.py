@@ -97,7 +97,7 @@ DAILY_ACTIVE_ACCOUNTS = f"""
         SELECT id, is_active, revenue, TIMESTAMP '2023-12-31', 0 FROM {snapshot("2024-01-01")})
     SELECT day, {rows_where("is_active")} AS active_accounts,
            coalesce(sum(revenue) FILTER (WHERE is_active), 0) AS total_revenue
-    FROM (SELECT * FROM (SELECT DISTINCT last_updated_date::DATE AS day FROM changes)
+    FROM (SELECT * FROM (SELECT DATE '2024-01-01' + range::INT AS day FROM range(14))
           JOIN states ON last_updated_date::DATE <= day
           QUALIFY row_number() OVER (PARTITION BY day, id
                                      ORDER BY last_updated_date DESC, row_seq DESC) = 1)

@@ -49,7 +49,7 @@ def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's change in revenue, split by whether clients came, grew, shrank or left."""
-    return clients.revenue_bridge(inputs.orders(spark, data_dir))
+    return clients.revenue_bridge(inputs.orders(spark, data_dir), LAST_LOADED_MONTH)
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:

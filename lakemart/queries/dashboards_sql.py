@@ -95,4 +95,5 @@ MONTHLY_REVENUE_BRIDGE = f"""
     FROM (SELECT *, lag(revenue) OVER series AS earlier, row_number() OVER series = 1 AS is_first
           FROM {unbroken_months("max(month_start) + INTERVAL 1 MONTH")}
           WINDOW series AS (PARTITION BY client_id ORDER BY month_start))
-    WHERE revenue IS NOT NULL OR earlier IS NOT NULL GROUP BY ALL"""
+    WHERE (revenue IS NOT NULL OR earlier IS NOT NULL) AND month_start <= DATE '2024-11-01'
+    GROUP BY ALL"""

@@ -29,15 +29,19 @@ def client_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _estimate_costs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """This year's orders with their estimated cost, and the errors of the estimates."""
+    """All this year's orders with their estimated cost, and the errors for those with revenue."""
     facts, products = inputs.transactions(spark, data_dir), inputs.products(spark, data_dir)
-    sold = orders_with(facts, products, "product_id", MART_PERIOD).filter(F.col("revenue") > 0)
+    described = orders_with(facts, products, "product_id", MART_PERIOD)
     scratch = Scratch(spark)
-    orders = scratch.store(sold.select("order_id", "year", "month", *CostModel.COLUMNS))
+    orders = scratch.store(described.select("order_id", "year", "month", *CostModel.COLUMNS))
     training, held_out = _earlier_and_this_year(orders)
     model = CostModel.fit(training, scratch)
     estimated = model.estimate(held_out)
-    return estimated, model.errors(estimated)
+    return estimated, model.errors(_sold(estimated))
+
+
+def _sold(orders: DataFrame) -> DataFrame:
+    return orders.filter(F.col("revenue") > 0)
 
 
 def _score_completion(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,10 +55,10 @@ def _score_completion(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 
 def missing_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated cost for each of this year's orders. The error is logged beside a baseline's."""
+    """An estimated cost for this year's orders with revenue. The error is logged."""
     estimated, errors = _estimate_costs(spark, data_dir)
     log.info("total absolute error of cost estimates: %s", errors.first().asDict())
-    return estimated.select("order_id", "revenue", "cost", "estimated_cost")
+    return _sold(estimated).select("order_id", "revenue", "cost", "estimated_cost")
 
 
 def estimated_monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,10 @@ from lakemart.functions.dates import day_of
 from lakemart.functions.measures import TOTAL, percent_of, zero_if_null
 from lakemart.operators.compare import compare_tables
 from lakemart.operators.dedup import dedup_keep_latest
-from lakemart.operators.filters import filter_not_null, filter_since
+from lakemart.operators.filters import filter_not_null, filter_since, filter_window, tumbling_windows
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.ordered import OrderedGroups, following, position, previous
+from lakemart.parameters import DateRange, Windows
 
 CHANGE_TIME = "last_updated_date"
 
@@ -27,6 +28,12 @@ def is_late() -> Column:
     return day_of("arrived_at") > day_of(CHANGE_TIME)
 
 
+def seen_in_their_window(changes: DataFrame, windows: Windows) -> DataFrame:
+    """The changes that an extract made right at the end of their window delivers."""
+    placed = tumbling_windows(changes, CHANGE_TIME, windows.start, windows.end, windows.length)
+    return placed.filter(F.col("arrived_at") < F.col("window_end")).select(*changes.columns)
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """Each account's latest change, or its row in the snapshot if it has none; in one shuffle."""
     changed = filter_not_null(changes, ["id"]).withColumn("is_change", F.lit(True))
@@ -142,15 +149,18 @@ def account_history(changes: DataFrame) -> DataFrame:
     return versions.rows().select("id", "version", *ATTRIBUTES, valid_from, "valid_to")
 
 
-def daily_active_accounts(base: DataFrame, changes: DataFrame, first_window: date) -> DataFrame:
-    """The active accounts and their revenue at the end of each day with changes.
+def daily_active_accounts(base: DataFrame, changes: DataFrame, period: DateRange) -> DataFrame:
+    """The active accounts and their revenue at the end of every day of ``period``.
 
     Gold shows only the present. Instead of rebuilding it for every day, each account contributes
     the difference between its state on a day and its state before, and the days are added up.
+    ``base`` holds the accounts as they were when the period began.
     """
-    timed = filter_since(filter_not_null(changes, ["id"]), CHANGE_TIME, first_window)
+    first_window, one_day = period.start, timedelta(days=1)
+    keyed = filter_not_null(changes, ["id"])
+    timed = filter_window(keyed, CHANGE_TIME, first_window, period.end + one_day)
     states = timed.withColumn("day", day_of(CHANGE_TIME)).unionByName(
-        base.withColumn("day", F.lit(first_window - timedelta(days=1))), allowMissingColumns=True
+        base.withColumn("day", F.lit(first_window - one_day)), allowMissingColumns=True
     )
     active = F.col("is_active")
     amounts = {
@@ -161,9 +171,12 @@ def daily_active_accounts(base: DataFrame, changes: DataFrame, first_window: dat
     steps = dedup_keep_latest(states, ["id", "day"], CHANGE_ORDER).withColumns(
         {name: value - F.lag(value, 1, 0).over(of_account) for name, value in amounts.items()}
     )
+    every_day = F.explode(F.sequence(F.lit(period.start), F.lit(period.end))).alias("day")
+    calendar = base.sparkSession.range(1).select(every_day, *(F.lit(0).alias(n) for n in amounts))
     # One row per day is left, which is why this window needs no partitions.
     so_far = Window.orderBy("day")
-    totals = steps.groupBy("day").agg(
+    by_day = steps.select(*calendar.columns).unionByName(calendar).groupBy("day")
+    totals = by_day.agg(
         F.sum(F.sum("active_accounts")).over(so_far).alias("active_accounts"),
         F.sum(F.sum("total_revenue")).over(so_far).cast(TOTAL).alias("total_revenue"),
     )

@@ -65,11 +65,13 @@ def calendar_growth(orders: DataFrame) -> DataFrame:
     )
 
 
-def revenue_bridge(orders: DataFrame) -> DataFrame:
+def revenue_bridge(orders: DataFrame, last_month: date) -> DataFrame:
     """Splits each month's change in revenue by how clients moved since the month before.
 
     A client is ``new``, ``returned`` after a pause, ``grown``, ``shrunk`` or ``steady``, or has
     ``lapsed`` by not ordering. A month's changes add up to its revenue minus the previous month's.
+    The bridge ends with ``last_month``, the last one that is fully loaded: after it, a client without
+    orders has not lapsed.
     """
     series = Window.partitionBy("client_id").orderBy("month_start")
     month, revenue = F.col("month_start"), F.col("total_revenue")
@@ -90,7 +92,8 @@ def revenue_bridge(orders: DataFrame) -> DataFrame:
     pauses = ~F.lead(month).over(series).eqNullSafe(next_month)
     lapsed = F.when(pauses, move(next_month, F.lit("lapsed"), -revenue))
     moves = client_months(orders).select(F.array_compact(F.array(ordered, lapsed)).alias("moves"))
-    by_kind = moves.select(F.inline("moves")).groupBy("month_start", "movement")
+    loaded = moves.select(F.inline("moves")).filter(month <= last_month)
+    by_kind = loaded.groupBy("month_start", "movement")
     return by_kind.agg(
         F.count("*").alias("client_count"), total("change").alias("revenue_change")
     )

@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.errors import UnstableModelError
+from lakemart.models import segments
 from lakemart.models.completion import CompletionModel
 from lakemart.models.costs import CostModel, completed_profit
 from lakemart.models.forecast import revenue_forecast
@@ -17,7 +19,7 @@ from lakemart.queries.inputs_sql import ORDER_MART, ORDERS
 from lakemart.reports.clients import active_clients, monthly_client_sketches
 from lakemart.reports.sales import processing_percentiles
 from tests.samples import sale, transactions
-from tests.support import assert_matches_sql, assert_rows, frame, run_sql
+from tests.support import assert_matches_sql, assert_rows, assert_schema, frame, run_sql
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
@@ -164,7 +166,7 @@ def test_completed_profit_starts_from_the_profit_of_the_marts(spark, odd_dir):
     known = f"""SELECT year, month, count(*) AS order_count,
                        count(*) - count(cost) AS uncosted_orders,
                        coalesce(sum(profit), 0) AS known_profit
-                FROM {ORDERS} WHERE year = 2024 AND revenue > 0 GROUP BY ALL"""
+                FROM {ORDERS} WHERE year = 2024 GROUP BY ALL"""
     result = predictions.estimated_monthly_profit(spark, odd_dir)
     assert_matches_sql(result.drop("estimated_extra_profit"), odd_dir, known)
 
@@ -196,6 +198,7 @@ def test_odd_orders_get_a_probability_from_any_training_set(spark, outcomes):
 def test_clusters_are_stable_and_tight(spark, data_root, size):
     tables = str(data_root / size)
     result = predictions.client_clusters(spark, tables)
+    assert_schema(result, predictions.client_clusters)
     activity = f"""SELECT client_id, count(*) AS order_count, sum(revenue) AS total_revenue,
                           DATE '2024-12-31' - max(transaction_date) AS recency_days
                    FROM {ORDERS} GROUP BY client_id"""
@@ -219,3 +222,15 @@ def test_every_different_client_gets_its_own_cluster_while_there_are_few(spark,
     schema = "order_count bigint, total_revenue decimal(28,2), recency_days int"
     activity = frame(spark, schema, *different, *different[:1] * 200)
     assert {row.cluster for row in cluster_clients(activity).collect()} == set(range(kinds))
+
+
+def test_clusters_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    activity = spark.range(600, numPartitions=1).selectExpr(
+        "pmod(hash(id), 50) AS order_count",
+        "pmod(hash(id, 1), 9000) AS total_revenue",
+        "pmod(hash(id, 2), 700) AS recency_days",
+    )
+    monkeypatch.setattr(segments, "_FIRST_ITERATIONS", 1)
+    with pytest.raises(UnstableModelError):
+        cluster_clients(activity, most_spread=1, starts=1)
+    assert cluster_clients(activity).select("cluster").distinct().count() == 5

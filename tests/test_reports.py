@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from lakemart.parameters import DateRange
 from lakemart.reports import changes as change_reports
 from lakemart.reports import clients, loads, retail, sales
 from lakemart.reports.orders import with_order_measures
@@ -127,3 +128,26 @@ def test_loads_of_one_instant_do_not_flag_each_other(spark, at_any_size):
     log = run_log(spark, *[(day, "SUCCESS", at) for day, at in times])
     flagged = loads.out_of_order_loads(log).select("load_date", "newest_applied", "days_stale")
     assert_rows(flagged, ("2024-01-04", "2024-01-05", 1))
+
+
+def test_nobody_lapses_in_a_month_that_is_not_loaded(spark):
+    orders = transactions(
+        spark, sale(1, 1), sale(2, 2, client=2), sale(3, 3, day="2024-02-09"), sale(4, 4, 3, "2024-03-01")
+    )
+    assert_rows(
+        clients.revenue_bridge(orders, last_month=date(2024, 2, 1)),
+        ("2024-01-01", "new", 2, "200.00"),
+        ("2024-02-01", "steady", 1, "0.00"),
+        ("2024-02-01", "lapsed", 1, "-100.00"),
+    )
+
+
+def test_a_day_without_changes_carries_the_totals_forward(spark):
+    feed = changes(spark, change(1, 1, "2024-01-02", active=False), change(2, 7, "2024-01-09"))
+    period = DateRange(NEW_YEAR, date(2024, 1, 3))
+    assert_rows(
+        change_reports.daily_active_accounts(snapshot(spark, 1, 2), feed, period),
+        ("2024-01-01", 2, "2.00"),
+        ("2024-01-02", 1, "1.00"),
+        ("2024-01-03", 1, "1.00"),
+    )
