@@ -58,14 +58,14 @@ def orders(
         WHERE revenue IS NOT NULL AND client_id IS NOT NULL)"""
 
 
-def order_mart(cleaned: str) -> str:
+def order_mart(cleaned: str, clients: str = "dim_clients", products: str = "dim_products") -> str:
     """The order mart of some cleaned orders."""
     return f"""(
         SELECT order_id, client_id, client_name, client_segment, client_region, product_id,
                product_name, product_category, transaction_date, year, month, quarter, revenue,
                cost, profit, profit_margin_pct, processing_time, status, is_completed
         FROM {cleaned}
-        LEFT JOIN dim_clients USING (client_id) LEFT JOIN dim_products USING (product_id))"""
+        LEFT JOIN {clients} USING (client_id) LEFT JOIN {products} USING (product_id))"""
 
 
 def retail_date(text: str) -> str:

@@ -6,13 +6,15 @@ from dataclasses import asdict, replace
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.concurrency import run_all
-from lakemart.errors import AmbiguousMergeError
+from lakemart.errors import AmbiguousMergeError, QualityGateError
+from lakemart.functions.measures import TOTAL, total
 from lakemart.operators.audit import rows_in
-from lakemart.parameters import FULL_LOAD, Batch, DateRange
+from lakemart.operators.filters import filter_since, filter_window
+from lakemart.parameters import FULL_LOAD, INCREMENTAL, Batch, DateRange
 from lakemart.plans import extracts, recovery
 from lakemart.plans.layered_load import (
     TableSpec,
@@ -22,14 +24,19 @@ from lakemart.plans.layered_load import (
     run_layered_load,
     verify_full_load,
 )
+from lakemart.plans.quality_gate import report_table
+from lakemart.plans.screening import BAD_VALUE, Screening
 from lakemart.plans.star_mart import STAR_TABLES
+from lakemart.plans.transaction_load import TRANSACTION_KEYS
 from lakemart.queries import inputs
 from lakemart.queries.inputs import CHANGE_DAYS, FIRST_SNAPSHOT, SECOND_SNAPSHOT, TODAY, new_lake
 from lakemart.reports.accounts import account_summary, active_accounts
 from lakemart.reports.changes import ACCOUNT_COLUMNS, CHANGE_ORDER, CHANGE_TIME, is_late
-from lakemart.sources.datasets import read_dataset
+from lakemart.reports.orders import completed_transactions
+from lakemart.sources.datasets import ACCOUNT_SCHEMA, read_dataset
 from lakemart.sources.frames import literal_frame
 from lakemart.sources.lake import Lake
+from lakemart.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -233,6 +240,95 @@ def multi_table_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(layers_of, sources))
 
 
+def _start_from(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
+    """Store silver and gold as a full load before the run log began would have left them."""
+    batch = Batch(spec.name, SECOND_SNAPSHOT, FULL_LOAD)
+    lake.raw.land(rows, batch)
+    load_to_silver(lake, spec, batch)
+    load_to_gold(lake, spec)
+
+
+def _gold_figures(lake: Lake, name: str) -> list[Column]:
+    rows = revenue = F.lit(None)
+    if lake.gold(name).exists():
+        gold = lake.gold(name).read()
+        rows, revenue = rows_in(gold), gold.agg(total("revenue")).scalar()
+    return [rows.cast("bigint").alias("gold_rows"), revenue.cast(TOTAL).alias("gold_revenue")]
+
+
+def multi_table_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load increments of three tables in one run, each by its own key and rules, and count layers."""
+    lake = new_lake(spark)
+    changes = inputs.account_changes(spark, data_dir)
+    feed = inputs.transaction_feed(spark, data_dir).drop("row_seq")
+    specs = {
+        "clients": TableSpec("clients", keys=("client_id",)),
+        ACCOUNTS: STRICT_ACCOUNTS,
+        "transactions": TableSpec(
+            "transactions",
+            keys=TRANSACTION_KEYS,
+            latest_by=("load_date",),
+            quarantine_conflicts=True,
+            gold=completed_transactions,
+        ),
+    }
+    before = {
+        "clients": inputs.clients(spark, data_dir),
+        ACCOUNTS: inputs.snapshot(spark, data_dir, SECOND_SNAPSHOT),
+        "transactions": inputs.transactions(spark, data_dir).drop("row_seq"),
+    }
+    increments = {
+        "clients": read_dataset(spark, data_dir, "dim_clients_next"),
+        ACCOUNTS: filter_window(changes, CHANGE_TIME, SECOND_SNAPSHOT, SECOND_SNAPSHOT + _ONE_DAY),
+        "transactions": filter_since(feed, "load_date", inputs.FEED_START),
+    }
+    run_all(spark, specs, lambda name: _start_from(lake, specs[name], before[name]))
+    run_all(spark, specs, lambda name: lake.raw.land(increments[name], Batch(name, TODAY)))
+    load_tables(lake, specs.values(), TODAY)
+
+    def layers_of(name: str) -> DataFrame:
+        silver = lake.silver(name).read()
+        return lake.run_log.read(name).select(
+            "table_name",
+            "status",
+            rows_in(lake.raw.read(Batch(name, TODAY))).alias("raw_rows"),
+            rows_in(silver).alias("silver_rows"),
+            rows_in(silver.filter(F.col("load_type") == INCREMENTAL)).alias("loaded_rows"),
+            *_gold_figures(lake, name),
+        )
+
+    return reduce(DataFrame.unionByName, map(layers_of, specs))
+
+
+def validated_layered_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a text batch behind validation and the gate, first as it is and then with cleaning."""
+    lake, batch, scratch = new_lake(spark), Batch(ACCOUNTS, TODAY, FULL_LOAD), Scratch(spark)
+    _start_from(lake, STRICT_ACCOUNTS, inputs.snapshot(spark, data_dir, SECOND_SNAPSHOT))
+    lake.raw.land(read_dataset(spark, data_dir, "account_staging").drop("row_seq"), batch)
+    checked = Screening(ACCOUNT_SCHEMA, gate=True)
+    cleaned = replace(checked, drop={"negative_revenue": "revenue < 0"}, distinct=True)
+
+    def attempt(number: int, screening: Screening) -> DataFrame:
+        spec = replace(STRICT_ACCOUNTS, screening=screening)
+        try:
+            run_layered_load(lake, spec, TODAY, FULL_LOAD, force=True)
+        except QualityGateError as refusal:
+            log.error("the %s failed: %s", batch, refusal)
+        last_status = lake.run_log.read(ACCOUNTS).agg(F.max_by("status", "processed_at"))
+        figures = report_table(lake, ACCOUNTS).read().select(
+            F.lit(number).alias("attempt"),
+            last_status.scalar().alias("status"),
+            rows_in(lake.quarantine(BAD_VALUE).read(batch)).alias("invalid_rows"),
+            "duplicate_count",
+            "negative_revenue",
+            rows_in(lake.silver(ACCOUNTS).read()).alias("silver_rows"),
+            *_gold_figures(lake, ACCOUNTS),
+        )
+        return scratch.store(figures)
+
+    return attempt(1, checked).unionByName(attempt(2, cleaned))
+
+
 def layer_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star's tables in full, and check by checksum that no layer has altered a value."""
     lake = inputs.lake_with_full_loads(spark, data_dir, STAR_TABLES)

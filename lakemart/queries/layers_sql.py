@@ -11,6 +11,7 @@ from lakemart.queries.inputs_sql import (
     rows_where,
     snapshot,
 )
+from lakemart.queries.quality_sql import SCHEMA_CONFORM_ACCOUNTS
 
 
 def audit_columns(day: str, load_type: str) -> str:
@@ -163,3 +164,57 @@ LAYER_CHECKSUMS = " UNION ALL ".join(
         FROM {table}"""
     for table in ("fact_transactions", "dim_clients", "dim_products")
 )
+
+_SECOND_SNAPSHOT = snapshot("2024-01-08")
+_CHANGES_AFTER_IT = f"(SELECT {ACCOUNT_COLUMNS} FROM {changes_of('2024-01-08')})"
+_IS_REFUSED = is_ambiguous(_SECOND_SNAPSHOT, _CHANGES_AFTER_IT)
+
+MULTI_TABLE_INCREMENTAL_LOAD = f"""
+    WITH feed AS (
+        SELECT * EXCLUDE (row_seq) FROM source_transactions WHERE load_date >= DATE '2024-12-01'),
+    latest AS (
+        SELECT DISTINCT * FROM feed WHERE order_id IS NOT NULL AND client_id IS NOT NULL
+        QUALIFY load_date = max(load_date) OVER (PARTITION BY order_id, client_id)),
+    settled AS (SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY order_id, client_id) = 1),
+    transactions AS (
+        SELECT status, revenue, false AS loaded
+        FROM fact_transactions ANTI JOIN settled USING (order_id, client_id)
+        UNION ALL
+        SELECT s.status, s.revenue, true
+        FROM settled s LEFT JOIN fact_transactions USING (order_id, client_id)
+        UNION ALL
+        SELECT status, revenue, true FROM feed WHERE order_id IS NULL OR client_id IS NULL)
+    SELECT 'clients' AS table_name, 'SUCCESS' AS status, count(n.client_id) AS raw_rows,
+           count(*) AS silver_rows, count(n.client_id) AS loaded_rows, NULL::BIGINT AS gold_rows,
+           NULL::DECIMAL(28,2) AS gold_revenue
+    FROM dim_clients c FULL JOIN dim_clients_next n ON c.client_id = n.client_id
+    UNION ALL
+    SELECT 'accounts', if({_IS_REFUSED}, 'FAILED', 'SUCCESS'),
+           (SELECT count(*) FROM {_CHANGES_AFTER_IT}), count(*),
+           (SELECT count(*) FROM {_CHANGES_AFTER_IT} WHERE NOT {_IS_REFUSED}),
+           {rows_where("is_active")}, sum(revenue) FILTER (WHERE is_active)
+    FROM {merged(_SECOND_SNAPSHOT, _CHANGES_AFTER_IT)}
+    UNION ALL
+    SELECT 'transactions', 'SUCCESS', (SELECT count(*) FROM feed), count(*), {rows_where("loaded")},
+           {rows_where("status = 'completed'")}, sum(revenue) FILTER (WHERE status = 'completed')
+    FROM transactions"""
+
+VALIDATED_LAYERED_LOAD = f"""
+    WITH typed AS (SELECT {ACCOUNT_COLUMNS} FROM ({SCHEMA_CONFORM_ACCOUNTS})),
+    findings AS (
+        SELECT 1 AS attempt, count(*) - count(DISTINCT typed) AS duplicate_count,
+               {rows_where("revenue < 0")} AS negative_revenue,
+               duplicate_count + negative_revenue = 0 AS passed
+        FROM typed
+        UNION ALL SELECT 2, 0, 0, true),
+    silver AS (
+        SELECT 1 AS attempt, * FROM typed WHERE (SELECT bool_and(passed) FROM findings)
+        UNION ALL SELECT 1, * FROM {_SECOND_SNAPSHOT} WHERE NOT (SELECT bool_and(passed) FROM findings)
+        UNION ALL SELECT DISTINCT 2, * FROM typed WHERE revenue IS NULL OR revenue >= 0)
+    SELECT f.attempt, if(passed, 'SUCCESS', 'FAILED') AS status,
+           (SELECT count(*) FROM account_staging) - (SELECT count(*) FROM typed) AS invalid_rows,
+           duplicate_count, negative_revenue, count(s.attempt) AS silver_rows,
+           {rows_where("is_active")} AS gold_rows,
+           sum(revenue) FILTER (WHERE is_active) AS gold_revenue
+    FROM findings f LEFT JOIN silver s ON f.attempt = s.attempt
+    GROUP BY f.attempt, passed, duplicate_count, negative_revenue"""

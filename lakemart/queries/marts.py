@@ -9,7 +9,8 @@ from lakemart.queries import inputs
 from lakemart.queries.inputs import FEED_START, MART_PERIOD, new_lake
 from lakemart.reports import mart_audit
 from lakemart.reports.clients import busiest_client
-from lakemart.reports.orders import client_kpis
+from lakemart.reports.orders import Star, client_kpis, with_month_kpis
+from lakemart.sources.datasets import read_dataset
 from lakemart.sources.lake import Lake
 
 
@@ -75,6 +76,24 @@ def refreshed_order_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed_warehouse(spark, data_dir).warehouse(star_mart.ORDER_MART).read()
 
 
+def mart_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with its month's KPIs, after a refresh in which only the dimensions changed."""
+    lake, star = new_lake(spark), inputs.star(spark, data_dir)
+    mart_refresh.set_up_warehouse(lake, star, MART_PERIOD)
+    later = (read_dataset(spark, data_dir, name) for name in ("dim_clients_next", "dim_products_next"))
+    mart_refresh.refresh_marts(lake, Star(star.transactions.limit(0), *later), FEED_START, MART_PERIOD)
+    orders, kpis = (lake.warehouse(name).read() for name in (star_mart.ORDER_MART, star_mart.KPI_MART))
+    return with_month_kpis(orders, kpis).select(
+        "order_id",
+        *star.clients.columns,
+        *star.products.columns,
+        "transaction_date",
+        "revenue",
+        "month_revenue",
+        "prev_month_revenue",
+    )
+
+
 def mart_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row that the mart job removes, with the reason."""
     return mart_audit.rejected_rows(inputs.transactions(spark, data_dir), MART_PERIOD)

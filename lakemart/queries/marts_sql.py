@@ -130,3 +130,12 @@ LATE_FACT_RESTATEMENT = f"""
            coalesce(sum(revenue) FILTER (WHERE {_LOADED_LATE}), 0) AS late_revenue,
            max(load_date - transaction_date) AS max_lag_days
     FROM {ORDERS} GROUP BY year, month"""
+
+MART_DIMENSION_REFRESH = f"""
+    WITH mart AS {order_mart(ORDERS, "dim_clients_next", "dim_products_next")}
+    SELECT order_id, client_id, mart.client_name, client_segment, client_region, product_id,
+           product_name, product_category, transaction_date, revenue,
+           total_revenue AS month_revenue, prev_month_revenue
+    FROM mart JOIN {kpi_mart("mart")} kpis
+      ON mart.client_name IS NOT DISTINCT FROM kpis.client_name
+     AND mart.year = kpis.year AND mart.month = kpis.month"""

@@ -1,7 +1,5 @@
 """The single steps of the jobs, each applied to its table, for tracing a figure to its cause."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakemart.functions import dates, labels, measures
@@ -12,7 +10,6 @@ from lakemart.plans.layered_load import DEFAULT_SOURCE_SYSTEM
 from lakemart.plans.retail import DATE_COLUMNS, LINE_KEY, REQUIRED_AMOUNTS
 from lakemart.queries import inputs
 from lakemart.queries.inputs import (
-    CHANGE_DAYS,
     FEED_START,
     FIRST_SNAPSHOT,
     MART_PERIOD,
@@ -24,8 +21,6 @@ from lakemart.reports import orders
 from lakemart.reports.changes import CHANGE_TIME
 from lakemart.reports.clients import client_months
 
-_INTRADAY_WINDOW = timedelta(hours=4)
-
 
 def _derive(df: DataFrame, *shown: str, **derived: Column) -> DataFrame:
     """Each row's number, the columns that a step reads, and what it makes of them."""
@@ -49,12 +44,6 @@ def changes_between_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_window(changes, CHANGE_TIME, FIRST_SNAPSHOT, SECOND_SNAPSHOT)
 
 
-def changes_in_intraday_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change with the four-hour window that would extract it."""
-    changes, end = inputs.account_changes(spark, data_dir), CHANGE_DAYS.end + timedelta(days=1)
-    return filters.tumbling_windows(changes, CHANGE_TIME, CHANGE_DAYS.start, end, _INTRADAY_WINDOW)
-
-
 def complete_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that have revenue, a date and a client."""
     return filters.filter_not_null(inputs.transactions(spark, data_dir), orders.REQUIRED_COLUMNS)

@@ -23,12 +23,6 @@ CHANGES_BETWEEN_SNAPSHOTS = """
     SELECT * FROM account_changes
     WHERE last_updated_date::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-01-07'"""
 
-CHANGES_IN_INTRADAY_WINDOWS = """
-    SELECT *, time_bucket(INTERVAL 4 HOUR, last_updated_date) AS window_start,
-           window_start + INTERVAL 4 HOUR AS window_end
-    FROM account_changes
-    WHERE last_updated_date::DATE BETWEEN DATE '2024-01-01' AND DATE '2024-01-14'"""
-
 COMPLETE_TRANSACTIONS = """
     SELECT * FROM fact_transactions
     WHERE revenue IS NOT NULL AND transaction_date IS NOT NULL AND client_id IS NOT NULL"""

@@ -1,6 +1,7 @@
 """Each way of storing data by itself: a table is written, and returned as it is read back."""
 
 from contextlib import suppress
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from lakemart.errors import MissingDataError
 from lakemart.operators.filters import filter_since
 from lakemart.operators.merge import upsert_table
 from lakemart.parameters import FULL_LOAD, Batch
+from lakemart.plans.extracts import extract_windows
 from lakemart.plans.layered_load import TableSpec, load_to_gold, load_to_silver, run_layered_load
 from lakemart.plans.transaction_load import TRANSACTION_KEYS
 from lakemart.queries import inputs
@@ -62,6 +64,13 @@ def one_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.read(Batch(WEEKLY_ACCOUNTS.name, FIRST_SNAPSHOT, FULL_LOAD))
 
 
+def changes_in_intraday_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes as landed in six windows a day, each with the bounds of the part that holds it."""
+    raw, changes = new_lake(spark).raw, inputs.account_changes(spark, data_dir)
+    start, end = inputs.CHANGE_DAYS.start, inputs.CHANGE_DAYS.end + timedelta(days=1)
+    return raw.read_windows(extract_windows(changes, "accounts", raw, start, end, timedelta(hours=4)))
+
+
 def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table, stored by the month of its load date."""
     table = new_lake(spark).warehouse("facts")
