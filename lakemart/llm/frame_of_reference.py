@@ -1,8 +1,9 @@
 """Patched frame-of-reference coding of unsigned 32-bit integers.
 
 Values are coded in blocks of 128 (Zukowski and others, "Super-scalar RAM-CPU cache compression",
-2006). A block stores its minimum, and each value's distance from it in just enough bits for a chosen
-percentile of the distances. The few larger distances get their high bits from a list of exceptions::
+2006). A block stores its minimum, and each value's distance from it in just enough bits for a
+chosen percentile of the distances. The few larger distances get their high bits from a list of
+exceptions::
 
     minimum      4 bytes, little-endian
     width        1 byte: the bits per value
@@ -26,7 +27,7 @@ _EXCEPTION = np.dtype([("position", "u1"), ("high", "<u4")])
 
 
 def pack(values: np.ndarray, percentile: float) -> tuple[bytes, np.ndarray]:
-    """The blocks of at least one value, and the size of each. The last value fills the last block."""
+    """The blocks of one or more values, and their sizes. The last value fills the last block."""
     filled = np.pad(values.astype(np.uint32, copy=False), (0, -len(values) % BLOCK_VALUES), "edge")
     blocks = filled.reshape(-1, BLOCK_VALUES)
     ordered, header = np.sort(blocks, axis=1), np.zeros(len(blocks), _HEADER)
@@ -41,7 +42,8 @@ def pack(values: np.ndarray, percentile: float) -> tuple[bytes, np.ndarray]:
     header["exceptions"] = np.bincount(block, minlength=len(blocks))
     is_listed = _below(header["exceptions"])
     exceptions = np.zeros(is_listed.shape, _EXCEPTION)
-    exceptions["position"][is_listed], exceptions["high"][is_listed] = position, high[block, position]
+    exceptions["position"][is_listed] = position
+    exceptions["high"][is_listed] = high[block, position]
 
     planes = np.empty((len(blocks), width.max(), _PLANE_BYTES), np.uint8)
     for bit in range(width.max()):

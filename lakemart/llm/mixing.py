@@ -1,9 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
-The mix is a sequence of blocks with the same number of words. Sources compete for them as parties do
-for seats: a source's claim to its block ``k`` is the quotient ``target / (2k + 1)``, and the highest
-quotients win. Blocks are dealt to shards in that order, so every shard has a whole number of blocks
-from each source, and every shard on its own is close to the target weights.
+The mix is a sequence of blocks with the same number of words. Sources compete for them as parties
+do for seats: a source's claim to its block ``k`` is the quotient ``target / (2k + 1)``, and the
+highest quotients win. Blocks are dealt to shards in that order, so every shard has a whole number
+of blocks from each source, and every shard on its own is close to the target weights.
 
 A seed then selects what the blocks hold. It shuffles each source's documents into one stream of
 words, repeated for each epoch, and the source's blocks are consecutive cuts of that stream.
@@ -50,7 +50,7 @@ class Mix:
         )
 
     def usage(self) -> DataFrame:
-        """Per input row: its size, its source's size and target, and the words ``taken`` from it."""
+        """Per input row: its size, its source's size and target, and its words ``taken``."""
         joined = self._placed.join(self._taken().drop("size"), "key", "left").fillna({"taken": 0})
         return joined.select("doc_id", "size", "source_size", "target", "taken", "source")
 

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by inner product, with multi-index hashing.
 
-Every vector gets a learned binary code. Vectors and queries are dealt into blocks of bounded size by
-a hash of their id, so that copies of one vector are spread like any others. A task indexes one block
-of codes, retrieves for one block of queries every code within a Hamming radius, and ranks those rows
-by their exact inner product. Neither side is broadcast or collected.
+Every vector gets a learned binary code. Vectors and queries are dealt into blocks of bounded size
+by a hash of their id, so that copies of one vector are spread like any others. A task indexes one
+block of codes, retrieves for one block of queries every code within a Hamming radius, and ranks
+those rows by their exact inner product. Neither side is broadcast or collected.
 
 The radius is measured, not guessed: a bounded sample of the queries is answered by brute force over
 all rows, and the radius is the smallest that holds the wanted share of their true neighbours.

@@ -1,12 +1,12 @@
 """A SentencePiece model file as arrays, with the rule that picks a path through a lattice.
 
-A lattice has an edge for every place where a piece occurs. Edges are relaxed from left to right, and
-each position keeps the last piece of the best path that ends there.
+A lattice has an edge for every place where a piece occurs. Edges are relaxed from left to right,
+and each position keeps the last piece of the best path that ends there.
 
 For a unigram model the best path has the highest sum of scores. A BPE model's scores are only an
 order of merges, and summing them would give other ids than the model was trained with. But its
-result is the one path on which every two neighbours, encoded on their own, stay those two pieces. So
-there an edge is relaxed if its piece stays apart from the piece before it.
+result is the one path on which every two neighbours, encoded on their own, stay those two pieces.
+So there an edge is relaxed if its piece stays apart from the piece before it.
 """
 
 from dataclasses import dataclass
@@ -105,7 +105,7 @@ class MergeOrder:
         return (entries & 1).astype(bool)
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay both pieces' merges in rank order, and see if one across the border comes first."""
+        """Replay both pieces' merges by rank, and see if one across the border comes first."""
         apart, live = np.ones(len(left), bool), np.arange(len(left))
         left_step, right_step = np.zeros_like(left), np.zeros_like(right)
         while len(live):

@@ -54,7 +54,8 @@ RULES = (
     Rule("wording", good="n_letters > 0.9 * word_chars and n_distinct_words > pow(n_words, 0.83)"),
     Rule(
         "sentences",
-        good=f"n_stops > 0.02 * n_words and {_MARKS} < 0.4 * n_words and n_echo_words < 0.1 * n_words",
+        good=f"n_stops > 0.02 * n_words and {_MARKS} < 0.4 * n_words "
+        "and n_echo_words < 0.1 * n_words",
     ),
 )
 
@@ -92,7 +93,7 @@ def _logit(probability):
 
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``doc_id``, the statistics of the whole text, and ``votes``: a struct with a field per rule."""
+    """``doc_id``, the statistics of the whole text, and ``votes``, with a field per rule."""
     outcomes = [1 + (rule.bad != "false") + (rule.good != "false") for rule in rules]
     if not rules or np.prod(outcomes, dtype=float) > _MOST_PATTERNS:
         raise ParameterError(f"rules must allow from 1 to {_MOST_PATTERNS} patterns of votes")
@@ -143,8 +144,8 @@ def rate_documents(
     document is kept if that reaches ``threshold``, ties included, and ``base_failure`` is false.
 
     Null and empty texts count 0 of everything, and so fail the base check. Every row is rated and
-    counts in the fit, even with a null or repeated id. Other columns are ignored, and an empty table
-    gives an empty result.
+    counts in the fit, even with a null or repeated id. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     voted = cast_votes(docs, rules)
     if model is None:

@@ -1,8 +1,8 @@
 """Ready-made runs of the corpus operators over a folder of tables.
 
 Each public function takes ``(spark, data_dir)``. The folder holds ``documents``, ``labels``,
-``embeddings`` and ``pages`` as ``<name>.parquet``. Tokenizer files are taken from ``tokenizer_dir``,
-or else from the folder that the environment variable ``TOKENIZER_DIR`` names.
+``embeddings`` and ``pages`` as ``<name>.parquet``. Tokenizer files are taken from
+``tokenizer_dir``, or else from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -60,7 +60,8 @@ def standard_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """The SentencePiece ids of any documents, their number, and whether they decode to the text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     encoded = sentence_pieces.encode(docs, model, verify=True)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def standard_mix(docs: DataFrame) -> Mix:

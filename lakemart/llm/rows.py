@@ -47,7 +47,8 @@ def bounded_sample(df: DataFrame, key: str, most: int, rows: int, seed: int) ->
     a bounded number of rows however many tasks there are.
     """
     draw = F.xxhash64(F.lit(seed), key)
-    return df.filter(F.pmod(draw, F.lit(max(rows, 1))) < 2 * most).orderBy(draw).limit(most)
+    thinned = df.filter(F.pmod(draw, F.lit(max(rows, 1))) < max(2 * most, 100))
+    return thinned.orderBy(draw).limit(most)
 
 
 def tasks_for(spark: SparkSession, amount: float, per_task: int) -> int:

@@ -4,7 +4,7 @@ Recompression gives each window of words an *anchor*, a high-level symbol that a
 share. Consecutive windows with the same anchor form a *stretch*, and the job shuffles one row per
 stretch rather than one per word:
 
-1. Stretches with the same words are counted together. If there are several, all their windows repeat.
+1. Stretches with the same words are counted. If there are several, all their windows repeat.
 2. A single stretch whose anchor no other stretch shares holds no repeated window.
 3. Where different stretches share an anchor, as at the ends of a copied passage, their windows are
    compared one by one.
@@ -84,7 +84,7 @@ def _unique_windows(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _judged_stretches(rows: DataFrame, window: int) -> DataFrame:
-    """Each different stretch once: whether it ``repeats``, and whether its anchor is ``in_doubt``."""
+    """Each different stretch once: whether it ``repeats``, and if its anchor is ``in_doubt``."""
     spark = rows.sparkSession
     stretches = map_batches(
         rows.select("key", "text"),
@@ -166,7 +166,8 @@ def _cut(batch: pa.RecordBatch, window: int) -> dict:
 
     continues = np.append(False, removed) & np.append(removed, False)
     continues[words.bounds] = False
-    first, last = np.flatnonzero(removed & ~continues[:-1]), np.flatnonzero(removed & ~continues[1:])
+    first = np.flatnonzero(removed & ~continues[:-1])
+    last = np.flatnonzero(removed & ~continues[1:])
     row = np.searchsorted(words.bounds, first, side="right") - 1
     cuts_before = np.searchsorted(first, words.bounds)
     cuts = pa.StructArray.from_arrays(

@@ -1,7 +1,7 @@
 """A corpus as binary files of token ids, in patched frame-of-reference blocks.
 
-A token folder holds ``blocks/*.pfor`` and a Parquet ``manifest`` that lists the files in order, with
-the number of ids before each. A file has these parts, all integers of 8 bytes, little-endian::
+A token folder holds ``blocks/*.pfor`` and a Parquet ``manifest`` that lists the files in order,
+with the number of ids before each. A file has these parts, all integers of 8 bytes, little-endian::
 
     blocks         see :mod:`lakemart.llm.frame_of_reference`
     block index    the offset of each block, and of the end of the last
@@ -9,9 +9,9 @@ the number of ids before each. A file has these parts, all integers of 8 bytes,
     footer         the number of blocks, the number of documents, and the 8 bytes "PFORTOK1"
 
 The index lets a reader fetch any range of ids without decoding the rest. Every attempt of a task
-writes under names of its own, and only the files of attempts that succeeded reach the manifest, so a
-lost executor leaves nothing that a reader would see. The folder may be on any file system that both
-Spark and Arrow reach.
+writes under names of its own, and only the files of attempts that succeeded reach the manifest, so
+a lost executor leaves nothing that a reader would see. The folder may be on any file system that
+both Spark and Arrow reach.
 """
 
 import struct
@@ -77,7 +77,8 @@ def write_tokens(
         encoded = _encoded(small, definition.value, end_id)
         for part, first in enumerate(encoded):
             name = f"{task:06}-{part:04}-{uuid.uuid4().hex}.pfor"
-            sizes = _write_file(f"{folder}/{name}", chain([first], encoded), percentile, file_tokens)
+            rest = chain([first], encoded)
+            sizes = _write_file(f"{folder}/{name}", rest, percentile, file_tokens)
             place = {"task": pa.array([task], pa.int32()), "part": pa.array([part], pa.int32())}
             yield pa.record_batch(place | {"file": [name]} | {k: [v] for k, v in sizes.items()})
 

@@ -110,8 +110,9 @@ class _Rulebook:
     def apply(self, located: DataFrame) -> DataFrame:
         """Add ``best``, the rule that decides for the row's ``host`` and ``path``, or null.
 
-        An address asks for its host's suffixes, and then for its path's prefixes of the lengths that
-        occur in that suffix's rules. So a host with many rules costs no more than one with few.
+        An address asks for its host's suffixes, and then for its path's prefixes of the lengths
+        that occur in that suffix's rules. So a host with many rules costs no more than one with
+        few.
         """
         suffixes = [F.substring_index("host", ".", -n) for n in range(1, self._most_labels + 1)]
         asked = located.select(

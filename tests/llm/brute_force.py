@@ -90,7 +90,8 @@ def sainte_lague(votes: Mapping[str, int], seats: int) -> list[str]:
     """The winner of each seat in turn."""
     winners, won = [], Counter()
     for _ in range(seats):
-        winners.append(max(sorted(votes), key=lambda name: Fraction(votes[name], 2 * won[name] + 1)))
+        quotients = {name: Fraction(votes[name], 2 * won[name] + 1) for name in sorted(votes)}
+        winners.append(max(quotients, key=quotients.get))
         won[winners[-1]] += 1
     return winners
 

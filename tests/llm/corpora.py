@@ -1,4 +1,4 @@
-"""Small corpora that several test modules use. All texts, sound or odd, are made up for the tests."""
+"""Small corpora that several test modules use. All texts, sound or odd, are made up."""
 
 import random
 from collections.abc import Iterable, Sequence
@@ -46,7 +46,8 @@ def documents(spark, texts: Sequence[str | None], ids=None, sources=None) -> Dat
     ids = range(len(texts)) if ids is None else ids
     sources = ["web"] * len(texts) if sources is None else sources
     rows = zip(ids, texts, sources, strict=True)
-    return table(spark, DOCUMENTS, [(n, t, None, s, None if t is None else len(t)) for n, t, s in rows])
+    described = [(n, t, None, s, None if t is None else len(t)) for n, t, s in rows]
+    return table(spark, DOCUMENTS, described)
 
 
 def with_clashes(df: DataFrame) -> DataFrame:

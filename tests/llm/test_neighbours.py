@@ -82,7 +82,8 @@ def test_a_radius_that_finds_too_few_is_widened(spark):
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     sound = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0])]
-    rows = with_clashes(table(spark, VECTORS, [*sound, (None, [9.0, 9.0]), *enumerate(unusable, 10)]))
+    odd = [(None, [9.0, 9.0]), *enumerate(unusable, 10)]
+    rows = with_clashes(table(spark, VECTORS, [*sound, *odd]))
     result = nearest_neighbours(rows, rows.filter("vec_id NOT IN (2, 3, 4)"))
     assert_rows(result.drop("hamming"), (1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0))
 

@@ -37,7 +37,8 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, scratch):
     assert sorted(row.doc_id for row in distinct) == [*clean, *quoting]
     remaining = clean | {n: text.replace(f"{passage}\n", "") for n, text in quoting.items()}
     assert {row.doc_id: row.text for row in cut} == remaining
-    assert Counter(row.doc_id for row in mixed if row.source) == {n: 3 for n in remaining if n % 3 < 2}
+    of_small_sources = Counter(row.doc_id for row in mixed if row.source)
+    assert of_small_sources == {number: 3 for number in remaining if number % 3 < 2}
     for row in mixed:
         assert remaining[row.doc_id].startswith(row.text) and row.n_chars == len(row.text)
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))

@@ -36,7 +36,8 @@ def test_gradients_equal_finite_differences():
         moved = MACHINE.parameters.copy()
         moved[ROW.features[entry], place] += 1e-6
         after = FactorisationMachine(MACHINE.bias, moved).probabilities(ROW)[0]
-        assert math.log(MACHINE.probabilities(ROW)[0] / after) / 1e-6 == pytest.approx(slope, abs=1e-4)
+        rise = math.log(MACHINE.probabilities(ROW)[0] / after)
+        assert rise / 1e-6 == pytest.approx(slope, abs=1e-4)
 
 
 def test_interactions_learn_what_no_linear_model_can():
@@ -66,7 +67,8 @@ def test_each_kind_of_feature_can_decide(spark, signal):
 def test_odd_rows_and_labels_give_defined_scores(spark):
     texts = [*ODD_TEXTS, prose(250_000, 1), junk(80, 1), junk(80, 1), prose(80, 2)]
     docs = with_clashes(documents(spark, texts, [*range(len(ODD_TEXTS)), 20, 21, 21, None]))
-    marks = [(0, 0), (1, None), (2, 7), (3, 0), (3, 1), (None, 1), (20, 1), (21, 0), (21, 0), (99, 1)]
+    unusable = [(1, None), (2, 7), (3, 0), (3, 1), (None, 1), (99, 1)]
+    marks = [(0, 0), (20, 1), (21, 0), (21, 0), *unusable]
     classifier = fit_classifier(docs, table(spark, LABELS, marks), ["n_chars"])
     scores = scores_of(classifier, docs)
     assert len(scores) == len(texts) and ((scores >= 0) & (scores <= 1)).all()

@@ -79,7 +79,8 @@ def test_odd_rows_are_rated_and_filtered_with_all_their_columns(spark):
         assert_base_statistics(row, texts[row.doc_id])
         assert row.kept == (texts[row.doc_id] in (good, long))
 
-    docs = with_clashes(documents(spark, [good, good, junk(50, 1), good, None], [1, 1, 1, None, None]))
+    texts, ids = [good, good, junk(50, 1), good, None], [1, 1, 1, None, None]
+    docs = with_clashes(documents(spark, texts, ids))
     assert rows_of(drop_low_quality(docs)) == rows_of(docs.filter(F.col("text") == good))
     assert_rows(drop_low_quality(docs.limit(0)))
 

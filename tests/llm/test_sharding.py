@@ -56,7 +56,8 @@ def test_the_type_of_a_key_does_not_matter_but_the_seed_does(spark):
 
 def test_odd_rows_get_gapless_slots_and_keep_their_columns(spark):
     texts = [*ODD_TEXTS, prose(200_000, 1), *["copy"] * 300]
-    docs = with_clashes(documents(spark, texts, [None, None, *range(len(ODD_TEXTS) - 1), *[5] * 300]))
+    ids = [None, None, *range(len(ODD_TEXTS) - 1), *[5] * 300]
+    docs = with_clashes(documents(spark, texts, ids))
     placed = assign_shards(docs.withColumn("slot", F.lit("replaced")), "doc_id", 3)
     assert placed.columns == [*docs.columns, "shard", "slot"]
     assert rows_of(placed.drop("shard", "slot")) == rows_of(docs)
@@ -85,7 +86,7 @@ def test_the_query_equals_drawing_the_lots_by_hand(spark, odd_dir):
     assert_rows(
         result.drop("slot"),
         *(
-            (key, len(content) + 16, zlib.crc32(content), "key", best_lot(key, 40), best_lot(key, 41))
-            for key, content in contents.items()
+            (key, len(data) + 16, zlib.crc32(data), "key", best_lot(key, 40), best_lot(key, 41))
+            for key, data in contents.items()
         ),
     )

@@ -8,7 +8,12 @@ import pytest
 from lakemart.errors import ParameterError
 from lakemart.llm import queries
 from lakemart.llm.components import connected_components
-from lakemart.llm.simhash import drop_near_duplicates, fingerprints, near_duplicate_groups, near_links
+from lakemart.llm.simhash import (
+    drop_near_duplicates,
+    fingerprints,
+    near_duplicate_groups,
+    near_links,
+)
 from lakemart.sources.datasets import read_dataset
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes

@@ -32,7 +32,8 @@ def assert_equals_brute_force(spark, texts: list, window: int) -> None:
     assert [brute_force.words_of(row.text) for row in found] == kept
     for row, gone, left in zip(found, removed, kept, strict=True):
         assert (row.n_words, row.n_removed) == (len(gone) + len(left), len(gone))
-        assert [n for first, size in row.removed for n in range(first, first + size)] == sorted(gone)
+        listed = [place for first, size in row.removed for place in range(first, first + size)]
+        assert listed == sorted(gone)
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
@@ -64,7 +65,7 @@ def test_patchwork_texts_equal_brute_force(spark, window, alphabet):
         periodic = (fresh(rng.randint(1, 4)) * size)[:size]
         return rng.choice([fresh(size), common[start : start + size], periodic])
 
-    texts = [" ".join(word for _ in range(rng.randint(0, 8)) for word in patch()) for _ in range(150)]
+    texts = [" ".join(w for _ in range(rng.randint(0, 8)) for w in patch()) for _ in range(150)]
     assert_equals_brute_force(spark, texts, window)
 
 
@@ -78,11 +79,13 @@ def test_a_passage_in_many_documents_goes_but_a_shorter_one_stays(spark, as_if_l
 def test_odd_and_very_long_texts_equal_brute_force(spark):
     long = prose(250_000, 1)
     halves = ["p q r", "s t u", "p q r s t u"]
-    assert_equals_brute_force(spark, [*ODD_TEXTS, *halves, long, long[700_000:700_900], "x " * 70_000], 6)
+    texts = [*ODD_TEXTS, *halves, long, long[700_000:700_900], "x " * 70_000]
+    assert_equals_brute_force(spark, texts, 6)
 
 
 def test_white_space_and_columns_stay_and_each_row_is_a_document(spark):
-    texts = [" keep\tthis\n1 2\n3  and\r\nthat ", "1 2 3", "end 1 2 3", "a b c", "a b c", None, "x y z"]
+    spaced = " keep\tthis\n1 2\n3  and\r\nthat "
+    texts = [spaced, "1 2 3", "end 1 2 3", "a b c", "a b c", None, "x y z"]
     docs = with_clashes(documents(spark, texts, [1, 1, None, 2, 2, None, 1]))
     cleaned = remove_repeats(docs, 3)
     assert cleaned.dtypes == docs.dtypes
@@ -105,5 +108,6 @@ def test_the_query_equals_brute_force(spark, odd_dir):
     expected = []
     for row, kept in zip(docs, brute_force.kept_words([row.text for row in docs], 35), strict=True):
         count = len(brute_force.words_of(row.text))
-        expected.append((row.doc_id, count, count - len(kept), sha256(" ".join(kept).encode()).hexdigest()))
+        digest = sha256(" ".join(kept).encode()).hexdigest()
+        expected.append((row.doc_id, count, count - len(kept), digest))
     assert_rows(queries.substring_dedup(spark, odd_dir), *expected)

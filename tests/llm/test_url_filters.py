@@ -79,7 +79,7 @@ def test_blocks_reach_aliases_unless_one_of_them_is_allowed(spark, at_any_size):
     redirects = table(spark, "url string, target string", zip(hops, hops[1:], strict=False))
     with executed_plans(spark) as plans:
         crawl = pages(spark, *(case[:2] for case in cases))
-        judged = judge_pages(crawl, rule_table(spark, rules), redirects).orderBy("page_id").collect()
+        judged = sorted(judge_pages(crawl, rule_table(spark, rules), redirects).collect())
     assert [(case[0], row.verdict) for case, row in zip(cases, judged, strict=True)] == [
         (url, verdict) for url, _, verdict in cases
     ]
