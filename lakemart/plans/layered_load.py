@@ -41,7 +41,7 @@ class TableSpec:
         quarantine_null_keys: Set incremental rows without a full key aside instead of inserting.
         gold: Turns silver into gold. Without it, the table has no gold.
         quarantine_conflicts: Where a key's latest rows differ, set them aside instead of choosing.
-        screening: Validation, cleaning and the quality gate, which every batch passes before silver.
+        screening: Validation, cleaning and the gate, which every batch passes before silver.
     """
 
     name: str
@@ -164,8 +164,9 @@ def run_layered_load(
     and gold are written separately, so after a later failure silver may be ahead; running the load
     again completes it.
 
-    A batch that has succeeded is skipped, unless it has landed anew since. It is then merged without
-    overwriting the rows of later batches. ``force`` loads it in any case, and over those rows too.
+    A batch that has succeeded is skipped, unless it has landed anew since. It is then merged
+    without overwriting the rows of later batches. ``force`` loads it in any case, and over those
+    rows too.
     """
     batch = Batch.of(spec.name, load_date, load_type)
     landed_at = lake.raw.landed_at(batch)

@@ -1,8 +1,8 @@
 """The daily refresh: extract, gate, upsert, and bring both marts up to date.
 
 Only the orders in the extract are cleaned again, and only the months are rewritten that hold such
-orders, or clients and products that have changed. The marts then equal a full rebuild. A run that was
-interrupted at any point is completed by running it again.
+orders, or clients and products that have changed. The marts then equal a full rebuild. A run that
+was interrupted at any point is completed by running it again.
 """
 
 from collections.abc import Collection
@@ -10,7 +10,6 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemart.operators.compare import compare_tables
 from lakemart.operators.dedup import dedup_keep_latest
@@ -120,7 +119,7 @@ def _attributes(dimension: DataFrame, key: str) -> list[str]:
 
 
 def _dimension_changes(lake: Lake, star: Star, scratch: Scratch) -> tuple[list[str], set[str]]:
-    """The keys of the dimensions that have changed, and the months with orders that this affects."""
+    """The keys of the dimensions that have changed, and the months whose orders this affects."""
     mart = lake.warehouse(ORDER_MART)
     if mart.edition().tag != _WITH_STORED_DIMENSIONS:
         return list(_DIMENSION_TABLES), set(mart.edition().sides)

@@ -76,7 +76,8 @@ def _product_keys(table: Table, lines: DataFrame) -> DataFrame:
     schema = products.withColumn("product_key", F.lit(0).cast("bigint")).schema
     known = table.read() if table.exists() else empty_frame(table.spark, schema)
     with Scratch(table.spark) as scratch:
-        new = OrderedGroups.of(products.join(known, _PRODUCT, "left_anti"), [], [_PRODUCT], None, scratch)
+        unknown = products.join(known, _PRODUCT, "left_anti")
+        new = OrderedGroups.of(unknown, [], [_PRODUCT], scratch=scratch)
         key = F.col("product_key") + (table.count() if table.exists() else 0)
         numbered = new.scan(product_key=position()).rows().withColumn("product_key", key)
         table.replace(known.unionByName(numbered))

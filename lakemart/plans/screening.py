@@ -52,7 +52,9 @@ class Screening:
     def _clean(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that stay, and those that go with their ``reason`` and number of ``copies``."""
         copies, reason = free_name(rows, "copies"), free_name(rows, "reason")
-        counted = distinct_rows(rows, copies) if self.distinct else rows.withColumn(copies, F.lit(1))
+        counted = rows.withColumn(copies, F.lit(1))
+        if self.distinct:
+            counted = distinct_rows(rows, copies)
         faults = (F.when(F.expr(condition), name) for name, condition in self.drop.items())
         fault = F.coalesce(*faults, F.lit(None).cast("string"))
         removed = counted.withColumns(

@@ -257,7 +257,7 @@ def _gold_figures(lake: Lake, name: str) -> list[Column]:
 
 
 def multi_table_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load increments of three tables in one run, each by its own key and rules, and count layers."""
+    """Load increments of three tables in one run, each by its own rules, and count the layers."""
     lake = new_lake(spark)
     changes = inputs.account_changes(spark, data_dir)
     feed = inputs.transaction_feed(spark, data_dir).drop("row_seq")

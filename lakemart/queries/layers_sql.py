@@ -209,7 +209,8 @@ VALIDATED_LAYERED_LOAD = f"""
         UNION ALL SELECT 2, 0, 0, true),
     silver AS (
         SELECT 1 AS attempt, * FROM typed WHERE (SELECT bool_and(passed) FROM findings)
-        UNION ALL SELECT 1, * FROM {_SECOND_SNAPSHOT} WHERE NOT (SELECT bool_and(passed) FROM findings)
+        UNION ALL
+        SELECT 1, * FROM {_SECOND_SNAPSHOT} WHERE NOT (SELECT bool_and(passed) FROM findings)
         UNION ALL SELECT DISTINCT 2, * FROM typed WHERE revenue IS NULL OR revenue >= 0)
     SELECT f.attempt, if(passed, 'SUCCESS', 'FAILED') AS status,
            (SELECT count(*) FROM account_staging) - (SELECT count(*) FROM typed) AS invalid_rows,

@@ -80,9 +80,14 @@ def mart_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its month's KPIs, after a refresh in which only the dimensions changed."""
     lake, star = new_lake(spark), inputs.star(spark, data_dir)
     mart_refresh.set_up_warehouse(lake, star, MART_PERIOD)
-    later = (read_dataset(spark, data_dir, name) for name in ("dim_clients_next", "dim_products_next"))
-    mart_refresh.refresh_marts(lake, Star(star.transactions.limit(0), *later), FEED_START, MART_PERIOD)
-    orders, kpis = (lake.warehouse(name).read() for name in (star_mart.ORDER_MART, star_mart.KPI_MART))
+    later = Star(
+        star.transactions.limit(0),
+        read_dataset(spark, data_dir, "dim_clients_next"),
+        read_dataset(spark, data_dir, "dim_products_next"),
+    )
+    mart_refresh.refresh_marts(lake, later, FEED_START, MART_PERIOD)
+    orders = lake.warehouse(star_mart.ORDER_MART).read()
+    kpis = lake.warehouse(star_mart.KPI_MART).read()
     return with_month_kpis(orders, kpis).select(
         "order_id",
         *star.clients.columns,

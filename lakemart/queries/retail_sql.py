@@ -44,7 +44,8 @@ RETAIL_SHIPPING_TIMES = f"""
 
 RETAIL_STAR_SCHEMA = f"""
     SELECT row_seq, order_id, dense_rank() OVER (ORDER BY product_id NULLS FIRST) AS product_key,
-           product_id, arg_max(product_name, row_seq) OVER (PARTITION BY product_id) AS product_name,
+           product_id,
+           arg_max(product_name, row_seq) OVER (PARTITION BY product_id) AS product_name,
            coalesce(strftime(order_date, '%Y%m%d')::INT, 0) AS order_date_key,
            order_date::DATE AS order_date,
            coalesce(strftime(ship_date, '%Y%m%d')::INT, 0) AS ship_date_key,

@@ -65,10 +65,11 @@ def one_landed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changes_in_intraday_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes as landed in six windows a day, each with the bounds of the part that holds it."""
+    """The changes as landed in six windows a day, with the bounds of the part that holds each."""
     raw, changes = new_lake(spark).raw, inputs.account_changes(spark, data_dir)
     start, end = inputs.CHANGE_DAYS.start, inputs.CHANGE_DAYS.end + timedelta(days=1)
-    return raw.read_windows(extract_windows(changes, "accounts", raw, start, end, timedelta(hours=4)))
+    batches = extract_windows(changes, "accounts", raw, start, end, timedelta(hours=4))
+    return raw.read_windows(batches)
 
 
 def stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:

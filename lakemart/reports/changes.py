@@ -9,7 +9,12 @@ from lakemart.functions.dates import day_of
 from lakemart.functions.measures import TOTAL, percent_of, zero_if_null
 from lakemart.operators.compare import compare_tables
 from lakemart.operators.dedup import dedup_keep_latest
-from lakemart.operators.filters import filter_not_null, filter_since, filter_window, tumbling_windows
+from lakemart.operators.filters import (
+    filter_not_null,
+    filter_since,
+    filter_window,
+    tumbling_windows,
+)
 from lakemart.operators.joins import lookup_join
 from lakemart.operators.ordered import OrderedGroups, following, position, previous
 from lakemart.parameters import DateRange, Windows

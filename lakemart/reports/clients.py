@@ -70,8 +70,8 @@ def revenue_bridge(orders: DataFrame, last_month: date) -> DataFrame:
 
     A client is ``new``, ``returned`` after a pause, ``grown``, ``shrunk`` or ``steady``, or has
     ``lapsed`` by not ordering. A month's changes add up to its revenue minus the previous month's.
-    The bridge ends with ``last_month``, the last one that is fully loaded: after it, a client without
-    orders has not lapsed.
+    The bridge ends with ``last_month``, the last one that is fully loaded: after it, a client
+    without orders has not lapsed.
     """
     series = Window.partitionBy("client_id").orderBy("month_start")
     month, revenue = F.col("month_start"), F.col("total_revenue")

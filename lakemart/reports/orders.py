@@ -104,7 +104,8 @@ def arrival_order(transactions: DataFrame) -> list[str]:
     That is ``row_seq``. A table without it goes by ``load_date`` and then by all its plain values,
     so that every run chooses the same version of an order.
     """
-    plain = [one.name.lower() for one in transactions.schema if isinstance(one.dataType, T.AtomicType)]
+    fields = transactions.schema
+    plain = [field.name.lower() for field in fields if isinstance(field.dataType, T.AtomicType)]
     if "row_seq" in plain:
         return ["row_seq"]
     return sorted(set(plain) - {IS_CHANGE}, key=lambda name: (name != "load_date", name))

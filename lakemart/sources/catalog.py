@@ -52,7 +52,8 @@ def _own_entry(spark: SparkSession, qualified: str) -> str | None:
     if not spark.catalog.tableExists(qualified):
         return None
     entry = spark.catalog.getTable(qualified)
-    if entry.tableType != _EXTERNAL and (entry.tableType, entry.description) != (_VIEW, _VIEW_COMMENT):
+    is_own_view = entry.tableType == _VIEW and entry.description == _VIEW_COMMENT
+    if entry.tableType != _EXTERNAL and not is_own_view:
         raise ParameterError(f"{qualified} exists and is not an external table")
     return entry.tableType
 

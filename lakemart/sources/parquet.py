@@ -35,8 +35,9 @@ def write_folders(
 ) -> tuple[int, set[str]]:
     """Write into nested folders named after ``levels``; return the rows and their labels.
 
-    With ``keep_others``, only the innermost folders that get rows are replaced. Spark then stages the
-    new files and moves them in when all tasks have succeeded, so a job that fails changes nothing.
+    With ``keep_others``, only the innermost folders that get rows are replaced. Spark then stages
+    the new files and moves them in when all tasks have succeeded, so a job that fails changes
+    nothing.
     """
     seen = Observation()
     counted = df.observe(seen, F.count("*").alias("rows"), F.collect_set(label).alias("labels"))

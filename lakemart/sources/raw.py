@@ -41,7 +41,7 @@ _WINDOW = f"{_TIME}-{_TIME}"
 
 @dataclass(frozen=True)
 class Landing:
-    """A dated folder's parts, their schema if they agree, and the microsecond of its last change."""
+    """A folder's parts, their schema if they agree, and the microsecond of its last change."""
 
     parts: list[str]
     schema: dict | None
@@ -183,7 +183,8 @@ class RawZone:
         """Add rows to the batches of their days. Repeating a numbered delivery doubles nothing."""
         day = day_of(time_column)
         labels = {_DAY: day, _PART: F.lit(f"delivery{delivery}")}
-        return self._land(df.filter(day.isNotNull()).withColumns(labels), table_name, INCREMENTAL, {})
+        placed = df.filter(day.isNotNull()).withColumns(labels)
+        return self._land(placed, table_name, INCREMENTAL, {})
 
     def landed(self, table_name: str) -> dict[Batch, int]:
         """A table's landed batches in order, each with the microsecond of its last change."""

@@ -26,7 +26,7 @@ _STORED_SCHEMA = f"{SCHEMA}, landed_at bigint"
 
 @dataclass(frozen=True)
 class Success:
-    """When a batch last succeeded, and when the landing that it loaded was made; in microseconds."""
+    """The microseconds of a batch's last success, and of the landing that this loaded."""
 
     at: int
     landed_at: int
@@ -49,7 +49,7 @@ class RunLog:
         status: str,
         landed: Mapping[Batch, int | None] | None = None,
     ) -> None:
-        """Record that an attempt at these batches, as they had ``landed``, ended with ``status``."""
+        """Record how an attempt ended that began with these batches as they had ``landed``."""
         for table_name in {batch.table_name for batch in batches}:
             entries = [
                 {**asdict(batch), "status": status, "landed_at": landed and landed.get(batch)}
@@ -85,7 +85,9 @@ class RunLog:
         last = successes.groupBy("load_date", "load_type").agg(
             F.max(at), F.max(F.coalesce("landed_at", at))
         )
-        return {Batch(table_name, day, kind): Success(*times) for day, kind, *times in last.collect()}
+        return {
+            Batch(table_name, day, kind): Success(*times) for day, kind, *times in last.collect()
+        }
 
     def _folder(self, table_name: str | None) -> str:
         return self.path if table_name is None else f"{self.path}/{identifier(table_name)}"

@@ -1,9 +1,9 @@
 """A Parquet table that changes in one step, whatever its size.
 
 Overwriting a Parquet folder empties it first, so a failed job would lose the table, and a merge
-could not read what it replaces. So whatever a write replaces has two places that take turns: a whole
-table has the folders ``blue`` and ``green``, and each partition has two sides. New rows go to the
-idle places, and a small marker then makes them all live at once. A reader that is open during a
+could not read what it replaces. So whatever a write replaces has two places that take turns: a
+whole table has the folders ``blue`` and ``green``, and each partition has two sides. New rows go to
+the idle places, and a small marker then makes them all live at once. A reader that is open during a
 write keeps the state that it began with. A table has one writer at a time.
 """
 

@@ -101,7 +101,8 @@ def stream_overdue_loads(
         write(attempts, together(attempts, tried, days), days)
         open_landings = together(overdue, batch.filter(is_landing).select(*_LANDING_COLUMNS), days)
         with Scratch(lake.spark) as scratch:
-            write(overdue, overdue_loads(open_landings, attempts.read(days), deadline, scratch), days)
+            still_open = overdue_loads(open_landings, attempts.read(days), deadline, scratch)
+            write(overdue, still_open, days)
 
     both = landings.unionByName(filter_not_null(run_log, ["load_date"]), allowMissingColumns=True)
     return start_job(lake, OVERDUE_LOADS, both, update, every)

@@ -61,7 +61,7 @@ class AppendLog:
 
 @dataclass(frozen=True)
 class Revision:
-    """The keys to which a micro-batch gives a new row: their rows ``before``, if any, and ``after``.
+    """The keys that a micro-batch changes: their rows ``before``, if any, and ``after``.
 
     Both are read from one stored table, so using them never goes back to the state.
     """

@@ -148,7 +148,7 @@ def _kind(data_type: pa.DataType) -> str:
 
 
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    """Same columns, kinds of types and rows. Zoned timestamps hold a clock and must only be filled."""
+    """Same columns, kinds of types and rows. A zoned timestamp is a clock and must be filled."""
     actual, expected = df.toArrow(), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names, (df.columns, expected.column_names)
     kinds = [[(one.name, _kind(one.type)) for one in table.schema] for table in (actual, expected)]

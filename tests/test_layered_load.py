@@ -140,14 +140,15 @@ def test_a_batch_that_fails_the_gate_changes_neither_layer_until_it_is_cleaned(s
     assert recovery.catch_up(lake, replace(STRICT, screening=cleaning)) == [batch]
     assert statuses(lake) == ["SUCCESS", "FAILED", "SUCCESS"]
     assert_rows(revenues(lake.gold("people")), (1, 7), (2, 1), *UNCHANGED)
-    assert_rows(lake.quarantine(BAD_VALUE).read(batch).select("id", "failed_columns"), (5, ("revenue",)))
+    invalid = lake.quarantine(BAD_VALUE).read(batch).select("id", "failed_columns")
+    assert_rows(invalid, (5, ("revenue",)))
     removed = lake.quarantine(CLEANED).read(batch).select("id", "reason", "copies")
     assert_rows(removed, (1, "duplicate", 2), (6, "negative", 2))
 
 
 def test_latest_rows_that_differ_are_set_aside(spark, lake, at_any_size):
     spec = TableSpec("sales", ("order_id", "client_id"), ("load_date",), quarantine_conflicts=True)
-    earlier = [sale(0, order, revenue=revenue, loaded="2024-05-01") for order in (1, 2) for revenue in (1, 2)]
+    earlier = [sale(0, 1 + n % 2, revenue=n, loaded="2024-05-01") for n in range(4)]
     latest = [sale(0, 1), sale(0, 1), sale(0, 2), sale(0, 2, revenue=None), *[sale(0, None)] * 2]
     batch = Batch.of("sales", "2024-07-01")
     lake.raw.land(transactions(spark, *earlier, *latest).drop("row_seq"), batch)

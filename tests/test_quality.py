@@ -36,7 +36,11 @@ def test_checks_without_their_column_are_null(spark):
 
 def test_amounts_and_dates_that_are_still_text_are_converted(spark):
     # The malformed values are made up for the test.
-    rows = [(" -1.5", "2024-5-1", "soon"), ("$-3", "2024-10-01", None), ("", "31.12.2099", "2024-01-02")]
+    rows = [
+        (" -1.5", "2024-5-1", "soon"),
+        ("$-3", "2024-10-01", None),
+        ("", "31.12.2099", "2024-01-02"),
+    ]
     staged = frame(spark, "revenue string, transaction_date string, load_date string", *rows)
     assert findings(staged) == (3, 0, 1, 2, False)
     bounds = quality_report(staged, "t", TODAY).select("min_date", "max_date", "latest_load")
@@ -48,7 +52,8 @@ def test_the_gate_reports_on_every_standard_table(spark, lake, odd_dir):
         return read_dataset(spark, odd_dir, name)
 
     reports = quality_gate.check_tables(lake, SCHEMAS, read, TODAY)
-    assert_rows(reports.select("table_name", "total_rows"), *((n, read(n).count()) for n in SCHEMAS))
+    sizes = [(name, read(name).count()) for name in SCHEMAS]
+    assert_rows(reports.select("table_name", "total_rows"), *sizes)
 
 
 def test_nan_and_empty_text_are_not_null(spark):

@@ -131,9 +131,8 @@ def test_loads_of_one_instant_do_not_flag_each_other(spark, at_any_size):
 
 
 def test_nobody_lapses_in_a_month_that_is_not_loaded(spark):
-    orders = transactions(
-        spark, sale(1, 1), sale(2, 2, client=2), sale(3, 3, day="2024-02-09"), sale(4, 4, 3, "2024-03-01")
-    )
+    later = [sale(3, 3, day="2024-02-09"), sale(4, 4, client=3, day="2024-03-01")]
+    orders = transactions(spark, sale(1, 1), sale(2, 2, client=2), *later)
     assert_rows(
         clients.revenue_bridge(orders, last_month=date(2024, 2, 1)),
         ("2024-01-01", "new", 2, "200.00"),

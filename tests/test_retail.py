@@ -103,22 +103,26 @@ def test_two_broken_records_do_not_swallow_the_sound_ones_between_them(scratch,
 
 def test_the_star_has_a_gapless_calendar_and_keys_that_last(spark, lake):
     def star_of(*lines):
-        rows = [(n, f"order {n}", *line[:2], None, *line[2:], 1, 1, 0) for n, line in enumerate(lines)]
+        rows = [(n, n, *line[:2], None, *line[2:], 1, 1, 0) for n, line in enumerate(lines)]
         cleaned = clean_lines(frame(spark, SCHEMAS["retail_orders"], *rows), ["row_seq"])
         return build_retail_star(lake, cleaned, ["row_seq"])
 
-    named = [("p", "old", "3/1/2024", None), ("p", "new", None, "2/28/2024"), ("p", None, None, None)]
-    star = star_of(*named, (None, None, None, None))
+    named = [("p", "old", "3/1/2024", None), ("p", "new", None, "2/28/2024")]
+    star = star_of(*named, ("p", None, None, None), (None, None, None, None))
     assert_rows(spark.table("gold.retail_products_gold"), (1, None, None), (2, "p", "new"))
     assert_rows(
         star.calendar.select("date_key", "quarter", "month_name"),
-        *[(0, None, None), (20240228, 1, "February"), (20240229, 1, "February"), (20240301, 1, "March")],
+        (0, None, None),
+        (20240228, 1, "February"),
+        (20240229, 1, "February"),
+        (20240301, 1, "March"),
     )
     assert not {"product_id", "product_name", "order_date", "ship_date"} & set(star.sales.columns)
     assert star.joined().count() == star.sales.dropna(subset="product_key").count() == 4
 
     assert_rows(star_of().joined())
-    assert_rows(star_of(("a", "first", None, None), named[0]).products, (3, "a", "first"), (2, "p", "old"))
+    later = star_of(("a", "first", None, None), named[0])
+    assert_rows(later.products, (3, "a", "first"), (2, "p", "old"))
 
 
 def test_names_and_types_are_inferred_without_a_schema(scratch, exports):

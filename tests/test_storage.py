@@ -155,7 +155,8 @@ def test_a_backfill_keeps_the_load_date_of_its_source(spark, lake):
     (batch,) = backfill_windows(rows, "t", lake.raw, DateRange.of("2024-01-01", "2024-01-01"))
     assert_rows(lake.raw.read(batch).select("load_date"), ("2020-05-05",))
     batch, empty = backfill_windows(rows, "t", lake.raw, DateRange.of("2024-01-01", "2024-01-02"))
-    assert_rows(lake.raw.read(batch).union(lake.raw.read(empty)).select("load_date"), ("2020-05-05",))
+    both = lake.raw.read(batch).union(lake.raw.read(empty))
+    assert_rows(both.select("load_date"), ("2020-05-05",))
 
 
 def test_the_log_records_every_attempt_and_passes_errors_on(lake):
