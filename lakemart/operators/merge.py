@@ -150,6 +150,8 @@ def upsert_table(
     """
     require_columns(source, keys)
     if not table.exists():
+        if earlier is not None and not unique_keys:
+            earlier.inserted_repeats.replace(_key_counts(source, keys).filter(_REPEATED))
         replace_keyed(table, source, keys[0])
         return
     source = align_to(source, table.edition().schema)

@@ -81,6 +81,14 @@ def test_a_restart_ends_like_an_undisturbed_run(lake, at_any_size):
     assert_rows(revenues(lake.gold("people")), (2, 1), *UNCHANGED, *loaded)
 
 
+def test_a_first_load_with_a_repeated_key_can_be_restarted(lake):
+    land(lake, change(1, 9, "2024-01-02"), change(2, 9, "2024-01-02"))
+    with pytest.raises(Exception, match="made to fail"):
+        run_layered_load(lake, replace(STRICT, gold=failing), "2024-01-02")
+    run_layered_load(lake, STRICT, "2024-01-02")
+    assert_rows(revenues(lake.gold("people")), (9, 10), (9, 10))
+
+
 def test_a_batch_that_landed_anew_can_be_forced(lake):
     land(lake, change(1, 1, "2024-01-02"), change(2, None, "2024-01-02"))
     run_layered_load(lake, STRICT, "2024-01-02")
