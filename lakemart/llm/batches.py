@@ -1,5 +1,6 @@
 """Running array code over a table's texts, a bounded number of bytes at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
@@ -20,6 +21,8 @@ ROW = "_row"
 # What a row costs besides its text, so that a batch of empty texts is bounded too.
 _ROW_BYTES = 256
 
+_ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
@@ -47,6 +50,15 @@ def as_bytes(texts: pa.Array) -> pa.LargeBinaryArray:
     return texts.cast(pa.large_binary()).fill_null(b"")
 
 
+def as_text(texts: pa.Array) -> pa.LargeStringArray:
+    """Valid UTF-8, with U+FFFD for each byte that belongs to no character; empty for a null."""
+    try:
+        return as_bytes(texts).cast(pa.large_string())
+    except pa.ArrowInvalid:
+        escaped = (text.decode(errors="surrogateescape") for text in as_bytes(texts).tolist())
+        return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.large_string())
+
+
 def enclosed(texts: pa.LargeBinaryArray, before: bytes, after: bytes) -> pa.LargeBinaryArray:
     """Each text between two constants."""
     before, after, nothing = (pa.scalar(x, pa.large_binary()) for x in (before, after, b""))

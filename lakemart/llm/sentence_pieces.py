@@ -6,7 +6,6 @@ the best path is read backwards. No piece reaches from one word into the next, s
 in the batch is indexed only once. Nothing is shuffled.
 """
 
-import re
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from lakemart.llm.batches import (
     MEGABYTE,
     as_bytes,
+    as_text,
     enclosed,
     flat_bytes,
     map_batches,
@@ -30,7 +30,6 @@ from lakemart.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from lakemart.llm.suffix_array import occurrences
 
 _BATCH_BYTES = 3 * MEGABYTE
-_ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
@@ -78,19 +77,10 @@ def encode_texts(texts: pa.Array, model: PieceModel) -> pa.LargeListArray:
         is_space = data == ord(" ")
         return is_space & np.diff(is_space, prepend=True) & model.splits_at_words
 
-    normalized = _normalized(_as_text(as_bytes(texts)), model)
+    normalized = _normalized(as_text(texts), model)
     return encode_in_chunks(normalized, starts_word, lambda words: _encode_words(words, model))
 
 
-def _as_text(texts: pa.LargeBinaryArray) -> pa.LargeStringArray:
-    """Read UTF-8, with U+FFFD for each byte that belongs to no character."""
-    try:
-        return texts.cast(pa.large_string())
-    except pa.ArrowInvalid:
-        escaped = (text.decode(errors="surrogateescape") for text in texts.tolist())
-        return pa.array([_ESCAPED_BYTE.sub("\ufffd", text) for text in escaped], pa.large_string())
-
-
 def _normalized(texts: pa.LargeStringArray, model: PieceModel) -> pa.LargeBinaryArray:
     """The texts as the model's pieces spell them, with plain spaces."""
     if model.normalizer is not None:
@@ -127,7 +117,7 @@ def _encode_words(words: pa.LargeBinaryArray, model: PieceModel) -> pa.LargeList
 
 
 def _edges(symbols: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
-    """The piece and the start of every edge, with the unknown id for characters that are no piece."""
+    """The piece and the start of every edge. A character that is no piece has the unknown id."""
     pieces, starts = occurrences(symbols, model.patterns, model.lengths)
     lacks_piece = symbols != 0
     lacks_piece[starts[model.lengths[pieces] == 1]] = False
@@ -182,4 +172,4 @@ def decode_ids(lists: pa.Array, model: PieceModel) -> pa.LargeStringArray:
         first_id = ids[np.searchsorted(id_offsets, begins[filled], side="right") - 1]
         begins[filled] += model.patterns[first_id, 0] == ord(" ") + 1
     texts = [data[begin:end].tobytes() for begin, end in zip(begins, ends, strict=True)]
-    return _as_text(pa.array(texts, pa.large_binary()))
+    return as_text(pa.array(texts, pa.large_binary()))
