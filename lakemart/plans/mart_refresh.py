@@ -44,7 +44,7 @@ from lakemart.sources.storage import Marker
 # The warehouse's copy of each dimension, by its key.
 _DIMENSION_TABLES = {"client_id": CLIENT_TABLE, "product_id": PRODUCT_TABLE}
 
-# The tag of an order mart that was built with those copies. Any other job's mart has none.
+# The tag of an order mart that agrees with those copies. Any other job's mart has none.
 _WITH_STORED_DIMENSIONS = "stored dimensions"
 
 
@@ -102,6 +102,7 @@ def refresh_marts(lake: Lake, feed: Star, start: date | str, period: DateRange)
         mart.replace_partitions(others.unionByName(rebuilt), months)
         _refresh_kpis(lake, months)
         _store_dimensions(lake, star, changed)
+        mart.set_tag(_WITH_STORED_DIMENSIONS)
         unfinished.publish({"months": []})
     return months
 

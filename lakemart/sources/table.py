@@ -109,6 +109,10 @@ class Table:
         partitioning = self.edition().partitioning
         return partitioning.partitions_of(df) if partitioning else None
 
+    def set_tag(self, tag: str) -> None:
+        """Change the tag, and nothing else."""
+        self._publish(replace(self.edition(), tag=tag))
+
     def replace_partitions(self, df: DataFrame, partitions: Collection[str] | None) -> None:
         """Make ``df`` the content of ``partitions``, and keep all others and the tag.
 

@@ -119,8 +119,10 @@ def test_a_refresh_takes_over_marts_that_the_mart_job_built(spark, lake):
     star = small_star(spark)
     set_up_warehouse(lake, star, PERIOD)
     run_star_mart(lake, replace(star, clients=star.clients.limit(0)), PERIOD.start, PERIOD.end)
-    refresh_marts(lake, replace(star, transactions=transactions(spark)), "2024-06-01", PERIOD)
+    idle = replace(star, transactions=transactions(spark))
+    refresh_marts(lake, idle, "2024-06-01", PERIOD)
     assert_equal_to_a_rebuild(lake, star)
+    assert refresh_marts(lake, idle, "2024-06-01", PERIOD) == set()
 
 
 class TestRefresh:
