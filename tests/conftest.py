@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "lakemart-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
