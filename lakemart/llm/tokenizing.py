@@ -1,60 +1,70 @@
 """Token ids from a ``tokenizers`` file, without tokenizing the same word again and again."""
 
 import json
-from itertools import batched, chain
+import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from lakemart.llm.batches import as_bytes, offsets_of
+from lakemart.llm.batches import as_bytes, as_text, cut_bytes, flat_bytes, offsets_of
 from lakemart.llm.chunks import encode_in_chunks
 from lakemart.llm.words import is_white
 
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 _WIDE_SPACE_STARTS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# The marks that are cut off the end of a word, so that it is not remembered once with each.
+_MARKS = ".,"
+_CUT_AT = string.whitespace + _MARKS
+
 # A task starts afresh when the words that it remembers, with their ids, take this much memory.
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 40 << 20
 
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 100
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     A byte-level tokenizer starts a new token at the last white space before a word, whatever came
-    before. Its texts are cut there, and only words that this encoder has not met go to the
-    tokenizer. Any other tokenizer gets the texts whole.
+    before, and at a mark after a letter. Its texts are cut there, and only words that this encoder
+    has not met go to the tokenizer. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts_at_words = _is_plain_byte_level(json.loads(definition)) and not any(
-            token.lstrip or token.rstrip or token.content.split() != [token.content]
-            for token in added
-        )
+        described = json.loads(definition)
+        self._token_bytes = _token_bytes(described) if _cuts_at_words(described) else None
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[_WIDE_SPACE_STARTS] = False
-        self._starts_word[[token.content.encode()[0] for token in added]] = False
+        for token in described["added_tokens"]:
+            self._starts_word[token["content"].encode()[0]] = False
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text; none for a null."""
-        if self._cuts_at_words:
-            return encode_in_chunks(as_bytes(texts), self._may_cut_before, self._recall)
-        whole = (text.decode(errors="replace") for text in as_bytes(texts).tolist())
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
-        return pa.array(ids, pa.large_list(pa.int32()))
+        texts = as_text(texts)
+        if self._token_bytes is None:
+            return pa.array(map(self._ids_of, texts.tolist()), pa.large_list(pa.int32()))
+        return encode_in_chunks(as_bytes(texts), self._may_cut_before, self._recall)
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _may_cut_before(self, data: np.ndarray) -> np.ndarray:
         may_cut = is_white(data)
         gaps = np.flatnonzero(may_cut)
         may_cut[gaps] = self._starts_word[data.take(gaps + 1, mode="clip")]
+        for mark in _MARKS.encode():
+            places = np.flatnonzero(data == mark)
+            may_cut[places] = self._is_letter[data[places - 1]]
         return may_cut
 
     def _forget(self) -> None:
@@ -74,21 +84,35 @@ class TextEncoder:
         return self._ids.take(places)
 
     def _tokenize(self, words: pa.LargeBinaryArray) -> pa.LargeListArray:
-        ids, counts = [], []
-        for some in batched((w.decode(errors="replace") for w in words.tolist()), _WORDS_PER_CALL):
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(found.ids)
-            counts.append(np.bincount(found.word_ids, minlength=len(some)).tolist())
-        offsets = offsets_of(np.fromiter(chain.from_iterable(counts), np.int64))
-        return pa.LargeListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.int32))
-
-
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+        """Tokenize many words as one text, and tell their ids apart by the bytes of the tokens."""
+        data, offsets = flat_bytes(words)
+        starts = offsets[:-1]
+        may_follow = is_white(data[starts]) & self._starts_word[data.take(starts + 1, mode="clip")]
+        may_follow &= (np.diff(offsets) > 1) & (np.arange(len(words)) % _WORDS_PER_CALL > 0)
+        texts = as_text(cut_bytes(data, np.append(starts[~may_follow], len(data)))).tolist()
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, texts)), np.int32)
+        ids_before = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(ids_before, ids)
+
+
+def _cuts_at_words(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE, with no added token that a cut could change."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
-        splitter.get("type") == "ByteLevel"
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not (splitter["add_prefix_space"] or definition["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+        and not any(
+            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(_CUT_AT)
+            for token in definition["added_tokens"]
+        )
     )
+
+
+def _token_bytes(definition: dict) -> np.ndarray:
+    """The bytes of text that each id stands for. The vocabulary spells a byte as one character."""
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
