@@ -29,7 +29,8 @@ from lakemart.llm.chunks import encode_in_chunks
 from lakemart.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from lakemart.llm.suffix_array import occurrences
 
-_BATCH_BYTES = 3 * MEGABYTE
+# The lattice of a batch takes some seventy times the memory of its text.
+_BATCH_BYTES = 3 * MEGABYTE // 2
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
