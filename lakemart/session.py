@@ -14,10 +14,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
-        # A load or micro-batch runs dozens of queries. These two let the next one reuse their
-        # compiled code, which would otherwise be evicted, or be kept apart for each stream.
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.artifact.isolation.enabled": "false",
         # Recording the Python call site of every column expression slows plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
