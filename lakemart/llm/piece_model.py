@@ -7,6 +7,9 @@ For a unigram model the best path has the highest sum of scores. A BPE model's s
 order of merges, and summing them would give other ids than the model was trained with. But its
 result is the one path on which every two neighbours, encoded on their own, stay those two pieces.
 So there an edge is relaxed if its piece stays apart from the piece before it.
+
+User-defined pieces, such as the markers of a chat template, are meant to stay whole. A BPE model
+reserves their occurrences before any merge, and a unigram model scores them above all other pieces.
 """
 
 from dataclasses import dataclass
@@ -129,13 +132,15 @@ class PieceModel:
 
     ``patterns`` holds each piece's code points plus one, and ``lengths`` their number; pieces that
     text never gives, such as ``<s>``, have length 0. ``surfaces`` holds what each id decodes to.
-    ``normalizer`` is the model file, if it has rules that rewrite text before it is cut.
+    ``is_reserved`` marks the pieces that are taken wherever they occur. ``normalizer`` is the model
+    file, if it has rules that rewrite text before it is cut.
     """
 
     patterns: np.ndarray
     lengths: np.ndarray
     surfaces: pa.LargeBinaryArray
     path_rule: HighestScore | MergeOrder
+    is_reserved: np.ndarray
     unknown_id: int
     byte_ids: np.ndarray | None
     leading_space: bool
@@ -150,8 +155,10 @@ class PieceModel:
         training, rewriting = model.trainer_spec, model.normalizer_spec
         ids, byte_ids, surfaces = {}, np.zeros(256, np.int32), []
         for number, entry in enumerate(model.pieces):
-            if entry.type == kinds.NORMAL:
-                ids[entry.piece.replace(SPACE_MARK, " ")] = number
+            if entry.type in (kinds.NORMAL, kinds.USER_DEFINED):
+                # Text has its spaces marked before it is cut, so it never gives a plain one.
+                if " " not in entry.piece:
+                    ids[entry.piece.replace(SPACE_MARK, " ")] = number
                 surfaces.append(entry.piece.replace(SPACE_MARK, " ").encode())
             elif entry.type == kinds.BYTE:
                 byte_ids[int(entry.piece[1:-1], 16)] = number
@@ -159,8 +166,10 @@ class PieceModel:
             elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
                 surfaces.append(training.unk_surface.encode() * (entry.type == kinds.UNKNOWN))
             else:
-                raise ParameterError(f"{path} has user-defined or unused pieces")
-        if training.treat_whitespace_as_suffix or not set("".join(ids)) <= ids.keys():
+                raise ParameterError(f"{path} has unused pieces")
+        is_own = np.array([entry.type == kinds.USER_DEFINED for entry in model.pieces])
+        learned = {piece: n for piece, n in ids.items() if len(piece) == 1 or not is_own[n]}
+        if training.treat_whitespace_as_suffix or not set("".join(learned)) <= learned.keys():
             raise ParameterError(f"{path} marks the ends of words, or lacks single characters")
 
         lengths = np.zeros(len(surfaces), np.int32)
@@ -170,11 +179,13 @@ class PieceModel:
             patterns[number, : len(piece)] = [ord(character) + 1 for character in piece]
         scores = np.array([entry.score for entry in model.pieces])
         if training.model_type == training.BPE:
-            path_rule = MergeOrder(ids, scores)
+            path_rule = MergeOrder(learned, scores)
             lengths[path_rule.unreachable] = 0
         elif training.model_type == training.UNIGRAM:
-            # The format's penalty for a character that is no piece.
-            scores[training.unk_id] = scores[lengths > 0].min() - 10
+            # The format's penalty for a character that is no piece, and its bonus for own pieces.
+            scores[training.unk_id] = scores[(lengths > 0) & ~is_own].min() - 10
+            spelled = np.array([len(entry.piece.encode()) for entry in model.pieces])
+            scores[is_own] = 0.1 * (spelled[is_own] - 1)
             path_rule = HighestScore(scores)
         else:
             raise ParameterError(f"{path} is neither a BPE nor a unigram model")
@@ -184,6 +195,7 @@ class PieceModel:
             lengths,
             pa.array(surfaces, pa.large_binary()),
             path_rule,
+            is_reserved=is_own & (training.model_type == training.BPE),
             unknown_id=training.unk_id,
             byte_ids=byte_ids if training.byte_fallback else None,
             leading_space=rewriting.add_dummy_prefix,

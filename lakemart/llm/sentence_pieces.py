@@ -123,7 +123,23 @@ def _edges(symbols: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarr
     lacks_piece = symbols != 0
     lacks_piece[starts[model.lengths[pieces] == 1]] = False
     unknown = np.flatnonzero(lacks_piece).astype(np.int32)
-    return np.append(pieces, np.full_like(unknown, model.unknown_id)), np.append(starts, unknown)
+    edges = np.append(pieces, np.full_like(unknown, model.unknown_id)), np.append(starts, unknown)
+    return _reserve(*edges, len(symbols), model) if model.is_reserved.any() else edges
+
+
+def _reserve(
+    pieces: np.ndarray, starts: np.ndarray, size: int, model: PieceModel
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take reserved pieces from left to right, longest first, and drop the edges that touch one."""
+    ends = starts + np.maximum(model.lengths, 1)[pieces]
+    found = np.flatnonzero(model.is_reserved[pieces])
+    is_covered, is_taken = np.zeros(size, bool), np.zeros(len(pieces), bool)
+    for edge in found[np.lexsort((-ends[found], starts[found]))].tolist():
+        if not is_covered[starts[edge]]:
+            is_covered[starts[edge] : ends[edge]] = is_taken[edge] = True
+    covered_before = offsets_of(is_covered)
+    stays = is_taken | (covered_before[ends] == covered_before[starts])
+    return pieces[stays], starts[stays]
 
 
 def _best_path(

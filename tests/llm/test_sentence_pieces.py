@@ -110,12 +110,39 @@ def test_without_byte_pieces_unknown_characters_share_the_unknown_id(edited):
     assert encode_texts(pa.array(texts), PieceModel.load(path)).tolist() == expected
 
 
+@pytest.mark.parametrize("kind", ["BPE", "UNIGRAM"])
+@pytest.mark.parametrize("spanning", [[], ["of\u2581the", "a b"]])
+def test_user_defined_pieces_stay_whole_as_in_the_library(edited, kind, spanning):
+    # Markers made up for the test. Some overlap, and one holds a character that is no piece.
+    markers = ["<turn>", "<turn>>", "n><t", "\n", "\U0001f9ff!", "\u2581<eot>", *spanning]
+
+    def with_markers(content) -> None:
+        own = formats.ModelProto.SentencePiece.USER_DEFINED
+        content.trainer_spec.model_type = getattr(content.trainer_spec, kind)
+        rng = random.Random(4)
+        for piece in content.pieces:
+            if kind == "UNIGRAM":
+                piece.score = -rng.randint(1 << 12, 1 << 14) / 1024
+            if piece.piece in ("ing", "7"):
+                piece.type = own
+        for marker in markers:
+            content.pieces.add(piece=marker, type=own)
+
+    path, rng = edited(with_markers), random.Random(5)
+    parts = [*(one.replace("\u2581", " ") for one in markers), " sing", "<", "\U0001f9ff", "17"]
+    texts = ["".join(rng.sample(parts, k=6)) for _ in range(500)] + [prose(200, 1)]
+    library, model = SentencePieceProcessor(model_file=path), PieceModel.load(path)
+    ids = encode_texts(pa.array(texts), model)
+    assert ids.tolist() == library.encode(texts)
+    assert decode_ids(ids, model).tolist() == texts
+
+
 def test_models_that_would_be_encoded_wrongly_are_refused(edited):
-    def with_own_symbol(content) -> None:
-        content.pieces[500].type = formats.ModelProto.SentencePiece.USER_DEFINED
+    def with_unused_piece(content) -> None:
+        content.pieces[500].type = formats.ModelProto.SentencePiece.UNUSED
 
-    with pytest.raises(ParameterError, match="user-defined"):
-        PieceModel.load(edited(with_own_symbol))
+    with pytest.raises(ParameterError, match="unused"):
+        PieceModel.load(edited(with_unused_piece))
 
 
 def test_odd_rows_are_encoded_and_come_back(spark, model, library):
