@@ -11,7 +11,8 @@ stretch rather than one per word:
 
 Words are compared by 128-bit BLAKE2 digests; a collision of anchor names only adds comparisons. The
 job gathers the windows that are *unique* and removes the rest, so the copies of a passage, however
-many, are only ever counted, first within each task, and never joined or listed.
+many, are only ever counted, first within each task, and never joined or listed. To keep one copy of
+each passage, it gathers the earliest occurrence of every window instead.
 """
 
 from collections.abc import Iterable
@@ -37,10 +38,13 @@ _COUNT_BITS = 16
 _DIGESTED = "windows long, digest_high long, digest_low long"
 
 
-def find_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+def find_repeats(docs: DataFrame, window: int = 35, keep_first: bool = False) -> DataFrame:
     """Cut out each word that lies in a ``window``-word sequence that also starts anywhere else.
 
     All occurrences go, also overlapping ones within one text, and windows are judged on the input.
+    With ``keep_first``, only sequences that also start *earlier* count: in a row with a smaller id,
+    or further up in the same text. Null ids come last, and a hash orders the rows of one id.
+
     Returns per row ``doc_id``, the remaining ``text``, ``n_words``, ``n_removed`` and ``removed``,
     the list of ``(first_word, n_words)`` cuts. A word goes together with the white space after it.
 
@@ -48,20 +52,21 @@ def find_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     repeated rows remove each other's words. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    cut = _cut_repeats(keyed(docs.select("doc_id", "text")), window)
+    cut = _cut_repeats(keyed(docs.select("doc_id", "text")), window, keep_first)
     return cut.select("rest.doc_id", "text", "n_words", "n_removed", "removed")
 
 
-def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, keep_first: bool = False) -> DataFrame:
     """All rows and columns of ``docs``, with the texts that :func:`find_repeats` leaves."""
-    return unkeyed(_cut_repeats(keyed(docs), window), docs.columns)
+    return unkeyed(_cut_repeats(keyed(docs), window, keep_first), docs.columns)
 
 
-def _cut_repeats(rows: DataFrame, window: int) -> DataFrame:
+def _cut_repeats(rows: DataFrame, window: int, keep_first: bool) -> DataFrame:
     if not 1 <= window < 1 << _COUNT_BITS:
         raise ParameterError(f"a window has from 1 to {(1 << _COUNT_BITS) - 1} words")
+    spared = _by_document(_spared_windows(rows, window, keep_first), "windows")
     return map_batches(
-        rows.join(_by_document(_unique_windows(rows, window), "windows"), "key", "left"),
+        rows.join(spared, "key", "left"),
         lambda batch: _cut(batch, window),
         ["rest"],
         "text string, n_words long, n_removed long, "
@@ -69,9 +74,9 @@ def _cut_repeats(rows: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _unique_windows(rows: DataFrame, window: int) -> DataFrame:
-    """``key`` and ``windows`` of all ranges of windows that occur once in the corpus."""
-    judged = _judged_stretches(rows, window)
+def _spared_windows(rows: DataFrame, window: int, keep_first: bool) -> DataFrame:
+    """``key`` and ``windows`` of all ranges of windows that do not count as repeats."""
+    judged = _judged_stretches(rows, window, keep_first)
     doubtful = _by_document(judged.filter("in_doubt"), "windows", "repeats")
     single_windows = map_batches(
         rows.join(doubtful, "key"),
@@ -80,10 +85,10 @@ def _unique_windows(rows: DataFrame, window: int) -> DataFrame:
         f"repeats boolean, {_DIGESTED}",
     )
     settled = judged.filter(F.isnull("in_doubt")).select("key", "windows", "repeats")
-    return settled.unionByName(_count_alike(single_windows)).filter(~F.col("repeats"))
+    return settled.unionByName(_count_alike(single_windows, keep_first)).filter(~F.col("repeats"))
 
 
-def _judged_stretches(rows: DataFrame, window: int) -> DataFrame:
+def _judged_stretches(rows: DataFrame, window: int, keep_first: bool) -> DataFrame:
     """Each different stretch once: whether it ``repeats``, and if its anchor is ``in_doubt``."""
     spark = rows.sparkSession
     stretches = map_batches(
@@ -91,18 +96,25 @@ def _judged_stretches(rows: DataFrame, window: int) -> DataFrame:
         lambda batch: _stretches(batch, window),
         ["key"],
         f"anchor long, {_DIGESTED}",
-    )
+    ).withColumn("repeats", F.lit(False))
     with Scratch(spark) as scratch, shuffles_released(spark):
-        forms = scratch.store(_count_alike(stretches.withColumn("repeats", F.lit(False)), "anchor"))
+        forms = scratch.store(_count_alike(stretches, keep_first, "anchor"))
         in_doubt = (F.count("*") > 1) & ~F.bool_and("repeats")
         shared = forms.groupBy("anchor").agg(in_doubt.alias("in_doubt")).filter("in_doubt")
         judged = lookup_join(forms, scratch.store(shared), ["anchor"])
         return Scratch(spark).store(judged.drop("anchor"))
 
 
-def _count_alike(digested: DataFrame, *more_keys: str) -> DataFrame:
-    """One occurrence of each digest, and whether it ``repeats``. Any occurrence serves as well."""
-    counted = digested.groupBy(*more_keys, "digest_high", "digest_low").agg(
+def _count_alike(digested: DataFrame, keep_first: bool, *more_keys: str) -> DataFrame:
+    """One occurrence of each digest, and whether it ``repeats``.
+
+    With ``keep_first`` that is the earliest, which repeats nothing. Otherwise any serves as well.
+    """
+    alike = digested.groupBy(*more_keys, "digest_high", "digest_low")
+    if keep_first:
+        earliest = alike.agg(F.min(F.struct("key", "windows", "repeats")).alias("earliest"))
+        return earliest.select(*more_keys, "earliest.*")
+    counted = alike.agg(
         F.first("key").alias("key"),
         F.first("windows").alias("windows"),
         ((F.count("*") > 1) | F.bool_or("repeats")).alias("repeats"),
@@ -157,12 +169,12 @@ def _listed_ranges(batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> dict:
-    """Remove the words of all windows that are not listed as unique."""
+    """Remove the words of all windows that are not listed as spared."""
     texts = batch["text"]
     words = Words.of(texts)
     starts = words.window_starts(window)
-    is_unique = words.covered(*_listed_ranges(batch, words))
-    removed = words.covered(starts[~is_unique[starts]], window)
+    is_spared = words.covered(*_listed_ranges(batch, words))
+    removed = words.covered(starts[~is_spared[starts]], window)
 
     continues = np.append(False, removed) & np.append(removed, False)
     continues[words.bounds] = False

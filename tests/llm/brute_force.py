@@ -13,12 +13,25 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def windows_of(text: str | None, width: int) -> list[tuple[str, ...]]:
+    words = words_of(text)
+    return [tuple(words[first : first + width]) for first in range(len(words) - width + 1)]
+
+
+def echoed_words(texts: Sequence[str | None], width: int) -> list[set[int]]:
+    """For each text, the words in windows that have occurred before."""
+    seen, echoed = set(), [set() for _ in texts]
+    for text, places in zip(texts, echoed, strict=True):
+        for first, window in enumerate(windows_of(text, width)):
+            if window in seen:
+                places.update(range(first, first + width))
+            seen.add(window)
+    return echoed
+
+
 def repeated_words(texts: Sequence[str | None], width: int) -> list[set[int]]:
     """For each text, the words in windows that occur at least twice in all the texts."""
-    windows = [
-        [tuple(words[first : first + width]) for first in range(len(words) - width + 1)]
-        for words in map(words_of, texts)
-    ]
+    windows = [windows_of(text, width) for text in texts]
     counts = Counter(window for own in windows for window in own)
     return [
         {first + n for first, window in enumerate(own) if counts[window] > 1 for n in range(width)}

@@ -26,14 +26,17 @@ def anchors_of(sequence: list[str], window: int) -> tuple[np.ndarray, np.ndarray
     return window_anchors(Words.of(pa.array([" ".join(sequence)])).hashes(), window)
 
 
+def places_removed(row) -> list[int]:
+    return [place for first, size in row.removed for place in range(first, first + size)]
+
+
 def assert_equals_brute_force(spark, texts: list, window: int) -> None:
     found = find_repeats(documents(spark, texts), window).orderBy("doc_id").collect()
     removed, kept = brute_force.repeated_words(texts, window), brute_force.kept_words(texts, window)
     assert [brute_force.words_of(row.text) for row in found] == kept
     for row, gone, left in zip(found, removed, kept, strict=True):
         assert (row.n_words, row.n_removed) == (len(gone) + len(left), len(gone))
-        listed = [place for first, size in row.removed for place in range(first, first + size)]
-        assert listed == sorted(gone)
+        assert places_removed(row) == sorted(gone)
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
@@ -67,6 +70,17 @@ def test_patchwork_texts_equal_brute_force(spark, window, alphabet):
 
     texts = [" ".join(w for _ in range(rng.randint(0, 8)) for w in patch()) for _ in range(150)]
     assert_equals_brute_force(spark, texts, window)
+    later_copies = find_repeats(documents(spark, texts), window, keep_first=True).orderBy("doc_id")
+    echoed = brute_force.echoed_words(texts, window)
+    assert [*map(places_removed, later_copies.collect())] == [*map(sorted, echoed)]
+
+
+def test_one_copy_of_a_passage_can_be_kept(spark):
+    texts = ["x a b c", "a b c y", "a b c y", "a b c", "d e f d e f", None, ""]
+    docs = with_clashes(documents(spark, texts, [2, 1, 1, None, 3, 4, 5]))
+    cut = remove_repeats(docs, 3, keep_first=True).select("doc_id", "text")
+    expected = [(1, "a b c y"), (1, ""), (2, "x "), (3, "d e f "), (4, None), (5, ""), (None, "")]
+    assert_rows(cut, *expected)
 
 
 def test_a_passage_in_many_documents_goes_but_a_shorter_one_stays(spark, as_if_large):
