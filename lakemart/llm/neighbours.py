@@ -11,17 +11,19 @@ all rows, and the radius is the smallest that holds the wanted share of their tr
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakemart.errors import ParameterError
 from lakemart.llm.batches import map_batches
 from lakemart.llm.binary_codes import CODE_BITS, Coder, MultiIndex
+from lakemart.llm.model_files import read_arrays, write_arrays
 from lakemart.llm.rows import bounded_sample
 from lakemart.sources.frames import empty_frame
 from lakemart.sources.scratch import Scratch
@@ -33,67 +35,113 @@ _RESULT = ["query_id", "rank", "vec_id", "score", "hamming"]
 _CELLS_PER_CORE = 3
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """All usable vectors as ``entries`` with their ``code``, to be searched any number of times.
+
+    An index without ``rows`` has no ``coder``, and finds nothing.
+    """
+
+    entries: DataFrame
+    rows: int
+    coder: Coder | None
+
+    @classmethod
+    def build(cls, vectors: DataFrame, fit_rows: int = 4096, seed: int = 0) -> "VectorIndex":
+        """Index all ``vectors``, with a rotation fitted on at most ``fit_rows`` of them."""
+        if fit_rows < 1:
+            raise ParameterError("the rotation must be fitted on at least one row")
+        scratch = Scratch(vectors.sparkSession)
+        vectors = scratch.store(_usable(vectors))
+        norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
+        rows, dimensions, greatest_norm = vectors.agg(
+            F.count("*"), F.max(F.size("embedding")), F.max(norm)
+        ).first()
+        if not rows:
+            return cls(vectors.withColumn("code", F.lit(None).cast("long")), 0, None)
+        sample = bounded_sample(vectors, "vec_id", fit_rows, rows, seed).toArrow()
+        coder = Coder.fit(_matrix(sample["embedding"], dimensions), greatest_norm, seed)
+        return cls(scratch.store(_with_codes(vectors, coder)), rows, coder)
+
+    def write(self, path: str) -> None:
+        """Keep the index in a new folder, for later jobs to :meth:`read`."""
+        self.entries.write.parquet(f"{path}/entries")
+        arrays = asdict(self.coder) if self.coder else {}
+        write_arrays(self.entries.sparkSession, f"{path}/coder", arrays | {"rows": self.rows})
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """Open a written index. Its coder is written last, so half an index cannot be opened."""
+        arrays = read_arrays(spark, f"{path}/coder")
+        rows = int(arrays.pop("rows"))
+        return cls(spark.read.parquet(f"{path}/entries"), rows, Coder(**arrays) if rows else None)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 20,
+        recall: float = 0.97,
+        radius: int | None = None,
+        substrings: int = 6,
+        block_rows: int = 8192,
+        trial_queries: int = 256,
+        seed: int = 0,
+    ) -> DataFrame:
+        """Each query's ``k`` nearest vectors found, or all if there are fewer, never its own id.
+
+        Returns ``query_id``, ``rank`` from 1, ``vec_id``, ``score`` (the inner product in double
+        precision) and ``hamming``; ties go to the smaller id. Unless ``radius`` is given, it is set
+        to reach ``recall`` on at most ``trial_queries`` queries. A query that finds too few rows is
+        asked again with a wider radius.
+        """
+        if min(k, block_rows, trial_queries) < 1 or not 0 < recall <= 1:
+            raise ParameterError("counts must be positive, and the recall above 0 and at most 1")
+        if not 4 <= substrings <= CODE_BITS or not 0 <= (radius or 0) <= CODE_BITS:
+            raise ParameterError(f"substrings must be from 4, the radius from 0, to {CODE_BITS}")
+        spark = queries.sparkSession
+        scratch = Scratch(spark)
+        queries = scratch.store(_usable(queries))
+        asking = queries.count()
+        if not self.rows or not asking:
+            return empty_frame(spark, f"{_FOUND}, rank int").select(*_RESULT)
+        if radius is None:
+            trial = bounded_sample(queries, "vec_id", trial_queries, asking, seed + 1).toArrow()
+            radius = _radius_for(recall, self.entries, trial, self.coder, k)
+
+        answers, index_blocks = [], math.ceil(self.rows / block_rows)
+        least_blocks = _CELLS_PER_CORE * spark.sparkContext.defaultParallelism / index_blocks
+        while asking:
+            query_blocks = math.ceil(max(asking / block_rows, min(asking, least_blocks)))
+            cells = _cells(queries, self.entries, query_blocks, index_blocks)
+            found = scratch.store(_ranked(_search(cells, self.coder, radius, substrings, k), k))
+            if radius >= CODE_BITS:
+                answers.append(found)
+                break
+            served = found.filter(F.col("rank") == k).select("query_id")
+            queries = scratch.store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
+            asking, radius = queries.count(), min(2 * radius + 8, CODE_BITS)
+            answers.append(found.join(served, "query_id", "left_semi") if asking else found)
+        return reduce(DataFrame.unionByName, answers).select(*_RESULT)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    recall: float = 0.97,
-    radius: int | None = None,
-    substrings: int = 6,
-    block_rows: int = 8192,
+    *,
     fit_rows: int = 4096,
-    trial_queries: int = 256,
     seed: int = 0,
+    **search_settings,
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found, or all if there are fewer, never its own id.
-
-    Both tables have an integer ``vec_id`` and an ``embedding``. Returns ``query_id``, ``rank`` from
-    1, ``vec_id``, ``score`` (the inner product in double precision) and ``hamming``; ties go to the
-    smaller id. The rotation is fitted on at most ``fit_rows`` vectors, but every row is indexed.
-    Unless ``radius`` is given, it is set to reach ``recall`` on at most ``trial_queries`` queries.
-    A query that finds too few rows is asked again with a wider radius.
+    """Build a :class:`VectorIndex` of ``vectors`` and search it once.
 
-    Rows take no part if their id is null, or their vector is null, empty, zero or has a null or
-    non-finite component. Short vectors count as padded with zeros. Of several rows with one id,
-    the greatest vector counts. Other columns are ignored, and empty tables give an empty result.
+    Both tables have an integer ``vec_id`` and an ``embedding``. Rows take no part if their id is
+    null, or their vector is null, empty, zero or has a null or non-finite component. Short vectors
+    count as padded with zeros. Of several rows with one id, the greatest vector counts. Ties go to
+    the smaller id, other columns are ignored, and empty tables give an empty result.
     """
-    if min(k, block_rows, fit_rows, trial_queries) < 1 or not 0 < recall <= 1:
-        raise ParameterError("counts must be positive, and the recall above 0 and at most 1")
-    if not 4 <= substrings <= CODE_BITS or not 0 <= (radius or 0) <= CODE_BITS:
-        raise ParameterError(f"substrings must be from 4, the radius from 0, to {CODE_BITS}")
-    spark = vectors.sparkSession
-    scratch = Scratch(spark)
-    vectors, queries = scratch.store(_usable(vectors)), scratch.store(_usable(queries))
-    norm = F.aggregate("embedding", F.lit(0.0), lambda so_far, value: F.hypot(so_far, value))
-    rows, dimensions, greatest_norm = vectors.agg(
-        F.count("*"), F.max(F.size("embedding")), F.max(norm)
-    ).first()
-    asking = queries.count()
-    if not rows or not asking:
-        return empty_frame(spark, f"{_FOUND}, rank int").select(*_RESULT)
-
-    sample = bounded_sample(vectors, "vec_id", fit_rows, rows, seed).toArrow()
-    coder = Coder.fit(_matrix(sample["embedding"], dimensions), greatest_norm, seed)
-    indexed = scratch.store(_with_codes(vectors, coder))
-    if radius is None:
-        trial = bounded_sample(queries, "vec_id", trial_queries, asking, seed + 1).toArrow()
-        radius = _radius_for(recall, indexed, trial, coder, k)
-
-    answers = []
-    while asking:
-        index_blocks = math.ceil(rows / block_rows)
-        least_cells = _CELLS_PER_CORE * spark.sparkContext.defaultParallelism
-        query_blocks = math.ceil(max(asking / block_rows, min(asking, least_cells / index_blocks)))
-        cells = _cells(queries, indexed, query_blocks, index_blocks)
-        found = scratch.store(_ranked(_search(cells, coder, radius, substrings, k), k))
-        if radius >= CODE_BITS:
-            answers.append(found)
-            break
-        served = found.filter(F.col("rank") == k).select("query_id")
-        queries = scratch.store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
-        asking, radius = queries.count(), min(2 * radius + 8, CODE_BITS)
-        answers.append(found.join(served, "query_id", "left_semi") if asking else found)
-    return reduce(DataFrame.unionByName, answers).select(*_RESULT)
+    index = VectorIndex.build(vectors, fit_rows, seed)
+    return index.search(queries, k, seed=seed, **search_settings)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from lakemart.errors import ParameterError
 from lakemart.llm import queries
 from lakemart.llm.binary_codes import Coder, MultiIndex
-from lakemart.llm.neighbours import nearest_neighbours
+from lakemart.llm.neighbours import VectorIndex, nearest_neighbours
 from lakemart.sources.datasets import read_dataset
 from tests.llm import brute_force
 from tests.llm.corpora import table, with_clashes
@@ -79,6 +79,18 @@ def test_a_radius_that_finds_too_few_is_widened(spark):
     assert [len(own) for own in found.values()] == [5] * 60
 
 
+def test_a_written_index_answers_like_the_one_that_was_built(spark, tmp_path):
+    vectors = np.random.default_rng(4).standard_normal((200, 16))
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    built, asking = VectorIndex.build(rows), rows.filter("vec_id % 20 = 0")
+    built.write(str(tmp_path / "full"))
+    found = answers(VectorIndex.read(spark, str(tmp_path / "full")).search(asking, k=5))
+    assert len(found) == 10 and found == answers(built.search(asking, k=5))
+
+    VectorIndex.build(rows.limit(0)).write(str(tmp_path / "empty"))
+    assert_rows(VectorIndex.read(spark, str(tmp_path / "empty")).search(asking))
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     sound = [(1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (4, [-1.0])]
