@@ -5,18 +5,19 @@ rows and then sent to the tasks, which score every document in one pass without
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.errors import ParameterError
 from lakemart.functions.columns import column
 from lakemart.llm.batches import map_batches, offsets_of
 from lakemart.llm.factorisation_machine import FactorisationMachine, SparseRows
+from lakemart.llm.model_files import read_arrays, write_arrays
 from lakemart.llm.rows import bounded_sample
 from lakemart.llm.text_statistics import text_statistics
 from lakemart.llm.words import Words
@@ -122,6 +123,24 @@ class QualityClassifier:
 
         return map_batches(_inputs(docs, self.metadata), compute, ["doc_id"], "score double")
 
+    def write(self, spark: SparkSession, path: str) -> None:
+        """Keep the classifier in a new folder, so that later corpora are scored on one scale."""
+        arrays = asdict(self)
+        machine = arrays.pop("machine")
+        write_arrays(spark, path, arrays | machine)
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """The classifier that :meth:`write` kept at ``path``."""
+        arrays = read_arrays(spark, path)
+        return cls(
+            FactorisationMachine(float(arrays["bias"]), arrays["parameters"]),
+            int(arrays["word_buckets"]),
+            tuple(arrays["metadata"].tolist()),
+            arrays["centre"],
+            arrays["spread"],
+        )
+
 
 def fit_classifier(
     docs: DataFrame,

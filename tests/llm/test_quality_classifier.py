@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm import queries
 from lakemart.llm.factorisation_machine import FactorisationMachine, SparseRows
-from lakemart.llm.quality_classifier import fit_classifier
+from lakemart.llm.quality_classifier import QualityClassifier, fit_classifier
 from lakemart.sources.datasets import read_dataset
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, table, with_clashes
 from tests.support import assert_rows, rows_of
@@ -64,6 +64,16 @@ def test_each_kind_of_feature_can_decide(spark, signal):
     assert np.mean((scores[300:] > 0.5) == labels[300:]) >= 0.95
 
 
+@pytest.mark.parametrize("metadata", [(), ("n_chars",)])
+def test_a_written_classifier_gives_the_same_scores(spark, tmp_path, metadata):
+    docs = documents(spark, [prose(60, 1), junk(60, 2), prose(90, 3), None])
+    fitted = fit_classifier(docs, table(spark, LABELS, [(0, 1), (1, 0)]), metadata)
+    fitted.write(spark, str(tmp_path / "model"))
+    read_back = QualityClassifier.read(spark, str(tmp_path / "model"))
+    assert read_back.metadata == metadata
+    assert scores_of(read_back, docs).tolist() == scores_of(fitted, docs).tolist()
+
+
 def test_odd_rows_and_labels_give_defined_scores(spark):
     texts = [*ODD_TEXTS, prose(250_000, 1), junk(80, 1), junk(80, 1), prose(80, 2)]
     docs = with_clashes(documents(spark, texts, [*range(len(ODD_TEXTS)), 20, 21, 21, None]))
