@@ -13,6 +13,7 @@ reserves their occurrences before any merge, and a unigram model scores them abo
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,6 +31,7 @@ NO_PIECE = -1
 
 _NEVER = np.iinfo(np.int32).max
 _REMEMBERED_PAIRS = 1_048_573
+_RECENT_PAIRS = 1 << 16
 
 
 class HighestScore:
@@ -38,9 +40,9 @@ class HighestScore:
     def __init__(self, scores: np.ndarray) -> None:
         self._scores = scores
 
-    def relaxer(self, positions: int):
-        """A function that tells which of all the edges into some positions win."""
-        best = np.full(positions + 1, -np.inf)
+    def relaxers(self, positions: int):
+        """Functions that tell which of all edges into some positions win, and if one edge does."""
+        best = np.full(positions, -np.inf)
 
         def relax(before: np.ndarray, piece: np.ndarray, start: np.ndarray, end: np.ndarray):
             total = np.where(before == NO_PIECE, 0.0, best[start]) + self._scores[piece]
@@ -49,7 +51,13 @@ class HighestScore:
             best[end[winners]] = total[winners]
             return winners
 
-        return relax
+        def relax_one(before: int, piece: int, start: int, end: int) -> bool:
+            total = (0.0 if before == NO_PIECE else best[start]) + self._scores[piece]
+            if wins := total > best[end]:
+                best[end] = total
+            return wins
+
+        return relax, relax_one
 
 
 class MergeOrder:
@@ -84,8 +92,8 @@ class MergeOrder:
         self._pairs, self._pair_ranks = np.array(sorted(last_merges.items())).T.copy()
         self._remembered = None
 
-    def relaxer(self, positions: int):
-        """A function that tells which of all the edges into some positions win."""
+    def relaxers(self, positions: int):
+        """Functions that tell which of all edges into some positions win, and if one edge does."""
         if self._remembered is None:
             self._remembered = np.full(_REMEMBERED_PAIRS, -1)
 
@@ -95,7 +103,14 @@ class MergeOrder:
             wins[bound] = self._recall(before[bound].astype(np.int64) * self._size + piece[bound])
             return wins
 
-        return relax
+        @lru_cache(_RECENT_PAIRS)
+        def stays_apart(pair: int) -> bool:
+            return bool(self._recall(np.array([pair]))[0])
+
+        def relax_one(before: int, piece: int, start: int, end: int) -> bool:
+            return before == NO_PIECE or stays_apart(before * self._size + piece)
+
+        return relax, relax_one
 
     def _recall(self, pairs: np.ndarray) -> np.ndarray:
         """Whether pairs stay apart, from a table of fixed size that holds ``2 * pair + answer``."""

@@ -32,6 +32,11 @@ from lakemart.llm.suffix_array import occurrences
 # The lattice of a batch takes some seventy times the memory of its text.
 _BATCH_BYTES = 3 * MEGABYTE // 2
 
+# A step over arrays costs as much as this many single edges. Words end within the first steps, so
+# only the narrow steps beyond those, as in a long run of one character, are taken edge by edge.
+_EDGES_PER_STEP = 64
+_WORD_STEPS = 128
+
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of every whole text, as the SentencePiece library gives them.
@@ -147,23 +152,15 @@ def _best_path(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts and pieces of the edges that the model chooses, from left to right.
 
-    The lattice falls into segments at the positions that no edge passes over. Edges are sorted by
-    where they end within their segment, so that one step relaxes that position in all segments.
+    The lattice falls into segments at the positions that no edge passes over. The paths through all
+    segments are read backwards together.
     """
     lengths = np.maximum(model.lengths, 1)
     ends, positions = starts + lengths[pieces], np.arange(size + 1, dtype=np.int32)
     reach = np.zeros_like(positions)
     np.maximum.at(reach[1:], starts, ends)
     is_border = np.maximum.accumulate(reach) <= positions
-    steps = ends - np.maximum.accumulate(positions * is_border)[starts]
-    order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
-
-    relax, last_piece = model.path_rule.relaxer(size), np.full_like(positions, NO_PIECE)
-    for first, after in pairwise(np.cumsum(np.bincount(steps)).data):
-        edges = order[first:after]
-        piece, start, end = pieces[edges], starts[edges], ends[edges]
-        winners = relax(np.where(is_border[start], NO_PIECE, last_piece[start]), piece, start, end)
-        last_piece[end[winners]] = piece[winners]
+    last_piece = _relaxed(pieces, starts, ends, is_border, model)
 
     chosen = np.full_like(positions, NO_PIECE)
     at = np.flatnonzero(is_border & (last_piece != NO_PIECE))
@@ -176,6 +173,43 @@ def _best_path(
     return path, chosen[path]
 
 
+def _relaxed(
+    pieces: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    is_border: np.ndarray,
+    model: PieceModel,
+) -> np.ndarray:
+    """For each position, the last piece of the best path that ends there.
+
+    Edges are sorted by where they end within their segment, so that one step relaxes that position
+    in all segments.
+    """
+    positions = np.arange(len(is_border), dtype=np.int32)
+    steps = ends - np.maximum.accumulate(positions * is_border)[starts]
+    order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
+    widths = np.bincount(steps)
+    last_wide = np.flatnonzero(widths >= _EDGES_PER_STEP).max(initial=_WORD_STEPS)
+    bounds = np.cumsum(widths[: last_wide + 1])
+
+    relax, relax_one = model.path_rule.relaxers(len(positions))
+    last_piece = np.full_like(positions, NO_PIECE)
+    for first, after in pairwise(bounds.data):
+        edges = order[first:after]
+        piece, start, end = pieces[edges], starts[edges], ends[edges]
+        winners = relax(np.where(is_border[start], NO_PIECE, last_piece[start]), piece, start, end)
+        last_piece[end[winners]] = piece[winners]
+
+    edges = order[bounds[-1] :]
+    edges = edges[np.lexsort((starts[edges], ends[edges]))]
+    narrow = zip(pieces[edges].data, starts[edges].data, ends[edges].data, strict=True)
+    last, borders = last_piece.data, is_border.data
+    for piece, start, end in narrow:
+        if relax_one(NO_PIECE if borders[start] else last[start], piece, start, end):
+            last[end] = piece
+    return last_piece
+
+
 def decode_ids(lists: pa.Array, model: PieceModel) -> pa.LargeStringArray:
     """The texts of one batch of id lists."""
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

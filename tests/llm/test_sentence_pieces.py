@@ -80,6 +80,13 @@ def test_pieces_run_together_and_long_runs_get_the_ids_of_the_library(model, lib
     assert encode_texts(pa.array(texts), model).tolist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("unit", ["a", "=", " ", "-=", "ha", "acgt"])
+def test_long_unbroken_texts_get_the_ids_of_the_library(model, library, unit):
+    shuffled = "".join(random.Random(6).choices(unit, k=3000))
+    for text in (f"x{unit * 20_001}y", shuffled, *(unit * length for length in range(126, 132))):
+        assert encode_texts(pa.array([text]), model).tolist() == [library.encode(text)]
+
+
 def test_any_ids_decode_as_in_the_library(model, library):
     rng = random.Random(2)
     choices = [*range(300), library.piece_to_id("\u2581")]
@@ -95,7 +102,7 @@ def test_a_unigram_model_takes_the_path_with_the_highest_score(edited):
         for piece in content.pieces:
             piece.score = -rng.randint(1 << 12, 1 << 14) / 1024
 
-    path, texts = edited(to_unigram), [*ODD_TEXTS[1:], prose(200, 1)]
+    path, texts = edited(to_unigram), [*ODD_TEXTS[1:], prose(200, 1), "=" * 701, "ha" * 400]
     expected = SentencePieceProcessor(model_file=path).encode(texts)
     assert encode_texts(pa.array(texts), PieceModel.load(path)).tolist() == expected
 
