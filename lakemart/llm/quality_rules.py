@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakemart.errors import ParameterError
 from lakemart.llm.batches import map_batches
-from lakemart.llm.rows import keyed, unkeyed
+from lakemart.llm.rows import text_and_rest, unkeyed
 from lakemart.llm.text_statistics import STATISTICS, text_statistics
 from lakemart.llm.words import Words
 from lakemart.sources.scratch import Scratch
@@ -94,13 +94,17 @@ def _logit(probability):
 
 def cast_votes(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``doc_id``, the statistics of the whole text, and ``votes``, with a field per rule."""
+    return _with_votes(docs.select("doc_id", F.col("text").cast("string")), ["doc_id"], rules)
+
+
+def _with_votes(texts: DataFrame, keep: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     outcomes = [1 + (rule.bad != "false") + (rule.good != "false") for rule in rules]
     if not rules or np.prod(outcomes, dtype=float) > _MOST_PATTERNS:
         raise ParameterError(f"rules must allow from 1 to {_MOST_PATTERNS} patterns of votes")
     measured = map_batches(
-        docs.select("doc_id", F.col("text").cast("string")),
+        texts,
         lambda batch: text_statistics(Words.of(batch["text"])),
-        ["doc_id"],
+        keep,
         ", ".join(f"{name} long" for name in STATISTICS),
     )
     return measured.withColumn("votes", F.struct(*(rule.vote().alias(rule.name) for rule in rules)))
@@ -151,6 +155,10 @@ def rate_documents(
     if model is None:
         voted = Scratch(docs.sparkSession).store(voted)
         model = fit_label_model(voted)
+    return _judged(voted, model, threshold, base_failure)
+
+
+def _judged(voted: DataFrame, model: LabelModel, threshold: float, base_failure: str) -> DataFrame:
     rated = voted.withColumns(
         {"quality": model.posterior(F.col("votes")), "base_failed": F.expr(base_failure)}
     )
@@ -158,10 +166,19 @@ def rate_documents(
 
 
 def drop_low_quality(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    threshold: float = 0.5,
+    base_failure: str = BASE_FAILURE,
+    model: LabelModel | None = None,
 ) -> DataFrame:
-    """The rows that :func:`rate_documents` keeps, with all their columns."""
-    rows = keyed(docs)
-    rated = rate_documents(rows.select(F.col("key").alias("doc_id"), "text"), rules, threshold)
-    rejected = rated.filter(~F.col("kept")).select(F.col("doc_id").alias("key"))
-    return unkeyed(rows.join(rejected, "key", "left_anti"), docs.columns)
+    """The rows that :func:`rate_documents` keeps, with all their columns.
+
+    The rules vote once for the fit and again for the verdict, so that each row is judged where it
+    is read and no text is shuffled or stored. With a ``model``, ``docs`` is read only once, and may
+    be a stream.
+    """
+    if model is None:
+        model = fit_label_model(cast_votes(docs, rules))
+    voted = _with_votes(docs.select(*text_and_rest(docs)), ["text", "rest"], rules)
+    return unkeyed(_judged(voted, model, threshold, base_failure).filter("kept"), docs.columns)

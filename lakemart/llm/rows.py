@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,15 +11,20 @@ from lakemart.functions.columns import quoted
 from lakemart.sources.scratch import Scratch
 
 
+def text_and_rest(docs: DataFrame) -> list[Column]:
+    """The columns ``text`` and ``rest``, a struct of all others, whose names then cannot clash."""
+    others = [quoted(name) for name in docs.columns if name != "text"]
+    return [F.col("text").cast("string"), F.struct(*others).alias("rest")]
+
+
 def keyed(docs: DataFrame) -> DataFrame:
-    """The documents as ``key``, ``text`` and ``rest``, a struct of all their other columns.
+    """The documents as ``key`` and the columns of :func:`text_and_rest`.
 
     The key is unique and ascends with ``doc_id``. It is the id itself where ids are distinct
     integers. Otherwise the rows are numbered and written down once, so that a row with a null or
     repeated id is a document of its own.
     """
-    others = [quoted(name) for name in docs.columns if name != "text"]
-    packed = [F.col("text").cast("string"), F.struct(*others).alias("rest")]
+    packed = text_and_rest(docs)
     if isinstance(docs.schema["doc_id"].dataType, T.IntegralType):
         rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
         if rows == ids:
@@ -34,7 +39,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def unkeyed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The inverse of :func:`keyed`: the documents with their own ``columns`` again."""
+    """From ``text`` and ``rest``, the documents with their own ``columns`` again."""
     return df.select(
         *("text" if name == "text" else F.col("rest")[name].alias(name) for name in columns)
     )

@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from lakemart.errors import ParameterError
 from lakemart.llm import queries
-from lakemart.llm.quality_rules import Rule, drop_low_quality, fit_label_model, rate_documents
+from lakemart.llm.quality_rules import (
+    Rule,
+    cast_votes,
+    drop_low_quality,
+    fit_label_model,
+    rate_documents,
+)
 from lakemart.llm.text_statistics import text_statistics
 from lakemart.llm.words import Words
 from lakemart.sources.datasets import read_dataset
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, junk, prose, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, operators_in, plan_of, rows_of
 
 repetitive = st.lists(st.sampled_from(["a ", "a ", "a\n", "b "]), max_size=60).map("".join)
 
@@ -85,6 +91,25 @@ def test_odd_rows_are_rated_and_filtered_with_all_their_columns(spark):
     assert_rows(drop_low_quality(docs.limit(0)))
 
 
+def test_filtering_shuffles_no_text_and_keeps_what_rating_keeps(spark, as_if_large):
+    docs = documents(spark, [make(80, seed) for seed in range(12) for make in (prose, junk)])
+    kept = drop_low_quality(docs)
+    assert not operators_in([plan_of(kept)], ["Exchange", "Join"])
+    assert rows_of(kept, "doc_id") == rows_of(rate_documents(docs).filter("kept"), "doc_id")
+    assert rows_of(kept) == rows_of(docs.filter("doc_id % 2 = 0"))
+
+
+def test_a_fitted_model_filters_a_stream(spark, tmp_path):
+    inbox, output, progress = (str(tmp_path / name) for name in ("inbox", "good", "progress"))
+    earlier = documents(spark, [make(80, seed) for seed in range(12) for make in (prose, junk)])
+    model = fit_label_model(cast_votes(earlier))
+    documents(spark, [prose(60, 50), junk(60, 50), None]).write.parquet(inbox)
+    good = drop_low_quality(spark.readStream.schema(earlier.schema).parquet(inbox), model=model)
+    writer = good.writeStream.trigger(availableNow=True)
+    writer.start(output, "parquet", checkpointLocation=progress).awaitTermination()
+    assert_rows(spark.read.parquet(output).select("doc_id", "text"), (0, prose(60, 50)))
+
+
 def test_rules_with_too_many_patterns_are_refused(spark):
     rules = [Rule(f"r{n}", bad=f"n_words < {n}", good="n_words > 50") for n in range(20)]
     with pytest.raises(ParameterError):
