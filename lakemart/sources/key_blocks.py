@@ -27,9 +27,16 @@ _QUANTILES = 20
 # A table starts with at most half of these. Ids beyond the last block wrap around to the first.
 _MOST_BLOCKS = 8192
 
+# A task that spread its rows over more blocks than these would write very small files.
+_MOST_COARSE_BLOCKS = 64
 
-def key_blocks_for(df: DataFrame, key: str) -> Partitioning | None:
-    """Blocks sized to the number and the density of the ids in ``df``, if it needs any."""
+
+def key_blocks_for(df: DataFrame, key: str, coarse: bool = False) -> Partitioning | None:
+    """Blocks sized to the number and the density of the ids in ``df``, if it needs any.
+
+    With ``coarse``, few blocks are written without a shuffle. That suits a table whose upserts
+    leave most rows where they are.
+    """
     rows_per_block = ROWS_PER_BLOCK.of(df.sparkSession)
     fewest_rows = _FEWEST_BLOCKS * rows_per_block
     integers = {one.name.lower() for one in df.schema if isinstance(one.dataType, T.IntegralType)}
@@ -41,7 +48,8 @@ def key_blocks_for(df: DataFrame, key: str) -> Partitioning | None:
         return None
     blocks = min(rows // rows_per_block, _MOST_BLOCKS // 2)
     width = math.ceil(span / blocks)
-    return Partitioning("key_block", f"pmod({quoted(key)} div {width}, {_MOST_BLOCKS})")
+    block = f"pmod({quoted(key)} div {width}, {_MOST_BLOCKS})"
+    return Partitioning("key_block", block, coarse=coarse and blocks <= _MOST_COARSE_BLOCKS)
 
 
 def _id_span(df: DataFrame, key: str) -> int | None:
@@ -55,14 +63,16 @@ def _id_span(df: DataFrame, key: str) -> int | None:
     return median_low(gaps) * _QUANTILES if gaps else None
 
 
-def replace_keyed(table: Table, df: DataFrame, key: str) -> int:
+def replace_keyed(table: Table, df: DataFrame, key: str, coarse: bool = False) -> int:
     """Replace the whole table, in blocks of ``key`` if it is large, and return its rows."""
-    return table.replace(df, key_blocks_for(df, key))
+    return table.replace(df, key_blocks_for(df, key, coarse))
 
 
-def rewrite_blocks(table: Table, df: DataFrame, blocks: Collection[str] | None, key: str) -> None:
+def rewrite_blocks(
+    table: Table, df: DataFrame, blocks: Collection[str] | None, key: str, coarse: bool = False
+) -> None:
     """Make ``df`` the content of some blocks. A table in one piece is divided once it has grown."""
     if blocks is None:
-        table.replace(df, key_blocks_for(table.read(), key))
+        table.replace(df, key_blocks_for(table.read(), key, coarse))
     else:
         table.replace_partitions(df, blocks)

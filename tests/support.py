@@ -86,6 +86,20 @@ def bytes_read(spark) -> int:
     return context.statusStore().executorList(True).head().totalInputBytes()
 
 
+@contextmanager
+def shuffled_bytes(spark) -> Iterator[list[int]]:
+    """After the block, the list holds the bytes that the local session's tasks shuffled in it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    shuffled, before = [], so_far()
+    yield shuffled
+    shuffled.append(so_far() - before)
+
+
 def operators_in(plans: Iterable[str], operators: Iterable[str]) -> set[str]:
     return {operator for plan in plans for operator in operators if operator in plan}
 
