@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.sieve import Sieve, sift
 from lakemart.plans.mart_refresh import refresh_marts, set_up_warehouse
-from lakemart.plans.star_mart import FACT_TABLE
+from lakemart.plans.star_mart import CLIENT_TABLE, FACT_TABLE, KPI_MART, ORDER_MART
 from lakemart.reports.orders import Star
 from lakemart.settings import ROWS_PER_BLOCK
-from tests.support import rows_of, session_settings, shuffled_bytes
+from tests.support import executed_plans, rows_of, session_settings, shuffled_bytes
 from tests.test_marts import PERIOD, assert_equal_to_a_rebuild
 
 ORDERS = 40_000
@@ -70,3 +70,19 @@ def test_a_refresh_does_not_shuffle_the_orders_that_it_leaves_alone(spark, lake,
     statuses = rows_of(lake.warehouse(FACT_TABLE).read(), "status")
     assert statuses == {("returned",): 200, ("completed",): ORDERS - 200}
     assert_equal_to_a_rebuild(lake, star)
+
+
+def test_large_tables_are_stored_compactly_and_without_a_shuffle_of_their_own(spark, lake, star):
+    with executed_plans(spark) as plans:
+        set_up_warehouse(lake, star, PERIOD)
+    assert not any("REBALANCE" in plan for plan in plans)
+    for name in (FACT_TABLE, CLIENT_TABLE, ORDER_MART, KPI_MART):
+        files = lake.warehouse(name).read().inputFiles()
+        assert files and all(file.endswith(".zstd.parquet") for file in files)
+
+
+def test_tables_take_the_compression_that_the_session_names(spark, lake):
+    with session_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        lake.silver("t").replace(spark.range(1, numPartitions=1))
+    (file,) = lake.silver("t").read().inputFiles()
+    assert file.endswith(".snappy.parquet")
