@@ -5,7 +5,7 @@ orders, or clients and products that have changed. The marts then equal a full r
 was interrupted at any point is completed by running it again.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -15,6 +15,8 @@ from lakemart.operators.compare import compare_tables
 from lakemart.operators.dedup import dedup_keep_latest
 from lakemart.operators.filters import filter_date_range, filter_since
 from lakemart.operators.joins import join_star, lookup_join
+from lakemart.operators.sieve import Sieve, sift
+from lakemart.operators.skew import fits_broadcast
 from lakemart.parameters import Batch, DateRange
 from lakemart.plans.quality_gate import gate_load_dates
 from lakemart.plans.star_mart import (
@@ -97,8 +99,11 @@ def refresh_marts(lake: Lake, feed: Star, start: date | str, period: DateRange)
         rebuilt = scratch.store(order_mart(current, period))
         months |= MART_MONTHS.partitions_of(rebuilt)
         others = touched.remove(mart.read(months))
-        if outdated or left_over:
+        # Another job or an interrupted run may have used dimensions of which there is no copy.
+        if left_over or mart.edition().tag != _WITH_STORED_DIMENSIONS:
             others = _with_current_attributes(others, star, profile=mart.read(months))
+        elif outdated:
+            others = _with_changed_attributes(others, star, changed, scratch)
         mart.replace_partitions(others.unionByName(rebuilt), months)
         _refresh_kpis(lake, months)
         _store_dimensions(lake, star, changed)
@@ -119,20 +124,33 @@ def _attributes(dimension: DataFrame, key: str) -> list[str]:
     return [name for name in MART_COLUMNS if name in present and name != key]
 
 
-def _dimension_changes(lake: Lake, star: Star, scratch: Scratch) -> tuple[list[str], set[str]]:
-    """The keys of the dimensions that have changed, and the months whose orders this affects."""
+def _dimension_changes(
+    lake: Lake, star: Star, scratch: Scratch
+) -> tuple[dict[str, DataFrame], set[str]]:
+    """The changed ids by the key of their dimension, and the months whose orders they affect."""
     mart = lake.warehouse(ORDER_MART)
     if mart.edition().tag != _WITH_STORED_DIMENSIONS:
-        return list(_DIMENSION_TABLES), set(mart.edition().sides)
-    keys, months = [], set()
+        every_id = {key: dimension.select(key) for dimension, key in star.dimensions}
+        return every_id, set(mart.edition().sides)
+    changed, months = {}, set()
     for dimension, key in star.dimensions:
         stored = lake.warehouse(_DIMENSION_TABLES[key]).read()
         differences = compare_tables(stored, dimension, [key], _attributes(dimension, key))
         ids, count = scratch.store_counted(differences.select(key))
         if count:
-            keys.append(key)
+            changed[key] = ids
             months |= MART_MONTHS.partitions_of(lookup_join(mart.read(), ids, [key], "left_semi"))
-    return keys, months
+    return changed, months
+
+
+def _with_changed_attributes(
+    orders: DataFrame, star: Star, changed: Mapping[str, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Where the join takes a shuffle, only the orders go through it that may have a changed id."""
+    if all(fits_broadcast(dimension) for dimension, _ in star.dimensions):
+        return _with_current_attributes(orders, star, profile=orders)
+    candidates, others = sift(orders, *(Sieve.of(ids, scratch) for ids in changed.values()))
+    return _with_current_attributes(candidates, star, profile=candidates).unionByName(others)
 
 
 def _with_current_attributes(orders: DataFrame, star: Star, profile: DataFrame) -> DataFrame:

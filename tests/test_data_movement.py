@@ -86,3 +86,13 @@ def test_tables_take_the_compression_that_the_session_names(spark, lake):
         lake.silver("t").replace(spark.range(1, numPartitions=1))
     (file,) = lake.silver("t").read().inputFiles()
     assert file.endswith(".snappy.parquet")
+
+
+def test_changed_dimensions_shuffle_only_their_own_orders(spark, lake, star):
+    set_up_warehouse(lake, replace(star, clients=star.clients.filter("client_id <> 1")), PERIOD)
+    renamed = star.clients.replace("c2", "c3").filter("client_id <> 4")
+    later = Star(star.transactions.limit(0), renamed, star.products.replace("p5", "new"))
+    with shuffled_bytes(spark) as shuffled:
+        refresh_marts(lake, later, "2024-06-01", PERIOD)
+    assert 0 < shuffled[0] < 15 * ORDERS
+    assert_equal_to_a_rebuild(lake, later)
