@@ -32,8 +32,10 @@ def standard_reports(
 
 
 def _from_silver(period: DateRange, first_window: date) -> list[GoldReport]:
-    def order_mart(*tables: DataFrame) -> DataFrame:
-        return orders.order_mart(orders.Star(*tables), period)
+    def order_mart(facts: DataFrame, buyers: DataFrame, products: DataFrame) -> DataFrame:
+        # A merge join leaves each client's orders side by side, so that the many reports on
+        # clients can sum them up before their shuffles.
+        return orders.order_mart(orders.Star(facts, buyers.hint("merge"), products), period)
 
     def orphans(*tables: DataFrame) -> DataFrame:
         return mart_audit.orphan_keys(orders.Star(*tables))

@@ -10,7 +10,8 @@ from lakemart.operators.dedup import mark_first
 from lakemart.operators.filters import filter_date_range, filter_not_null, in_date_range
 from lakemart.operators.joins import lookup_join
 from lakemart.parameters import DateRange
-from lakemart.reports.orders import REQUIRED_COLUMNS, Star
+from lakemart.reports.orders import REQUIRED_COLUMNS, OrderSet, Star
+from lakemart.sources.scratch import Scratch
 
 
 def rejected_rows(transactions: DataFrame, period: DateRange) -> DataFrame:
@@ -39,10 +40,10 @@ def conflicting_orders(transactions: DataFrame, period: DateRange) -> DataFrame:
     in_period = filter_date_range(transactions, "transaction_date", period)
     rows = filter_not_null(in_period, ["order_id"])
     arrivals = rows.groupBy("order_id").agg((F.min("row_seq") < F.max("row_seq")).alias("differ"))
-    contested = arrivals.filter("differ").select("order_id")
+    contested = OrderSet.of(arrivals.filter("differ"), Scratch(transactions.sparkSession))
     is_complete = all_present(REQUIRED_COLUMNS)
     return (
-        lookup_join(rows, contested, ["order_id"], "left_semi")
+        contested.keep(rows)
         .groupBy("order_id")
         .agg(
             F.count_distinct("row_seq").alias("versions"),

@@ -19,15 +19,21 @@ def sales_by(mart: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Orders, buying clients, revenue, profit and margin for any grouping of the mart.
 
     Orders without a cost have no profit, so their revenue is left out of the margin as well.
+
+    Clients are counted apart from the sums. In one aggregate, Spark would shuffle all sums once
+    for every client of every group.
     """
     costed_revenue = F.sum(F.when(F.col("profit").isNotNull(), F.col("revenue")))
-    return mart.groupBy(*groups).agg(
+    sums = mart.groupBy(*groups).agg(
         F.count("*").alias("order_count"),
-        F.count_distinct("client_id").alias("client_count"),
         total("revenue").alias("total_revenue"),
         total("profit").alias("total_profit"),
         percent_of(F.sum("profit"), costed_revenue).alias("margin_pct"),
     )
+    buyers = mart.groupBy(*groups).agg(F.count_distinct("client_id").alias("client_count"))
+    measures = ("order_count", "client_count", "total_revenue", "total_profit", "margin_pct")
+    both = sums.unionByName(buyers, allowMissingColumns=True)
+    return both.groupBy(*groups).agg(*(F.max(name).alias(name) for name in measures))
 
 
 def sales_trend(mart: DataFrame, series: Sequence[str], periods: Sequence[str]) -> DataFrame:

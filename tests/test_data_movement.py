@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.sieve import Sieve, sift
 from lakemart.plans.mart_refresh import refresh_marts, set_up_warehouse
+from lakemart.plans.standard_reports import standard_reports
 from lakemart.plans.star_mart import CLIENT_TABLE, FACT_TABLE, KPI_MART, ORDER_MART
-from lakemart.reports.orders import Star
+from lakemart.reports.mart_audit import conflicting_orders
+from lakemart.reports.orders import Star, with_order_measures
+from lakemart.reports.sales import sales_by
 from lakemart.settings import ROWS_PER_BLOCK
 from tests.support import executed_plans, rows_of, session_settings, shuffled_bytes
 from tests.test_marts import PERIOD, assert_equal_to_a_rebuild
@@ -96,3 +99,31 @@ def test_changed_dimensions_shuffle_only_their_own_orders(spark, lake, star):
         refresh_marts(lake, later, "2024-06-01", PERIOD)
     assert 0 < shuffled[0] < 15 * ORDERS
     assert_equal_to_a_rebuild(lake, later)
+
+
+def test_sales_are_not_shuffled_once_for_every_client(spark, star):
+    orders = with_order_measures(star.transactions).withColumn("client_id", F.col("order_id"))
+    with shuffled_bytes(spark) as shuffled:
+        (sales,) = sales_by(orders.replace("completed", None), ["status"]).collect()
+    assert 0 < shuffled[0] < 12 * ORDERS
+    assert sales[:4] == (None, ORDERS, ORDERS, orders.agg(F.sum("revenue")).first()[0])
+
+
+def test_only_contested_orders_are_shuffled_with_their_values(spark, star):
+    again = star.transactions.filter("order_id = 7").withColumn("row_seq", F.lit(ORDERS))
+    with shuffled_bytes(spark) as shuffled:
+        (conflict,) = conflicting_orders(star.transactions.union(again), PERIOD).collect()
+    assert 0 < shuffled[0] < 20 * ORDERS
+    assert (conflict.order_id, conflict.versions) == (7, 2)
+
+
+def test_gold_orders_lie_by_client_even_if_clients_are_few(spark, star):
+    first_stage, _ = standard_reports(PERIOD, PERIOD.start, PERIOD.start)
+    (report,) = (one for one in first_stage if one.name == "orders")
+    with_broadcasts = {
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, with_broadcasts):
+        orders = report.transform(star.transactions, star.clients, star.products)
+        assert orders.select("client_id", F.spark_partition_id()).distinct().count() == 100
